@@ -1,0 +1,30 @@
+"""Writing the several tables that a job puts into its output folder."""
+
+from collections.abc import Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postroom.operators.attachments import is_good_file
+from postroom.session import together
+from postroom.sources.tables import Table
+
+
+def replace_tables(spark: SparkSession, output: str, tables: Mapping[str, DataFrame]) -> None:
+    """Replace the named tables, side by side."""
+    together(spark, *(partial(Table(spark, f"{output}/{name}").replace, rows) for name, rows in tables.items()))
+
+
+def texts_and_files(inbox: DataFrame, place: Sequence[str]) -> dict[str, DataFrame]:
+    """What clients put out, from opened parcels. ``place`` names the client and its order of arrival."""
+    return {
+        "texts": inbox.filter(F.col("line").isNotNull()).select(*place, "id", "line"),
+        "files": inbox.filter(is_good_file()).select(*place, "id", "safe_name", "byte_count", "content_md5", "content"),
+        "bad_files": bad_files(inbox, place),
+    }
+
+
+def bad_files(files: DataFrame, place: Sequence[str]) -> DataFrame:
+    """The files that cannot be saved, as they arrived and with the reason."""
+    return files.filter(F.col("error").isNotNull()).select(*place, "id", "error", "filename", "file")
