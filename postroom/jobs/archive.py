@@ -9,7 +9,7 @@ from postroom.operators.attachments import FILE_FACTS, is_good_file, relayed_fil
 from postroom.operators.buffer import PARCEL
 from postroom.operators.envelopes import decode, decode_messages, malformed_frames
 from postroom.operators.log_lines import FRAME_FIELDS, parse_lines
-from postroom.operators.relay import RelayLog, routable
+from postroom.operators.relay import RelayLog
 from postroom.operators.skew import attach
 from postroom.scratch import pin
 from postroom.session import together
@@ -81,7 +81,7 @@ def write_audit_trail(spark: SparkSession, frames: str, output: str) -> DataFram
 
     Table: ``audit``. Returns it.
     """
-    log = RelayLog(pin(routable(FRAMES.read(spark, frames), "error")))
+    log = RelayLog.of(FRAMES.read(spark, frames)).stored()
     kind, event = F.col("kind"), F.col("event")
     events = F.array(
         F.when(kind == "open", "opened").when(kind == "message", "received").when(kind == "close", "closed"),

@@ -8,7 +8,9 @@ from postroom.operators.buffer import CAPACITY
 from postroom.operators.compose import compose, envelope, rejected_requests, replicate
 from postroom.operators.inbox import first_copies, opened
 from postroom.operators.ordered import scan, total
+from postroom.operators.presence import follow_connections
 from postroom.operators.relay import RelayLog
+from postroom.operators.skew import has_hot_key
 from postroom.scratch import pin
 from postroom.sources.inputs import RELAYS, REQUESTS
 from postroom.sources.tables import Table
@@ -16,9 +18,10 @@ from postroom.sources.tables import Table
 VISIT = ["open", "message", "close"]
 
 
-def visit_frames(copies: DataFrame) -> DataFrame:
+def visit_frames(copies: DataFrame, skewed: bool = True) -> DataFrame:
     """The decoded frames that the copies cause: in queue order, each opens a connection, sends and closes."""
-    ordered = scan(copies, ["relay_id"], ["queued_at", "request_id", "url_no"], {"visit_no": total(F.lit(1))})
+    queue_order = ["queued_at", "request_id", "url_no"]
+    ordered = scan(copies, ["relay_id"], queue_order, {"visit_no": total(F.lit(1))}, skewed=skewed)
     is_message = F.col("kind") == "message"
     return ordered.select("*", F.posexplode(F.lit(VISIT)).alias("step", "kind")).select(
         "relay_id",
@@ -43,7 +46,8 @@ def run_exchange(spark: SparkSession, requests: str, relays: str, output: str, c
     queue = REQUESTS.read(spark, requests).distinct()
     envelopes = pin(compose(queue))
     copies = replicate(envelopes.drop("text", "file", "filename"), RELAYS.read(spark, relays))
-    log = RelayLog(pin(visit_frames(copies)), capacity)
+    skewed = has_hot_key(copies, ["relay_id"])
+    log = RelayLog(follow_connections(visit_frames(copies, skewed), skewed), capacity, skewed)
 
     read = log.deliveries.filter(~F.col("after_sentinel"))
     in_list_order = read.withColumn("url_no", F.substring_index("conn_id", "/", -1).cast("int"))
@@ -52,7 +56,7 @@ def run_exchange(spark: SparkSession, requests: str, relays: str, output: str, c
     parcels = firsts.join(sources.select("id", "source_id", "text", "file", "filename"), "id")
     inbox = pin(opened(parcels.withColumn("reader_id", F.col("client_id").cast("bigint")).drop("client_id")))
 
-    waiting = log.outcomes.filter(F.col("status") == "pending").select("relay_id", "parcel_seq", "id")
+    waiting = log.pending.select("relay_id", "parcel_seq", "id")
     tables = {
         "inbox": inbox.drop("text", "content", "file", "filename"),
         "still_buffered": waiting.join(sources.select("id", "source_id", envelope()), "id"),

@@ -12,7 +12,7 @@ from postroom.operators.attachments import has_file
 from postroom.operators.buffer import CAPACITY, PARCEL
 from postroom.operators.envelopes import decode, malformed_frames
 from postroom.operators.inbox import first_copies, opened
-from postroom.operators.memory import RelayMemory
+from postroom.operators.memory import RelayMemory, compact
 from postroom.operators.relay import RelayLog
 from postroom.operators.skew import attach
 from postroom.scratch import pin, scratch_folder, workspace
@@ -28,10 +28,10 @@ def replay(spark: SparkSession, frames: str, output: str, capacity: int = CAPACI
 
     Tables: ``sent``, ``still_buffered`` and ``malformed``. Returns ``sent``.
     """
-    log = RelayLog.of(FRAMES.read(spark, frames), capacity, payloads=True)
+    log = RelayLog.of(FRAMES.read(spark, frames), capacity, payloads=True).stored()
     texts = log.sent()
     sent = relay_lines(spark, f"{output}/sent")
-    others = {"still_buffered": log.pending(), "malformed": malformed_frames(log.frames)}
+    others = {"still_buffered": log.with_payload(log.pending), "malformed": malformed_frames(log.frames)}
     together(spark, lambda: sent.replace(texts), lambda: replace_tables(spark, output, others))
     return sent.read()
 
@@ -48,7 +48,7 @@ def deliver_to_inboxes(spark: SparkSession, frames: str, output: str, capacity:
 
     Tables: ``inbox``, ``texts``, ``files``, ``bad_files`` and ``malformed``. Returns ``inbox``.
     """
-    log = RelayLog.of(FRAMES.read(spark, frames), capacity, payloads=True)
+    log = RelayLog.of(FRAMES.read(spark, frames), capacity, payloads=True).stored()
     inbox = Table(spark, f"{output}/inbox").replace(first_deliveries(log)).read()
     put_out = texts_and_files(opened(inbox), ["client_id", "ts", "relay_id", "seq", "ord"])
     replace_tables(spark, output, {**put_out, "malformed": malformed_frames(log.frames)})
@@ -77,14 +77,14 @@ def parcel_statuses(spark: SparkSession, output: str) -> Table:
 def apply_load(frames: DataFrame, load_date: date, output: str, capacity: int = CAPACITY) -> None:
     """Apply the frames of one load date, going on from where the date before left the relays."""
     spark, label = frames.sparkSession, load_date.isoformat()
-    memory, statuses = RelayMemory(spark, f"{output}/relays"), parcel_statuses(spark, output)
-    if memory.table.has(label):
+    relays, statuses = Table(spark, f"{output}/relays"), parcel_statuses(spark, output)
+    if relays.has(label):
         return
-    if any(finished > label for finished in memory.table.labels()):
+    if any(finished > label for finished in relays.labels()):
         raise ValueError(f"A date after {label} has been applied already.")
 
     with workspace(spark):
-        log = memory.resume(frames, capacity)
+        log = RelayMemory(relays.read_if_written()).resume(frames, capacity)
         fates, today = log.fates.select(*PARCEL, "status", "end_seq"), F.lit(load_date)
         if statuses.exists():
             known = fates.join(statuses.read([PENDING]).select(*PARCEL, "inserted_on"), PARCEL, "left")
@@ -92,8 +92,9 @@ def apply_load(frames: DataFrame, load_date: date, output: str, capacity: int =
         else:
             fates = fates.withColumn("inserted_on", today)
         updated_on = F.when(F.col("status") == PENDING, F.col("inserted_on")).otherwise(today)
-        statuses.upsert(fates.withColumn("updated_on", updated_on), PARCEL, [PENDING], label)
-        memory.save(log, log.outcomes.filter(F.col("status") == PENDING), label)
+        # Every parcel that was pending has a new row, so this updates those and inserts the others.
+        statuses.replace_parts([PENDING], fates.withColumn("updated_on", updated_on), label)
+        relays.replace(compact(log, log.pending), label)
 
 
 def relay_one_date(spark: SparkSession, frames: str, load_date: date, output: str, capacity: int = CAPACITY) -> DataFrame:
@@ -108,7 +109,7 @@ def relay_one_date(spark: SparkSession, frames: str, load_date: date, output: st
 
 def relay_daily(spark: SparkSession, frames: str, output: str, capacity: int = CAPACITY) -> DataFrame:
     """Run the relays for each load date after the last finished one. Returns ``statuses``."""
-    finished = max(RelayMemory(spark, f"{output}/relays").table.labels(), default="")
+    finished = max(Table(spark, f"{output}/relays").labels(), default="")
     with workspace(spark):
         dated = with_load_date(FRAMES.read(spark, frames)).filter(F.col("load_date").cast("string") > finished)
         loads = Table(spark, scratch_folder(spark, "loads"), split_by=("date", F.col("load_date"))).replace(dated)

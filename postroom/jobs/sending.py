@@ -13,7 +13,7 @@ from postroom.sources.tables import Table
 
 def relay_lines(spark: SparkSession, path: str) -> Table:
     """A table of JSON lines with one folder for each relay."""
-    return Table(spark, path, split_by=("relay", F.col("relay_id")), file_format="json")
+    return Table(spark, path, split_by=("relay", F.col("relay_id")), many_parts=True, file_format="json")
 
 
 def outgoing(requests: DataFrame, relays: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def send_requests(spark: SparkSession, requests: str, relays: str, output: str)
     """Write each queued request's envelope for every reachable relay that it lists.
 
     Tables: ``envelopes`` and ``rejected_requests``. Copies that are there already are not written
-    again, so the job can be repeated on a queue that has grown. Returns all copies written.
+    again, so the job can be repeated on a queue that has grown. Returns this queue's copies.
     """
     queue = REQUESTS.read(spark, requests).distinct()
     copies = outgoing(queue, RELAYS.read(spark, relays))
@@ -35,7 +35,7 @@ def send_requests(spark: SparkSession, requests: str, relays: str, output: str)
         lambda: outbox.append_new(copies, ["request_id", "url_no"]),
         lambda: Table(spark, f"{output}/rejected_requests").append_new(rejected_requests(queue), ["request_id"]),
     )
-    return unpack_envelope(outbox.read())
+    return unpack_envelope(copies)
 
 
 def send_folder(spark: SparkSession, folder: str, sender: str, recipient: str, output: str) -> DataFrame:

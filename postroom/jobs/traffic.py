@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from postroom.functions.times import DAY, EPOCH, HOUR, instant, period_start, utc_date
 from postroom.jobs.archive import dated_table
 from postroom.operators.envelopes import distinct_frames, identifies, message_bytes
-from postroom.operators.skew import attach
-from postroom.scratch import pin, workspace
 from postroom.sources.inputs import FRAMES
 from postroom.sources.tables import Table
 
@@ -31,24 +29,27 @@ def apply_traffic_load(frames: DataFrame, label: str, output: str) -> None:
     activity = dated_table(spark, f"{output}/activity", "hour_start")
     if hourly.has(label):
         return
-    with workspace(spark):
-        columns = ("conn_id", "sender", "is_parcel", "error", message_bytes().alias("raw_bytes"))
-        once = distinct_frames(frames, period_start("ts", HOUR).alias("hour_start"), *columns)
-        shares = once.groupBy(*RELAY_HOUR, "conn_id", "sender").agg(
-            F.count("*").alias("frame_count"),
-            F.count_if("is_parcel").alias("parcels"),
-            F.count("error").alias("malformed"),
-            F.sum("raw_bytes").alias("raw_bytes"),
-        )
-        shares = pin(shares)
-        dates = activity.append(shares, label).parts_of(shares)
-        touched = attach(activity.read(dates), pin(shares.select(*RELAY_HOUR).distinct()), RELAY_HOUR, "left_semi")
-        counted = touched.groupBy(*RELAY_HOUR).agg(
-            *(F.sum(name).alias(name) for name in SUMS),
-            F.count_distinct("conn_id").alias("connections"),
-            F.count_distinct(F.nullif("sender", F.lit(""))).alias("users"),
-        )
-        hourly.upsert(pin(counted), RELAY_HOUR, dates, label)
+    hour_start = period_start("ts", HOUR)
+    touched = frames.select(F.unix_seconds(hour_start), utc_date("ts").cast("string")).distinct().collect()
+    is_touched, dates = F.unix_seconds("hour_start").isin([hour for hour, _ in touched]), {date for _, date in touched}
+
+    columns = ("conn_id", "sender", "is_parcel", "error", message_bytes().alias("raw_bytes"))
+    shares = distinct_frames(frames, hour_start.alias("hour_start"), *columns).groupBy(*RELAY_HOUR, "conn_id", "sender")
+    shares = shares.agg(
+        F.count("*").alias("frame_count"),
+        F.count_if("is_parcel").alias("parcels"),
+        F.count("error").alias("malformed"),
+        F.sum("raw_bytes").alias("raw_bytes"),
+    )
+    counted = activity.append(shares, label).read(dates).filter(is_touched).groupBy(*RELAY_HOUR)
+    counted = counted.agg(
+        *(F.sum(name).alias(name) for name in SUMS),
+        F.count_distinct("conn_id").alias("connections"),
+        F.count_distinct(F.nullif("sender", F.lit(""))).alias("users"),
+    )
+    if hourly.exists():
+        counted = counted.unionByName(hourly.read(dates).filter(~is_touched))
+    hourly.replace_parts(dates, counted, label)
 
 
 def update_hourly_traffic(spark: SparkSession, frames: str, output: str) -> DataFrame:

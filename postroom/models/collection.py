@@ -20,6 +20,7 @@ def examples(log: RelayLog, horizon: timedelta = HOUR) -> DataFrame:
     The features describe the parcel's own frame and the recipient's identifies at strictly earlier
     times, on this relay and on any.
     """
+    log = log.stored()
     collected = F.coalesce(micros_between("ts", "drain_ts") <= micros(horizon), F.lit(False))
     to_self = F.col("sender").eqNullSafe(F.col("recipient"))
     parcels = log.queued.dropna(subset="recipient").select(

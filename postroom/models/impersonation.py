@@ -14,6 +14,7 @@ from postroom.operators.presence import CONNECTION
 from postroom.operators.relay import RelayLog
 from postroom.operators.skew import attach
 from postroom.scratch import pin
+from postroom.session import together
 
 VISIT = [*CONNECTION, "user_name"]
 TRAITS = ("relay", "hours", "habit")
@@ -31,9 +32,8 @@ PRIOR_VISITORS = 2
 
 def visits(log: RelayLog) -> DataFrame:
     """Each use of a non-empty name on a connection, with its ``visitor`` and traits."""
-    identifies = log.frames.filter(F.col("is_identify") & (F.col("sender") != ""))
-    used = identifies.withColumnRenamed("sender", "user_name").groupBy(*VISIT)
-    used = used.agg(
+    identifies = log.frames.filter(F.col("user_name") != "")
+    used = identifies.groupBy(*VISIT).agg(
         F.min("seq").alias("first_seq"),
         F.min_by("ts", "seq").alias("first_ts"),
         F.max("client_id").alias("client_id"),
@@ -53,13 +53,13 @@ def visits(log: RelayLog) -> DataFrame:
 
 
 def surprises(seen: DataFrame) -> DataFrame:
-    """For each visit and trait, the log of how much better a stranger explains it than the owner does.
+    """Add for each trait the log of how much better a stranger explains it than the owner does.
 
     A client process counts once however often it reconnects, and never in the profile that it is
     compared with, so an intruder cannot vouch for itself.
     """
-    trait = ["trait", "value"]
-    traits = seen.unpivot([*VISIT, "visitor"], list(TRAITS), *trait)
+    seen, trait = pin(seen), ["trait", "value"]
+    traits = seen.unpivot(["user_name", "visitor"], list(TRAITS), *trait)
     profiles = pin(traits.groupBy("user_name", *trait).agg(F.count_distinct("visitor").alias("alike")))
     names = pin(seen.groupBy("user_name").agg(F.count_distinct("visitor").alias("visitors")))
     common = profiles.groupBy(*trait).agg(F.sum("alike").alias("all_alike"))
@@ -68,21 +68,22 @@ def surprises(seen: DataFrame) -> DataFrame:
     own = (F.col("alike") - 1 + PRIOR_VISITORS * usual) / (F.col("visitors") - 1 + PRIOR_VISITORS)
     evidence = attach(attach(profiles, names, ["user_name"]), common, trait)
     evidence = pin(evidence.select("user_name", *trait, F.log(usual / own).alias("surprise")))
-    by_trait = (F.max(F.when(F.col("trait") == name, F.col("surprise"))).alias(f"{name}_surprise") for name in TRAITS)
-    return attach(traits, evidence, ["user_name", *trait]).groupBy(*VISIT).agg(*by_trait)
+    for name in TRAITS:
+        of_trait = evidence.filter(F.col("trait") == name).drop("trait").toDF("user_name", name, f"{name}_surprise")
+        seen = attach(seen, of_trait, ["user_name", name])
+    return seen
 
 
 def score_visits(log: RelayLog) -> DataFrame:
     """Each visit's ``score`` between 0 and 1, the evidence behind it and the parcels that it got."""
-    seen = pin(visits(log))
-    live, outcomes = log.live_and_outcomes()
+    log = log.stored()
+    evidence_of_visits, outcomes = together(log.frames.sparkSession, lambda: surprises(visits(log)), lambda: log.outcomes)
     drained = outcomes.filter(F.col("status") == "drained").select("relay_id", "drain_conn_id", "recipient")
-    received = live.select("relay_id", "to_conn_id", "recipient").union(drained).toDF(*VISIT)
+    received = log.live.select("relay_id", "to_conn_id", "recipient").union(drained).toDF(*VISIT)
     evidence = [f"{name}_surprise" for name in TRAITS]
     log_odds = sum(map(F.col, evidence), F.col("switched").cast("int") * math.log(SWITCH_ODDS) + math.log(PRIOR_ODDS))
     return (
-        seen.join(surprises(seen), VISIT)
-        .join(received.groupBy(*VISIT).agg(F.count("*").alias("parcels_received")), VISIT, "left")
+        evidence_of_visits.join(received.groupBy(*VISIT).agg(F.count("*").alias("parcels_received")), VISIT, "left")
         .fillna({"parcels_received": 0})
         .select(*VISIT, "first_ts", "habit", "switched", *evidence, "parcels_received", (1 / (1 + F.exp(-log_odds))).alias("score"))
     )

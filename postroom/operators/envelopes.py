@@ -1,6 +1,6 @@
 """Decoding the JSON envelopes in relay frames and client receipts."""
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -36,41 +36,43 @@ def decode(rows: DataFrame) -> DataFrame:
     sender, and ``is_sentinel`` that it ends a batch of replies. A key that holds null still counts
     as present. ``key_types`` maps every top-level key to the JSON type of its value.
     """
+    checks, columns = _decoder()
+    for name, value in checks.items():
+        rows = rows.withColumn(name, value)
+    return rows.withColumns(columns).drop("_plain", "_parsed", "_fields")
+
+
+@cache
+def _decoder() -> tuple[dict[str, Column], dict[str, Column]]:
+    """The checks, each of which builds on those before it, and the columns that follow from them."""
     raw, plain, parsed, fields = F.col("raw"), F.col("_plain"), F.col("_parsed"), F.col("_fields")
     is_message = F.col("kind") == "message"
-    typed = reduce(
-        and_,
-        (
-            holds(fields[key], "STRING", *(() if key in NEVER_NULL_KEYS else ("VOID",)), optional=True)
-            for key in ENVELOPE_COLUMNS
+    types = {key: ("STRING",) if key in NEVER_NULL_KEYS else ("STRING", "VOID") for key in ENVELOPE_COLUMNS}
+    well_typed = reduce(and_, (holds(fields[key], *allowed, optional=True) for key, allowed in types.items()))
+    checks = {
+        "_plain": is_message & raw.isNotNull() & raw.rlike(PLAIN_KEEP_ALIVE),
+        "_parsed": F.when(is_message & ~plain, parse_strictly(raw)),
+        "_fields": object_fields(parsed),
+        "error": (
+            F.when(~is_message | plain, F.lit(None))
+            .when(fields.isNotNull(), F.when(~well_typed, "bad_type"))
+            .when(is_one_value(parsed), "not_object")
+            .otherwise("invalid_json")
         ),
-    )
-    error = (
-        F.when(~is_message | plain, F.lit(None))
-        .when(fields.isNotNull(), F.when(~typed, "bad_type"))
-        .when(is_one_value(parsed), "not_object")
-        .otherwise("invalid_json")
-    )
-    checked = (
-        rows.withColumn("_plain", evaluated_once(is_message & raw.isNotNull() & raw.rlike(PLAIN_KEEP_ALIVE)))
-        .withColumn("_parsed", evaluated_once(F.when(is_message & ~plain, parse_strictly(raw))))
-        .withColumn("_fields", evaluated_once(object_fields(parsed)))
-        .withColumn("error", evaluated_once(error))
-    )
+    }
 
     sound = fields.isNotNull() & F.col("error").isNull()
     values = {column: F.when(sound, fields[key].cast("string")) for key, column in ENVELOPE_COLUMNS.items()}
-    values["sender"] = values["sender"].when(plain, F.split_part(raw, F.lit('"'), F.lit(4)))
     key_types = F.when(sound, F.transform_values(fields, lambda _, value: json_type(value)))
-    return checked.withColumns(
-        {
-            **values,
-            "key_types": key_types.when(plain, F.create_map(F.lit("sender"), F.lit("string"))),
-            "is_parcel": sound & (fields["string"].isNotNull() | fields["file"].isNotNull()),
-            "is_identify": plain | (sound & fields["sender"].isNotNull()),
-            "is_sentinel": is_sentinel(),
-        }
-    ).drop("_plain", "_parsed", "_fields")
+    columns = {
+        **values,
+        "sender": values["sender"].when(plain, F.substring_index(F.substring_index(raw, '"', 4), '"', -1)),
+        "key_types": key_types.when(plain, F.create_map(F.lit("sender"), F.lit("string"))),
+        "is_parcel": sound & (fields["string"].isNotNull() | fields["file"].isNotNull()),
+        "is_identify": plain | (sound & fields["sender"].isNotNull()),
+        "is_sentinel": is_sentinel(),
+    }
+    return {name: evaluated_once(check) for name, check in checks.items()}, columns
 
 
 def is_sentinel() -> Column:

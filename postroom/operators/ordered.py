@@ -15,6 +15,7 @@ from postroom.functions.times import micros, micros_between
 from postroom.operators.skew import SLICE, UNSLICED, slice_hot_keys
 from postroom.scratch import pin
 
+_ROW = "_row"
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max, "nearest": lambda value: F.last(value, ignorenulls=True)}
 _MERGES = {
     "sum": lambda own, carried: own + F.coalesce(carried, F.lit(0)),
@@ -72,6 +73,11 @@ def greatest_before(value: Column | str) -> Running:
     return Running(value, "max")
 
 
+def greatest_after(value: Column | str) -> Running:
+    """The greatest value after each row."""
+    return Running(value, "max", backward=True)
+
+
 def least_after(value: Column | str) -> Running:
     """The least value after each row."""
     return Running(value, "min", backward=True)
@@ -86,20 +92,21 @@ def scan(
 ) -> DataFrame:
     """Add running values as columns. Each pass may use the columns of the passes before it.
 
-    Keys must not be null, and ``order`` must not tie within a key. A caller that already knows that
-    no key is hot passes ``skewed=False`` and saves the search for one.
+    A key that can be hot must not be null. Rows that tie in ``order`` come in any order. A caller
+    that already knows that no key is hot passes ``skewed=False`` and saves the search for one.
     """
     sliced = None
     if skewed:
-        rows = pin(rows)
+        # Numbering the stored rows lets a cut fall even among a mass of ties.
+        rows, order = pin(rows.withColumn(_ROW, F.monotonically_increasing_id())), [*order, _ROW]
         sliced = slice_hot_keys(rows, keys, order)
     if sliced is None:
         for columns in passes:
             rows = rows.withColumns({name: running.over(keys, order) for name, running in columns.items()})
-        return rows
+        return rows.drop(_ROW)
     for number, columns in enumerate(passes):
         sliced = _scan_slices(pin(sliced) if number else sliced, keys, order, columns)
-    return sliced.drop(SLICE)
+    return sliced.drop(SLICE, _ROW)
 
 
 def _scan_slices(
@@ -126,18 +133,13 @@ def _scan_slices(
     )
 
 
-def number_periods(
-    spans: DataFrame, keys: Sequence[str], tiebreak: Sequence[str], gap: timedelta = timedelta(0)
-) -> DataFrame:
-    """Add ``period_no``, which spans share if they overlap or lie at most ``gap`` apart.
-
-    Spans run from ``from_ts`` to ``to_ts``; ``tiebreak`` tells apart those that start together.
-    """
-    continues = F.coalesce(micros_between("_reach", "from_ts") <= micros(gap), F.lit(False))
+def join_into_periods(spans: DataFrame, keys: Sequence[str], gap: timedelta = timedelta(0)) -> DataFrame:
+    """Add ``period_start``, which the spans ``from_ts`` to ``to_ts`` share if they lie at most ``gap`` apart."""
+    begins = F.coalesce(micros_between("_reach", "from_ts") > micros(gap), F.lit(True))
     return scan(
         spans,
         keys,
-        ["from_ts", *tiebreak],
+        ["from_ts"],
         {"_reach": greatest_before("to_ts")},
-        {"period_no": total((~continues).cast("int"))},
+        {"period_start": Running(F.when(begins, F.col("from_ts")), "max", inclusive=True)},
     ).drop("_reach")

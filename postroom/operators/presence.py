@@ -1,10 +1,12 @@
 """Which name each connection holds, and when.
 
 An open gives a connection the empty name, an identify gives it the sender's name, and a close takes
-the name away. All functions take decoded frames without repeats.
+the name away. These three are the naming frames; other messages change nothing.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postroom.operators.ordered import following, previous, remaining, scan
@@ -12,28 +14,36 @@ from postroom.operators.ordered import following, previous, remaining, scan
 CONNECTION = ["relay_id", "conn_id"]
 
 
-def naming_frames(frames: DataFrame) -> DataFrame:
-    """Opens, identifies and closes, with the ``user_name`` that they leave; null after a close."""
-    user_name = F.when(F.col("kind") == "open", "").otherwise(F.col("sender"))
-    naming = frames.filter(F.col("is_identify") | F.col("kind").isin("open", "close"))
-    return naming.select(*CONNECTION, "seq", "ts", "client_id", "is_identify", user_name.alias("user_name"))
+def _is_naming() -> Column:
+    return F.col("is_identify") | F.col("kind").isin("open", "close")
+
+
+def _name_given() -> Column:
+    return F.when(F.col("kind") == "open", "").when(F.col("is_identify"), F.col("sender"))
 
 
-def name_spans(frames: DataFrame, skewed: bool = True) -> DataFrame:
-    """One span for each open and identify, up to ``to_seq``, the connection's next naming frame."""
-    spans = scan(naming_frames(frames), CONNECTION, ["seq"], {"to_seq": following("seq")}, skewed=skewed)
-    return spans.filter(F.col("user_name").isNotNull()).withColumnsRenamed({"seq": "from_seq", "ts": "from_ts"})
+def follow_connections(decoded: DataFrame, skewed: bool = True) -> DataFrame:
+    """Each decoded frame once, with the span of the name that it gives.
+
+    An open or identify gives ``user_name`` until ``to_seq``, the connection's next naming frame, or
+    for good if that is null. Repeated rows lie next to each other here, so dropping them takes no
+    shuffle of its own.
+    """
+    seq = F.col("seq")
+    ahead = {"_next_seq": following(seq), "to_seq": following(F.when(_is_naming(), seq))}
+    frames = scan(decoded, CONNECTION, ["seq"], ahead, skewed=skewed).filter(~seq.eqNullSafe(F.col("_next_seq")))
+    return frames.drop("_next_seq").withColumn("user_name", _name_given())
 
 
-def name_changes(frames: DataFrame, skewed: bool = True) -> DataFrame:
-    """The frames at which a connection goes from ``old_name`` to another ``user_name``.
+def name_changes(frames: DataFrame, skewed: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``follow_connections`` that go from ``old_name`` to another ``user_name``.
 
     Either may be null, for no name. ``to_seq`` and ``to_ts`` are those of the next change, and
-    ``identifies`` counts the connection's identifies until then.
+    ``identifies`` counts the connection's identifies until then. The columns in ``keep`` are passed on.
     """
     changes = ~F.col("user_name").eqNullSafe(F.col("_before.user_name"))
     scanned = scan(
-        naming_frames(frames),
+        frames.filter(_is_naming()).select(*CONNECTION, "seq", "ts", "is_identify", "user_name", *keep),
         CONNECTION,
         ["seq"],
         {"_before": previous(F.struct("user_name")), "_left": remaining(F.col("is_identify").cast("int"))},
@@ -42,7 +52,6 @@ def name_changes(frames: DataFrame, skewed: bool = True) -> DataFrame:
     )
     return scanned.filter(changes).select(
         *CONNECTION,
-        "client_id",
         F.col("_before.user_name").alias("old_name"),
         "user_name",
         F.col("seq").alias("from_seq"),
@@ -50,21 +59,20 @@ def name_changes(frames: DataFrame, skewed: bool = True) -> DataFrame:
         F.col("_next.seq").alias("to_seq"),
         F.col("_next.ts").alias("to_ts"),
         (F.col("_left") - F.coalesce("_next._left", F.lit(0))).alias("identifies"),
+        *keep,
     )
 
 
 def binds_and_unbinds(changes: DataFrame) -> DataFrame:
     """Name changes as events: 'unbind' for the name given up and 'bind' for the name taken."""
-    events = F.array(
-        F.struct(F.lit("unbind").alias("change"), F.col("old_name").alias("user_name")),
-        F.struct(F.lit("bind").alias("change"), "user_name"),
-    )
-    rows = changes.select(*CONNECTION, F.col("from_seq").alias("seq"), F.col("from_ts").alias("ts"), F.inline(events))
-    return rows.filter(F.col("user_name").isNotNull()).select("relay_id", "seq", "change", "conn_id", "user_name", "ts")
+    names = changes.select("relay_id", "from_seq", "conn_id", "from_ts", "old_name", "user_name")
+    frame = ["relay_id", "seq", "conn_id", "ts"]
+    events = names.toDF(*frame, "unbind", "bind").unpivot(frame, ["unbind", "bind"], "change", "user_name")
+    return events.dropna(subset="user_name").select("relay_id", "seq", "change", "conn_id", "user_name", "ts")
 
 
-def open_connections(frames: DataFrame) -> DataFrame:
+def open_connections(decoded: DataFrame) -> DataFrame:
     """The connections that have a name after the last frame, each with its latest naming frame."""
-    latest = F.max_by(F.struct("user_name", "client_id", "seq", "ts", "is_identify"), "seq")
-    connections = naming_frames(frames).groupBy(*CONNECTION).agg(latest.alias("latest"))
-    return connections.select(*CONNECTION, "latest.*").filter(F.col("user_name").isNotNull())
+    latest = F.max_by(F.struct(_name_given().alias("user_name"), "client_id", "seq", "ts"), "seq")
+    connections = decoded.filter(_is_naming()).groupBy(*CONNECTION).agg(latest.alias("latest"))
+    return connections.select(*CONNECTION, "latest.*").dropna(subset="user_name")

@@ -1,79 +1,74 @@
 """Everything that the relays do with their inbound logs."""
 
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postroom.operators.buffer import CAPACITY, PARCEL, shared_buffer
-from postroom.operators.envelopes import SENTINEL, distinct_frames
-from postroom.operators.presence import name_spans
-from postroom.operators.routing import live_deliveries, route
+from postroom.operators.envelopes import SENTINEL, decode
+from postroom.operators.presence import follow_connections
+from postroom.operators.routing import live_deliveries, mailbox_timelines, receiving_spans, routed_parcels
 from postroom.operators.skew import has_hot_key
 from postroom.scratch import pin
-from postroom.session import together
 
-ROUTING_COLUMNS = ("ts", "conn_id", "client_id", "kind", "sender", "recipient", "id", "is_parcel", "is_identify")
 WRITE = ["relay_id", "seq", "conn_id"]
 
 
-def routable(frames: DataFrame, *columns: str, payloads: bool = False) -> DataFrame:
-    """Each frame once, with what routing needs and any further ``columns``.
-
-    With ``payloads``, ``error`` is added, and ``raw`` is kept for parcels and malformed messages.
-    """
-    raw = F.when(F.col("is_parcel") | F.col("error").isNotNull(), F.col("raw")).alias("raw")
-    return distinct_frames(frames, *ROUTING_COLUMNS, *columns, *(("error", raw) if payloads else ()))
+def routable(frames: DataFrame, payloads: bool = False) -> DataFrame:
+    """Decode raw frames down to what routing needs. ``payloads`` keeps ``raw`` for parcels and malformed messages."""
+    columns = [*WRITE, "ts", "client_id", "kind", "sender", "recipient", "id", "is_parcel", "is_identify", "error"]
+    if payloads:
+        columns.append(F.when(F.col("is_parcel") | F.col("error").isNotNull(), F.col("raw")).alias("raw"))
+    return decode(frames).select(*columns)
 
 
+@dataclass(eq=False)
 class RelayLog:
-    """The relays' logs, decoded once, and the results that follow from them.
+    """The relays' logs and the results that follow from them.
 
     For each frame a relay first sends a parcel to every connection named its recipient, or buffers
     it if there is none. Then, if the frame names a sender, its connection takes that name and
-    drains the parcels that wait for it. Results are computed when they are first used. Payloads stay
-    out of the shuffles until ``with_payload`` asks for them.
+    drains the parcels that wait for it.
+
+    ``frames`` holds the rows of ``follow_connections``, and ``skewed`` says whether some relay is too
+    large for one task. Results are computed when they are first used, and then shared.
     """
 
-    def __init__(self, decoded: DataFrame, capacity: int = CAPACITY):
-        """Take pinned rows as ``routable`` gives them."""
-        self.frames = decoded
-        self.capacity = capacity
+    frames: DataFrame
+    capacity: int = CAPACITY
+    skewed: bool = True
 
     @classmethod
     def of(cls, frames: DataFrame, capacity: int = CAPACITY, payloads: bool = False) -> "RelayLog":
-        """Take raw frames."""
-        return cls(pin(routable(frames, payloads=payloads)), capacity)
+        """Start from raw frames."""
+        skewed = has_hot_key(frames, ["relay_id"])
+        return cls(follow_connections(routable(frames, payloads), skewed), capacity, skewed)
 
-    @cached_property
-    def skewed(self) -> bool:
-        """Whether any relay is too large for one task."""
-        return has_hot_key(self.frames, ["relay_id"])
+    def stored(self) -> "RelayLog":
+        """The same log with its frames pinned, for work that reads them as well as the results."""
+        frames = pin(self.frames)
+        return self if frames is self.frames else replace(self, frames=frames)
 
     @cached_property
-    def parcels(self) -> DataFrame:
-        """Every parcel, with the connection that sent it."""
-        parcels = self.frames.filter("is_parcel").withColumnRenamed("seq", "parcel_seq")
-        return parcels.select(*PARCEL, "ts", "conn_id", "sender", "recipient", "id")
+    def _timelines(self) -> DataFrame:
+        return pin(mailbox_timelines(self.frames, self.skewed))
 
     @cached_property
-    def spans(self) -> DataFrame:
-        """See ``presence.name_spans``."""
-        return name_spans(self.frames, self.skewed)
+    def routed(self) -> DataFrame:
+        """Every parcel; see ``routing.routed_parcels``."""
+        return routed_parcels(self._timelines)
 
     @cached_property
     def live(self) -> DataFrame:
-        """See ``routing.live_deliveries``."""
-        return live_deliveries(self.parcels, self.spans, self.skewed)
-
-    @cached_property
-    def routed(self) -> DataFrame:
-        """See ``routing.route``."""
-        return pin(route(self.parcels, self.spans, self.skewed))
+        """Every live delivery, with the parcel and the span that receives it."""
+        parcels = self.routed.filter("is_live").select(*PARCEL, "ts", "recipient", "id")
+        return live_deliveries(parcels, receiving_spans(self._timelines), self.skewed)
 
     @cached_property
     def queued(self) -> DataFrame:
-        """The parcels that nobody received live, each with its recipient's next identify."""
+        """The parcels that nobody received live."""
         return self.routed.filter(~F.col("is_live"))
 
     @cached_property
@@ -81,16 +76,17 @@ class RelayLog:
         """The queued parcels with their ``status`` and ``end_seq``."""
         return pin(shared_buffer(self.queued, self.capacity, self.skewed))
 
+    @cached_property
+    def pending(self) -> DataFrame:
+        """The parcels that are still buffered after the last frame."""
+        waiting = self.outcomes.filter(F.col("status") == "pending")
+        return waiting.select(*PARCEL, "ts", "conn_id", "sender", "recipient", "id")
+
     @cached_property
     def fates(self) -> DataFrame:
         """All parcels with their ``status`` and ``end_seq``."""
         return delivered_live(self.routed).unionByName(self.outcomes)
 
-    def live_and_outcomes(self) -> list[DataFrame]:
-        """``live`` and ``outcomes``, computed side by side from one copy of the spans."""
-        self.spans = pin(self.spans)
-        return together(self.frames.sparkSession, lambda: self.live, lambda: self.outcomes)
-
     @cached_property
     def deliveries(self) -> DataFrame:
         """Every parcel written to a connection, ``via`` 'live' or 'drain', at the frame that causes it.
@@ -98,20 +94,16 @@ class RelayLog:
         ``ord`` is its place among that frame's writes to that connection. A live parcel comes first
         and is followed by a sentinel, so parcels drained in the same frame are ``after_sentinel``.
         """
-        live, outcomes = self.live_and_outcomes()
         names = (*PARCEL, "id", "via", "seq", "ts", "conn_id", "client_id")
-        at_once = live.select(*PARCEL, "id", F.lit("live"), "parcel_seq", "ts", "to_conn_id", "to_client_id")
-        drained = outcomes.filter(F.col("status") == "drained").select(
+        at_once = self.live.select(*PARCEL, "id", F.lit("live"), "parcel_seq", "ts", "to_conn_id", "to_client_id")
+        drained = self.outcomes.filter(F.col("status") == "drained").select(
             *PARCEL, "id", F.lit("drain"), "drain_seq", "drain_ts", "drain_conn_id", "drain_client_id"
         )
         # One frame writes at most one live parcel and a buffer's worth of others to a connection.
         in_order = Window.partitionBy(*WRITE).orderBy(F.desc("via"), "parcel_seq")
-        return (
-            at_once.toDF(*names)
-            .unionByName(drained.toDF(*names))
-            .withColumn("after_sentinel", F.first("via").over(in_order) != F.col("via"))
-            .withColumn("ord", F.row_number().over(in_order) + F.col("after_sentinel").cast("int"))
-        )
+        after_sentinel = F.first("via").over(in_order) != F.col("via")
+        places = {"after_sentinel": after_sentinel, "ord": F.row_number().over(in_order) + after_sentinel.cast("int")}
+        return at_once.toDF(*names).union(drained).withColumns(places)
 
     def sent(self) -> DataFrame:
         """Every ``raw`` text that the relays send: the deliveries, and the sentinels between them.
@@ -125,12 +117,8 @@ class RelayLog:
         sentinels = answers.unionByName(parcels.filter(is_live).select(*WRITE, "ord")).withColumns(
             {"ord": F.col("ord") + 1, "via": F.lit("sentinel"), "raw": F.lit(SENTINEL)}
         )
-        return self.with_payload(parcels).unionByName(sentinels, allowMissingColumns=True).select(*parcels.columns, "raw")
-
-    def pending(self) -> DataFrame:
-        """The parcels that are still buffered after the last frame, with their ``raw`` text."""
-        waiting = self.outcomes.filter(F.col("status") == "pending")
-        return self.with_payload(waiting.select(*self.parcels.columns))
+        texts = self.with_payload(parcels).unionByName(sentinels, allowMissingColumns=True)
+        return texts.select(*parcels.columns, "raw")
 
     def with_payload(self, rows: DataFrame) -> DataFrame:
         """Add ``raw`` to rows that name a parcel. The log must have been read with its payloads."""

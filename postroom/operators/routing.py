@@ -7,121 +7,96 @@ Joining parcels to spans by name would compare every parcel of a busy user with
 user's spans. Both are put on one timeline for each relay and name instead.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postroom.operators.ordered import following, greatest_before, previous, scan, total
-from postroom.scratch import pin
+from postroom.operators.ordered import following, greatest_before, scan, total
 
 NEVER = 2**63 - 1
 MAILBOX = ["relay_id", "recipient"]
 PARCELS_PER_RUN = 2**16
 
-_PARCEL, _SPAN_END, _SPAN_START = range(3)
 
+def mailbox_timelines(frames: DataFrame, skewed: bool = True) -> DataFrame:
+    """Every parcel, and every span that receives one live, from the rows of ``follow_connections``.
 
-def _parcel_events(parcels: DataFrame) -> DataFrame:
-    addressed = parcels.filter(F.col("recipient").isNotNull())
-    return addressed.withColumns({"_at": F.col("parcel_seq"), "_event": F.lit(_PARCEL)})
+    ``routed_parcels`` and ``receiving_spans`` take the result apart.
+    """
+    is_span, seq, name = F.col("is_span"), F.col("seq"), F.col("name")
+    roles = F.array(F.when(F.col("is_parcel"), False), F.when(F.col("user_name").isNotNull(), True))
+    events = (
+        frames.withColumn("is_span", F.explode(roles))
+        .dropna(subset="is_span")
+        .select(
+            "relay_id",
+            F.when(is_span, F.col("user_name")).otherwise(F.col("recipient")).alias("name"),
+            *("seq", "is_span", "ts", "conn_id", "is_identify"),
+            *(F.when(~is_span, F.col(column)).alias(column) for column in ("sender", "id")),
+            F.when(is_span, F.col("client_id")).alias("client_id"),
+            F.when(is_span, F.coalesce("to_seq", F.lit(NEVER))).alias("to_seq"),
+        )
+    )
+    identify = F.when(is_span & F.col("is_identify"), F.struct("seq", "ts", "conn_id", "client_id"))
+    timelines = scan(
+        # Parcels for nobody would all share one timeline, so each gets its own.
+        events.withColumn("_alone", F.when(name.isNull(), seq).otherwise(0)),
+        ["relay_id", "name", "_alone"],
+        ["seq", "is_span"],
+        {
+            "_online_until": greatest_before("to_seq"),
+            "_next_parcel": following(F.when(~is_span, seq)),
+            "drain": following(identify),
+        },
+        skewed=skewed,
+    )
+    is_live = F.coalesce(F.col("_online_until") >= seq, F.lit(False)).alias("is_live")
+    return timelines.filter(~is_span | (F.col("_next_parcel") <= F.col("to_seq"))).select(*events.columns, is_live, "drain")
 
 
-def route(parcels: DataFrame, spans: DataFrame, skewed: bool = True) -> DataFrame:
-    """Add ``is_live``, and the first identify by the recipient at or after each parcel.
+def routed_parcels(timelines: DataFrame) -> DataFrame:
+    """Each parcel with ``is_live``, and with the first identify by its recipient at or after it.
 
     ``is_live`` says that some connection held the recipient's name. The identify is described by
     ``drain_seq``, ``drain_ts``, ``drain_conn_id`` and ``drain_client_id``, all null if there is none.
     """
-    drain = F.struct(
-        F.col("from_seq").alias("drain_seq"),
-        F.col("from_ts").alias("drain_ts"),
-        F.col("conn_id").alias("drain_conn_id"),
-        F.col("client_id").alias("drain_client_id"),
-    )
-    starts = spans.select(
-        "relay_id",
-        F.col("user_name").alias("recipient"),
-        F.col("from_seq").alias("_at"),
-        F.lit(_SPAN_START).alias("_event"),
-        F.coalesce("to_seq", F.lit(NEVER)).alias("_until"),
-        F.when(F.col("is_identify"), drain).alias("_identify"),
-    )
-    timeline = scan(
-        _parcel_events(parcels).unionByName(starts, allowMissingColumns=True),
-        MAILBOX,
-        ["_at", "_event"],
-        {"_online_until": greatest_before("_until"), "_drain": following("_identify")},
-        skewed=skewed,
-    )
-    is_live = F.coalesce(F.col("_online_until") >= F.col("parcel_seq"), F.lit(False))
-    addressed = timeline.filter(F.col("_event") == _PARCEL).select(*parcels.columns, is_live.alias("is_live"), "_drain.*")
-    unaddressed = parcels.filter(F.col("recipient").isNull()).withColumn("is_live", F.lit(False))
-    return addressed.unionByName(unaddressed, allowMissingColumns=True)
+    drain = (F.col(f"drain.{field}").alias(f"drain_{field}") for field in ("seq", "ts", "conn_id", "client_id"))
+    parcels = timelines.filter(~F.col("is_span")).withColumnsRenamed({"seq": "parcel_seq", "name": "recipient"})
+    return parcels.select("relay_id", "parcel_seq", "ts", "conn_id", "sender", "recipient", "id", "is_live", *drain)
+
+
+def receiving_spans(timelines: DataFrame) -> DataFrame:
+    """The spans that receive a parcel live, held by ``to_conn_id`` of ``to_client_id``."""
+    spans = timelines.filter("is_span").select("relay_id", "name", "seq", "ts", "to_seq", "conn_id", "client_id")
+    return spans.toDF("relay_id", "user_name", "from_seq", "from_ts", "to_seq", "to_conn_id", "to_client_id")
 
 
 def live_deliveries(parcels: DataFrame, spans: DataFrame, skewed: bool = True) -> DataFrame:
-    """One row for each parcel and each span that receives it at once.
+    """One row for each parcel and each span that receives it, with the columns of both.
 
-    The span is described by ``to_conn_id``, ``to_client_id``, ``named_seq`` and ``named_ts``. The
-    parcels of a name are numbered, so a span receives a range of numbers, and the join on those
-    numbers does no more work than it returns rows.
+    The parcels of a name are numbered, so that a span receives a range of numbers, and the join on
+    those numbers does no more work than it returns rows.
     """
-    event, at = F.col("_event"), F.col("_at")
-    until = F.coalesce("to_seq", F.lit(NEVER))
-    receiver = F.struct(
-        F.col("conn_id").alias("to_conn_id"),
-        F.col("client_id").alias("to_client_id"),
-        F.col("from_seq").alias("named_seq"),
-        F.col("from_ts").alias("named_ts"),
-    )
-    edges = spans.withColumn("_event", F.explode(F.array(F.lit(_SPAN_START), F.lit(_SPAN_END)))).select(
-        "relay_id",
-        F.col("user_name").alias("recipient"),
-        F.when(event == _SPAN_START, F.col("from_seq")).otherwise(until).alias("_at"),
-        "_event",
-        F.col("from_seq").alias("_from"),
-        until.alias("_until"),
-        F.when(event == _SPAN_START, receiver).alias("_receiver"),
-    )
-    timeline = scan(
-        _parcel_events(parcels).unionByName(edges, allowMissingColumns=True),
+    spans = spans.withColumnRenamed("user_name", "recipient")
+    edges = spans.withColumn("_at", F.explode(F.array("from_seq", F.coalesce("to_seq", F.lit(NEVER)))))
+    events = parcels.withColumn("_at", F.col("parcel_seq")).unionByName(edges, allowMissingColumns=True)
+    is_edge = F.col("_is_edge")
+    timelines = scan(
+        events.withColumn("_is_edge", F.col("parcel_seq").isNull()),
         MAILBOX,
-        ["_at", "_event"],
-        {
-            "_number": total((event == _PARCEL).cast("int")),
-            "_online_until": greatest_before("_until"),
-            "_last_parcel": previous("parcel_seq"),
-            "_next_parcel": following("parcel_seq"),
-        },
+        ["_at", "_is_edge"],
+        {"_number": total((~is_edge).cast("int"))},
         skewed=skewed,
     )
-    delivers = (
-        F.when(event == _PARCEL, F.col("_online_until") >= at)
-        .when(event == _SPAN_START, F.col("_next_parcel") <= F.col("_until"))
-        .otherwise(F.col("_last_parcel") > F.col("_from"))
-    )
-    matched = pin(timeline.filter(delivers).select(*parcels.columns, "_event", "_number", "_from", "_receiver"))
-
-    ranges = (
-        matched.filter(event != _PARCEL)
-        .groupBy(*MAILBOX, "_from")
-        .agg(
-            (F.min("_number") + 1).alias("_first"),
-            F.max("_number").alias("_last"),
-            F.max("_receiver").alias("_receiver"),
-        )
-    )
-    received = _each_number(ranges).select(*MAILBOX, "_number", "_receiver.*")
-    numbered = matched.filter(event == _PARCEL).select(*parcels.columns, "_number")
-    return numbered.join(received.hint("merge"), [*MAILBOX, "_number"]).drop("_number")
-
 
-def _each_number(ranges: DataFrame) -> DataFrame:
-    """Expand ``_first`` to ``_last`` in two steps, so that many tasks share one long range."""
-
-    def up_to(first: Column, last: Column, step: int) -> Column:
-        return F.explode(F.sequence(first, last, F.lit(step)))
-
-    run, last = F.col("_run"), F.col("_last")
-    runs = ranges.withColumn("_run", up_to(F.col("_first"), last, PARCELS_PER_RUN))
-    spread = runs.repartition(ranges.sparkSession.sparkContext.defaultParallelism, "_from", "_run")
-    return spread.withColumn("_number", up_to(run, F.least(run + (PARCELS_PER_RUN - 1), last), 1))
+    first, last = F.col("_first"), F.col("_last")
+    ranges = timelines.filter(is_edge).groupBy(*spans.columns)
+    ranges = ranges.agg((F.min("_number") + 1).alias("_first"), F.max("_number").alias("_last")).filter(first <= last)
+    if skewed:
+        # One connection may receive most of a relay's parcels, so many tasks share a long range.
+        runs = ranges.withColumn("_first", F.explode(F.sequence(first, last, F.lit(PARCELS_PER_RUN))))
+        runs = runs.withColumn("_last", F.least(first + (PARCELS_PER_RUN - 1), last))
+        ranges = runs.repartition(spans.sparkSession.sparkContext.defaultParallelism, "from_seq", "_first")
+    received = ranges.select(*spans.columns, F.explode(F.sequence(first, last)).alias("_number"))
+    numbered = timelines.filter(~is_edge).select(*parcels.columns, "_number")
+    # Spark cannot foresee how far the ranges expand, so it must not broadcast them.
+    return numbered.join(received.hint("merge"), [*MAILBOX, "_number"]).drop("_number")

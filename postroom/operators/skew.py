@@ -6,7 +6,7 @@ aggregates before it shuffles them, so those are safe; ordered work and joins ne
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postroom.scratch import pin
@@ -50,7 +50,7 @@ def _landmarks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return sample.withColumn("nth", nth).filter(F.col("nth") % samples == 0).select("point")
 
 
-def _point(keys: Sequence[str], order: Sequence[str]):
+def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(F.xxhash64(*keys).alias("key_hash"), *order)
 
 
@@ -62,14 +62,13 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     several times and should be pinned.
     """
     landmarks = _landmarks(rows, keys, order)
-    if landmarks is None:
-        return None
-    stored = pin(landmarks.agg(F.sort_array(F.collect_list("point")).alias("cuts")))
-    cut_count = stored.select(F.size("cuts")).first()[0]
+    cut_count = 0 if landmarks is None else landmarks.count()
     if not cut_count:
         return None
 
-    cuts, point, position = stored.scalar(), F.col("_point"), F.col(SLICE)
+    # Each row finds its place among the cuts by binary search.
+    cuts = pin(landmarks.agg(F.sort_array(F.collect_list("point")).alias("cuts"))).scalar()
+    point, position = F.col("_point"), F.col(SLICE)
     rows = rows.withColumns({"_point": _point(keys, order), SLICE: F.lit(0)})
     for bit in reversed(range(cut_count.bit_length())):
         further = position + 2**bit

@@ -23,7 +23,7 @@ def status_counts(*statuses: str) -> list[Column]:
 
 def snapshot(frames: DataFrame, moment: datetime, capacity: int = CAPACITY) -> DataFrame:
     """What lay in each relay's buffer at a moment, oldest ``slot`` first."""
-    buffered = RelayLog.of(frames_until(frames, moment), capacity).outcomes.filter(F.col("status") == "pending")
+    buffered = RelayLog.of(frames_until(frames, moment), capacity).pending
     # At most ``capacity`` parcels of a relay are pending.
     slot = F.row_number().over(Window.partitionBy("relay_id").orderBy("parcel_seq"))
     age = micros_between("ts", instant(moment))
@@ -40,7 +40,7 @@ def newest_parcels(frames: DataFrame, count: int = CAPACITY) -> DataFrame:
 
 def occupancy(log: RelayLog) -> DataFrame:
     """For each relay and hour, what went through the buffer and how full it was after each frame."""
-    flows = ("queued", "drained", "evicted")
+    log, flows = log.stored(), ("queued", "drained", "evicted")
     moves = F.array(
         F.struct(F.col("parcel_seq").alias("seq"), F.lit("queued").alias("status")),
         F.struct(F.col("end_seq").alias("seq"), "status"),

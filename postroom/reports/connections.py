@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postroom.functions.times import micros_between, utc_date
 from postroom.operators.envelopes import decode, distinct_frames, message_bytes
-from postroom.operators.ordered import number_periods, scan, total
+from postroom.operators.ordered import greatest_after, greatest_before, join_into_periods, scan, total
 from postroom.operators.presence import CONNECTION, binds_and_unbinds, name_changes, open_connections
 from postroom.operators.relay import RelayLog
 from postroom.operators.routing import live_deliveries
@@ -55,14 +55,17 @@ def online_time(log: RelayLog) -> DataFrame:
 
     A connection whose close is missing counts until its last frame.
     """
-    spans = presence(log).filter(F.col("user_name") != "")
-    last_heard = log.frames.groupBy(*CONNECTION).agg(F.max("ts").alias("last_heard"))
-    # Only a connection's last span has no end, so all others get a key that matches nothing.
-    keyed = spans.withColumn("ended_seq", F.col("to_seq").cast("string")).fillna({"ended_seq": ""})
-    closed = keyed.join(last_heard.withColumn("ended_seq", F.lit("")), [*CONNECTION, "ended_seq"], "left")
-    closed = closed.select("user_name", "relay_id", "from_seq", "from_ts", F.coalesce("to_ts", "last_heard").alias("to_ts"))
-    numbered = number_periods(closed.filter(F.col("to_ts") > F.col("from_ts")), ["user_name"], ["relay_id", "from_seq"])
-    periods = numbered.groupBy("user_name", "period_no").agg(F.min("from_ts").alias("start"), F.max("to_ts").alias("end"))
+    heard = scan(
+        log.frames.select(*CONNECTION, "seq", "ts", "kind", "is_identify", "user_name"),
+        CONNECTION,
+        ["seq"],
+        {"latest_before": greatest_before("ts"), "latest_after": greatest_after("ts")},
+        skewed=log.skewed,
+    ).withColumn("last_heard", F.greatest("latest_before", "ts", "latest_after"))
+    spans = name_changes(heard, log.skewed, keep=["last_heard"]).filter(F.col("user_name") != "")
+    closed = spans.select("user_name", "from_ts", F.coalesce("to_ts", "last_heard").alias("to_ts"))
+    numbered = join_into_periods(closed.filter(F.col("to_ts") > F.col("from_ts")), ["user_name"])
+    periods = numbered.groupBy("user_name", "period_start").agg(F.min("from_ts").alias("start"), F.max("to_ts").alias("end"))
     return periods.groupBy("user_name").agg(
         F.count("*").alias("periods"),
         F.sum(micros_between("start", "end")).alias("online_us"),
@@ -74,7 +77,7 @@ def online_time(log: RelayLog) -> DataFrame:
 
 def daily_peaks(log: RelayLog) -> DataFrame:
     """Each relay's daily peak of open connections, and of different users online."""
-    step = F.col("step")
+    log, step = log.stored(), F.col("step")
     binds = binds_and_unbinds(name_changes(log.frames, log.skewed))
     steps = binds.select("relay_id", "user_name", "seq", F.when(F.col("change") == "bind", 1).otherwise(-1).alias("step"))
     held = scan(steps, ["relay_id", "user_name"], ["seq"], {"held": total("step")}, skewed=log.skewed)
@@ -99,14 +102,14 @@ def daily_peaks(log: RelayLog) -> DataFrame:
 
 def takeovers(log: RelayLog) -> DataFrame:
     """The switches from one user's name to another's, with the parcels that each brought in."""
-    switch = ["relay_id", "from_seq"]
+    log, switch = log.stored(), ["relay_id", "from_seq"]
     switches = pin(name_changes(log.frames, log.skewed).filter((F.col("old_name") != "") & (F.col("user_name") != "")))
     drained = log.outcomes.filter(F.col("status") == "drained").groupBy("relay_id", "end_seq").count()
-    live = live_deliveries(log.parcels.select("relay_id", "parcel_seq", "recipient"), switches, log.skewed)
+    live = live_deliveries(log.routed.filter("is_live").select("relay_id", "parcel_seq", "recipient"), switches, log.skewed)
     return (
         switches.select(*switch, "conn_id", "old_name", F.col("user_name").alias("new_name"))
         .join(drained.toDF(*switch, "drained"), switch, "left")
-        .join(live.groupBy("relay_id", "named_seq").count().toDF(*switch, "received_live"), switch, "left")
+        .join(live.groupBy(*switch).count().toDF(*switch, "received_live"), switch, "left")
         .fillna(0)
         .withColumnRenamed("from_seq", "seq")
     )

@@ -1,5 +1,6 @@
 """Whether, when and in which order messages reach their recipients."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,6 @@ from postroom.operators.buffer import PARCEL, shared_buffer
 from postroom.operators.envelopes import distinct_parcels
 from postroom.operators.ordered import least_after, remaining, scan, total
 from postroom.operators.relay import WRITE, RelayLog, delivered_live
-from postroom.operators.routing import live_deliveries, route
 from postroom.operators.skew import attach
 from postroom.reports.buffers import status_counts
 from postroom.scratch import pin
@@ -30,17 +30,16 @@ def outcomes_with_failures(log: RelayLog, failures: DataFrame) -> DataFrame:
     A parcel whose live writes all fail is buffered. An identify whose writes fail names its
     connection but drains nothing.
     """
-    failed, spans = failures.select(*WRITE, F.lit(True).alias("failed")).distinct(), pin(log.spans)
-    parcels = log.parcels.select(*PARCEL, "recipient")
-    attempts = live_deliveries(parcels, spans, log.skewed).select(*PARCEL, "to_conn_id").toDF(*WRITE)
+    failed = failures.select(*WRITE, F.lit(True).alias("failed")).distinct()
+    drains = F.col("is_identify") & F.col("failed").isNull()
+    log = replace(log, frames=log.frames.join(failed, WRITE, "left").withColumn("is_identify", drains))
     writes = (
-        attempts.join(failed, WRITE, "left")
-        .groupBy("relay_id", F.col("seq").alias("parcel_seq"))
+        log.live.join(failed.toDF(*PARCEL, "to_conn_id", "failed"), [*PARCEL, "to_conn_id"], "left")
+        .groupBy(*PARCEL)
         .agg(F.count_if(F.isnull("failed")).alias("live_writes"), F.count("failed").alias("failed_live_writes"))
     )
-    draining = spans.join(failed.withColumnRenamed("seq", "from_seq"), ["relay_id", "from_seq", "conn_id"], "left_anti")
     counts = ["live_writes", "failed_live_writes"]
-    routed = route(parcels, draining, log.skewed).select(*PARCEL, "drain_seq").join(writes, PARCEL, "left").fillna(0, counts)
+    routed = log.routed.select(*PARCEL, "drain_seq").join(writes, PARCEL, "left").fillna(0, counts)
     routed = pin(routed.withColumn("is_live", F.col("live_writes") > 0))
     fates = delivered_live(routed).unionByName(shared_buffer(routed.filter(~F.col("is_live")), log.capacity, log.skewed))
     return fates.select(*PARCEL, "status", "end_seq", *counts)
@@ -48,6 +47,7 @@ def outcomes_with_failures(log: RelayLog, failures: DataFrame) -> DataFrame:
 
 def failure_rates(log: RelayLog, failures: DataFrame) -> DataFrame:
     """Each relay's recorded write failures against the writes that it attempted."""
+    log = log.stored()
     attempts = log.frames.filter("is_identify").select(*WRITE).union(log.live.select(*PARCEL, "to_conn_id"))
     both = attempts.withColumn("tried", F.lit(True)).unionByName(failures.select(*WRITE, F.lit(False).alias("tried")))
     writes = both.groupBy(*WRITE).agg(F.max("tried").alias("tried"), (~F.min("tried")).alias("recorded"))
@@ -110,6 +110,7 @@ def latency(log: RelayLog) -> DataFrame:
 
 def dead_letters(log: RelayLog) -> DataFrame:
     """The parcels that no buffer size could have delivered, with the reason."""
+    log = log.stored()
     identifies = log.frames.filter("is_identify").select("relay_id", F.col("sender").alias("recipient"), "ts")
     seen_here = pin(identifies.groupBy("relay_id", "recipient").agg(F.max("ts").alias("seen_here")))
     seen_anywhere = seen_here.groupBy("recipient").agg(F.max("seen_here").alias("last_seen"))
@@ -127,7 +128,7 @@ def dead_letters(log: RelayLog) -> DataFrame:
 def stale_deliveries(log: RelayLog, stale_after: timedelta = STALE_AFTER) -> DataFrame:
     """The parcels that count as delivered but went only to connections that had long been silent."""
     received = log.live.groupBy(*PARCEL, "recipient", "id").agg(
-        F.count("*").alias("connections"), F.min(micros_between("named_ts", "ts")).alias("least_silence_us")
+        F.count("*").alias("connections"), F.min(micros_between("from_ts", "ts")).alias("least_silence_us")
     )
     return received.filter(F.col("least_silence_us") > micros(stale_after))
 

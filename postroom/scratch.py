@@ -9,10 +9,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+_pinned: WeakSet[DataFrame] = WeakSet()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -33,10 +35,14 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 def pin(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, store them and read them back without their lineage, in ``spark`` if given."""
+    if rows in _pinned:
+        return rows
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "pinned")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _pinned.add(stored)
+    return stored
 
 
 @contextmanager

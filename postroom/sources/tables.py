@@ -8,8 +8,8 @@ rewritten from its own rows, and nothing is ever deleted.
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Sequence
-from functools import cached_property
+from collections.abc import Callable, Collection, Iterator, Sequence
+from functools import cached_property, partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +23,8 @@ class Table:
 
     ``split_by`` gives the name and value of the folders that the rows are divided into, such as a
     date. Those parts can be read and replaced on their own. They are listed in memory, so the value
-    must not grow with the number of rows.
+    must not grow with the number of rows. With ``many_parts`` a write first rebalances its rows,
+    which gives a small part one file and still spreads a large one over many tasks.
     """
 
     def __init__(
@@ -31,11 +32,13 @@ class Table:
         spark: SparkSession,
         path: str,
         split_by: tuple[str, Column] | None = None,
+        many_parts: bool = False,
         file_format: str = "parquet",
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.split_by = split_by
+        self.many_parts = many_parts
         self.file_format = file_format
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -73,6 +76,10 @@ class Table:
         reader = self.spark.read.schema(schema).format(newest["format"])
         return reader.load(self.folders(parts))
 
+    def read_if_written(self) -> DataFrame | None:
+        """The current rows, or None before the first write."""
+        return self.read() if self.exists() else None
+
     def replace(self, rows: DataFrame, label: str | None = None) -> "Table":
         """Make these rows the whole table."""
         return self._write(rows, label, drops=None)
@@ -97,9 +104,16 @@ class Table:
             rows = rows.unionByName(self.read(parts).join(rows, list(keys), "left_anti"))
         return self.replace_parts(parts, rows, label)
 
+    def prepare_replacement(self, rows: DataFrame, label: str) -> Callable[[], None]:
+        """Write the files for ``replace`` now, and return the function that makes them count."""
+        return self._prepare(rows, label, drops=None)
+
     def _write(self, rows: DataFrame, label: str | None, drops: Collection[str] | None) -> "Table":
-        if self.has(label):
-            return self
+        if not self.has(label):
+            self._prepare(rows, label, drops)()
+        return self
+
+    def _prepare(self, rows: DataFrame, label: str | None, drops: Collection[str] | None) -> Callable[[], None]:
         number = f"{len(self._commits):08d}"
         commit = {
             "format": self.file_format,
@@ -107,17 +121,16 @@ class Table:
             "adds": self._write_files(rows, f"{number}-{uuid.uuid4().hex[:8]}"),
             "drops": None if drops is None else sorted(drops),
         }
-        self._write_commit(number if label is None else f"{number}-{label}", commit)
-        return self
+        return partial(self._write_commit, number if label is None else f"{number}-{label}", commit)
 
     def _write_files(self, rows: DataFrame, folder: str) -> dict[str, str]:
         if self.split_by is None:
             rows.write.format(self.file_format).save(f"{self.path}/{folder}")
             return {WHOLE: folder}
         name, value = self.split_by
-        # Rebalancing gives a small part one file and spreads a large one over many tasks.
-        writer = rows.withColumn(name, value).hint("rebalance", name).write.partitionBy(name)
-        writer.format(self.file_format).save(f"{self.path}/{folder}")
+        rows = rows.withColumn(name, value)
+        rows = rows.hint("rebalance", name) if self.many_parts else rows
+        rows.write.partitionBy(name).format(self.file_format).save(f"{self.path}/{folder}")
         return {unquote(child.partition("=")[2]): f"{folder}/{child}" for child in self._children(folder)}
 
     def _live_folders(self) -> Iterator[tuple[str, str]]:

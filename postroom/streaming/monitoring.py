@@ -9,7 +9,7 @@ from postroom.functions.times import HOUR, interval, period_start, shifted, utc_
 from postroom.jobs.archive import dated_table
 from postroom.operators.buffer import PARCEL
 from postroom.operators.envelopes import decode, decode_messages, identifies, message_bytes
-from postroom.operators.ordered import number_periods
+from postroom.operators.ordered import join_into_periods
 from postroom.operators.skew import attach
 from postroom.operators.timing import with_replica_nearby
 from postroom.scratch import pin
@@ -44,7 +44,7 @@ def run_heartbeat_sessions(
     """
     sessions, shares = dated_table(spark, f"{output}/sessions", "last_seen"), dated_table(spark, f"{state}/shares", "to_ts")
     user = ["relay_id", "user_name"]
-    session = [*user, "period_no"]
+    session = [*user, "period_start"]
 
     def handle(batch: DataFrame, label: str) -> None:
         earliest = batch.agg(utc_date(shifted(F.min("ts"), -gap)).cast("string")).first()[0]
@@ -56,13 +56,13 @@ def run_heartbeat_sessions(
         )
         spans = spans.unionByName(shares.read(dates)) if dates else spans
         totals = (F.min("from_ts").alias("from_ts"), F.max("to_ts").alias("to_ts"), F.sum("identifies").alias("identifies"))
-        merged = pin(number_periods(spans, user, ["to_ts", "conn_id", "identifies"], gap).groupBy(*session, "conn_id").agg(*totals))
+        merged = pin(join_into_periods(spans, user, gap).groupBy(*session, "conn_id").agg(*totals))
         whole = pin(merged.groupBy(*session).agg(*totals, F.count("*").alias("connections")))
 
         named = whole.withColumnsRenamed({"from_ts": "session_start", "to_ts": "last_seen"})
-        sessions.replace_parts(dates, named.drop("period_no"), label)
+        sessions.replace_parts(dates, named.drop("period_start"), label)
         widened = attach(merged.drop("from_ts", "to_ts"), whole.select(*session, "from_ts", "to_ts"), session)
-        shares.replace_parts(dates, widened.drop("period_no"), label)
+        shares.replace_parts(dates, widened.drop("period_start"), label)
 
     beats = identifies(FRAMES.watch(spark, source, pace.source_options)).withColumnRenamed("sender", "user_name")
     follow(_once(beats.select(*user, "seq", "ts", "conn_id", "logged_at")), state, pace, handle)

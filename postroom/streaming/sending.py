@@ -8,29 +8,27 @@ from postroom.jobs.sending import outgoing, relay_lines
 from postroom.operators.compose import rejected_requests, unpack_envelope
 from postroom.session import together
 from postroom.sources.inputs import RELAYS, REQUESTS
-from postroom.sources.tables import Table
-from postroom.streaming.runner import CATCH_UP, Pace, follow
+from postroom.streaming.runner import CATCH_UP, Pace, append_tables, follow
 
 
 def run_sender(spark: SparkSession, source: str, relays: str, output: str, state: str, pace: Pace = CATCH_UP) -> None:
     """Send each request once to every reachable relay that it lists, however late it is repeated.
 
-    Requests may arrive in any order. Tables: ``envelopes`` and ``rejected_requests``.
+    Requests may arrive in any order. Tables: ``envelopes``, ``rejected_requests``, and ``volumes``
+    with what each batch sent to each relay.
     """
-    outbox, rejected = relay_lines(spark, f"{output}/envelopes"), Table(spark, f"{output}/rejected_requests")
+    outbox = relay_lines(spark, f"{output}/envelopes")
 
     def handle(requests: DataFrame, label: str) -> None:
-        together(
-            spark,
-            lambda: outbox.append(outgoing(requests, RELAYS.read(spark, relays)), label),
-            lambda: rejected.append(rejected_requests(requests), label),
-        )
+        copies = outgoing(requests, RELAYS.read(spark, relays))
+        tables = {"rejected_requests": rejected_requests(requests), "volumes": sent_volume(copies)}
+        together(spark, lambda: outbox.append(copies, label), lambda: append_tables(spark, output, tables, label))
 
     follow(REQUESTS.watch(spark, source, pace.source_options).dropDuplicates(["request_id"]), state, pace, handle)
 
 
 def sent_volume(envelopes: DataFrame) -> DataFrame:
-    """How much an ``envelopes`` table holds for each relay."""
+    """How much these rows of ``envelopes`` hold for each relay. All copies of an id are in one batch."""
     return (
         unpack_envelope(envelopes)
         .groupBy("relay_id")
