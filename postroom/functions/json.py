@@ -44,8 +44,3 @@ def json_type(field: Column) -> Column:
         .when(kind == "VOID", "null")
         .otherwise("number")
     )
-
-
-def evaluated_once(value: Column) -> Column:
-    """Keep a costly expression from being copied into every filter that later uses its column."""
-    return F.explode(F.array(value))

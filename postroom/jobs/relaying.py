@@ -21,6 +21,7 @@ from postroom.sources.inputs import FRAMES
 from postroom.sources.tables import Table
 
 PENDING = "pending"
+STATUS_SCHEMA = "relay_id string, parcel_seq bigint, status string, end_seq bigint, inserted_on date, updated_on date"
 
 
 def replay(spark: SparkSession, frames: str, output: str, capacity: int = CAPACITY) -> DataFrame:
@@ -74,6 +75,11 @@ def parcel_statuses(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/statuses", split_by=("settled_on", part))
 
 
+def _statuses_so_far(spark: SparkSession, output: str) -> DataFrame:
+    statuses = parcel_statuses(spark, output)
+    return statuses.read() if statuses.exists() else spark.createDataFrame([], STATUS_SCHEMA)
+
+
 def apply_load(frames: DataFrame, load_date: date, output: str, capacity: int = CAPACITY) -> None:
     """Apply the frames of one load date, going on from where the date before left the relays."""
     spark, label = frames.sparkSession, load_date.isoformat()
@@ -104,7 +110,7 @@ def relay_one_date(spark: SparkSession, frames: str, load_date: date, output: st
     """
     dated = with_load_date(FRAMES.read(spark, frames))
     apply_load(dated.filter(F.col("load_date") == load_date), load_date, output, capacity)
-    return parcel_statuses(spark, output).read()
+    return _statuses_so_far(spark, output)
 
 
 def relay_daily(spark: SparkSession, frames: str, output: str, capacity: int = CAPACITY) -> DataFrame:
@@ -115,4 +121,4 @@ def relay_daily(spark: SparkSession, frames: str, output: str, capacity: int = C
         loads = Table(spark, scratch_folder(spark, "loads"), split_by=("date", F.col("load_date"))).replace(dated)
         for load_date in sorted(loads.parts()):
             apply_load(loads.read([load_date]), date.fromisoformat(load_date), output, capacity)
-    return parcel_statuses(spark, output).read()
+    return _statuses_so_far(spark, output)

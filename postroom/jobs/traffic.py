@@ -12,7 +12,10 @@ from postroom.sources.inputs import FRAMES
 from postroom.sources.tables import Table
 
 RELAY_HOUR = ["relay_id", "hour_start"]
-SUMS = ("frame_count", "parcels", "malformed", "raw_bytes")
+HOURLY_SCHEMA = (
+    "relay_id string, hour_start timestamp, frame_count bigint, parcels bigint, malformed bigint, "
+    "connections bigint, users bigint, raw_bytes bigint"
+)
 
 # 2**14 registers give a standard error of 0.8 percent in 16 KB.
 SKETCH_BITS = 14
@@ -43,9 +46,10 @@ def apply_traffic_load(frames: DataFrame, label: str, output: str) -> None:
     )
     counted = activity.append(shares, label).read(dates).filter(is_touched).groupBy(*RELAY_HOUR)
     counted = counted.agg(
-        *(F.sum(name).alias(name) for name in SUMS),
+        *(F.sum(name).alias(name) for name in ("frame_count", "parcels", "malformed")),
         F.count_distinct("conn_id").alias("connections"),
         F.count_distinct(F.nullif("sender", F.lit(""))).alias("users"),
+        F.sum("raw_bytes").alias("raw_bytes"),
     )
     if hourly.exists():
         counted = counted.unionByName(hourly.read(dates).filter(~is_touched))
@@ -63,7 +67,8 @@ def update_hourly_traffic(spark: SparkSession, frames: str, output: str) -> Data
         midnight = EPOCH + timedelta(microseconds=start)
         on_date = (F.col("logged_at") >= instant(midnight)) & (F.col("logged_at") < instant(midnight + DAY))
         apply_traffic_load(log.filter(on_date), midnight.date().isoformat(), output)
-    return Table(spark, f"{output}/hourly_traffic").read()
+    hourly = Table(spark, f"{output}/hourly_traffic")
+    return hourly.read() if hourly.exists() else spark.createDataFrame([], HOURLY_SCHEMA)
 
 
 def sketch_active_users(spark: SparkSession, frames: str, output: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postroom.functions.files import base64_symbols, byte_count, from_base64, safe_name
-from postroom.functions.json import evaluated_once
+from postroom.functions.hints import evaluated_once
 from postroom.operators.envelopes import distinct_parcels
 
 FILE_FACTS = ("safe_name", "byte_count", "content_md5", "error")

@@ -6,7 +6,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postroom.functions.json import evaluated_once, holds, is_one_value, json_type, object_fields, parse_strictly
+from postroom.functions.hints import evaluated_once
+from postroom.functions.json import holds, is_one_value, json_type, object_fields, parse_strictly
 
 SENTINEL = "{}"
 

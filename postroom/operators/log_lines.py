@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postroom.functions.json import evaluated_once, holds, is_one_value, object_fields, parse_strictly
+from postroom.functions.hints import evaluated_once
+from postroom.functions.json import holds, is_one_value, object_fields, parse_strictly
 
 FRAME_FIELDS = ("relay_id", "seq", "ts", "conn_id", "client_id", "kind", "raw")
 KINDS = ("open", "message", "close")

@@ -36,7 +36,8 @@ class Running:
 
     def over(self, keys: Sequence[str], order: Sequence[str]) -> Column:
         """The running value as a window expression."""
-        window = Window.partitionBy(*keys).orderBy(*map(F.desc if self.backward else F.asc, order))
+        # Spark sorts by a short prefix of the first column where it can, so the finest key goes first.
+        window = Window.partitionBy(*reversed(keys)).orderBy(*map(F.desc if self.backward else F.asc, order))
         frame = window.rowsBetween(Window.unboundedPreceding, 0 if self.inclusive else -1)
         return _AGGREGATES[self.fold](self.value).over(frame)
 
@@ -112,7 +113,7 @@ def scan(
 def _scan_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
-    slice_key = [*keys, SLICE]
+    slice_key = [SLICE, *keys]
     carried = {name: f"_carried_{name}" for name in columns}
     summaries = (
         rows.filter(F.col(SLICE) != UNSLICED)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postroom.operators.ordered import following, previous, remaining, scan
+from postroom.operators.ordered import following, least_after, previous, remaining, scan
 
 CONNECTION = ["relay_id", "conn_id"]
 
@@ -30,7 +30,7 @@ def follow_connections(decoded: DataFrame, skewed: bool = True) -> DataFrame:
     shuffle of its own.
     """
     seq = F.col("seq")
-    ahead = {"_next_seq": following(seq), "to_seq": following(F.when(_is_naming(), seq))}
+    ahead = {"_next_seq": least_after(seq), "to_seq": least_after(F.when(_is_naming(), seq))}
     frames = scan(decoded, CONNECTION, ["seq"], ahead, skewed=skewed).filter(~seq.eqNullSafe(F.col("_next_seq")))
     return frames.drop("_next_seq").withColumn("user_name", _name_given())
 

@@ -10,7 +10,7 @@ user's spans. Both are put on one timeline for each relay and name instead.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postroom.operators.ordered import following, greatest_before, scan, total
+from postroom.operators.ordered import following, greatest_before, least_after, scan, total
 
 NEVER = 2**63 - 1
 MAILBOX = ["relay_id", "recipient"]
@@ -40,11 +40,11 @@ def mailbox_timelines(frames: DataFrame, skewed: bool = True) -> DataFrame:
     timelines = scan(
         # Parcels for nobody would all share one timeline, so each gets its own.
         events.withColumn("_alone", F.when(name.isNull(), seq).otherwise(0)),
-        ["relay_id", "name", "_alone"],
+        ["relay_id", "_alone", "name"],
         ["seq", "is_span"],
         {
             "_online_until": greatest_before("to_seq"),
-            "_next_parcel": following(F.when(~is_span, seq)),
+            "_next_parcel": least_after(F.when(~is_span, seq)),
             "drain": following(identify),
         },
         skewed=skewed,

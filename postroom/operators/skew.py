@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postroom.functions.hints import evaluated_once
 from postroom.scratch import pin
 
 SLICE = "_slice"
@@ -17,7 +18,7 @@ UNSLICED = -1
 TASK_ROWS_SETTING = "spark.postroom.rowsPerTask"
 BROADCAST_SETTING = "spark.postroom.broadcastBytes"
 
-MIN_TASK_ROWS = 50_000
+MIN_TASK_ROWS = 200_000
 MAX_TASK_ROWS = 2_000_000
 MAX_SLICES = 2**17
 SAMPLES_PER_SLICE = 32
@@ -62,19 +63,22 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     several times and should be pinned.
     """
     landmarks = _landmarks(rows, keys, order)
-    cut_count = 0 if landmarks is None else landmarks.count()
+    if landmarks is None:
+        return None
+    stored = pin(landmarks.agg(F.sort_array(F.collect_list("point")).alias("cuts")))
+    cut_count = stored.select(F.size("cuts")).first()[0]
     if not cut_count:
         return None
 
     # Each row finds its place among the cuts by binary search.
-    cuts = pin(landmarks.agg(F.sort_array(F.collect_list("point")).alias("cuts"))).scalar()
-    point, position = F.col("_point"), F.col(SLICE)
+    cuts, point, position = stored.scalar(), F.col("_point"), F.col(SLICE)
     rows = rows.withColumns({"_point": _point(keys, order), SLICE: F.lit(0)})
     for bit in reversed(range(cut_count.bit_length())):
         further = position + 2**bit
         rows = rows.withColumn(SLICE, F.when(F.get(cuts, further - 1) < point, further).otherwise(position))
     is_hot = point["key_hash"].isin(F.get(cuts, position - 1)["key_hash"], F.get(cuts, position)["key_hash"])
-    return rows.withColumn(SLICE, F.when(is_hot, position).otherwise(UNSLICED)).drop("_point")
+    # A filter on the slice would otherwise inline every step of the search into the next one.
+    return rows.withColumn(SLICE, evaluated_once(F.when(is_hot, position).otherwise(UNSLICED))).drop("_point")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

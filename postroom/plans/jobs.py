@@ -105,8 +105,7 @@ def attachment_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_traffic_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each relay's hourly traffic, kept up to date from daily loads."""
-    hourly = _run(traffic.update_hourly_traffic, spark, data_dir, FRAMES)
-    return hourly.select("relay_id", "hour_start", "frame_count", "parcels", "malformed", "connections", "users", "raw_bytes")
+    return _run(traffic.update_hourly_traffic, spark, data_dir, FRAMES)
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,13 +96,11 @@ class Table:
         """Drop the given parts and add the rows, in one step."""
         return self._write(rows, label, drops=parts)
 
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], parts: Collection[str], label: str | None = None
-    ) -> "Table":
+    def upsert(self, rows: DataFrame, keys: Sequence[str], parts: Collection[str]) -> "Table":
         """Add rows in place of those with the same keys. Only ``parts`` are searched and rewritten."""
         if self.exists():
             rows = rows.unionByName(self.read(parts).join(rows, list(keys), "left_anti"))
-        return self.replace_parts(parts, rows, label)
+        return self.replace_parts(parts, rows)
 
     def prepare_replacement(self, rows: DataFrame, label: str) -> Callable[[], None]:
         """Write the files for ``replace`` now, and return the function that makes them count."""
