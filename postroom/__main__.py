@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import SparkSession
 
 from postroom.jobs import archive, downloads, exchange, receiving, relaying, sending, traffic
-from postroom.plans import models, reports
+from postroom.plans.catalog import REPORTS
 from postroom.scratch import workspace
 from postroom.session import build_session
 from postroom.sources.tables import Table
@@ -18,13 +18,6 @@ from postroom.streaming import relaying as relaying_streams
 from postroom.streaming import sending as sending_streams
 from postroom.streaming.runner import Pace
 
-REPORTS = {
-    name: function
-    for module in (reports, models)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 def report(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
     """Run a report or model over a folder of input tables and write it as a table below the output folder."""

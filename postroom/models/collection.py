@@ -11,6 +11,8 @@ from postroom.functions.times import HOUR, instant, micros, micros_between, peri
 from postroom.operators.buffer import PARCEL
 from postroom.operators.ordered import previous, scan, total
 from postroom.operators.relay import RelayLog
+from postroom.operators.routing import MAILBOX
+from postroom.operators.skew import attach
 from postroom.scratch import pin
 
 
@@ -37,8 +39,7 @@ def examples(log: RelayLog, horizon: timedelta = HOUR) -> DataFrame:
         *_history_features("here", hours_logged),
         *_history_features("anywhere", hours_logged),
         F.col("to_self").cast("double"),
-        F.sin(time_of_day),
-        F.cos(time_of_day),
+        *(wave(cycles * time_of_day) for cycles in (1, 2) for wave in (F.sin, F.cos)),
     )
     return timeline.filter(~F.col("is_sighting")).select(*PARCEL, "ts", "collected", features.alias("features"))
 
@@ -71,8 +72,9 @@ def _history_features(place: str, hours_logged: Column) -> list[Column]:
 def forecast_collection(log: RelayLog, start: datetime, end: datetime, horizon: timedelta = HOUR) -> DataFrame:
     """The ``probability`` that each parcel queued from ``start`` to ``end`` is collected within ``horizon``.
 
-    A logistic regression learns from the parcels whose outcome was known at ``start``. If those all
-    had the same outcome, their smoothed rate is used instead.
+    A logistic regression learns from the parcels whose outcome was known at ``start``. The parcels of
+    a flood share one outcome, so they are weighted down. If all parcels had the same outcome, its
+    smoothed rate is used instead.
     """
     ts = F.col("ts")
     rows = pin(examples(log, horizon).filter(ts < instant(end))).withColumn("features", array_to_vector("features"))
@@ -81,6 +83,9 @@ def forecast_collection(log: RelayLog, start: datetime, end: datetime, horizon:
     known, collected = past.agg(F.count("*"), F.count_if("collected")).first()
     if collected in (0, known):
         return future.select(*PARCEL, "collected", F.lit((collected + 1) / (known + 2)).alias("probability"))
-    learner = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4)
-    model = learner.fit(past.select("features", F.col("collected").cast("double").alias("label")))
+    burst = [*MAILBOX, "hour"]
+    past = past.withColumns({"hour": period_start("ts", HOUR), "label": F.col("collected").cast("double")})
+    weights = past.groupBy(*burst).agg((1 / F.sqrt(F.count("*"))).alias("weight"))
+    learner = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=25, tol=1e-4)
+    model = learner.fit(attach(past, weights, burst))
     return model.transform(future).select(*PARCEL, "collected", vector_to_array("probability")[1].alias("probability"))

@@ -1,8 +1,9 @@
 """Which few relays should each user be on, instead of copying everything everywhere?
 
-Users are grouped into circles of correspondents and lined up circle by circle. The line is cut into
-stretches of equal load, and each stretch is one relay's share: its users' home. Correspondents whose
-homes differ meet where one of them is a guest at the other's home.
+Of two correspondents, the one who has more of them is the host, and their messages go through the
+host's home relay. Users are grouped into circles of correspondents and lined up circle by circle.
+The line is cut into stretches of equal load, one for each relay, so most guests are at home there
+too. The others spend their remaining places on the homes that they need most.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,32 +12,35 @@ from pyspark.sql import functions as F
 from postroom.operators.envelopes import identifies
 from postroom.operators.ordered import scan, total
 from postroom.operators.skew import attach
-from postroom.reports.network import flows
 from postroom.scratch import pin
 from postroom.session import together
 
-LABEL_ITERATIONS = 4
+LABEL_ITERATIONS = 3
 
+# Being connected costs a relay about this many messages, so users without any are spread out too.
+IDLE_LOAD = 0.25
 
-def plan_placement(frames: DataFrame, relays: DataFrame, relays_per_user: int = 3, relay_count: int | None = None) -> DataFrame:
-    """One row for each user and assigned relay: its ``slot``, and its ``role`` as 'home' or 'guest'.
 
-    ``messages`` counts those that the user exchanged with people whom they meet there. The plan uses
-    the ``relay_count`` busiest reachable relays, by default as many as carry traffic now.
+def plan_placement(
+    frames: DataFrame, relays: DataFrame, relays_per_user: int = 3, relay_count: int | None = None
+) -> DataFrame:
+    """One row for each user and assigned relay, with its ``slot`` and its ``role`` as 'home' or 'guest'.
+
+    ``messages`` counts the user's logged messages that would have gone through that relay. The plan
+    uses the ``relay_count`` busiest reachable relays, by default as many as carry traffic now.
     """
-    pool, (users, ties) = together(frames.sparkSession, lambda: _pool(frames, relays, relay_count), lambda: _network(frames))
-    homes = pin(_homes(users.join(_circles(users, ties), "user_name"), pool.count()))
-    own = attach(ties, homes.select("user_name", "home", "peers"), ["user_name"])
-    placed = pin(attach(own, homes.select("user_name", "home", "peers").toDF("peer", "peer_home", "peer_peers"), ["peer"]))
+    spark = frames.sparkSession
+    pool, (users, ties) = together(spark, lambda: _pool(frames, relays, relay_count), lambda: _network(frames))
+    homes = pin(_homes(_with_circle(users, ties), max(pool.count(), 1), relays_per_user))
 
-    seats = homes.select("user_name", F.col("home").alias("relay_no"), F.lit(1).alias("slot"))
-    for slot in range(2, relays_per_user + 1):
-        seats = pin(seats.unionByName(_best_visit(_meetings(placed, seats)).withColumn("slot", F.lit(slot))))
+    hosts = homes.select(F.col("user_name").alias("host"), "home_count", "slot", "relay_no")
+    visits = attach(ties, hosts.filter(F.col("slot") == 1).select("host", "home_count"), ["host"])
+    visits = visits.withColumn("slot", (F.pmod(F.xxhash64("guest"), "home_count") + 1).cast("int"))
+    visits = pin(attach(visits, hosts, ["host", "slot"]).select("guest", "host", "weight", "relay_no"))
+    seats = pin(_seats(homes, visits, relays_per_user))
 
-    carried = _meetings(placed, seats).groupBy("user_name", "relay_no").agg(F.sum("weight").alias("messages"))
-    assigned = attach(seats.join(carried, ["user_name", "relay_no"], "left").fillna(0), pool, ["relay_no"])
-    role = F.when(F.col("slot") == 1, "home").otherwise("guest")
-    return assigned.select("user_name", "slot", "relay_id", role.alias("role"), "messages")
+    assigned = seats.join(_traffic(visits, seats), ["user_name", "relay_no"], "left").fillna(0)
+    return attach(assigned, pool, ["relay_no"]).select("user_name", "slot", "relay_id", "role", "messages")
 
 
 def _pool(frames: DataFrame, relays: DataFrame, relay_count: int | None) -> DataFrame:
@@ -48,51 +52,81 @@ def _pool(frames: DataFrame, relays: DataFrame, relay_count: int | None) -> Data
 
 
 def _network(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The users with their ``load`` and number of ``peers``, and their ties in both directions."""
-    names = pin(identifies(frames).filter(F.col("sender") != "").select(F.col("sender").alias("user_name")).distinct())
-    sent = attach(flows(frames), names.toDF("target"), ["target"]).select("source", "target", "weight")
-    ties = pin(sent.union(sent.select("target", "source", "weight")).groupBy("source", "target").sum().toDF("user_name", "peer", "weight"))
-    loads = ties.groupBy("user_name").agg(F.sum("weight").alias("load"), F.count("*").alias("peers"))
-    return pin(names.join(loads, "user_name", "left").fillna({"load": 1, "peers": 0})), ties
+    """The users with the ``load`` that they host, and a ``guest``, ``host`` and ``weight`` for each pair."""
+    sent = (F.when(F.col("is_parcel"), F.col(name)).alias(name) for name in ("recipient", "id"))
+    writes = identifies(frames).filter(F.col("sender") != "").select("sender", *sent)
+    writes = pin(writes.groupBy("sender", "recipient").agg(F.count_distinct("id").alias("weight")))
+    names = writes.select(F.col("sender").alias("user_name")).distinct()
+
+    between_two = writes.filter((F.col("sender") != F.col("recipient")) & (F.col("weight") > 0))
+    ends = (F.least("sender", "recipient").alias("a"), F.greatest("sender", "recipient").alias("b"))
+    pairs = attach(between_two, names.toDF("recipient"), ["recipient"]).groupBy(*ends)
+    pairs = pin(pairs.agg(F.sum("weight").alias("weight")))
+    peers = pin(pairs.select(F.explode(F.array("a", "b")).alias("name")).groupBy("name").count())
+    for end in "ab":
+        pairs = attach(pairs, peers.toDF(end, f"peers_{end}"), [end])
+    a_hosts = F.col("peers_a") > F.col("peers_b")
+    ties = pairs.select(
+        F.when(a_hosts, F.col("b")).otherwise(F.col("a")).alias("guest"),
+        F.when(a_hosts, F.col("a")).otherwise(F.col("b")).alias("host"),
+        F.greatest("peers_a", "peers_b").alias("host_peers"),
+        "weight",
+    )
+    ties = pin(ties)
+    hosted = ties.groupBy(F.col("host").alias("user_name")).agg((F.sum("weight") + IDLE_LOAD).alias("load"))
+    return names.join(hosted, "user_name", "left").fillna({"load": IDLE_LOAD}), ties
+
+
+def _with_circle(users: DataFrame, ties: DataFrame) -> DataFrame:
+    """Label propagation. A tie to a host of many pulls weakly, so that a hub does not gather everyone.
+
+    Each user holds on to their own label as hard as any one peer pulls, or two friends would swap
+    labels for ever.
+    """
+    pull = (F.col("weight") / F.col("host_peers")).cast("decimal(24, 9)").alias("pull")
+    pulls = ties.select("guest", "host", pull).union(ties.select("host", "guest", pull)).toDF("user_name", "peer", "pull")
+    pulls = pin(pulls.union(pulls.groupBy("user_name").agg(F.col("user_name").alias("peer"), F.max("pull"))))
+    labels = None
+    for _ in range(LABEL_ITERATIONS):
+        offers = pulls.withColumn("circle", F.col("peer")) if labels is None else attach(pulls, labels, ["peer"])
+        votes = offers.groupBy("user_name", "circle").agg(F.sum("pull").alias("pull"))
+        winner = F.min(F.struct(-F.col("pull"), "circle"))["circle"]
+        labels = pin(votes.groupBy("user_name").agg(winner).toDF("peer", "circle"))
+    labelled = users.join(labels.toDF("user_name", "circle"), "user_name", "left")
+    return pin(labelled.withColumn("circle", F.coalesce("circle", "user_name")))
 
 
-def _circles(users: DataFrame, ties: DataFrame) -> DataFrame:
-    """Label propagation. A peer pulls with the tie's share of its own traffic, so hubs gather nobody.
+def _homes(users: DataFrame, relay_count: int, most_homes: int) -> DataFrame:
+    """Each user's homes as ``slot`` and ``relay_no``. A host of more than one relay's share gets several.
 
-    Each user also holds on to their own label as hard as any one peer pulls, or two friends would
-    swap labels for ever.
+    No home takes more of the line than one stretch, so that no relay is skipped.
     """
-    pulls = attach(ties, users.select(F.col("user_name").alias("peer"), "load"), ["peer"])
-    pulls = pulls.select("user_name", "peer", (F.col("weight") / F.col("load")).cast("decimal(18, 9)").alias("pull"))
-    pulls = pin(pulls.union(pulls.groupBy("user_name").agg(F.col("user_name").alias("peer"), F.max("pull"))))
-    labels = users.select("user_name", F.col("user_name").alias("circle"))
-    for _ in range(LABEL_ITERATIONS):
-        votes = attach(pulls, labels.toDF("peer", "circle"), ["peer"]).groupBy("user_name", "circle").agg(F.sum("pull").alias("pull"))
-        labels = pin(votes.groupBy("user_name").agg(F.min(F.struct(-F.col("pull"), "circle"))["circle"].alias("circle")))
-    return users.join(labels, "user_name", "left").select("user_name", F.coalesce("circle", "user_name").alias("circle"))
-
-
-def _homes(users: DataFrame, relay_count: int) -> DataFrame:
-    """Add ``home``. A user heavier than a whole share takes just one, so that no relay is skipped."""
-    all_load = users.agg(F.sum("load")).first()[0] or 1
-    users = users.withColumn("width", F.least("load", F.lit(all_load // max(relay_count, 1) + 1)))
-    length = users.agg(F.sum("width")).first()[0] or 1
-    line = scan(users.withColumn("line", F.lit(0)), ["line"], ["circle", "user_name"], {"end": total("width")})
-    middle = F.col("end") - F.col("width") / 2
-    return line.select("user_name", "peers", F.floor(middle * relay_count / length).cast("int").alias("home"))
-
-
-def _meetings(placed: DataFrame, seats: DataFrame) -> DataFrame:
-    """Add ``relay_no``, one of the relays that both ends of a tie are on; null if there is none."""
-    lists = pin(seats.groupBy("user_name").agg(F.sort_array(F.collect_list("relay_no")).alias("own")))
-    listed = attach(attach(placed, lists, ["user_name"]), lists.toDF("peer", "theirs"), ["peer"])
-    shared = F.array_intersect("own", "theirs")
-    pair_hash = F.xxhash64(F.least("user_name", "peer"), F.greatest("user_name", "peer"))
-    return listed.withColumn("relay_no", F.get(shared, F.pmod(pair_hash, F.greatest(F.size(shared), F.lit(1))).cast("int")))
-
-
-def _best_visit(meetings: DataFrame) -> DataFrame:
-    """The home that would bring each user the most unmet messages. Of two, the one with fewer peers goes."""
-    goes = F.struct("peers", "user_name") < F.struct(F.col("peer_peers").alias("peers"), F.col("peer").alias("user_name"))
-    gains = meetings.filter(F.col("relay_no").isNull() & goes).groupBy("user_name", "peer_home").agg(F.sum("weight").alias("gain"))
-    return gains.groupBy("user_name").agg(F.max(F.struct("gain", "peer_home"))["peer_home"].alias("relay_no"))
+    share = (users.agg(F.sum("load")).first()[0] or 1) / relay_count
+    home_count = F.least(F.ceil(F.col("load") / share), F.lit(most_homes)).cast("int")
+    pieces = users.withColumns({"home_count": home_count, "width": F.least(F.col("load") / home_count, F.lit(share))})
+    pieces = pieces.withColumn("slot", F.explode(F.sequence(F.lit(1), "home_count"))).withColumn("line", F.lit(0))
+    line = scan(pieces, ["line"], ["circle", "user_name", "slot"], {"end": total("width")})
+    middle = (F.col("end") - F.col("width") / 2) / pieces.agg(F.sum("width")).scalar()
+    return line.select("user_name", "home_count", "slot", F.floor(middle * relay_count).cast("int").alias("relay_no"))
+
+
+def _seats(homes: DataFrame, visits: DataFrame, relays_per_user: int) -> DataFrame:
+    """Each user's homes, and then the other relays on which the user is a guest for the most messages."""
+    needs = visits.select(F.col("guest").alias("user_name"), "relay_no", "weight", F.lit(False).alias("is_home"))
+    wishes = needs.union(homes.select("user_name", "relay_no", F.lit(0), F.lit(True))).groupBy("user_name", "relay_no")
+    wishes = wishes.agg(F.bool_or("is_home").alias("is_home"), F.sum("weight").alias("weight"))
+    slot = F.row_number().over(Window.partitionBy("user_name").orderBy(F.desc("is_home"), F.desc("weight"), "relay_no"))
+    role = F.when(F.col("is_home"), "home").otherwise("guest")
+    ranked = wishes.select("user_name", "relay_no", slot.alias("slot"), role.alias("role"))
+    return ranked.filter(F.col("slot") <= relays_per_user)
+
+
+def _traffic(visits: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each user's ``messages`` by relay. A pair meets at the host's home, or else wherever both are."""
+    lists = pin(seats.groupBy("user_name").agg(F.collect_list("relay_no")).toDF("user_name", "relays"))
+    for end in ("guest", "host"):
+        visits = attach(visits, lists.toDF(end, f"{end}_relays"), [end])
+    as_planned = F.when(F.array_contains("guest_relays", F.col("relay_no")), F.col("relay_no"))
+    meeting = F.coalesce(as_planned, F.array_min(F.array_intersect("guest_relays", "host_relays")))
+    ends = visits.select(F.explode(F.array("guest", "host")).alias("user_name"), meeting.alias("relay_no"), "weight")
+    return ends.groupBy("user_name", "relay_no").agg(F.sum("weight").alias("messages"))

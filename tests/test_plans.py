@@ -1,22 +1,13 @@
 """Every plan with an exact result, against brute force and against SQL."""
 
-import inspect
-
 import duckdb
 import pytest
 
-from postroom.plans import jobs, models, reports, streams
+from postroom.plans.catalog import PLANS
 from postroom.plans.sql import STATEMENTS, duckdb_sql
 from tests.brute_force import EXPECTED
 from tests.rows import INPUTS, assert_same_rows, tuples, write_tables
 
-PLANS = {
-    name: plan
-    for module in (jobs, streams, reports, models)
-    for name, plan in inspect.getmembers(module, inspect.isfunction)
-    if plan.__module__ == module.__name__ and not name.startswith("_")
-}
-
 # Between them, these use every operator that treats hot keys or large lookups differently.
 WITH_HOT_KEYS = [
     "relay_replay_job",
