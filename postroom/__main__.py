@@ -7,7 +7,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
-from postroom.jobs import archive, downloads, exchange, receiving, relaying, sending, traffic
+from postroom.jobs import archive, daily, downloads, exchange, receiving, relaying, sending, traffic
 from postroom.plans.catalog import REPORTS
 from postroom.scratch import workspace
 from postroom.session import build_session
@@ -29,8 +29,9 @@ COMMANDS = (
     sending.send_folder,
     relaying.replay,
     relaying.deliver_to_inboxes,
-    relaying.relay_one_date,
-    relaying.relay_daily,
+    relaying.resend_lost,
+    daily.relay_one_date,
+    daily.relay_daily,
     receiving.poll,
     receiving.listen,
     receiving.recover_files,
@@ -86,7 +87,8 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
             parser.add_argument("name", choices=sorted(REPORTS))
         else:
             required = parameter.default is parameter.empty
-            parser.add_argument(flag, required=required, default=parameter.default, **_OPTION_TYPES[parameter.annotation])
+            reading = _OPTION_TYPES[parameter.annotation]
+            parser.add_argument(flag, required=required, default=parameter.default, **reading)
 
 
 def parse(arguments: Sequence[str] | None = None) -> Callable[[SparkSession], None]:
@@ -94,8 +96,8 @@ def parse(arguments: Sequence[str] | None = None) -> Callable[[SparkSession], No
     parser = argparse.ArgumentParser(prog="postroom", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
-        text = inspect.getdoc(command)
-        subparser = subparsers.add_parser(command.__name__.replace("_", "-"), help=text.splitlines()[0], description=text)
+        name, text = command.__name__.replace("_", "-"), inspect.getdoc(command)
+        subparser = subparsers.add_parser(name, help=text.splitlines()[0], description=text)
         subparser.set_defaults(command=command)
         _add_options(subparser, command)
 

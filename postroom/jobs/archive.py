@@ -3,59 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postroom.functions.times import utc_date
-from postroom.jobs.outputs import bad_files, replace_tables
-from postroom.operators.attachments import FILE_FACTS, is_good_file, relayed_files
+from postroom.operators.attachments import FILE_FACTS, bad_files, is_good_file, relayed_files
 from postroom.operators.buffer import PARCEL
-from postroom.operators.envelopes import decode, decode_messages, malformed_frames
-from postroom.operators.log_lines import FRAME_FIELDS, parse_lines
+from postroom.operators.envelopes import FRAME, decode, decode_messages, malformed_frames
+from postroom.operators.log_lines import FRAME_FIELDS, line_statuses, parse_lines
 from postroom.operators.relay import RelayLog
-from postroom.operators.skew import attach
 from postroom.scratch import pin
 from postroom.session import together
 from postroom.sources.inputs import FRAMES, LOG_LINES
-from postroom.sources.tables import Table
-
-FRAME = ["relay_id", "seq"]
-
-
-def dated_table(spark: SparkSession, path: str, ts: str = "ts") -> Table:
-    """A table that is divided by the UTC date of a timestamp column."""
-    return Table(spark, path, split_by=("date", utc_date(ts)))
+from postroom.sources.tables import TableFolder
 
 
 def ingest_lines(spark: SparkSession, log_lines: str, frames: str, output: str) -> DataFrame:
     """Validate a shipment of JSON log lines and merge its new frames into the archive.
 
-    A new archive starts with ``frames``. Each line is 'rejected', 'known' to the archive, 'repeated'
-    within the shipment, or 'inserted'. Tables: ``archive``, ``rejected_lines`` and ``last_shipment``
-    with each line's status, which is also returned.
+    A new archive starts with ``frames``. Tables: ``archive``, ``rejected_lines``, and
+    ``last_shipment`` with each line's status, which is returned.
     """
-    archive = dated_table(spark, f"{output}/archive")
+    tables = TableFolder(spark, output)
+    archive = tables.by_date("archive", "ts")
     lines, _ = together(
         spark,
         lambda: pin(parse_lines(LOG_LINES.read(spark, log_lines))),
         lambda: archive.append(FRAMES.read(spark, frames).distinct(), label="start"),
     )
-    is_valid = F.col("reason").isNull()
-    valid, rejected = lines.filter(is_valid), lines.filter(~is_valid)
-
-    low, high = valid.agg(F.min("seq"), F.max("seq")).first()
-    archived = archive.read().filter(F.col("seq").between(low, high)).select(*FRAME, F.lit(True).alias("is_known"))
-    firsts = valid.groupBy(*FRAME).agg(F.min("line_id").alias("first_line")).join(archived, FRAME, "left")
-    status = (
-        F.when(F.col("is_known"), "known").when(F.col("line_id") > F.col("first_line"), "repeated").otherwise("inserted")
-    )
-    judged = attach(valid, pin(firsts), FRAME).withColumn("status", status)
-    report = judged.unionByName(rejected.withColumn("status", F.lit("rejected")), allowMissingColumns=True)
-    shipment = Table(spark, f"{output}/last_shipment").replace(report.select("line_id", "status", *FRAME_FIELDS)).read()
+    shipment = tables["last_shipment"].replace(line_statuses(lines, archive.read())).read()
 
     inserted = shipment.filter(F.col("status") == "inserted").select(*FRAME_FIELDS)
-    quarantine = Table(spark, f"{output}/rejected_lines")
+    rejected = lines.dropna(subset="reason").select("log_file", "line_id", "reason", "line")
     together(
         spark,
         lambda: archive.append(inserted.withColumn("logged_at", F.current_timestamp())),
-        lambda: quarantine.append_new(rejected.select("log_file", "line_id", "reason", "line"), ["log_file", "line_id"]),
+        lambda: tables["rejected_lines"].append_new(rejected, ["log_file", "line_id"]),
     )
     return shipment
 
@@ -67,13 +46,13 @@ def decode_log(spark: SparkSession, frames: str, output: str) -> DataFrame:
     """
     decoded = decode(FRAMES.read(spark, frames).distinct())
     listed = decoded.withColumn("key_names", F.sort_array(F.map_keys("key_types"))).drop("key_types")
-    return Table(spark, f"{output}/decoded").replace(listed).read()
+    return TableFolder(spark, output)["decoded"].replace(listed).read()
 
 
 def quarantine_malformed(spark: SparkSession, frames: str, output: str) -> DataFrame:
     """Set aside the malformed messages with their reasons. Table: ``malformed``. Returns it."""
     malformed = malformed_frames(decode_messages(FRAMES.read(spark, frames))).distinct()
-    return Table(spark, f"{output}/malformed").replace(malformed).read()
+    return TableFolder(spark, output)["malformed"].replace(malformed).read()
 
 
 def write_audit_trail(spark: SparkSession, frames: str, output: str) -> DataFrame:
@@ -82,15 +61,16 @@ def write_audit_trail(spark: SparkSession, frames: str, output: str) -> DataFram
     Table: ``audit``. Returns it.
     """
     log = RelayLog.of(FRAMES.read(spark, frames)).stored()
-    kind, event = F.col("kind"), F.col("event")
+    kind = F.col("kind")
     events = F.array(
         F.when(kind == "open", "opened").when(kind == "message", "received").when(kind == "close", "closed"),
         F.when(F.col("error").isNotNull(), "malformed").when(F.col("is_identify"), "bound"),
     )
-    own = log.frames.withColumn("event", F.explode(events)).filter(event.isNotNull())
-    trail = own.select(*FRAME, "event", "conn_id", "ts", F.when(event == "bound", F.col("sender")).alias("user_name"))
-    sent = log.live.select(*PARCEL, F.lit("sent_live"), "to_conn_id", "ts", "recipient").toDF(*trail.columns)
-    return Table(spark, f"{output}/audit").replace(trail.unionByName(sent)).read()
+    user_name = F.when(F.col("event") == "bound", F.col("sender")).alias("user_name")
+    own = log.frames.withColumn("event", F.explode(events)).dropna(subset="event")
+    sent = log.live.select(*PARCEL, F.lit("sent_live"), "to_conn_id", "ts", "recipient")
+    trail = own.select(*FRAME, "event", "conn_id", "ts", user_name).union(sent)
+    return TableFolder(spark, output)["audit"].replace(trail).read()
 
 
 def extract_files(spark: SparkSession, frames: str, output: str) -> DataFrame:
@@ -100,35 +80,35 @@ def extract_files(spark: SparkSession, frames: str, output: str) -> DataFrame:
     and is returned.
     """
     files = pin(relayed_files(FRAMES.read(spark, frames)))
-    tables = {
-        "attachments": files.select(*PARCEL, "id", *FILE_FACTS),
-        "files": files.filter(is_good_file()).select(*PARCEL, "id", "safe_name", "content"),
-        "bad_files": bad_files(files, PARCEL),
-    }
-    replace_tables(spark, output, tables)
-    return Table(spark, f"{output}/attachments").read()
+    tables = TableFolder(spark, output)
+    tables.replace(
+        attachments=files.select(*PARCEL, "id", *FILE_FACTS),
+        files=files.filter(is_good_file()).select(*PARCEL, "id", "safe_name", "content"),
+        bad_files=bad_files(files, PARCEL),
+    )
+    return tables["attachments"].read()
 
 
 def store_files_once(spark: SparkSession, frames: str, output: str) -> DataFrame:
     """Store each different file content once, under its SHA-256.
 
     Tables: ``contents`` with the bytes, ``content_index`` from parcels to contents, and ``savings``
-    with the use of each content, which is returned. Bytes are read for one parcel of each content.
+    with the use of each content, which is returned.
     """
     good = relayed_files(FRAMES.read(spark, frames), "ts").filter(is_good_file())
-    files = pin(good.select(*PARCEL, "id", "ts", "safe_name", "byte_count", "content", F.sha2("content", 256).alias("content_sha256")))
-    by_content = files.groupBy("content_sha256", "byte_count")
-    keepers = by_content.agg(F.min(F.struct(*PARCEL)).alias("parcel")).select("parcel.*")
-    savings = by_content.agg(
+    digest = F.sha2("content", 256).alias("content_sha256")
+    files = pin(good.select(*PARCEL, "id", "ts", "safe_name", "byte_count", "content", digest))
+    savings = files.groupBy("content_sha256", "byte_count").agg(
         F.count("*").alias("copies"),
         F.count_distinct("id").alias("id_count"),
         F.count_distinct("safe_name").alias("name_count"),
         F.min("ts").alias("first_seen"),
+        (F.col("byte_count") * (F.count("*") - 1)).alias("bytes_saved"),
+    )
+    tables = TableFolder(spark, output)
+    tables.replace(
+        contents=files.select("content_sha256", "content").dropDuplicates(["content_sha256"]),
+        content_index=files.select(*PARCEL, "content_sha256"),
+        savings=savings,
     )
-    tables = {
-        "contents": files.join(keepers, PARCEL, "left_semi").select("content_sha256", "content"),
-        "content_index": files.select(*PARCEL, "content_sha256"),
-        "savings": savings.withColumn("bytes_saved", F.col("byte_count") * (F.col("copies") - 1)),
-    }
-    replace_tables(spark, output, tables)
-    return Table(spark, f"{output}/savings").read()
+    return tables["savings"].read()

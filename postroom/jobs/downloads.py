@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from postroom.functions.files import byte_count
 from postroom.functions.times import utc_date
-from postroom.jobs.outputs import bad_files
-from postroom.jobs.receiving import ARRIVAL
-from postroom.operators.attachments import is_good_file
-from postroom.operators.inbox import accepted, client_messages
+from postroom.operators.attachments import bad_files, is_good_file
+from postroom.operators.inbox import ARRIVAL, accepted, client_messages
 from postroom.operators.ordered import following, previous, scan, total
 from postroom.operators.skew import attach
 from postroom.scratch import pin
@@ -51,7 +49,8 @@ class DownloadFolders:
         parts = self.table.parts_of(self._with_start(files.select("client_id"))) | {NO_RUN}
         if self.table.exists():
             stored = self.table.read(parts).select(*FILE, F.col("event_no").alias("applied"), "writes", "was_saved")
-            files = attach(files, stored, FILE, "left").filter(F.isnull("applied") | (F.col("event_no") > F.col("applied")))
+            is_new = F.isnull("applied") | (F.col("event_no") > F.col("applied"))
+            files = attach(files, stored, FILE, "left").filter(is_new)
             if files.isEmpty():
                 return
         else:
@@ -72,7 +71,8 @@ class DownloadFolders:
 
 def received_files(inbox: DataFrame) -> DataFrame:
     """The files that clients write to their folders, from opened parcels."""
-    return inbox.filter(is_good_file()).select("client_id", F.col("safe_name").alias("file_name"), "id", "event_no", "content")
+    files = inbox.filter(is_good_file()).withColumnRenamed("safe_name", "file_name")
+    return files.select(*FILE, "id", "event_no", "content")
 
 
 def _inbox(spark: SparkSession, receipts: str, runs: str) -> DataFrame:

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postroom.jobs.outputs import replace_tables, texts_and_files
 from postroom.operators.buffer import CAPACITY
+from postroom.operators.client_output import opened, texts_and_files, without_files
 from postroom.operators.compose import compose, envelope, rejected_requests, replicate
-from postroom.operators.inbox import first_copies, opened
+from postroom.operators.inbox import first_copies
 from postroom.operators.ordered import scan, total
 from postroom.operators.presence import follow_connections
 from postroom.operators.relay import RelayLog
 from postroom.operators.skew import has_hot_key
 from postroom.scratch import pin
 from postroom.sources.inputs import RELAYS, REQUESTS
-from postroom.sources.tables import Table
+from postroom.sources.tables import TableFolder
 
 VISIT = ["open", "message", "close"]
 
@@ -47,7 +47,7 @@ def run_exchange(spark: SparkSession, requests: str, relays: str, output: str, c
     envelopes = pin(compose(queue))
     copies = replicate(envelopes.drop("text", "file", "filename"), RELAYS.read(spark, relays))
     skewed = has_hot_key(copies, ["relay_id"])
-    log = RelayLog(follow_connections(visit_frames(copies, skewed), skewed), capacity, skewed)
+    log = RelayLog(follow_connections(visit_frames(copies, skewed), skewed), capacity=capacity, skewed=skewed)
 
     read = log.deliveries.filter(~F.col("after_sentinel"))
     in_list_order = read.withColumn("url_no", F.substring_index("conn_id", "/", -1).cast("int"))
@@ -57,10 +57,11 @@ def run_exchange(spark: SparkSession, requests: str, relays: str, output: str, c
     inbox = pin(opened(parcels.withColumn("reader_id", F.col("client_id").cast("bigint")).drop("client_id")))
 
     waiting = log.pending.select("relay_id", "parcel_seq", "id")
-    tables = {
-        "inbox": inbox.drop("text", "content", "file", "filename"),
-        "still_buffered": waiting.join(sources.select("id", "source_id", envelope()), "id"),
-        "rejected_requests": rejected_requests(queue),
-    }
-    replace_tables(spark, output, tables | texts_and_files(inbox, ["reader_id", "url_no", "ord"]))
-    return Table(spark, f"{output}/inbox").read()
+    tables = TableFolder(spark, output)
+    tables.replace(
+        inbox=without_files(inbox),
+        still_buffered=waiting.join(sources.select("id", "source_id", envelope()), "id"),
+        rejected_requests=rejected_requests(queue),
+        **texts_and_files(inbox, ["reader_id", "url_no", "ord"]),
+    )
+    return tables["inbox"].read()

@@ -3,23 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postroom.jobs.outputs import replace_tables, texts_and_files
 from postroom.operators.attachments import decode_files, has_file, is_good_file
-from postroom.operators.inbox import CLIENT_MESSAGE, LISTEN, POLL, accepted, client_messages, malformed_receipts
+from postroom.operators.client_output import texts_and_files, without_files
+from postroom.operators.inbox import (
+    ARRIVAL,
+    CLIENT_MESSAGE,
+    LISTEN,
+    POLL,
+    accepted,
+    client_messages,
+    malformed_receipts,
+)
 from postroom.operators.skew import attach
 from postroom.scratch import pin
 from postroom.sources.inputs import CLIENT_RUNS, RECEIPTS
-from postroom.sources.tables import Table
-
-ARRIVAL = ["client_id", "event_no", "relay_id"]
+from postroom.sources.tables import TableFolder
 
 
 def _receive(spark: SparkSession, receipts: str, runs: str, output: str, mode: str) -> DataFrame:
     messages = client_messages(RECEIPTS.read(spark, receipts), CLIENT_RUNS.read(spark, runs), [mode])
-    inbox = pin(accepted(messages))
-    tables = {"inbox": inbox.drop("content", "file", "filename"), "malformed": malformed_receipts(messages)}
-    replace_tables(spark, output, tables | texts_and_files(inbox, ARRIVAL))
-    return Table(spark, f"{output}/inbox").read()
+    inbox = pin(accepted(messages, count_copies=mode == LISTEN))
+    tables = TableFolder(spark, output)
+    put_out = texts_and_files(inbox, ARRIVAL)
+    tables.replace(inbox=without_files(inbox), malformed=malformed_receipts(messages), **put_out)
+    return tables["inbox"].read()
 
 
 def poll(spark: SparkSession, receipts: str, runs: str, output: str) -> DataFrame:
@@ -44,18 +51,12 @@ def recover_files(spark: SparkSession, receipts: str, runs: str, output: str) ->
     Table: ``recovered_files``, with the bytes. Returns it.
     """
     messages = client_messages(RECEIPTS.read(spark, receipts), CLIENT_RUNS.read(spark, runs))
-    damaged = accepted(messages).filter(F.col("error").isNotNull())
-    lost = pin(damaged.select(*CLIENT_MESSAGE, F.col("event_no").alias("bad_event_no"), F.col("error").alias("fault")))
-    later = attach(messages.filter(has_file()).select(*ARRIVAL, "id", "file", "filename"), lost, CLIENT_MESSAGE)
-    good = decode_files(later.filter(F.col("event_no") > F.col("bad_event_no"))).filter(is_good_file())
-    copy = F.struct(
-        F.col("event_no").alias("good_event_no"),
-        F.col("relay_id").alias("good_relay_id"),
-        "safe_name",
-        "byte_count",
-        "content_md5",
-        "content",
-    )
-    loss = (*CLIENT_MESSAGE, "bad_event_no", "fault")
+    loss = [*CLIENT_MESSAGE, "bad_event_no", "fault"]
+    lost = pin(accepted(messages).dropna(subset="error").select(*CLIENT_MESSAGE, "event_no", "error").toDF(*loss))
+    copies = attach(messages.filter(has_file()).select(*ARRIVAL, "id", "file", "filename"), lost, CLIENT_MESSAGE)
+    good = decode_files(copies.filter(F.col("event_no") > F.col("bad_event_no"))).filter(is_good_file())
+
+    copy = F.struct("event_no", "relay_id", "safe_name", "byte_count", "content_md5", "content")
     recovered = good.groupBy(*loss).agg(F.min_by(copy, "event_no").alias("copy")).select(*loss, "copy.*")
-    return Table(spark, f"{output}/recovered_files").replace(recovered.withColumnRenamed("fault", "error")).read()
+    names = {"fault": "error", "event_no": "good_event_no", "relay_id": "good_relay_id"}
+    return TableFolder(spark, output)["recovered_files"].replace(recovered.withColumnsRenamed(names)).read()

@@ -1,124 +1,65 @@
-"""Jobs that work out what the relays do with their logs."""
-
-from datetime import date
+"""Jobs that work out what the relays do with their whole logs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postroom.functions.times import utc_date
-from postroom.jobs.outputs import replace_tables, texts_and_files
-from postroom.jobs.sending import relay_lines
-from postroom.operators.attachments import has_file
 from postroom.operators.buffer import CAPACITY, PARCEL
-from postroom.operators.envelopes import decode, malformed_frames
-from postroom.operators.inbox import first_copies, opened
-from postroom.operators.memory import RelayMemory, compact
+from postroom.operators.client_output import opened, texts_and_files
+from postroom.operators.envelopes import malformed_frames
+from postroom.operators.inbox import first_deliveries
 from postroom.operators.relay import RelayLog
 from postroom.operators.skew import attach
-from postroom.scratch import pin, scratch_folder, workspace
+from postroom.scratch import pin
 from postroom.session import together
-from postroom.sources.inputs import FRAMES
-from postroom.sources.tables import Table
-
-PENDING = "pending"
-STATUS_SCHEMA = "relay_id string, parcel_seq bigint, status string, end_seq bigint, inserted_on date, updated_on date"
+from postroom.sources.inputs import FRAMES, RELAYS
+from postroom.sources.tables import TableFolder
 
 
 def replay(spark: SparkSession, frames: str, output: str, capacity: int = CAPACITY) -> DataFrame:
-    """Produce everything that the relays send in answer to their whole logs.
+    """Produce everything that the relays send in answer to their logs.
 
     Tables: ``sent``, ``still_buffered`` and ``malformed``. Returns ``sent``.
     """
-    log = RelayLog.of(FRAMES.read(spark, frames), capacity, payloads=True).stored()
-    texts = log.sent()
-    sent = relay_lines(spark, f"{output}/sent")
-    others = {"still_buffered": log.with_payload(log.pending), "malformed": malformed_frames(log.frames)}
-    together(spark, lambda: sent.replace(texts), lambda: replace_tables(spark, output, others))
+    log = RelayLog.of(FRAMES.read(spark, frames), capacity).stored()
+    tables = TableFolder(spark, output)
+    sent, buffered = tables.by_relay("sent"), log.with_payload(log.pending)
+    together(
+        spark,
+        lambda: sent.replace(log.sent()),
+        lambda: tables.replace(still_buffered=buffered, malformed=malformed_frames(log.frames)),
+    )
     return sent.read()
 
 
-def first_deliveries(log: RelayLog) -> DataFrame:
-    """Each client's first delivery of each id, with the parcel's ``sender``, ``text`` and file."""
-    firsts = first_copies(log.deliveries, ["ts", "relay_id", "seq", "ord", "conn_id"], "parcel_seq", "via")
-    parcels = decode(log.with_payload(firsts).withColumn("kind", F.lit("message")))
-    return parcels.select(*firsts.columns, "sender", "text", "file", "filename", has_file().alias("has_file"))
-
-
 def deliver_to_inboxes(spark: SparkSession, frames: str, output: str, capacity: int = CAPACITY) -> DataFrame:
     """Work out every client's inbox from the relays' logs alone, taking all clients for listeners.
 
     Tables: ``inbox``, ``texts``, ``files``, ``bad_files`` and ``malformed``. Returns ``inbox``.
     """
-    log = RelayLog.of(FRAMES.read(spark, frames), capacity, payloads=True).stored()
-    inbox = Table(spark, f"{output}/inbox").replace(first_deliveries(log)).read()
+    log = RelayLog.of(FRAMES.read(spark, frames), capacity).stored()
+    tables = TableFolder(spark, output)
+    inbox = tables["inbox"].replace(first_deliveries(log)).read()
     put_out = texts_and_files(opened(inbox), ["client_id", "ts", "relay_id", "seq", "ord"])
-    replace_tables(spark, output, {**put_out, "malformed": malformed_frames(log.frames)})
+    tables.replace(**put_out, malformed=malformed_frames(log.frames))
     return inbox
 
 
-def with_load_date(frames: DataFrame) -> DataFrame:
-    """Add ``load_date``, the latest UTC date that a relay's clock has shown up to each frame.
+def resend_lost(spark: SparkSession, frames: str, relays: str, output: str, capacity: int = CAPACITY) -> DataFrame:
+    """Write each message whose copies were all evicted for the reachable relay that saw its recipient last.
 
-    Unlike the frame's own date it never goes back, so loading by date keeps each log in order.
+    The text is that of the first copy, so the id stays the same. Table: ``resent``. Returns it.
     """
-    first_of_date = frames.groupBy("relay_id", utc_date("ts").alias("date")).agg(F.min("seq").alias("seq"))
-    # One small entry for each date of a relay.
-    starts = first_of_date.groupBy("relay_id").agg(F.collect_list(F.struct("seq", "date")).alias("_starts"))
-    begun = F.filter("_starts", lambda start: start["seq"] <= F.col("seq"))
-    dated = attach(frames, pin(starts), ["relay_id"]).withColumn("load_date", F.array_max(begun["date"]))
-    return dated.drop("_starts")
-
-
-def parcel_statuses(spark: SparkSession, output: str) -> Table:
-    """The status table. Only pending parcels can still change, so they have a part of their own."""
-    part = F.when(F.col("status") == PENDING, PENDING).otherwise(F.col("updated_on").cast("string"))
-    return Table(spark, f"{output}/statuses", split_by=("settled_on", part))
-
-
-def _statuses_so_far(spark: SparkSession, output: str) -> DataFrame:
-    statuses = parcel_statuses(spark, output)
-    return statuses.read() if statuses.exists() else spark.createDataFrame([], STATUS_SCHEMA)
-
-
-def apply_load(frames: DataFrame, load_date: date, output: str, capacity: int = CAPACITY) -> None:
-    """Apply the frames of one load date, going on from where the date before left the relays."""
-    spark, label = frames.sparkSession, load_date.isoformat()
-    relays, statuses = Table(spark, f"{output}/relays"), parcel_statuses(spark, output)
-    if relays.has(label):
-        return
-    if any(finished > label for finished in relays.labels()):
-        raise ValueError(f"A date after {label} has been applied already.")
-
-    with workspace(spark):
-        log = RelayMemory(relays.read_if_written()).resume(frames, capacity)
-        fates, today = log.fates.select(*PARCEL, "status", "end_seq"), F.lit(load_date)
-        if statuses.exists():
-            known = fates.join(statuses.read([PENDING]).select(*PARCEL, "inserted_on"), PARCEL, "left")
-            fates = known.withColumn("inserted_on", F.coalesce("inserted_on", today))
-        else:
-            fates = fates.withColumn("inserted_on", today)
-        updated_on = F.when(F.col("status") == PENDING, F.col("inserted_on")).otherwise(today)
-        # Every parcel that was pending has a new row, so this updates those and inserts the others.
-        statuses.replace_parts([PENDING], fates.withColumn("updated_on", updated_on), label)
-        relays.replace(compact(log, log.pending), label)
-
-
-def relay_one_date(spark: SparkSession, frames: str, load_date: date, output: str, capacity: int = CAPACITY) -> DataFrame:
-    """Run the relays for one load date of a log. A finished date is left alone.
-
-    Tables: ``statuses``, and ``relays`` with the connections and buffers. Returns ``statuses``.
-    """
-    dated = with_load_date(FRAMES.read(spark, frames))
-    apply_load(dated.filter(F.col("load_date") == load_date), load_date, output, capacity)
-    return _statuses_so_far(spark, output)
-
-
-def relay_daily(spark: SparkSession, frames: str, output: str, capacity: int = CAPACITY) -> DataFrame:
-    """Run the relays for each load date after the last finished one. Returns ``statuses``."""
-    finished = max(Table(spark, f"{output}/relays").labels(), default="")
-    with workspace(spark):
-        dated = with_load_date(FRAMES.read(spark, frames)).filter(F.col("load_date").cast("string") > finished)
-        loads = Table(spark, scratch_folder(spark, "loads"), split_by=("date", F.col("load_date"))).replace(dated)
-        for load_date in sorted(loads.parts()):
-            apply_load(loads.read([load_date]), date.fromisoformat(load_date), output, capacity)
-    return _statuses_so_far(spark, output)
+    log = RelayLog.of(FRAMES.read(spark, frames), capacity).stored()
+    messages = log.fates.dropna(subset="id").groupBy("id").agg(
+        F.min(F.struct("ts", *PARCEL, "recipient")).alias("first"),
+        F.bool_and(F.col("status") == "evicted").alias("is_lost"),
+    )
+    lost = messages.filter("is_lost").select("id", "first.*")
+
+    reachable = RELAYS.read(spark, relays).filter("reachable").select("relay_id")
+    sightings = attach(log.frames.filter("is_identify"), reachable, ["relay_id"])
+    last_seen = sightings.groupBy("sender").agg(F.max(F.struct("ts", "relay_id"))).toDF("recipient", "seen")
+    copies = log.with_payload(attach(lost, pin(last_seen), ["recipient"])).select(
+        "id", "recipient", F.col("ts").alias("sent_at"), "seen.relay_id", F.col("seen.ts").alias("last_seen"), "raw"
+    )
+    return TableFolder(spark, output)["resent"].replace(copies).read()

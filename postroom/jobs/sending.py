@@ -4,21 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postroom.functions.files import byte_count
-from postroom.operators.compose import compose, envelope, rejected_requests, replicate, unpack_envelope, with_envelope
+from postroom.operators.compose import envelope, outgoing, rejected_requests, unpack_envelope, with_envelope
 from postroom.session import together
 from postroom.sources.folders import read_files
 from postroom.sources.inputs import RELAYS, REQUESTS
-from postroom.sources.tables import Table
-
-
-def relay_lines(spark: SparkSession, path: str) -> Table:
-    """A table of JSON lines with one folder for each relay."""
-    return Table(spark, path, split_by=("relay", F.col("relay_id")), many_parts=True, file_format="json")
-
-
-def outgoing(requests: DataFrame, relays: DataFrame) -> DataFrame:
-    """The copies to write for requests without repeats: where each comes from and goes, and its envelope."""
-    return replicate(compose(requests), relays).select("request_id", "url_no", "relay_id", envelope())
+from postroom.sources.tables import Table, TableFolder
 
 
 def send_requests(spark: SparkSession, requests: str, relays: str, output: str) -> DataFrame:
@@ -29,11 +19,11 @@ def send_requests(spark: SparkSession, requests: str, relays: str, output: str)
     """
     queue = REQUESTS.read(spark, requests).distinct()
     copies = outgoing(queue, RELAYS.read(spark, relays))
-    outbox = relay_lines(spark, f"{output}/envelopes")
+    tables = TableFolder(spark, output)
     together(
         spark,
-        lambda: outbox.append_new(copies, ["request_id", "url_no"]),
-        lambda: Table(spark, f"{output}/rejected_requests").append_new(rejected_requests(queue), ["request_id"]),
+        lambda: tables.by_relay("envelopes").append_new(copies, ["request_id", "url_no"]),
+        lambda: tables["rejected_requests"].append_new(rejected_requests(queue), ["request_id"]),
     )
     return unpack_envelope(copies)
 

@@ -1,17 +1,17 @@
 """Stored summaries of the relays' traffic."""
 
-from datetime import timedelta
+from datetime import datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postroom.functions.times import DAY, EPOCH, HOUR, instant, period_start, utc_date
-from postroom.jobs.archive import dated_table
+from postroom.functions.times import DAY, HOUR, instant, period_start, utc_date
 from postroom.operators.envelopes import distinct_frames, identifies, message_bytes
 from postroom.sources.inputs import FRAMES
-from postroom.sources.tables import Table
+from postroom.sources.tables import TableFolder
 
 RELAY_HOUR = ["relay_id", "hour_start"]
+RELAY_DAY = ["relay_id", "log_date"]
 HOURLY_SCHEMA = (
     "relay_id string, hour_start timestamp, frame_count bigint, parcels bigint, malformed bigint, "
     "connections bigint, users bigint, raw_bytes bigint"
@@ -21,39 +21,44 @@ HOURLY_SCHEMA = (
 SKETCH_BITS = 14
 
 
-def apply_traffic_load(frames: DataFrame, label: str, output: str) -> None:
-    """Add one load of frames to the hourly table and correct every hour that it touches.
-
-    Counts of different connections and users cannot be added up. So the job also keeps ``activity``,
-    each connection's share of each hour, and counts the touched hours again from there.
-    """
-    spark = frames.sparkSession
-    hourly = dated_table(spark, f"{output}/hourly_traffic", "hour_start")
-    activity = dated_table(spark, f"{output}/activity", "hour_start")
-    if hourly.has(label):
-        return
-    hour_start = period_start("ts", HOUR)
-    touched = frames.select(F.unix_seconds(hour_start), utc_date("ts").cast("string")).distinct().collect()
-    is_touched, dates = F.unix_seconds("hour_start").isin([hour for hour, _ in touched]), {date for _, date in touched}
-
-    columns = ("conn_id", "sender", "is_parcel", "error", message_bytes().alias("raw_bytes"))
-    shares = distinct_frames(frames, hour_start.alias("hour_start"), *columns).groupBy(*RELAY_HOUR, "conn_id", "sender")
-    shares = shares.agg(
+def _activity(frames: DataFrame) -> DataFrame:
+    """The share of each connection and sender in each hour."""
+    hour_start, raw_bytes = period_start("ts", HOUR).alias("hour_start"), message_bytes().alias("raw_bytes")
+    once = distinct_frames(frames, hour_start, "conn_id", "sender", "is_parcel", "error", raw_bytes)
+    return once.groupBy(*RELAY_HOUR, "conn_id", "sender").agg(
         F.count("*").alias("frame_count"),
         F.count_if("is_parcel").alias("parcels"),
         F.count("error").alias("malformed"),
         F.sum("raw_bytes").alias("raw_bytes"),
     )
-    counted = activity.append(shares, label).read(dates).filter(is_touched).groupBy(*RELAY_HOUR)
-    counted = counted.agg(
+
+
+def _hourly(activity: DataFrame) -> DataFrame:
+    return activity.groupBy(*RELAY_HOUR).agg(
         *(F.sum(name).alias(name) for name in ("frame_count", "parcels", "malformed")),
         F.count_distinct("conn_id").alias("connections"),
         F.count_distinct(F.nullif("sender", F.lit(""))).alias("users"),
         F.sum("raw_bytes").alias("raw_bytes"),
     )
+
+
+def apply_traffic_load(frames: DataFrame, label: str, tables: TableFolder) -> None:
+    """Add one load of frames to the hourly table and correct every hour that it touches.
+
+    Counts of different connections and users cannot be added up. So the job also keeps ``activity``,
+    and counts the touched hours again from there.
+    """
+    hourly, activity = (tables.by_date(name, "hour_start") for name in ("hourly_traffic", "activity"))
+    if hourly.has(label):
+        return
+    touched = frames.select(F.unix_seconds(period_start("ts", HOUR)), utc_date("ts").cast("string")).distinct()
+    date_of_hour = dict(touched.collect())
+    is_touched, dates = F.unix_seconds("hour_start").isin(list(date_of_hour)), set(date_of_hour.values())
+
+    rows = _hourly(activity.append(_activity(frames), label).read(dates).filter(is_touched))
     if hourly.exists():
-        counted = counted.unionByName(hourly.read(dates).filter(~is_touched))
-    hourly.replace_parts(dates, counted, label)
+        rows = rows.unionByName(hourly.read(dates).filter(~is_touched))
+    hourly.replace_parts(dates, rows, label)
 
 
 def update_hourly_traffic(spark: SparkSession, frames: str, output: str) -> DataFrame:
@@ -61,13 +66,12 @@ def update_hourly_traffic(spark: SparkSession, frames: str, output: str) -> Data
 
     Tables: ``hourly_traffic``, which is returned, and ``activity``.
     """
-    log = FRAMES.read(spark, frames)
-    day = period_start("logged_at", DAY)
-    for (start,) in sorted(log.select(F.unix_micros(day)).distinct().collect()):
-        midnight = EPOCH + timedelta(microseconds=start)
-        on_date = (F.col("logged_at") >= instant(midnight)) & (F.col("logged_at") < instant(midnight + DAY))
-        apply_traffic_load(log.filter(on_date), midnight.date().isoformat(), output)
-    hourly = Table(spark, f"{output}/hourly_traffic")
+    log, tables, logged_at = FRAMES.read(spark, frames), TableFolder(spark, output), F.col("logged_at")
+    for (day,) in sorted(log.select(utc_date(logged_at)).distinct().collect()):
+        midnight = datetime.combine(day, time(), timezone.utc)
+        load = log.filter((logged_at >= instant(midnight)) & (logged_at < instant(midnight + DAY)))
+        apply_traffic_load(load, day.isoformat(), tables)
+    hourly = tables["hourly_traffic"]
     return hourly.read() if hourly.exists() else spark.createDataFrame([], HOURLY_SCHEMA)
 
 
@@ -77,17 +81,18 @@ def sketch_active_users(spark: SparkSession, frames: str, output: str) -> DataFr
     Table: ``user_sketches``, one HyperLogLog sketch for each relay and date. New frames are merged
     into the stored sketches, where users that were counted before add nothing.
     """
-    users = identifies(FRAMES.read(spark, frames)).filter(F.col("sender") != "")
-    day = ["relay_id", "log_date"]
-    sketches = users.withColumn("log_date", utc_date("ts")).groupBy(*day).agg(F.hll_sketch_agg("sender", SKETCH_BITS).alias("sketch"))
-    table = Table(spark, f"{output}/user_sketches")
-    merged = F.hll_union_agg("sketch")
+    users = identifies(FRAMES.read(spark, frames)).filter(F.col("sender") != "").withColumn("log_date", utc_date("ts"))
+    sketches = users.groupBy(*RELAY_DAY).agg(F.hll_sketch_agg("sender", SKETCH_BITS).alias("sketch"))
+    table, merged = TableFolder(spark, output)["user_sketches"], F.hll_union_agg("sketch")
     if table.exists():
-        sketches = sketches.unionByName(table.read()).groupBy(*day).agg(merged.alias("sketch"))
+        sketches = sketches.unionByName(table.read()).groupBy(*RELAY_DAY).agg(merged.alias("sketch"))
+    stored = table.replace(sketches).read()
+
     # These windows see one row for each date of a relay, or for each relay of a date.
-    return table.replace(sketches).read().select(
-        *day,
+    to_date, all_relays = Window.partitionBy("relay_id").orderBy("log_date"), Window.partitionBy("log_date")
+    return stored.select(
+        *RELAY_DAY,
         F.hll_sketch_estimate("sketch").alias("users"),
-        F.hll_sketch_estimate(merged.over(Window.partitionBy("relay_id").orderBy("log_date"))).alias("users_to_date"),
-        F.hll_sketch_estimate(merged.over(Window.partitionBy("log_date"))).alias("users_all_relays"),
+        F.hll_sketch_estimate(merged.over(to_date)).alias("users_to_date"),
+        F.hll_sketch_estimate(merged.over(all_relays)).alias("users_all_relays"),
     )

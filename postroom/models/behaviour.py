@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postroom.operators.envelopes import identifies
+from postroom.operators.envelopes import FRAME, identifies
 from postroom.scratch import pin
 
 HABITS = ("parcels", "file_parcels", "bare_identifies", "recipients")
@@ -15,9 +15,14 @@ def user_habits(frames: DataFrame) -> DataFrame:
     """For each user, the parcels and files sent, the identifies without a parcel, and the different recipients."""
     is_parcel = F.col("is_parcel")
     messages = identifies(frames).filter(F.col("sender") != "")
-    once = messages.select("relay_id", "seq", "sender", "recipient", is_parcel, F.isnotnull("file").alias("with_file")).distinct()
-    counts = (F.count_if(is_parcel), F.count_if("with_file"), F.count_if(~is_parcel), F.count_distinct(F.when(is_parcel, F.col("recipient"))))
-    return once.groupBy("sender").agg(*counts).toDF("user_name", *HABITS)
+    with_file = F.isnotnull("file").alias("with_file")
+    once = messages.select(*FRAME, F.col("sender").alias("user_name"), "recipient", is_parcel, with_file).distinct()
+    return once.groupBy("user_name").agg(
+        F.count_if(is_parcel).alias("parcels"),
+        F.count_if("with_file").alias("file_parcels"),
+        F.count_if(~is_parcel).alias("bare_identifies"),
+        F.count_distinct(F.when(is_parcel, F.col("recipient"))).alias("recipients"),
+    )
 
 
 def cluster_users(frames: DataFrame, clusters: int = 5) -> DataFrame:

@@ -23,13 +23,12 @@ def examples(log: RelayLog, horizon: timedelta = HOUR) -> DataFrame:
     times, on this relay and on any.
     """
     log = log.stored()
-    collected = F.coalesce(micros_between("ts", "drain_ts") <= micros(horizon), F.lit(False))
-    to_self = F.col("sender").eqNullSafe(F.col("recipient"))
-    parcels = log.queued.dropna(subset="recipient").select(
-        *PARCEL, "recipient", "ts", F.lit(False).alias("is_sighting"), collected.alias("collected"), to_self.alias("to_self")
-    )
-    sightings = log.frames.filter("is_identify").select("relay_id", "seq", "sender", "ts", F.lit(True))
-    timeline = parcels.unionByName(sightings.toDF(*parcels.columns[:5]), allowMissingColumns=True)
+    collected = F.coalesce(micros_between("ts", "drain_ts") <= micros(horizon), F.lit(False)).alias("collected")
+    to_self = F.col("sender").eqNullSafe(F.col("recipient")).alias("to_self")
+    parcels = log.queued.dropna(subset="recipient").select(*PARCEL, "recipient", "ts", collected, to_self)
+    sightings = log.frames.filter("is_identify").select("relay_id", F.col("sender").alias("recipient"), "ts")
+    timeline = parcels.unionByName(sightings, allowMissingColumns=True)
+    timeline = timeline.withColumn("is_sighting", F.col("parcel_seq").isNull())
     timeline = _with_history(timeline, ["relay_id", "recipient"], "here", log.skewed)
     timeline = _with_history(timeline, ["recipient"], "anywhere", skewed=True)
 
@@ -41,7 +40,8 @@ def examples(log: RelayLog, horizon: timedelta = HOUR) -> DataFrame:
         F.col("to_self").cast("double"),
         *(wave(cycles * time_of_day) for cycles in (1, 2) for wave in (F.sin, F.cos)),
     )
-    return timeline.filter(~F.col("is_sighting")).select(*PARCEL, "ts", "collected", features.alias("features"))
+    described = timeline.filter(~F.col("is_sighting")).withColumn("features", features)
+    return described.select(*PARCEL, "recipient", "ts", "collected", "features")
 
 
 def _with_history(timeline: DataFrame, keys: list[str], place: str, skewed: bool) -> DataFrame:
@@ -51,7 +51,7 @@ def _with_history(timeline: DataFrame, keys: list[str], place: str, skewed: bool
     return scan(
         timeline,
         keys,
-        ["ts", "is_sighting", *PARCEL],
+        ["ts", "is_sighting"],
         {last_seen: previous(F.when(is_sighting, F.col("ts")))},
         {f"hours_seen_{place}": total(opens_hour.cast("int"))},
         skewed=skewed,

@@ -77,13 +77,13 @@ def surprises(seen: DataFrame) -> DataFrame:
 def score_visits(log: RelayLog) -> DataFrame:
     """Each visit's ``score`` between 0 and 1, the evidence behind it and the parcels that it got."""
     log = log.stored()
-    evidence_of_visits, outcomes = together(log.frames.sparkSession, lambda: surprises(visits(log)), lambda: log.outcomes)
+    judged, outcomes = together(log.frames.sparkSession, lambda: surprises(visits(log)), lambda: log.outcomes)
     drained = outcomes.filter(F.col("status") == "drained").select("relay_id", "drain_conn_id", "recipient")
     received = log.live.select("relay_id", "to_conn_id", "recipient").union(drained).toDF(*VISIT)
+    counts = received.groupBy(*VISIT).agg(F.count("*").alias("parcels_received"))
+
     evidence = [f"{name}_surprise" for name in TRAITS]
     log_odds = sum(map(F.col, evidence), F.col("switched").cast("int") * math.log(SWITCH_ODDS) + math.log(PRIOR_ODDS))
-    return (
-        evidence_of_visits.join(received.groupBy(*VISIT).agg(F.count("*").alias("parcels_received")), VISIT, "left")
-        .fillna({"parcels_received": 0})
-        .select(*VISIT, "first_ts", "habit", "switched", *evidence, "parcels_received", (1 / (1 + F.exp(-log_odds))).alias("score"))
-    )
+    score = (1 / (1 + F.exp(-log_odds))).alias("score")
+    scored = judged.join(counts, VISIT, "left").fillna({"parcels_received": 0})
+    return scored.select(*VISIT, "first_ts", "habit", "switched", *evidence, "parcels_received", score)

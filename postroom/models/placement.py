@@ -84,7 +84,8 @@ def _with_circle(users: DataFrame, ties: DataFrame) -> DataFrame:
     labels for ever.
     """
     pull = (F.col("weight") / F.col("host_peers")).cast("decimal(24, 9)").alias("pull")
-    pulls = ties.select("guest", "host", pull).union(ties.select("host", "guest", pull)).toDF("user_name", "peer", "pull")
+    both_ways = ties.select("guest", "host", pull).union(ties.select("host", "guest", pull))
+    pulls = both_ways.toDF("user_name", "peer", "pull")
     pulls = pin(pulls.union(pulls.groupBy("user_name").agg(F.col("user_name").alias("peer"), F.max("pull"))))
     labels = None
     for _ in range(LABEL_ITERATIONS):

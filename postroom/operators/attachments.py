@@ -1,5 +1,7 @@
 """The files that parcels carry."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,11 @@ def decode_files(parcels: DataFrame) -> DataFrame:
     )
 
 
+def bad_files(files: DataFrame, place: Sequence[str]) -> DataFrame:
+    """The rows of ``decode_files`` that cannot be saved, as they arrived and with the reason."""
+    return files.dropna(subset="error").select(*place, "id", "error", "filename", "file")
+
+
 def relayed_files(frames: DataFrame, *columns: str) -> DataFrame:
     """Every file in the relays' logs, once for each parcel, with further decoded ``columns``."""
     return decode_files(distinct_parcels(frames, "id", "file", "filename", *columns).filter(has_file()))

@@ -83,7 +83,8 @@ def _with_status(parcels: DataFrame) -> DataFrame:
         .when(F.col("drain_seq").isNotNull(), "drained")
         .otherwise("pending")
     )
-    return parcels.withColumns({"status": status, "end_seq": F.coalesce("evicted_seq", "drain_seq")}).drop("evicted_seq")
+    end_seq = F.coalesce("evicted_seq", "drain_seq")
+    return parcels.withColumns({"status": status, "end_seq": end_seq}).drop("evicted_seq")
 
 
 def _later_evictions(settled: DataFrame, capacity: int) -> DataFrame:

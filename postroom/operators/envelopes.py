@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from postroom.functions.hints import evaluated_once
 from postroom.functions.json import holds, is_one_value, json_type, object_fields, parse_strictly
 
+FRAME = ["relay_id", "seq"]
 SENTINEL = "{}"
 
 # The keys of an envelope, each with the column that it becomes.
@@ -102,6 +103,12 @@ def identifies(frames: DataFrame) -> DataFrame:
     return decode_messages(frames).filter("is_identify")
 
 
+def parcel_texts(frames: DataFrame) -> DataFrame:
+    """``relay_id``, ``parcel_seq`` and ``raw`` of all frames that may be parcels, found without parsing."""
+    candidates = frames.filter((F.col("kind") == "message") & ~F.col("raw").rlike(PLAIN_KEEP_ALIVE))
+    return candidates.select("relay_id", F.col("seq").alias("parcel_seq"), "raw")
+
+
 def malformed_frames(decoded: DataFrame) -> DataFrame:
     """The malformed messages among decoded frames, each with its reason."""
     return decoded.filter(F.col("error").isNotNull()).select("relay_id", "seq", "conn_id", "ts", "error", "raw")

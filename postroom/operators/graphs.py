@@ -33,7 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     for step in count():
         if links.isEmpty():
             break
-        lower = F.least(*(F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("node")) for end in "ab"))
+        hashed = (F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("node")) for end in "ab")
+        lower = F.least(*hashed)
         ends = links.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
         merges.append(pin(ends.groupBy("node").agg(F.min("lower")["node"].alias("component"))))
         for end in "ab":
@@ -53,17 +54,20 @@ def roots(children: DataFrame) -> DataFrame:
 
     Every node jumps to its ancestor's ancestor, which halves the remaining depth in each step.
     """
-    jumps = pin(children.select("node", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(True).alias("open")))
-    while not jumps.filter("open").isEmpty():
-        onward = attach(jumps.filter("open").drop("open"), jumps.toDF("root", "further", "steps", "open"), ["root"], "left")
-        jumped = onward.select(
+    under_way = pin(children.select("node", F.col("parent").alias("root"), F.lit(1).alias("depth")))
+    arrived = under_way.filter(F.lit(False))
+    while not under_way.isEmpty():
+        ancestors = under_way.withColumn("goes_on", F.lit(True)).union(arrived.withColumn("goes_on", F.lit(False)))
+        jumped = attach(under_way, ancestors.toDF("root", "further", "steps", "goes_on"), ["root"], "left").select(
             "node",
             F.coalesce("further", "root").alias("root"),
             (F.col("depth") + F.coalesce("steps", F.lit(0))).alias("depth"),
-            F.coalesce("open", F.lit(False)).alias("open"),
+            F.coalesce("goes_on", F.lit(False)).alias("goes_on"),
         )
-        jumps = pin(jumps.filter(~F.col("open")).unionByName(jumped))
-    return jumps.drop("open")
+        jumped = pin(jumped)
+        under_way = jumped.filter("goes_on").drop("goes_on")
+        arrived = arrived.union(jumped.filter(~F.col("goes_on")).drop("goes_on"))
+    return arrived
 
 
 def page_rank(flows: DataFrame, iterations: int, damping: float) -> DataFrame:

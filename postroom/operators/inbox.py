@@ -6,18 +6,20 @@ marks the id before it looks at the payload: a damaged first copy hides a good s
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postroom.operators.attachments import decode_files
-from postroom.operators.envelopes import decode_messages, is_sentinel
+from postroom.operators.attachments import has_file
+from postroom.operators.client_output import opened
+from postroom.operators.envelopes import decode, decode_messages, is_sentinel
+from postroom.operators.relay import RelayLog
 from postroom.operators.skew import attach
 from postroom.scratch import pin
 
 LISTEN, POLL = "listen", "poll"
 CLIENT_MESSAGE = ["client_id", "id"]
 CLIENT_CONNECTION = ["client_id", "conn_no"]
-LINE_PREFIX = "Got string: "
+ARRIVAL = ["client_id", "event_no", "relay_id"]
 
 
 def of_clients(receipts: DataFrame, runs: DataFrame, *modes: str) -> DataFrame:
@@ -50,21 +52,23 @@ def first_copies(copies: DataFrame, arrival: Sequence[str], *columns: str) -> Da
     return grouped.select(*CLIENT_MESSAGE, "first.*", "copies")
 
 
-def text_line() -> Column:
-    """The line that a client puts out for a parcel's text; null without one."""
-    return F.concat(F.lit(LINE_PREFIX), F.col("text")).alias("line")
+def accepted(messages: DataFrame, count_copies: bool = False) -> DataFrame:
+    """The rows of ``client_messages`` that clients accept, opened.
 
-
-def opened(parcels: DataFrame) -> DataFrame:
-    """Add what a client gets out of each parcel: its ``line`` and its decoded file."""
-    return decode_files(parcels.withColumn("line", text_line()))
+    Repeated rows cannot change which copy is first, so they are only removed to ``count_copies``.
+    """
+    columns = ("relay_id", "ts", "text", "file", "filename")
+    read = messages.filter("is_read").select(*CLIENT_MESSAGE, "event_no", *columns)
+    if count_copies:
+        return opened(first_copies(read.distinct(), ["event_no"], *columns))
+    return opened(first_copies(read, ["event_no"], *columns).drop("copies"))
 
 
-def accepted(messages: DataFrame) -> DataFrame:
-    """The messages that clients accept, opened. Takes the rows of ``client_messages``."""
-    columns = ("relay_id", "ts", "text", "file", "filename")
-    read = messages.filter("is_read").select(*CLIENT_MESSAGE, "event_no", *columns).distinct()
-    return opened(first_copies(read, ["event_no"], *columns)).drop("text")
+def first_deliveries(log: RelayLog) -> DataFrame:
+    """Each client's first delivery of each id by the relays' logs, with the parcel's sender, text and file."""
+    firsts = first_copies(log.deliveries, ["ts", "relay_id", "seq", "ord", "conn_id"], "parcel_seq", "via")
+    parcels = decode(log.with_payload(firsts).withColumn("kind", F.lit("message")))
+    return parcels.select(*firsts.columns, "sender", "text", "file", "filename", has_file().alias("has_file"))
 
 
 def malformed_receipts(decoded: DataFrame) -> DataFrame:

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from postroom.functions.hints import evaluated_once
 from postroom.functions.json import holds, is_one_value, object_fields, parse_strictly
+from postroom.operators.envelopes import FRAME
+from postroom.operators.skew import attach
+from postroom.scratch import pin
 
 FRAME_FIELDS = ("relay_id", "seq", "ts", "conn_id", "client_id", "kind", "raw")
 KINDS = ("open", "message", "close")
 
 # An ISO 8601 date and time with its zone, in the extended or the basic format.
-ISO_TIME = (
-    r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
-)
+ISO_TIME = r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
 
 
 def iso_instant(text: Column) -> Column:
@@ -58,11 +59,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         reason = reason.when(~passes, f"bad_{name}")
 
     values = {name: text(name) for name in FRAME_FIELDS} | {"seq": fields["seq"].try_cast("bigint"), "ts": F.col("ts")}
+    if_valid = (F.when(F.isnull("reason"), value).alias(name) for name, value in values.items())
     return (
         lines.withColumn("_parsed", evaluated_once(parse_strictly(line)))
         .withColumn("_fields", evaluated_once(object_fields(parsed)))
         .withColumn("_time", evaluated_once(text("ts")))
         .withColumn("ts", evaluated_once(iso_instant(F.col("_time"))))
         .withColumn("reason", evaluated_once(reason))
-        .select(*lines.columns, *(F.when(F.isnull("reason"), value).alias(name) for name, value in values.items()), "reason")
+        .select(*lines.columns, *if_valid, "reason")
     )
+
+
+def line_statuses(lines: DataFrame, archive: DataFrame) -> DataFrame:
+    """Say of each parsed line whether it is 'rejected', 'known' to the archive, 'repeated' or to be 'inserted'."""
+    valid = lines.filter(F.isnull("reason"))
+    # A shipment continues the logs, so this range lets the scan skip most of the archive.
+    low, high = valid.agg(F.min("seq"), F.max("seq")).first()
+    known = archive.filter(F.col("seq").between(low, high)).select(*FRAME, F.lit(True).alias("is_known"))
+    frames = valid.groupBy(*FRAME).agg(F.min("line_id").alias("first_line")).join(known, FRAME, "left")
+    is_repeated = F.col("line_id") > F.col("first_line")
+    status = F.when(F.col("is_known"), "known").when(is_repeated, "repeated").otherwise("inserted")
+    judged = attach(valid, pin(frames), FRAME).select("line_id", status.alias("status"), *FRAME_FIELDS)
+    return judged.union(lines.dropna(subset="reason").select("line_id", F.lit("rejected"), *FRAME_FIELDS))

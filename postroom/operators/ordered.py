@@ -93,8 +93,9 @@ def scan(
 ) -> DataFrame:
     """Add running values as columns. Each pass may use the columns of the passes before it.
 
-    A key that can be hot must not be null. Rows that tie in ``order`` come in any order. A caller
-    that already knows that no key is hot passes ``skewed=False`` and saves the search for one.
+    A key that can be hot must not be null. Rows that tie in ``order`` come in any order, which need
+    not be the same forward and backward. A caller that already knows that no key is hot passes
+    ``skewed=False`` and saves the search for one.
     """
     sliced = None
     if skewed:
@@ -126,12 +127,9 @@ def _scan_slices(
             for name, running in columns.items()
         }
     )
-    return (
-        rows.withColumns({name: running.over(slice_key, order) for name, running in columns.items()})
-        .join(carries, slice_key, "left")
-        .withColumns({name: _MERGES[running.fold](F.col(name), F.col(carried[name])) for name, running in columns.items()})
-        .drop(*carried.values())
-    )
+    within_slice = rows.withColumns({name: running.over(slice_key, order) for name, running in columns.items()})
+    corrected = {name: _MERGES[running.fold](F.col(name), F.col(carried[name])) for name, running in columns.items()}
+    return within_slice.join(carries, slice_key, "left").withColumns(corrected).drop(*carried.values())
 
 
 def join_into_periods(spans: DataFrame, keys: Sequence[str], gap: timedelta = timedelta(0)) -> DataFrame:

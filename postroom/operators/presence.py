@@ -5,6 +5,7 @@ the name away. These three are the naming frames; other messages change nothing.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from postroom.operators.ordered import following, least_after, previous, remaini
 
 CONNECTION = ["relay_id", "conn_id"]
 
+# Listeners identify every 20 seconds, so a longer silence than this means a missed keep-alive.
+SILENCE_LIMIT = timedelta(seconds=40)
+
 
 def _is_naming() -> Column:
     return F.col("is_identify") | F.col("kind").isin("open", "close")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postroom.operators.buffer import CAPACITY, PARCEL, shared_buffer
-from postroom.operators.envelopes import SENTINEL, decode
+from postroom.operators.envelopes import SENTINEL, decode, parcel_texts
 from postroom.operators.presence import follow_connections
 from postroom.operators.routing import live_deliveries, mailbox_timelines, receiving_spans, routed_parcels
 from postroom.operators.skew import has_hot_key
@@ -16,12 +16,11 @@ from postroom.scratch import pin
 WRITE = ["relay_id", "seq", "conn_id"]
 
 
-def routable(frames: DataFrame, payloads: bool = False) -> DataFrame:
-    """Decode raw frames down to what routing needs. ``payloads`` keeps ``raw`` for parcels and malformed messages."""
-    columns = [*WRITE, "ts", "client_id", "kind", "sender", "recipient", "id", "is_parcel", "is_identify", "error"]
-    if payloads:
-        columns.append(F.when(F.col("is_parcel") | F.col("error").isNotNull(), F.col("raw")).alias("raw"))
-    return decode(frames).select(*columns)
+def routable(frames: DataFrame) -> DataFrame:
+    """Decode raw frames down to what routing needs. Only malformed messages keep their ``raw`` text."""
+    raw = F.when(F.col("error").isNotNull(), F.col("raw")).alias("raw")
+    envelope = ("sender", "recipient", "id", "is_parcel", "is_identify", "error")
+    return decode(frames).select(*WRITE, "ts", "client_id", "kind", *envelope, raw)
 
 
 @dataclass(eq=False)
@@ -32,19 +31,21 @@ class RelayLog:
     it if there is none. Then, if the frame names a sender, its connection takes that name and
     drains the parcels that wait for it.
 
-    ``frames`` holds the rows of ``follow_connections``, and ``skewed`` says whether some relay is too
-    large for one task. Results are computed when they are first used, and then shared.
+    ``frames`` holds the rows of ``follow_connections``. The parcels' ``texts`` stay where they were
+    read until ``with_payload`` fetches them. ``skewed`` says whether some relay is too large for one
+    task. Results are computed when they are first used, and then shared.
     """
 
     frames: DataFrame
+    texts: DataFrame | None = None
     capacity: int = CAPACITY
     skewed: bool = True
 
     @classmethod
-    def of(cls, frames: DataFrame, capacity: int = CAPACITY, payloads: bool = False) -> "RelayLog":
+    def of(cls, frames: DataFrame, capacity: int = CAPACITY) -> "RelayLog":
         """Start from raw frames."""
         skewed = has_hot_key(frames, ["relay_id"])
-        return cls(follow_connections(routable(frames, payloads), skewed), capacity, skewed)
+        return cls(follow_connections(routable(frames), skewed), parcel_texts(frames), capacity, skewed)
 
     def stored(self) -> "RelayLog":
         """The same log with its frames pinned, for work that reads them as well as the results."""
@@ -121,9 +122,8 @@ class RelayLog:
         return texts.select(*parcels.columns, "raw")
 
     def with_payload(self, rows: DataFrame) -> DataFrame:
-        """Add ``raw`` to rows that name a parcel. The log must have been read with its payloads."""
-        payloads = self.frames.filter("is_parcel").select("relay_id", F.col("seq").alias("parcel_seq"), "raw")
-        return rows.join(payloads, PARCEL)
+        """Add ``raw`` to different rows that each name a parcel."""
+        return rows.join(self.texts, PARCEL).distinct()
 
 
 def delivered_live(routed: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ def mailbox_timelines(frames: DataFrame, skewed: bool = True) -> DataFrame:
         skewed=skewed,
     )
     is_live = F.coalesce(F.col("_online_until") >= seq, F.lit(False)).alias("is_live")
-    return timelines.filter(~is_span | (F.col("_next_parcel") <= F.col("to_seq"))).select(*events.columns, is_live, "drain")
+    receives = F.col("_next_parcel") <= F.col("to_seq")
+    return timelines.filter(~is_span | receives).select(*events.columns, is_live, "drain")
 
 
 def routed_parcels(timelines: DataFrame) -> DataFrame:

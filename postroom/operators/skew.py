@@ -21,7 +21,7 @@ BROADCAST_SETTING = "spark.postroom.broadcastBytes"
 MIN_TASK_ROWS = 200_000
 MAX_TASK_ROWS = 2_000_000
 MAX_SLICES = 2**17
-SAMPLES_PER_SLICE = 32
+SAMPLES_PER_TASK = 32
 BROADCAST_BYTES = 32 * 2**20
 
 
@@ -39,40 +39,30 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     return bool(total) and largest > rows_per_task(rows.sparkSession, total)
 
 
-def _landmarks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """One sampled ``point`` for each task's worth of a key's rows, so about ``MAX_SLICES`` at most."""
-    total = rows.count()
-    limit = rows_per_task(rows.sparkSession, total)
-    if total <= limit:
-        return None
-    samples = min(SAMPLES_PER_SLICE, limit)
-    sample = rows.select(_point(keys, order).alias("point")).sample(samples / limit, seed=0)
-    nth = F.row_number().over(Window.partitionBy("point.key_hash").orderBy("point"))
-    return sample.withColumn("nth", nth).filter(F.col("nth") % samples == 0).select("point")
-
-
-def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(F.xxhash64(*keys).alias("key_hash"), *order)
-
-
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """Cut each hot key into consecutive slices of about equal size; None if no key is hot.
 
     The column ``SLICE`` rises with ``order`` within a hot key and is ``UNSLICED`` for other keys.
-    The cuts come from a sample, so they suit any spread of the order columns. ``rows`` is read
-    several times and should be pinned.
+    The cuts come from a sample, so they suit any spread of the order columns, and there are about
+    ``MAX_SLICES`` at most. ``rows`` is read several times and should be pinned.
     """
-    landmarks = _landmarks(rows, keys, order)
-    if landmarks is None:
+    total = rows.count()
+    limit = rows_per_task(rows.sparkSession, total)
+    if total <= limit:
         return None
-    stored = pin(landmarks.agg(F.sort_array(F.collect_list("point")).alias("cuts")))
+    point, position = F.col("_point"), F.col(SLICE)
+    rows = rows.withColumns({"_point": F.struct(F.xxhash64(*keys).alias("key_hash"), *order), SLICE: F.lit(0)})
+
+    samples = min(SAMPLES_PER_TASK, limit)
+    nth = F.row_number().over(Window.partitionBy(point["key_hash"]).orderBy(point))
+    landmarks = rows.select(point).sample(samples / limit, seed=0).withColumn("nth", nth)
+    stored = pin(landmarks.filter(F.col("nth") % samples == 0).agg(F.sort_array(F.collect_list(point)).alias("cuts")))
     cut_count = stored.select(F.size("cuts")).first()[0]
     if not cut_count:
         return None
 
     # Each row finds its place among the cuts by binary search.
-    cuts, point, position = stored.scalar(), F.col("_point"), F.col(SLICE)
-    rows = rows.withColumns({"_point": _point(keys, order), SLICE: F.lit(0)})
+    cuts = stored.scalar()
     for bit in reversed(range(cut_count.bit_length())):
         further = position + 2**bit
         rows = rows.withColumn(SLICE, F.when(F.get(cuts, further - 1) < point, further).otherwise(position))
@@ -91,27 +81,32 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(size)).first()[0] or 0) <= limit
 
 
+def _hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Among how many tasks each hot key should be shared: two numbers for at most ``MAX_SLICES`` keys."""
+    spark = rows.sparkSession
+    fraction = min(SAMPLES_PER_TASK / rows_per_task(spark, 0), 1.0)
+    sample = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(fraction, seed=0)
+    sizes = pin(sample.groupBy("_key_hash").agg((F.count("*") / fraction).alias("rows")))
+    limit = rows_per_task(spark, int(sizes.agg(F.sum("rows")).first()[0] or 0))
+    return sizes.filter(F.col("rows") > limit).select("_key_hash", F.ceil(F.col("rows") / limit).alias("_shares"))
+
+
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows whose keys may be hot to facts that have one row for each key.
 
     The facts are broadcast if their measured size allows it. Otherwise the rows of each hot key are
-    salted in proportion to their number, and only the facts of those keys are copied. ``facts`` is
-    read twice and should be a stored table or pinned. ``how`` must not keep unmatched facts.
+    salted in proportion to their number, and only the facts of those keys are copied. Either side
+    may be read twice, so pin one that is costly. ``how`` must not keep unmatched facts.
     """
     if fits_broadcast(facts):
         return rows.join(F.broadcast(facts), list(keys), how)
 
-    rows = pin(rows)
-    landmarks = _landmarks(rows, keys, order=())
-    if landmarks is None:
-        return rows.join(facts, list(keys), how)
-    # Two numbers for each of at most MAX_SLICES keys.
-    shares = F.broadcast(pin(landmarks.groupBy("point.key_hash").agg((F.count("*") + 1).alias("_shares"))))
+    hot_keys, shares = F.broadcast(_hot_key_shares(rows, keys)), F.coalesce("_shares", F.lit(1))
 
-    def with_shares(side: DataFrame) -> DataFrame:
-        matched = side.withColumn("key_hash", F.xxhash64(*keys)).join(shares, "key_hash", "left")
-        return matched.fillna({"_shares": 1}).drop("key_hash")
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        matched = side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot_keys, "_key_hash", "left")
+        return matched.select(*side.columns, salt.alias("_salt"))
 
-    salted = with_shares(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.col("_shares")))
-    copied = with_shares(facts).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
-    return salted.drop("_shares").join(copied.drop("_shares"), [*keys, "_salt"], how).drop("_salt")
+    salted = with_salt(rows, F.when(shares > 1, F.pmod(F.xxhash64(*rows.columns), shares)).otherwise(0))
+    copied = with_salt(facts, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

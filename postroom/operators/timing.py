@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postroom.functions.times import instant, micros, micros_between, shifted
@@ -18,11 +18,11 @@ def frames_until(frames: DataFrame, moment: datetime) -> DataFrame:
     return attach(frames, pin(cuts), ["relay_id"]).filter(F.col("seq") <= F.col("_cut")).drop("_cut")
 
 
-def with_overtaken(frames: DataFrame, skewed: bool = True) -> DataFrame:
-    """Add ``is_overtaken``: a frame with a higher ``seq`` of the same relay was logged strictly earlier."""
-    scanned = scan(frames, ["relay_id"], ["seq"], {"_soonest": least_after("logged_at")}, skewed=skewed)
-    is_overtaken = F.coalesce(F.col("_soonest") < F.col("logged_at"), F.lit(False))
-    return scanned.withColumn("is_overtaken", is_overtaken).drop("_soonest")
+def overtaken_frames(frames: DataFrame, skewed: bool = True) -> DataFrame:
+    """The keys of the frames that were logged strictly after a frame of their relay with a higher ``seq``."""
+    soonest = {"soonest_after": least_after("logged_at")}
+    scanned = scan(frames.select("relay_id", "seq", "logged_at"), ["relay_id"], ["seq"], soonest, skewed=skewed)
+    return scanned.filter(F.col("soonest_after") < F.col("logged_at")).select("relay_id", "seq")
 
 
 def first_frame_past(parcels: DataFrame, frames: DataFrame, wait: timedelta, skewed: bool = True) -> DataFrame:
@@ -83,7 +83,7 @@ def with_replica_nearby(parcels: DataFrame, within: timedelta) -> DataFrame:
     the run of copies on the same relay. No pairs of copies are formed.
     """
 
-    def other_relay(neighbour: str):
+    def other_relay(neighbour: str) -> Column:
         return F.when(F.col(f"{neighbour}.relay_id") != F.col("relay_id"), F.col(f"{neighbour}.ts"))
 
     copy = F.struct("relay_id", "ts")

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postroom.jobs import archive, downloads, exchange, receiving, relaying, sending, traffic
+from postroom.jobs import archive, daily, downloads, exchange, receiving, relaying, sending, traffic
 from postroom.operators.attachments import FILE_FACTS
 from postroom.operators.envelopes import ENVELOPE_COLUMNS
 from postroom.scratch import scratch_folder
@@ -41,7 +41,13 @@ def listener_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def relay_to_inbox_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client's inbox, worked out from the relays' logs."""
     inbox = _run(relaying.deliver_to_inboxes, spark, data_dir, FRAMES)
-    return inbox.select("client_id", "id", "ts", "relay_id", "seq", "parcel_seq", "via", "sender", "text", "has_file", "copies")
+    delivery = ("ts", "relay_id", "seq", "parcel_seq", "via")
+    return inbox.select("client_id", "id", *delivery, "sender", "text", "has_file", "copies")
+
+
+def resend_lost_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that every relay evicted, each with the relay on which to send it again."""
+    return _run(relaying.resend_lost, spark, data_dir, FRAMES, RELAYS)
 
 
 def end_to_end_exchange_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +63,7 @@ def log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relay_daily_increment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel's status after the relays have been run one day at a time."""
-    return _run(relaying.relay_daily, spark, data_dir, FRAMES)
+    return _run(daily.relay_daily, spark, data_dir, FRAMES)
 
 
 def download_folder_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,6 +97,11 @@ def buffer_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return buffers.occupancy(_log(spark, data_dir))
 
 
+def buffer_memory_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most bytes that each relay's buffer ever held."""
+    return buffers.memory_peaks(_log(spark, data_dir))
+
+
 def buffer_capacity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each relay would deliver and lose with 10, 100 and 1000 slots."""
     return buffers.capacity_sweep(_log(spark, data_dir))
@@ -152,6 +157,11 @@ def peak_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return connections.daily_peaks(_log(spark, data_dir))
 
 
+def keep_alive_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long silences from which connections came back."""
+    return connections.stalls(_log(spark, data_dir))
+
+
 def name_takeovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connections that switched to another user's name, and the parcels that they got."""
     return connections.takeovers(_log(spark, data_dir))

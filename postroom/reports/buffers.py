@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postroom.functions.files import byte_count
 from postroom.functions.times import HOUR, instant, micros_between, period_start, shifted
 from postroom.operators.buffer import CAPACITY, PARCEL, shared_buffer
 from postroom.operators.envelopes import distinct_parcels
@@ -45,7 +46,8 @@ def occupancy(log: RelayLog) -> DataFrame:
         F.struct(F.col("parcel_seq").alias("seq"), F.lit("queued").alias("status")),
         F.struct(F.col("end_seq").alias("seq"), "status"),
     )
-    changes = log.outcomes.select("relay_id", F.inline(moves)).dropna().groupBy("relay_id", "seq").agg(*status_counts(*flows))
+    changes = log.outcomes.select("relay_id", F.inline(moves)).dropna()
+    changes = changes.groupBy("relay_id", "seq").agg(*status_counts(*flows))
     frames = log.frames.select("relay_id", "seq", period_start("ts", HOUR).alias("hour_start"))
     sizes = scan(
         frames.join(changes, ["relay_id", "seq"], "left").fillna(0),
@@ -61,6 +63,30 @@ def occupancy(log: RelayLog) -> DataFrame:
     )
 
 
+def memory_peaks(log: RelayLog) -> DataFrame:
+    """The most bytes that each relay's buffer held after any frame, first at ``peak_seq``, in how many parcels.
+
+    Buffers are limited by count alone, so a few large files decide how much memory a relay needs.
+    """
+    sizes = log.texts.select(*PARCEL, byte_count("raw").alias("bytes")).distinct()
+    moves = F.array(
+        F.struct(F.col("parcel_seq").alias("seq"), F.lit(1).alias("step")),
+        F.struct(F.col("end_seq").alias("seq"), F.lit(-1).alias("step")),
+    )
+    changes = (
+        log.outcomes.join(sizes, PARCEL)
+        .select("relay_id", "bytes", F.inline(moves))
+        .dropna()
+        .groupBy("relay_id", "seq")
+        .agg(F.sum(F.col("step") * F.col("bytes")).alias("bytes"), F.sum("step").alias("step"))
+    )
+    held = scan(changes, ["relay_id"], ["seq"], {"held": total("bytes"), "parcels": total("step")}, skewed=log.skewed)
+    peak = F.min(F.struct(-F.col("held"), "seq", "parcels"))
+    return held.groupBy("relay_id").agg(
+        F.max("held").alias("peak_bytes"), peak["seq"].alias("peak_seq"), peak["parcels"].alias("parcels")
+    )
+
+
 def capacity_sweep(log: RelayLog, capacities: Sequence[int] = (10, 100, 1000)) -> DataFrame:
     """What each relay would deliver and lose at each capacity. ``missed`` parcels were called for too late."""
     queued = log.queued.select(*PARCEL, "drain_seq")
@@ -137,9 +163,14 @@ def floods(frames: DataFrame, limit: int = CAPACITY, within: timedelta = timedel
     turns the sliding count into a running sum.
     """
     sender, load = ["relay_id", "sender"], F.col("load")
-    steps = F.array(F.struct("ts", F.lit(1).alias("step")), F.struct(shifted("ts", within).alias("ts"), F.lit(-1).alias("step")))
+    steps = F.array(
+        F.struct("ts", F.lit(1).alias("step")),
+        F.struct(shifted("ts", within).alias("ts"), F.lit(-1).alias("step")),
+    )
     events = distinct_parcels(frames, "sender", "ts").dropna(subset="sender").select(*sender, F.inline(steps))
-    instants = events.groupBy(*sender, "ts").agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("parcels"))
+    instants = events.groupBy(*sender, "ts").agg(
+        F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("parcels")
+    )
     loads = scan(instants, sender, ["ts"], {"load": total("change")})
     return (
         loads.filter((F.col("parcels") > 0) & (load > limit))

@@ -110,7 +110,7 @@ def relay_race(receipts: DataFrame, runs: DataFrame) -> DataFrame:
     race = Window.partitionBy(*CLIENT_MESSAGE)
     has_won = F.col("event_no") == F.min("event_no").over(race)
     lag = F.when(~has_won, micros_between(F.min_by("ts", "event_no").over(race), "ts"))
-    results = entrants.select("relay_id", has_won.alias("won"), lag.alias("lag"), F.count("*").over(race).alias("field"))
+    results = entrants.withColumns({"won": has_won, "lag": lag, "field": F.count("*").over(race)})
     return (
         results.filter(F.col("field") > 1)
         .groupBy("relay_id")

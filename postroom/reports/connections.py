@@ -1,14 +1,14 @@
 """Who was connected, where and for how long."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postroom.functions.times import micros_between, utc_date
+from postroom.functions.times import micros, micros_between, utc_date
 from postroom.operators.envelopes import decode, distinct_frames, message_bytes
-from postroom.operators.ordered import greatest_after, greatest_before, join_into_periods, scan, total
-from postroom.operators.presence import CONNECTION, binds_and_unbinds, name_changes, open_connections
+from postroom.operators.ordered import greatest_after, greatest_before, join_into_periods, previous, scan, total
+from postroom.operators.presence import CONNECTION, SILENCE_LIMIT, binds_and_unbinds, name_changes, open_connections
 from postroom.operators.relay import RelayLog
 from postroom.operators.routing import live_deliveries
 from postroom.operators.timing import frames_until
@@ -24,7 +24,7 @@ def presence(log: RelayLog) -> DataFrame:
 def registry(frames: DataFrame, moment: datetime) -> DataFrame:
     """The connections that were open at a moment, each with its user and latest naming frame."""
     connections = open_connections(decode(frames_until(frames, moment)))
-    return connections.select(*CONNECTION, "user_name", "client_id", F.col("seq").alias("last_seq"), F.col("ts").alias("last_ts"))
+    return connections.withColumnsRenamed({"seq": "last_seq", "ts": "last_ts"})
 
 
 def sessions(frames: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def online_time(log: RelayLog) -> DataFrame:
     spans = name_changes(heard, log.skewed, keep=["last_heard"]).filter(F.col("user_name") != "")
     closed = spans.select("user_name", "from_ts", F.coalesce("to_ts", "last_heard").alias("to_ts"))
     numbered = join_into_periods(closed.filter(F.col("to_ts") > F.col("from_ts")), ["user_name"])
-    periods = numbered.groupBy("user_name", "period_start").agg(F.min("from_ts").alias("start"), F.max("to_ts").alias("end"))
+    periods = numbered.groupBy("user_name", F.col("period_start").alias("start")).agg(F.max("to_ts").alias("end"))
     return periods.groupBy("user_name").agg(
         F.count("*").alias("periods"),
         F.sum(micros_between("start", "end")).alias("online_us"),
@@ -79,20 +79,21 @@ def daily_peaks(log: RelayLog) -> DataFrame:
     """Each relay's daily peak of open connections, and of different users online."""
     log, step = log.stored(), F.col("step")
     binds = binds_and_unbinds(name_changes(log.frames, log.skewed))
-    steps = binds.select("relay_id", "user_name", "seq", F.when(F.col("change") == "bind", 1).otherwise(-1).alias("step"))
+    direction = F.when(F.col("change") == "bind", 1).otherwise(-1)
+    steps = binds.select("relay_id", "user_name", "seq", direction.alias("step"))
     held = scan(steps, ["relay_id", "user_name"], ["seq"], {"held": total("step")}, skewed=log.skewed)
     is_first_or_last = (F.col("user_name") != "") & (F.col("held") == F.greatest(step, F.lit(0)))
     changes = held.select("relay_id", "seq", "step", F.when(is_first_or_last, step).otherwise(0).alias("user_step"))
 
+    # A frame's own row follows its changes, and so sees the levels that the frame leaves.
     frames = log.frames.select("relay_id", "seq", utc_date("ts").alias("log_date"))
-    per_frame = frames.unionByName(changes, allowMissingColumns=True).groupBy("relay_id", "seq")
     levels = scan(
-        per_frame.agg(F.max("log_date").alias("log_date"), F.sum(step).alias("step"), F.sum("user_step").alias("user_step")).fillna(0),
+        changes.unionByName(frames, allowMissingColumns=True).fillna(0),
         ["relay_id"],
-        ["seq"],
+        ["seq", "log_date"],
         {"open": total("step"), "users": total("user_step")},
         skewed=log.skewed,
-    )
+    ).dropna(subset="log_date")
     return levels.groupBy("relay_id", "log_date").agg(
         F.max("open").alias("peak_open"),
         F.min(F.struct(-F.col("open"), "seq"))["seq"].alias("peak_seq"),
@@ -100,12 +101,32 @@ def daily_peaks(log: RelayLog) -> DataFrame:
     )
 
 
+def stalls(log: RelayLog, longer_than: timedelta = SILENCE_LIMIT) -> DataFrame:
+    """The pauses after which a connection took up its keep-alives again.
+
+    They show how long a relay must wait before it may close a silent connection.
+    """
+    naming = log.frames.filter(F.col("is_identify") | (F.col("kind") != "message"))
+    before = {"before": previous(F.struct("seq", "ts", "sender"))}
+    paired = scan(naming.select(*CONNECTION, "seq", "ts", "sender"), CONNECTION, ["seq"], before, skewed=log.skewed)
+    silence = micros_between("before.ts", "ts")
+    return paired.filter((F.col("sender") == F.col("before.sender")) & (silence > micros(longer_than))).select(
+        "relay_id",
+        F.col("before.seq").alias("from_seq"),
+        "conn_id",
+        F.col("sender").alias("user_name"),
+        F.col("seq").alias("to_seq"),
+        silence.alias("silence_us"),
+    )
+
+
 def takeovers(log: RelayLog) -> DataFrame:
     """The switches from one user's name to another's, with the parcels that each brought in."""
     log, switch = log.stored(), ["relay_id", "from_seq"]
     switches = pin(name_changes(log.frames, log.skewed).filter((F.col("old_name") != "") & (F.col("user_name") != "")))
     drained = log.outcomes.filter(F.col("status") == "drained").groupBy("relay_id", "end_seq").count()
-    live = live_deliveries(log.routed.filter("is_live").select("relay_id", "parcel_seq", "recipient"), switches, log.skewed)
+    parcels = log.routed.filter("is_live").select("relay_id", "parcel_seq", "recipient")
+    live = live_deliveries(parcels, switches, log.skewed)
     return (
         switches.select(*switch, "conn_id", "old_name", F.col("user_name").alias("new_name"))
         .join(drained.toDF(*switch, "drained"), switch, "left")

@@ -3,20 +3,19 @@
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postroom.functions.times import micros, micros_between, utc_date
 from postroom.operators.buffer import PARCEL, shared_buffer
 from postroom.operators.envelopes import distinct_parcels
 from postroom.operators.ordered import least_after, remaining, scan, total
+from postroom.operators.presence import SILENCE_LIMIT
 from postroom.operators.relay import WRITE, RelayLog, delivered_live
 from postroom.operators.skew import attach
 from postroom.reports.buffers import status_counts
 from postroom.scratch import pin
 
-STALE_AFTER = timedelta(seconds=40)
-
 
 def drain_matches(log: RelayLog) -> DataFrame:
     """The parcels that nobody received live, with their recipient's next identify and the wait for it."""
@@ -41,7 +40,8 @@ def outcomes_with_failures(log: RelayLog, failures: DataFrame) -> DataFrame:
     counts = ["live_writes", "failed_live_writes"]
     routed = log.routed.select(*PARCEL, "drain_seq").join(writes, PARCEL, "left").fillna(0, counts)
     routed = pin(routed.withColumn("is_live", F.col("live_writes") > 0))
-    fates = delivered_live(routed).unionByName(shared_buffer(routed.filter(~F.col("is_live")), log.capacity, log.skewed))
+    buffered = shared_buffer(routed.filter(~F.col("is_live")), log.capacity, log.skewed)
+    fates = delivered_live(routed).unionByName(buffered)
     return fates.select(*PARCEL, "status", "end_seq", *counts)
 
 
@@ -64,7 +64,8 @@ def message_fates(log: RelayLog) -> DataFrame:
     """For each id, over all its copies: 'delivered', still 'pending', or 'lost'."""
     status = F.col("status")
     delivered_at = F.min(F.when(status == "live", F.col("ts")).when(status == "drained", F.col("drain_ts")))
-    fate = F.when(delivered_at.isNotNull(), "delivered").when(F.bool_or(status == "pending"), "pending").otherwise("lost")
+    is_waiting = F.bool_or(status == "pending")
+    fate = F.when(delivered_at.isNotNull(), "delivered").when(is_waiting, "pending").otherwise("lost")
     first = F.min(F.struct("ts", *PARCEL, "sender", "recipient"))
     return (
         log.fates.dropna(subset="id")
@@ -97,15 +98,18 @@ def latency(log: RelayLog) -> DataFrame:
     """Each relay's daily parcels by status, and exact percentiles of how long the drained ones waited."""
     day = ["relay_id", "log_date"]
     fates = log.fates.withColumn("log_date", utc_date("ts"))
-    waits = fates.filter(F.col("status") == "drained").select(*day, "parcel_seq", micros_between("ts", "drain_ts").alias("wait"))
-    ranked = scan(waits, day, ["wait", "parcel_seq"], {"rank": total(F.lit(1)), "left": remaining(F.lit(1))}, skewed=log.skewed)
+    wait = micros_between("ts", "drain_ts").alias("wait")
+    waits = fates.filter(F.col("status") == "drained").select(*day, "parcel_seq", wait)
+    places = {"rank": total(F.lit(1)), "left": remaining(F.lit(1))}
+    ranked = scan(waits, day, ["wait", "parcel_seq"], places, skewed=log.skewed)
 
-    def percentile(percent: int):
+    def percentile(percent: int) -> Column:
         reached = 100 * F.col("rank") >= percent * (F.col("rank") + F.col("left") - 1)
         return F.min(F.when(reached, F.col("wait"))).alias(f"p{percent}_wait_us")
 
-    counts = fates.groupBy(*day).agg(F.count("*").alias("parcels"), *status_counts("live", "drained", "evicted", "pending"))
-    return counts.join(ranked.groupBy(*day).agg(percentile(50), percentile(95), F.max("wait").alias("max_wait_us")), day, "left")
+    percentiles = ranked.groupBy(*day).agg(percentile(50), percentile(95), F.max("wait").alias("max_wait_us"))
+    counts = status_counts("live", "drained", "evicted", "pending")
+    return fates.groupBy(*day).agg(F.count("*").alias("parcels"), *counts).join(percentiles, day, "left")
 
 
 def dead_letters(log: RelayLog) -> DataFrame:
@@ -125,7 +129,7 @@ def dead_letters(log: RelayLog) -> DataFrame:
     return known.select(*dead.columns, reason.alias("reason"), "last_seen")
 
 
-def stale_deliveries(log: RelayLog, stale_after: timedelta = STALE_AFTER) -> DataFrame:
+def stale_deliveries(log: RelayLog, stale_after: timedelta = SILENCE_LIMIT) -> DataFrame:
     """The parcels that count as delivered but went only to connections that had long been silent."""
     received = log.live.groupBy(*PARCEL, "recipient", "id").agg(
         F.count("*").alias("connections"), F.min(micros_between("from_ts", "ts")).alias("least_silence_us")
@@ -136,7 +140,8 @@ def stale_deliveries(log: RelayLog, stale_after: timedelta = STALE_AFTER) -> Dat
 def replica_conflicts(frames: DataFrame) -> DataFrame:
     """The ids whose copies differ in 'address' or only in 'payload'. Payloads are compared by SHA-256."""
     payload = F.unhex(F.sha2(F.to_json(F.struct("text", "file", "filename")), 256)).alias("payload")
-    copies = distinct_parcels(frames, "id", F.struct("sender", "recipient").alias("address"), payload).dropna(subset="id")
+    address = F.struct("sender", "recipient").alias("address")
+    copies = distinct_parcels(frames, "id", address, payload).dropna(subset="id")
     # A variant's set of relays is no larger than the relay directory.
     variants = copies.groupBy("id", "address", "payload").agg(
         F.count("*").alias("copies"), F.collect_set("relay_id").alias("relays")
@@ -165,5 +170,7 @@ def relay_loss_impact(log: RelayLog) -> DataFrame:
     )
     sole = ids.filter(F.col("deliverers") == 1).groupBy("relay_id")
     sole = sole.agg(F.count("*").alias("sole_delivered"), F.count_if(F.col("carriers") > 1).alias("rescued"))
-    totals = carried.groupBy("relay_id").agg(F.count("*").alias("ids_carried"), F.count_if(delivers).alias("ids_delivered"))
+    totals = carried.groupBy("relay_id").agg(
+        F.count("*").alias("ids_carried"), F.count_if(delivers).alias("ids_delivered")
+    )
     return totals.join(sole, "relay_id", "left").fillna(0)

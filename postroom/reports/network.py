@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postroom.functions.times import micros, micros_between
@@ -17,7 +17,7 @@ PAIR = ["user_a", "user_b"]
 REPLY_WITHIN = timedelta(minutes=10)
 
 
-def _is_between_two():
+def _is_between_two() -> Column:
     return (F.col("sender") != "") & (F.col("recipient") != "") & (F.col("sender") != F.col("recipient"))
 
 
@@ -27,7 +27,7 @@ def _copies(frames: DataFrame) -> DataFrame:
 
 def letters(frames: DataFrame) -> DataFrame:
     """The messages between two different users, each id once as its first copy, with the ordered pair."""
-    first = F.min(F.struct("ts", "relay_id", "seq", "sender", "recipient", F.col("file").isNotNull().alias("with_file")))
+    first = F.min(F.struct("ts", "relay_id", "seq", "sender", "recipient", F.isnotnull("file").alias("with_file")))
     firsts = _copies(frames).groupBy("id").agg(first.alias("first")).select("id", "first.*").filter(_is_between_two())
     pair = {"user_a": F.least("sender", "recipient"), "user_b": F.greatest("sender", "recipient")}
     return firsts.drop("relay_id", "seq").withColumns(pair)
@@ -69,19 +69,22 @@ def groups(frames: DataFrame) -> DataFrame:
     )
     users = pin(users.fillna(0))
     named = users.groupBy("component").agg(F.min("node").alias("group_name"), F.count("*").alias("group_size"))
-    return attach(users, named, ["component"]).select(F.col("node").alias("user_name"), "group_name", "group_size", "links")
+    members = attach(users, named, ["component"])
+    return members.select(F.col("node").alias("user_name"), "group_name", "group_size", "links")
 
 
 def rank(frames: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each name's PageRank in the flow of messages."""
-    return page_rank(flows(frames), iterations, damping).select(F.col("node").alias("user_name"), "score", "sent", "received")
+    ranked = page_rank(flows(frames), iterations, damping)
+    return ranked.select(F.col("node").alias("user_name"), "score", "sent", "received")
 
 
 def file_spread(frames: DataFrame) -> DataFrame:
     """Whom each file content reached from its first sender, in how few hops and how soon."""
     addressed = decode_messages(frames).filter(has_file() & (F.col("sender") != "") & (F.col("recipient") != ""))
     files = decode_files(addressed).filter(F.col("byte_count") > 0)
-    transfers = files.groupBy("content_md5", F.unix_micros("ts"), "sender", "recipient").agg(F.min(F.struct("relay_id", "seq")))
+    first_frame = F.min(F.struct("relay_id", "seq"))
+    transfers = files.groupBy("content_md5", F.unix_micros("ts"), "sender", "recipient").agg(first_frame)
     transfers = pin(transfers.toDF("item", "at", "source", "target", "frame"))
     origins = transfers.groupBy("item").agg(F.min_by("source", F.struct("at", "frame")).alias("origin"))
     return follow_chains(attach(transfers, origins, ["item"])).select(
@@ -101,8 +104,13 @@ def threads(frames: DataFrame, within: timedelta = REPLY_WITHIN) -> DataFrame:
     """
     is_parent = F.col("is_parent")
     both_ways = letters(frames).withColumn("is_parent", F.explode(F.lit([False, True])))
-    timelines = both_ways.select(*PAIR, ((F.col("sender") == F.col("user_a")) == is_parent).alias("from_a"), "ts", "is_parent", "id")
-    scanned = scan(timelines, [*PAIR, "from_a"], ["ts", "is_parent", "id"], {"before": previous(F.when(is_parent, F.struct("id", "ts")))})
+    from_a = ((F.col("sender") == F.col("user_a")) == is_parent).alias("from_a")
+    scanned = scan(
+        both_ways.select(*PAIR, from_a, "ts", "is_parent", "id"),
+        [*PAIR, "from_a"],
+        ["ts", "is_parent", "id"],
+        {"before": previous(F.when(is_parent, F.struct("id", "ts")))},
+    )
     gap = micros_between("before.ts", "ts")
     reply = F.when(gap <= micros(within), F.struct(F.col("before.id").alias("parent_id"), gap.alias("reply_us")))
     messages = pin(scanned.filter(~is_parent).select("id", reply.alias("reply")).select("id", "reply.*"))

@@ -8,14 +8,15 @@ from postroom.functions.times import micros_between, utc_date
 from postroom.operators.compose import is_unreadable, url_entries
 from postroom.operators.envelopes import ENVELOPE_COLUMNS, decode_messages
 from postroom.operators.ordered import least_after, previous, scan
-from postroom.operators.skew import attach
+from postroom.operators.skew import attach, has_hot_key
 from postroom.scratch import pin
 
 
 def log_integrity(frames: DataFrame) -> DataFrame:
     """Each relay's repeated rows, lost opens and closes, clock steps and late rows."""
     once = frames.groupBy("relay_id", "seq", "ts", "conn_id", "kind", "logged_at").count()
-    scanned = scan(once, ["relay_id"], ["seq"], {"ts_before": previous("ts"), "soonest_after": least_after("logged_at")})
+    neighbours = {"ts_before": previous("ts"), "soonest_after": least_after("logged_at")}
+    scanned = scan(once, ["relay_id"], ["seq"], neighbours, skewed=has_hot_key(frames, ["relay_id"]))
     connections = scanned.groupBy("relay_id", "conn_id").agg(
         F.count("*").alias("frame_count"),
         F.sum(F.col("count") - 1).alias("repeated_rows"),
@@ -45,7 +46,8 @@ def key_drift(frames: DataFrame) -> DataFrame:
         F.sum("count").alias("envelopes"), F.count_distinct("relay_id").alias("relay_count")
     )
     first_date = F.min("log_date").over(Window.partitionBy("key_name", "json_type"))
-    return daily.withColumns({"is_known": F.col("key_name").isin(*ENVELOPE_COLUMNS), "is_new": F.col("log_date") == first_date})
+    is_known = F.col("key_name").isin(*ENVELOPE_COLUMNS)
+    return daily.withColumns({"is_known": is_known, "is_new": F.col("log_date") == first_date})
 
 
 def file_names(requests: DataFrame) -> DataFrame:
@@ -91,7 +93,8 @@ def misaddressed(frames: DataFrame) -> DataFrame:
     known = _patterns(users, unknown).groupBy("pattern", "edits").agg(F.min("name").alias("suggestion"))
     matches = attach(_patterns(unknown, users), pin(known), ["pattern", "edits"])
     best = matches.groupBy("name").agg(F.min(F.struct(F.col("edits").alias("distance"), "suggestion")).alias("best"))
-    return unknown.join(best, "name", "left").select(F.col("name").alias("recipient"), "parcels", "best.suggestion", "best.distance")
+    suggested = unknown.join(best, "name", "left")
+    return suggested.select(F.col("name").alias("recipient"), "parcels", "best.suggestion", "best.distance")
 
 
 def _folded() -> Column:
@@ -109,7 +112,8 @@ def _patterns(names: DataFrame, others: DataFrame) -> DataFrame:
     measured = names.select("name", _folded().alias("folded"), F.length(_folded()).alias("length"))
     plausible = attach(measured, lengths.distinct(), ["length"])
 
-    holes = plausible.withColumn("at", F.explode(F.sequence(F.lit(0), "length"))).withColumn("width", F.explode(F.lit([0, 1])))
+    places = plausible.withColumn("at", F.explode(F.sequence(F.lit(0), "length")))
+    holes = places.withColumn("width", F.explode(F.lit([0, 1])))
     around = F.concat(F.left(folded, at), F.substr(folded, at + F.col("width") + 1))
     edited = holes.filter(at + F.col("width") <= F.col("length")).select("name", F.concat_ws(":", at, around), F.lit(1))
     texts = plausible.select("name", "folded", F.lit(0).alias("edits")).union(edited)

@@ -13,8 +13,12 @@ from functools import cached_property, partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postroom.functions.times import utc_date
+from postroom.session import together
+
 WHOLE = ""
 
 
@@ -102,9 +106,16 @@ class Table:
             rows = rows.unionByName(self.read(parts).join(rows, list(keys), "left_anti"))
         return self.replace_parts(parts, rows)
 
-    def prepare_replacement(self, rows: DataFrame, label: str) -> Callable[[], None]:
-        """Write the files for ``replace`` now, and return the function that makes them count."""
-        return self._prepare(rows, label, drops=None)
+    def replace_after(
+        self, write_results: Callable[[], object], rows: DataFrame, label: str, parts: Collection[str] | None = None
+    ) -> None:
+        """Replace a job's state, or parts of it, once the results that led to it have been written.
+
+        The two are written side by side. If the job stops between their commits, it starts again from
+        the old state and finds the results done.
+        """
+        _, commit = together(self.spark, write_results, lambda: self._prepare(rows, label, drops=parts))
+        commit()
 
     def _write(self, rows: DataFrame, label: str | None, drops: Collection[str] | None) -> "Table":
         if not self.has(label):
@@ -172,3 +183,35 @@ class Table:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise OSError(f"Another writer has changed {self.path}")
         self._commits.append(name)
+
+
+class TableFolder:
+    """The tables of one job, by name."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._opened: dict[str, Table] = {}
+
+    def __getitem__(self, name: str) -> Table:
+        """A plain Parquet table. Any table can be read this way."""
+        if name not in self._opened:
+            self._opened[name] = Table(self.spark, f"{self.path}/{name}")
+        return self._opened[name]
+
+    def by_date(self, name: str, ts: str) -> Table:
+        """A table that is divided by the UTC date of a timestamp column."""
+        return Table(self.spark, f"{self.path}/{name}", ("date", utc_date(ts)))
+
+    def by_relay(self, name: str) -> Table:
+        """A table of JSON lines with one folder for each relay."""
+        relay = ("relay", F.col("relay_id"))
+        return Table(self.spark, f"{self.path}/{name}", relay, many_parts=True, file_format="json")
+
+    def replace(self, **tables: DataFrame) -> None:
+        """Replace several plain tables side by side."""
+        together(self.spark, *(partial(self[name].replace, rows) for name, rows in tables.items()))
+
+    def append(self, label: str, **tables: DataFrame) -> None:
+        """Append to several plain tables side by side."""
+        together(self.spark, *(partial(self[name].append, rows, label) for name, rows in tables.items()))

@@ -10,7 +10,9 @@ from postroom.scratch import scratch_folder
 INSTALLMENTS_SETTING = "spark.postroom.backfillInstallments"
 
 
-def backfill(rows: DataFrame, position: Column, job: Callable[..., None], file_format: str = "parquet") -> dict[str, str]:
+def backfill(
+    rows: DataFrame, position: Column, job: Callable[..., None], file_format: str = "parquet"
+) -> dict[str, str]:
     """Hand a table to a job in installments of rising ``position``, a whole number.
 
     The job catches up with each installment and stops, so that a long backfill keeps its progress

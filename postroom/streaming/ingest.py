@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postroom.jobs.archive import dated_table
 from postroom.operators.log_lines import FRAME_FIELDS, parse_lines
 from postroom.session import together
-from postroom.sources.tables import Table
+from postroom.sources.tables import TableFolder
 from postroom.streaming.runner import CATCH_UP, Pace, follow
 
 
@@ -15,7 +14,8 @@ def run_log_ingest(spark: SparkSession, source: str, output: str, state: str, pa
 
     The state holds a hash of each frame rather than the frame. Tables: ``frames`` and ``rejected_lines``.
     """
-    frames, rejected = dated_table(spark, f"{output}/frames"), Table(spark, f"{output}/rejected_lines")
+    tables = TableFolder(spark, output)
+    frames, rejected = tables.by_date("frames", "ts"), tables["rejected_lines"]
     files = spark.readStream.options(**pace.source_options).text(source, lineSep="\n")
     lines = parse_lines(files.select(F.col("_metadata.file_name").alias("log_file"), F.col("value").alias("line")))
 

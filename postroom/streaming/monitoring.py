@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postroom.functions.times import HOUR, interval, period_start, shifted, utc_date
-from postroom.jobs.archive import dated_table
 from postroom.operators.buffer import PARCEL
-from postroom.operators.envelopes import decode, decode_messages, identifies, message_bytes
+from postroom.operators.envelopes import FRAME, decode, decode_messages, identifies, message_bytes
 from postroom.operators.ordered import join_into_periods
+from postroom.operators.presence import SILENCE_LIMIT
 from postroom.operators.skew import attach
 from postroom.operators.timing import with_replica_nearby
 from postroom.scratch import pin
 from postroom.session import together
 from postroom.sources.inputs import FRAMES
-from postroom.sources.tables import Table
+from postroom.sources.tables import Table, TableFolder
 from postroom.streaming.runner import CATCH_UP, Pace, follow
 
-SESSION_GAP = timedelta(seconds=40)
 WINDOW = timedelta(minutes=5)
 ALLOWED_DELAY = timedelta(minutes=10)
 REPLICATION_TIME = timedelta(seconds=60)
 
+USER = ["relay_id", "user_name"]
+
 
 def _once(frames: DataFrame) -> DataFrame:
     """Drop the repeated rows of a stream in ``logged_at`` order.
@@ -30,42 +31,46 @@ def _once(frames: DataFrame) -> DataFrame:
     The watermark follows the collector's clock. On a relay's clock it would drop late frames, and one
     relay that runs ahead would make the frames of all others late.
     """
-    return frames.withWatermark("logged_at", interval(HOUR)).dropDuplicates([*FRAMES.key, "logged_at"])
+    return frames.withWatermark("logged_at", interval(HOUR)).dropDuplicates([*FRAME, "logged_at"])
+
+
+def _merge_sessions(spans: DataFrame, gap: timedelta) -> tuple[DataFrame, DataFrame]:
+    """The sessions that spans of connections form, and each connection's share with its session's span."""
+    session = [*USER, "period_start"]
+    totals = (F.max("to_ts").alias("to_ts"), F.sum("identifies").alias("identifies"))
+    shares = pin(join_into_periods(spans, USER, gap).groupBy(*session, "conn_id").agg(*totals))
+    sessions = pin(shares.groupBy(*session).agg(*totals, F.count("*").alias("connections")))
+    widened = attach(shares.drop("to_ts"), sessions.select(*session, "to_ts"), session)
+    return (
+        sessions.withColumnsRenamed({"period_start": "session_start", "to_ts": "last_seen"}),
+        widened.withColumnRenamed("period_start", "from_ts"),
+    )
 
 
 def run_heartbeat_sessions(
-    spark: SparkSession, source: str, output: str, state: str, gap: timedelta = SESSION_GAP, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, output: str, state: str, gap: timedelta = SILENCE_LIMIT, pace: Pace = CATCH_UP
 ) -> None:
     """Group each user's identifies on a relay into sessions without a pause longer than ``gap``.
 
     Frames must arrive in ``logged_at`` order. A late identify may extend or join sessions of any age,
-    so each connection's share of a session is kept, and a batch works through the sessions from the
-    earliest date that it can touch. Table: ``sessions``, including those that are still running.
+    which rules out a session window with a watermark. Instead a batch is merged with the stored
+    sessions from the earliest date that it can touch. Table: ``sessions``, with the running ones.
     """
-    sessions, shares = dated_table(spark, f"{output}/sessions", "last_seen"), dated_table(spark, f"{state}/shares", "to_ts")
-    user = ["relay_id", "user_name"]
-    session = [*user, "period_start"]
+    sessions = TableFolder(spark, output).by_date("sessions", "last_seen")
+    shares = TableFolder(spark, state).by_date("shares", "to_ts")
 
     def handle(batch: DataFrame, label: str) -> None:
         earliest = batch.agg(utc_date(shifted(F.min("ts"), -gap)).cast("string")).first()[0]
         if shares.has(label) or (earliest is None and shares.exists()):
             return
         dates = {date for date in shares.parts() if date >= earliest}
-        spans = batch.groupBy(*user, "conn_id", F.col("ts").alias("from_ts")).agg(
-            F.max("ts").alias("to_ts"), F.count("*").alias("identifies")
-        )
-        spans = spans.unionByName(shares.read(dates)) if dates else spans
-        totals = (F.min("from_ts").alias("from_ts"), F.max("to_ts").alias("to_ts"), F.sum("identifies").alias("identifies"))
-        merged = pin(join_into_periods(spans, user, gap).groupBy(*session, "conn_id").agg(*totals))
-        whole = pin(merged.groupBy(*session).agg(*totals, F.count("*").alias("connections")))
-
-        named = whole.withColumnsRenamed({"from_ts": "session_start", "to_ts": "last_seen"})
-        sessions.replace_parts(dates, named.drop("period_start"), label)
-        widened = attach(merged.drop("from_ts", "to_ts"), whole.select(*session, "from_ts", "to_ts"), session)
-        shares.replace_parts(dates, widened.drop("period_start"), label)
+        spans = batch.select(*USER, "conn_id", "ts", "ts", F.lit(1).cast("bigint"))
+        spans = spans.toDF(*USER, "conn_id", "from_ts", "to_ts", "identifies")
+        merged, merged_shares = _merge_sessions(spans.unionByName(shares.read(dates)) if dates else spans, gap)
+        shares.replace_after(lambda: sessions.replace_parts(dates, merged, label), merged_shares, label, dates)
 
     beats = identifies(FRAMES.watch(spark, source, pace.source_options)).withColumnRenamed("sender", "user_name")
-    follow(_once(beats.select(*user, "seq", "ts", "conn_id", "logged_at")), state, pace, handle)
+    follow(_once(beats.select(*USER, "seq", "ts", "conn_id", "logged_at")), state, pace, handle)
 
 
 def run_traffic_windows(
@@ -82,7 +87,8 @@ def run_traffic_windows(
     Frames must arrive in ``logged_at`` order. Whether one is too late depends on its own delay alone,
     not on how batches are cut. Tables: ``windows``, including the open ones, and ``too_late``.
     """
-    windows, too_late = dated_table(spark, f"{output}/windows", "window_start"), Table(spark, f"{output}/too_late")
+    tables = TableFolder(spark, output)
+    windows, too_late = tables.by_date("windows", "window_start"), tables["too_late"]
     key, kind = ["relay_id", "window_start"], F.col("kind")
     measures = {
         "opens": kind == "open",
@@ -103,13 +109,13 @@ def run_traffic_windows(
             return
         together(
             spark,
-            lambda: too_late.append(batch.filter(F.col("late").isNotNull()).select("late.*"), label),
+            lambda: too_late.append(batch.dropna(subset="late").select("late.*"), label),
             lambda: add_counts(batch.filter(F.col("late").isNull()).select(*key, *measures), label),
         )
 
     frames = FRAMES.watch(spark, source, pace.source_options)
     measured = decode(frames).select(
-        *FRAMES.key,
+        *FRAME,
         "logged_at",
         period_start("ts", window).alias("window_start"),
         *(value.cast("bigint").alias(name) for name, value in measures.items()),
@@ -119,32 +125,35 @@ def run_traffic_windows(
 
 
 def run_replication_check(
-    spark: SparkSession, source: str, output: str, state: str, within: timedelta = REPLICATION_TIME, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: str,
+    output: str,
+    state: str,
+    within: timedelta = REPLICATION_TIME,
+    pace: Pace = CATCH_UP,
 ) -> None:
     """Report the parcels whose id no other relay received at most ``within`` before or after.
 
-    Frames must arrive in ``ts`` order. A parcel is judged and forgotten once the stream has moved
-    further than that past it. Table: ``unreplicated``.
+    Frames must arrive in ``ts`` order. A parcel is judged and forgotten once a parcel from more than
+    ``within`` later has come. Table: ``unreplicated``.
     """
     reports, recent = Table(spark, f"{output}/unreplicated"), Table(spark, f"{state}/recent")
 
     def handle(batch: DataFrame, label: str) -> None:
         if recent.has(label):
             return
-        parcels = batch.dropna(subset="id").withColumn("was_matched", F.lit(False))
+        parcels = batch.withColumn("was_matched", F.lit(False))
         if recent.exists():
             parcels = parcels.unionByName(recent.read())
         once = parcels.groupBy(*batch.columns).agg(F.max("was_matched").alias("was_matched"))
-        matched = with_replica_nearby(once, within).withColumn("was_matched", F.col("was_matched") | F.col("has_replica"))
-        matched = pin(matched.drop("has_replica"))
-        is_settled = F.coalesce(shifted("ts", within) < batch.agg(F.max("ts")).scalar(), F.lit(False))
-        reports.append(_unmatched(matched.filter(is_settled)), label)
-        recent.replace(matched.filter(~is_settled), label)
+        was_matched = (F.col("was_matched") | F.col("has_replica")).alias("was_matched")
+        checked = pin(with_replica_nearby(once, within).select(*batch.columns, was_matched))
+        is_settled = shifted("ts", within) < parcels.agg(F.max("ts")).scalar()
+        found = _unmatched(checked.filter(is_settled))
+        recent.replace_after(lambda: reports.append(found, label), checked.filter(~is_settled), label)
 
-    # Messages that are no parcels stay in the stream only to move its clock.
     messages = decode_messages(FRAMES.watch(spark, source, pace.source_options)).withColumnRenamed("seq", "parcel_seq")
-    details = (F.when(F.col("is_parcel"), F.col(name)).alias(name) for name in (*PARCEL, "id", "sender"))
-    follow(messages.select(*details, "ts"), state, pace, handle)
+    follow(messages.filter("is_parcel").dropna(subset="id").select(*PARCEL, "id", "ts", "sender"), state, pace, handle)
 
 
 def finish_replication_check(spark: SparkSession, output: str, state: str) -> DataFrame:
@@ -154,4 +163,4 @@ def finish_replication_check(spark: SparkSession, output: str, state: str) -> Da
 
 
 def _unmatched(parcels: DataFrame) -> DataFrame:
-    return parcels.filter(~F.col("was_matched")).select(*PARCEL, "id", "ts", "sender")
+    return parcels.filter(~F.col("was_matched")).drop("was_matched")

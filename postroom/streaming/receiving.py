@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from postroom.functions.times import interval
 from postroom.jobs.downloads import DownloadFolders
-from postroom.jobs.outputs import bad_files, texts_and_files
-from postroom.jobs.receiving import ARRIVAL
+from postroom.operators.attachments import bad_files
+from postroom.operators.client_output import opened, texts_and_files, without_files
 from postroom.operators.envelopes import decode_messages, is_sentinel
-from postroom.operators.inbox import CLIENT_MESSAGE, LISTEN, of_clients, opened
+from postroom.operators.inbox import ARRIVAL, CLIENT_MESSAGE, LISTEN, of_clients
 from postroom.scratch import pin
 from postroom.session import together
 from postroom.sources.inputs import CLIENT_RUNS, RECEIPTS
-from postroom.sources.tables import Table
-from postroom.streaming.runner import CATCH_UP, Pace, append_tables, follow
+from postroom.sources.tables import Table, TableFolder
+from postroom.streaming.runner import CATCH_UP, Pace, follow
 
 REMEMBER_IDS_FOR = timedelta(minutes=10)
 
@@ -56,11 +56,11 @@ def run_listeners(spark: SparkSession, source: str, runs: str, output: str, stat
     Each client's receipts must arrive in ``event_no`` order. ``runs`` is read again for each batch.
     Tables: ``inbox``, ``texts``, ``files``, ``bad_files`` and ``malformed``.
     """
+    tables = TableFolder(spark, output)
 
     def handle(batch: DataFrame, label: str) -> None:
         inbox, malformed = _new_to_listeners(batch, CLIENT_RUNS.read(spark, runs))
-        tables = {"inbox": inbox.drop("text", "content", "file", "filename"), "malformed": malformed}
-        append_tables(spark, output, tables | texts_and_files(inbox, ARRIVAL), label)
+        tables.append(label, inbox=without_files(inbox), malformed=malformed, **texts_and_files(inbox, ARRIVAL))
 
     follow(_with_running_counts(_messages(spark, source, pace)), state, pace, handle)
 
@@ -72,6 +72,7 @@ def run_download_folders(
 
     Each client's receipts must arrive in ``event_no`` order. Tables: ``folders`` and ``bad_files``.
     """
+    quarantine = Table(spark, f"{output}/bad_files")
 
     def handle(batch: DataFrame, label: str) -> None:
         clients = CLIENT_RUNS.read(spark, runs)
@@ -79,7 +80,7 @@ def run_download_folders(
         together(
             spark,
             lambda: DownloadFolders(clients, f"{output}/folders").apply(inbox),
-            lambda: Table(spark, f"{output}/bad_files").append(bad_files(inbox, ARRIVAL), label),
+            lambda: quarantine.append(bad_files(inbox, ARRIVAL), label),
         )
 
     without_texts = _messages(spark, source, pace).withColumn("text", F.lit(None).cast("string"))
@@ -87,7 +88,12 @@ def run_download_folders(
 
 
 def run_recent_dedup(
-    spark: SparkSession, source: str, output: str, state: str, within: timedelta = REMEMBER_IDS_FOR, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: str,
+    output: str,
+    state: str,
+    within: timedelta = REMEMBER_IDS_FOR,
+    pace: Pace = CATCH_UP,
 ) -> None:
     """Drop each client's repeated ids, forgetting an id once ``within`` has passed so that state stays small.
 

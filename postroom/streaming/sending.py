@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postroom.functions.files import byte_count
-from postroom.jobs.sending import outgoing, relay_lines
-from postroom.operators.compose import rejected_requests, unpack_envelope
+from postroom.operators.compose import outgoing, rejected_requests, unpack_envelope
 from postroom.session import together
 from postroom.sources.inputs import RELAYS, REQUESTS
-from postroom.streaming.runner import CATCH_UP, Pace, append_tables, follow
+from postroom.sources.tables import TableFolder
+from postroom.streaming.runner import CATCH_UP, Pace, follow
 
 
 def run_sender(spark: SparkSession, source: str, relays: str, output: str, state: str, pace: Pace = CATCH_UP) -> None:
@@ -17,12 +17,16 @@ def run_sender(spark: SparkSession, source: str, relays: str, output: str, state
     Requests may arrive in any order. Tables: ``envelopes``, ``rejected_requests``, and ``volumes``
     with what each batch sent to each relay.
     """
-    outbox = relay_lines(spark, f"{output}/envelopes")
+    tables = TableFolder(spark, output)
+    outbox = tables.by_relay("envelopes")
 
     def handle(requests: DataFrame, label: str) -> None:
         copies = outgoing(requests, RELAYS.read(spark, relays))
-        tables = {"rejected_requests": rejected_requests(requests), "volumes": sent_volume(copies)}
-        together(spark, lambda: outbox.append(copies, label), lambda: append_tables(spark, output, tables, label))
+        together(
+            spark,
+            lambda: outbox.append(copies, label),
+            lambda: tables.append(label, rejected_requests=rejected_requests(requests), volumes=sent_volume(copies)),
+        )
 
     follow(REQUESTS.watch(spark, source, pace.source_options).dropDuplicates(["request_id"]), state, pace, handle)
 

@@ -28,7 +28,9 @@ def by_message(rows):
 @cache
 def read_copies(folder, mode):
     stop = stops(folder)
-    return dict(by_message(r for r in in_mode(folder, mode) if r.event_no <= stop.get((r.client_id, r.conn_no), r.event_no)))
+    return dict(
+        by_message(r for r in in_mode(folder, mode) if r.event_no <= stop.get((r.client_id, r.conn_no), r.event_no))
+    )
 
 
 def accepted(folder, modes=("poll", "listen")):
@@ -50,8 +52,14 @@ def expect_listener_stream_job(folder):
 
 
 def file_writes(folder, modes=("poll", "listen"), with_saved=True):
-    writes = [(f.client_id, f.file_name, None, None, f.content) for f in read_table(folder, "saved_files") if with_saved]
-    writes += [(r.client_id, r.safe_name, r.id, r.event_no, r.content) for r in accepted(folder, modes) if r.content is not None]
+    writes = [
+        (f.client_id, f.file_name, None, None, f.content) for f in read_table(folder, "saved_files") if with_saved
+    ]
+    writes += [
+        (r.client_id, r.safe_name, r.id, r.event_no, r.content)
+        for r in accepted(folder, modes)
+        if r.content is not None
+    ]
     return {key: [write[2:] for write in of_file] for key, of_file in grouped(writes, lambda write: write[:2]).items()}
 
 
@@ -81,14 +89,30 @@ def expect_recover_shadowed_files(folder):
     for bad in accepted(folder):
         later = [row for row in good_copies[bad.client_id, bad.id] if row.event_no > bad.event_no]
         if bad.file_error and later:
-            yield bad.client_id, bad.id, bad.event_no, bad.file_error, later[0].event_no, later[0].relay_id, *later[0].file_facts[:3]
+            yield (
+                bad.client_id,
+                bad.id,
+                bad.event_no,
+                bad.file_error,
+                later[0].event_no,
+                later[0].relay_id,
+                *later[0].file_facts[:3],
+            )
 
 
 def expect_poll_unread_parcels(folder):
     stop = stops(folder)
     for r in in_mode(folder, "poll"):
         if r.is_parcel and r.event_no > (at := stop.get((r.client_id, r.conn_no), r.event_no)):
-            yield r.client_id, r.event_no, r.relay_id, r.sender, r.id, at, (r.client_id, r.id) in read_copies(folder, "poll")
+            yield (
+                r.client_id,
+                r.event_no,
+                r.relay_id,
+                r.sender,
+                r.id,
+                at,
+                (r.client_id, r.id) in read_copies(folder, "poll"),
+            )
 
 
 def expect_repeat_deliveries(folder):
@@ -107,7 +131,9 @@ def expect_relay_race(folder):
     for relay, races in grouped(results, lambda result: result[0]).items():
         lags = [lag for _, lag in races if lag is not None]
         wins = len(races) - len(lags)
-        yield relay, len(races), wins, wins / len(races), sum(lags) / len(lags) if lags else None, max(lags, default=None)
+        yield (
+            relay, len(races), wins, wins / len(races), sum(lags) / len(lags) if lags else None, max(lags, default=None)
+        )
 
 
 def expect_listener_subscriptions(folder):
@@ -122,12 +148,24 @@ def expect_listener_subscriptions(folder):
 
 
 def expect_relay_outages(folder):
-    attempts = sorted((r for r in receipts(folder) if r.kind in ("open", "refused")), key=lambda r: (r.ts, r.client_id, r.event_no))
+    attempts = sorted(
+        (r for r in receipts(folder) if r.kind in ("open", "refused")), key=lambda r: (r.ts, r.client_id, r.event_no)
+    )
     for relay, of_relay in grouped(attempts, "relay_id").items():
         streaks = [list(streak) for _, streak in groupby(of_relay, lambda r: r.kind)]
-        outages = [(streak, after) for streak, after in zip(streaks, [*streaks[1:], None]) if streak[0].kind == "refused"]
+        outages = [
+            (streak, after) for streak, after in zip(streaks, [*streaks[1:], None]) if streak[0].kind == "refused"
+        ]
         for number, (streak, after) in enumerate(outages, 1):
-            yield relay, number, streak[0].ts, streak[-1].ts, len(streak), different(streak, "client_id"), after and after[0].ts
+            yield (
+                relay,
+                number,
+                streak[0].ts,
+                streak[-1].ts,
+                len(streak),
+                different(streak, "client_id"),
+                after and after[0].ts,
+            )
 
 
 def expect_reconnect_gaps(folder):

@@ -7,7 +7,17 @@ from datetime import datetime, timedelta, timezone
 from itertools import pairwise
 from types import SimpleNamespace
 
-from tests.brute_force.messages import KEYS, copies_by_id, count, different, frames, grouped, parcels, raw_bytes, strict_json
+from tests.brute_force.messages import (
+    KEYS,
+    copies_by_id,
+    count,
+    different,
+    frames,
+    grouped,
+    parcels,
+    raw_bytes,
+    strict_json,
+)
 from tests.brute_force.relays import cuts, name_after, overtaken, run
 from tests.rows import HOUR, MINUTE, SECOND, day_of, read_table
 
@@ -17,7 +27,17 @@ JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", li
 def expect_decode_frames(folder):
     for f in frames(folder):
         names, is_sentinel = None if f.body is None else tuple(sorted(f.body)), f.kind == "message" and f.raw == "{}"
-        yield f.relay_id, f.seq, f.kind, *(getattr(f, key) for key in KEYS), names, f.is_parcel, f.is_identify, is_sentinel, f.error
+        yield (
+            f.relay_id,
+            f.seq,
+            f.kind,
+            *(getattr(f, key) for key in KEYS),
+            names,
+            f.is_parcel,
+            f.is_identify,
+            is_sentinel,
+            f.error,
+        )
 
 
 def expect_quarantine_frames(folder):
@@ -31,7 +51,13 @@ def expect_extract_attachments(folder):
 def expect_attachment_store(folder):
     for content, copies in grouped((p for p in parcels(folder) if p.content is not None), "content").items():
         counts = len(copies), different(copies, "id"), different(copies, "safe_name")
-        yield hashlib.sha256(content).hexdigest(), len(content), *counts, min(p.ts for p in copies), len(content) * (len(copies) - 1)
+        yield (
+            hashlib.sha256(content).hexdigest(),
+            len(content),
+            *counts,
+            min(p.ts for p in copies),
+            len(content) * (len(copies) - 1),
+        )
 
 
 def expect_envelope_key_drift(folder):
@@ -54,7 +80,11 @@ def parsed_line(line):
     except (ValueError, TypeError, KeyError):
         return None
     relay, seq, conn, client, kind, raw = frame
-    texts = all(isinstance(value, str) for value in (relay, conn)) and all(isinstance(value, str | None) for value in (client, raw))
+    texts = (
+        all(isinstance(value, str) for value in (relay, conn)) and all(
+            isinstance(value, str | None) for value in (client, raw)
+        )
+    )
     if texts and type(seq) is int and -(2**63) <= seq < 2**63 and kind in ("open", "message", "close"):
         return relay, seq, ts // timedelta(microseconds=1), *frame[2:]
     return None
@@ -80,7 +110,16 @@ def expect_log_integrity_report(folder):
         kinds = [{frame.kind for frame in of_conn} for of_conn in grouped(log, "conn_id").values()]
         lost = [sum(kind not in seen for seen in kinds) for kind in ("open", "close")]
         steps = sum(after.ts < before.ts for before, after in pairwise(log))
-        yield relay, len(log), rows[relay] - len(log), len(kinds), *lost, steps, len(overtaken(log)), max(f.logged_at - f.ts for f in log)
+        yield (
+            relay,
+            len(log),
+            rows[relay] - len(log),
+            len(kinds),
+            *lost,
+            steps,
+            len(overtaken(log)),
+            max(f.logged_at - f.ts for f in log),
+        )
 
 
 def connections(folder):
@@ -102,12 +141,25 @@ def spans(folder):
 
 def expect_presence_intervals(folder):
     for s in spans(folder):
-        yield s.start.relay_id, s.start.seq, s.start.conn_id, s.name, s.end and s.end.seq, s.start.ts, s.end and s.end.ts, s.identifies
+        yield (
+            s.start.relay_id,
+            s.start.seq,
+            s.start.conn_id,
+            s.name,
+            s.end and s.end.seq,
+            s.start.ts,
+            s.end and s.end.ts,
+            s.identifies,
+        )
 
 
 def expect_stream_presence(folder):
     for s in spans(folder):
-        yield from ((f.relay_id, f.seq, change, f.conn_id, s.name, f.ts) for change, f in (("bind", s.start), ("unbind", s.end)) if f)
+        yield from (
+            (f.relay_id, f.seq, change, f.conn_id, s.name, f.ts)
+            for change, f in (("bind", s.start), ("unbind", s.end))
+            if f
+        )
 
 
 def expect_connection_registry(folder):
@@ -124,7 +176,15 @@ def expect_connection_sessions(folder):
         closed = next((f.ts for f in reversed(log) if f.kind == "close"), None)
         tests = (lambda f: f.kind == "message", "is_parcel", lambda f: f.is_identify and not f.is_parcel, "error")
         last_user = next((f.sender for f in reversed(log) if f.is_identify), None)
-        yield *key, opened, closed, opened and closed and closed - opened, *(count(log, test) for test in tests), raw_bytes(log), last_user
+        yield (
+            *key,
+            opened,
+            closed,
+            opened and closed and closed - opened,
+            *(count(log, test) for test in tests),
+            raw_bytes(log),
+            last_user,
+        )
 
 
 def expect_user_online_time(folder):
@@ -145,19 +205,32 @@ def expect_peak_connections(folder):
         for frame in log:
             if (name := name_after(frame, names.pop(frame.conn_id, None))) is not None:
                 names[frame.conn_id] = name
-            levels.append(SimpleNamespace(day=day_of(frame.ts), seq=frame.seq, open=len(names), users=len(set(names.values()) - {""})))
+            levels.append(
+                SimpleNamespace(
+                    day=day_of(frame.ts), seq=frame.seq, open=len(names), users=len(set(names.values()) - {""})
+                )
+            )
         for day, of_day in grouped(levels, "day").items():
             peak = max(of_day, key=lambda level: level.open)
             yield relay, day, peak.open, peak.seq, max(level.users for level in of_day)
 
 
+def expect_keep_alive_stalls(folder):
+    for log in connections(folder).values():
+        for before, after in pairwise(frame for frame in log if frame.is_identify or frame.kind != "message"):
+            if after.is_identify and after.sender == before.sender and after.ts - before.ts > 40 * SECOND:
+                yield after.relay_id, before.seq, after.conn_id, after.sender, after.seq, after.ts - before.ts
+
+
 def expect_name_takeovers(folder):
     received = grouped(run(folder).sent, "cause.relay_id", "to.conn_id", "via")
     for s in spans(folder):
         if s.name and s.old_name:
             relay, seq, conn = s.start.relay_id, s.start.seq, s.start.conn_id
             drained = sum(w.cause.seq == seq for w in received[relay, conn, "drain"])
-            live = sum(seq < w.cause.seq and (not s.end or w.cause.seq <= s.end.seq) for w in received[relay, conn, "live"])
+            live = sum(
+                seq < w.cause.seq and (not s.end or w.cause.seq <= s.end.seq) for w in received[relay, conn, "live"]
+            )
             yield relay, seq, conn, s.old_name, s.name, drained, live
 
 
@@ -175,13 +248,29 @@ def expect_stream_traffic_windows(folder):
     on_time = (frame for frame in frames(folder) if frame.logged_at - frame.ts <= 10 * MINUTE)
     for key, log in grouped(on_time, lambda f: (f.relay_id, f.ts - f.ts % (5 * MINUTE))).items():
         kinds = Counter(frame.kind for frame in log)
-        yield *key, kinds["open"], kinds["close"], kinds["message"], count(log, "is_parcel"), count(log, "error"), raw_bytes(log)
+        yield (
+            *key,
+            kinds["open"],
+            kinds["close"],
+            kinds["message"],
+            count(log, "is_parcel"),
+            count(log, "error"),
+            raw_bytes(log),
+        )
 
 
 def expect_hourly_traffic_upsert(folder):
     for key, log in grouped(frames(folder), lambda f: (f.relay_id, f.ts - f.ts % HOUR)).items():
         users = {frame.sender for frame in log if frame.sender}
-        yield *key, len(log), count(log, "is_parcel"), count(log, "error"), different(log, "conn_id"), len(users), raw_bytes(log)
+        yield (
+            *key,
+            len(log),
+            count(log, "is_parcel"),
+            count(log, "error"),
+            different(log, "conn_id"),
+            len(users),
+            raw_bytes(log),
+        )
 
 
 def expect_stream_unreplicated_parcels(folder):
@@ -201,7 +290,9 @@ def expect_replica_conflicts(folder):
 
 def expect_retain_newest(folder):
     for relay, log in grouped(parcels(folder), "relay_id").items():
-        yield from ((relay, p.seq, recency, p.ts, p.sender, p.recipient, p.id) for recency, p in enumerate(log[::-1][:100], 1))
+        yield from (
+            (relay, p.seq, recency, p.ts, p.sender, p.recipient, p.id) for recency, p in enumerate(log[::-1][:100], 1)
+        )
 
 
 def expect_sender_floods(folder):

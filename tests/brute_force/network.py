@@ -72,12 +72,17 @@ def expect_user_rank(folder):
 
 
 def expect_file_spread(folder):
-    for content, transfers in grouped((p for p in parcels(folder) if p.content and p.sender and p.recipient), "content").items():
+    for content, transfers in grouped(
+        (p for p in parcels(folder) if p.content and p.sender and p.recipient), "content"
+    ).items():
         origin = min(transfers, key=lambda p: (p.ts, p.relay_id, p.seq)).sender
         ends, length, chains = {(p.recipient, p.ts) for p in transfers if p.sender == origin}, 1, []
         while ends:
             chains += [(name, length, ts) for name, ts in ends if name != origin]
-            ends, length = {(p.recipient, p.ts) for p in transfers for name, ts in ends if p.sender == name and p.ts > ts}, length + 1
+            ends, length = (
+                {(p.recipient, p.ts) for p in transfers for name, ts in ends if p.sender == name and p.ts > ts},
+                length + 1,
+            )
         for name, ending in grouped(chains, lambda chain: chain[0]).items():
             yield md5(content), name, origin, min(chain[1] for chain in ending), min(chain[2] for chain in ending)
 
@@ -91,7 +96,9 @@ def edits(a, b):
 
 def expect_misaddressed_recipients(folder):
     known = users(folder)
-    for recipient, uses in Counter(p.recipient for p in parcels(folder) if p.recipient and p.recipient not in known).items():
+    for recipient, uses in Counter(
+        p.recipient for p in parcels(folder) if p.recipient and p.recipient not in known
+    ).items():
         distances = ((edits(recipient.strip(" ").lower(), user.strip(" ").lower()), user) for user in known)
         distance, user = min((entry for entry in distances if entry[0] < 2), default=(None, None))
         yield recipient, uses, user, distance

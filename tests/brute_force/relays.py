@@ -5,7 +5,7 @@ from functools import cache
 from itertools import accumulate
 from types import SimpleNamespace
 
-from tests.brute_force.messages import copies_by_id, count, different, frames, grouped
+from tests.brute_force.messages import copies_by_id, count, different, frames, grouped, raw_bytes
 from tests.rows import DAY, HOUR, MINUTE, SECOND, START, day_of, read_table
 
 MOMENT = START + DAY + 12 * HOUR
@@ -32,7 +32,9 @@ def step_through(log, capacity=100, failures=frozenset(), per_recipient=False):
                 if not reached:
                     fate.status, fate.end = "pending", None
                     waiting.append(fate)
-                    rivals = [other for other in waiting if other.recipient == frame.recipient] if per_recipient else waiting
+                    rivals = (
+                        [other for other in waiting if other.recipient == frame.recipient] if per_recipient else waiting
+                    )
                     fate.crowd = len(rivals)
                     if len(rivals) > capacity:
                         rivals[0].status, rivals[0].end = "evicted", frame
@@ -110,7 +112,18 @@ def expect_relay_to_inbox_job(folder):
     for key, copies in deliveries(folder).items():
         w = min(copies, key=lambda w: (w.cause.ts, w.cause.relay_id, w.cause.seq, w.ord, w.to.conn_id))
         p = w.parcel
-        yield *key, w.cause.ts, p.relay_id, w.cause.seq, p.seq, w.via, p.sender, p.string, p.safe_name is not None, len(copies)
+        yield (
+            *key,
+            w.cause.ts,
+            p.relay_id,
+            w.cause.seq,
+            p.seq,
+            w.via,
+            p.sender,
+            p.string,
+            p.safe_name is not None,
+            len(copies),
+        )
 
 
 def expect_relay_daily_increment_job(folder):
@@ -167,7 +180,13 @@ def expect_write_failure_rates(folder):
     attempts, failures = {(w.cause.relay_id, w.cause.seq, w.to.conn_id) for w in run(folder).sent}, failed(folder)
     for relay, writes in grouped(attempts | failures, lambda write: write[0]).items():
         tried = attempts.intersection(writes)
-        yield relay, len(tried), len(tried & failures), len(writes) - len(tried), len(tried & failures) / len(tried) if tried else None
+        yield (
+            relay,
+            len(tried),
+            len(tried & failures),
+            len(writes) - len(tried),
+            len(tried & failures) / len(tried) if tried else None,
+        )
 
 
 def expect_audit_trail(folder):
@@ -185,7 +204,16 @@ def expect_message_fates(folder):
         copies = fates[message]
         times = [p.end.ts for p in copies if p.status in ("live", "drained")]
         fate = "delivered" if times else "pending" if any(p.end is None for p in copies) else "lost"
-        yield message, first.sender, first.recipient, first.ts, len(copies), different(copies, "relay_id"), fate, min(times, default=None)
+        yield (
+            message,
+            first.sender,
+            first.recipient,
+            first.ts,
+            len(copies),
+            different(copies, "relay_id"),
+            fate,
+            min(times, default=None),
+        )
 
 
 def expect_out_of_order_deliveries(folder):
@@ -218,6 +246,25 @@ def expect_buffer_occupancy(folder):
         yield *key, len(queued[key]), *tally(ended[key], "drained", "evicted"), max(sizes), sizes[-1]
 
 
+def expect_buffer_memory_peaks(folder):
+    for relay, queued in grouped(run(folder).queued, "relay_id").items():
+        held, levels = [], []
+        for parcel in queued:
+            held = [p for p in [*held, parcel] if p.end is None or p.end_seq > parcel.seq]
+            levels.append((raw_bytes(held), parcel.seq, len(held)))
+        yield relay, *max(levels, key=lambda level: level[0])
+
+
+def expect_resend_lost_messages(folder):
+    reachable = {relay.relay_id for relay in read_table(folder, "relays") if relay.reachable}
+    seen = grouped((f for f in frames(folder) if f.is_identify and f.relay_id in reachable), "sender")
+    copies = copies_by_id(folder)
+    for message, _, recipient, sent_at, *_, fate, _ in expect_message_fates(folder):
+        if fate == "lost" and seen[recipient]:
+            last_seen, relay = max((frame.ts, frame.relay_id) for frame in seen[recipient])
+            yield message, recipient, sent_at, relay, last_seen, copies[message][0].raw
+
+
 def expect_buffer_capacity_sweep(folder):
     for capacity in (10, 100, 1000):
         for relay, queued in grouped(run(folder, capacity).queued, "relay_id").items():
@@ -241,7 +288,14 @@ def expect_eviction_blame(folder):
     evicted = [p for p in run(folder).queued if p.status == "evicted"]
     for (relay, sender), hit in grouped(evicted, lambda p: (p.relay_id, p.end.sender or "")).items():
         of_others = sum((p.sender or "") != sender for p in hit)
-        yield relay, sender, len(hit), of_others, count(hit, lambda p: next_identify(folder)[p.key]), different(hit, "recipient")
+        yield (
+            relay,
+            sender,
+            len(hit),
+            of_others,
+            count(hit, lambda p: next_identify(folder)[p.key]),
+            different(hit, "recipient"),
+        )
 
 
 def expect_dead_letters(folder):
@@ -263,7 +317,13 @@ def expect_relay_loss_impact(folder):
     for relay, carried in grouped(with_id, "relay_id").items():
         ids = {p.id for p in carried}
         sole = [message for message in ids if deliverers[message] == {relay}]
-        yield relay, len(ids), sum(relay in deliverers[m] for m in ids), len(sole), sum(len(carriers[m]) > 1 for m in sole)
+        yield (
+            relay,
+            len(ids),
+            sum(relay in deliverers[m] for m in ids),
+            len(sole),
+            sum(len(carriers[m]) > 1 for m in sole),
+        )
 
 
 def expect_stale_connection_deliveries(folder):

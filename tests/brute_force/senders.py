@@ -38,15 +38,26 @@ def expect_send_stream_job(folder):
     for relay, sent in grouped(copies(folder), "relay_id").items():
         ids = [copy.values["id"] for copy in sent if copy.values["id"]]
         text_bytes = sum(len((copy.request.text or "").encode()) for copy in sent)
-        yield relay, len(sent), len(ids), len(set(ids)), text_bytes, sum(len(copy.request.content) for copy in sent if copy.request.path)
+        yield (
+            relay,
+            len(sent),
+            len(ids),
+            len(set(ids)),
+            text_bytes,
+            sum(len(copy.request.content) for copy in sent if copy.request.path),
+        )
 
 
 def expect_unsent_requests(folder):
-    known, sent = {relay.url for relay in read_table(folder, "relays")}, {copy.request.request_id for copy in copies(folder)}
+    known, sent = (
+        {relay.url for relay in read_table(folder, "relays")}, {copy.request.request_id for copy in copies(folder)}
+    )
     for r in requests(folder):
         if r.request_id not in sent:
             hits = [url in known for url in r.urls.split(",")]
-            reason = "unreadable_file" if r.path and r.content is None else "unreachable" if any(hits) else "unknown_relays"
+            reason = (
+                "unreadable_file" if r.path and r.content is None else "unreachable" if any(hits) else "unknown_relays"
+            )
             yield r.request_id, r.sender, reason, len(hits), sum(hits)
 
 
@@ -62,7 +73,9 @@ def expect_end_to_end_exchange_job(folder):
         raw = json.dumps({key: value for key, value in copy.values.items() if value is not None})
         for kind in ("open", "message", "close"):
             connection = (copy.request.request_id, copy.url_no)
-            log.append(decoded(SimpleNamespace(relay_id=copy.relay_id, seq=len(log), conn_id=connection, kind=kind, raw=raw)))
+            log.append(
+                decoded(SimpleNamespace(relay_id=copy.relay_id, seq=len(log), conn_id=connection, kind=kind, raw=raw))
+            )
     inbox = {}
     for (reader, _), writes in sorted(grouped(step_through(log).sent, "to.conn_id").items()):
         for w in takewhile(lambda write: write.parcel, writes):

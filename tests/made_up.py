@@ -61,7 +61,9 @@ PAUSES = [0, 0, 1, SECOND, 20 * SECOND, 40 * SECOND, MINUTE, 5 * MINUTE, 10 * MI
 
 
 def parcel(rng: random.Random, number: int) -> dict:
-    envelope = {"sender": rng.choice(USERS[: rng.choice([2, 12])]), "id": f"m{rng.choice([number] * 6 + [1, number - 1])}"}
+    envelope = {
+        "sender": rng.choice(USERS[: rng.choice([2, 12])]), "id": f"m{rng.choice([number] * 6 + [1, number - 1])}"
+    }
     envelope["recipient"] = rng.choice(RECIPIENTS[: rng.choice([2, 23, 23])])
     if rng.random() < 0.7:
         envelope["string"] = rng.choice(["hi", "", "línea\n😀", None])
@@ -90,7 +92,9 @@ def frames(rng: random.Random, steps: int = 650) -> list[tuple]:
         seqs[relay] += rng.choice([1, 1, 7, 10**9])
         ts = now + rng.choice([0] * 60 + [-SECOND, -25 * MINUTE, 2 * HOUR])
         logged_at = now + rng.choice([0] * 20 + [SECOND, 10 * MINUTE, 11 * MINUTE, 9 * HOUR])
-        rows.append((relay, seqs[relay], ts, f"c{conn}", rng.choice([f"k{conn % 4}"] * 9 + [None]), kind, raw, logged_at))
+        rows.append(
+            (relay, seqs[relay], ts, f"c{conn}", rng.choice([f"k{conn % 4}"] * 9 + [None]), kind, raw, logged_at)
+        )
 
     for step in range(steps):
         now += rng.choice(PAUSES)
@@ -98,7 +102,9 @@ def frames(rng: random.Random, steps: int = 650) -> list[tuple]:
         if step % 250 == 100:
             for number in range(130):
                 now += rng.choice([0, 3 * SECOND])
-                flood = {"sender": "flo", "recipient": ["away", "rare"][step % 500 > 100], "string": "", "id": f"f{number}"}
+                flood = {
+                    "sender": "flo", "recipient": ["away", "rare"][step % 500 > 100], "string": "", "id": f"f{number}"
+                }
                 log("r0", conn, "message", json.dumps(flood))
         elif dice < 0.25:
             log(relay, conn, rng.choice(["open", "close", "close"]), None)
@@ -145,7 +151,9 @@ def receipts(rng: random.Random) -> list[tuple]:
             conn = event // 12 + rng.randrange(3)
             kind = rng.choice(["open", "refused", "refused", "close", *["message"] * 8])
             raw = rng.choice(["{}", rng.choice(ODD_MESSAGES), *[copy_of(rng, rng.choice(envelopes))] * 5])
-            rows.append((f"k{client}", 2 * event - 9, now, RELAYS[conn % 4], conn, kind, raw if kind == "message" else None))
+            rows.append(
+                (f"k{client}", 2 * event - 9, now, RELAYS[conn % 4], conn, kind, raw if kind == "message" else None)
+            )
     return with_repeats(rng, rows)
 
 
@@ -190,7 +198,13 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         "relays": list(zip([*RELAYS, "idle"], (f"ws://{n}" for n in range(5)), [True, True, True, None, False])),
         "requests": requests(rng),
         "client_runs": [
-            (f"k{client}", ["listen", "poll"][client % 2], rng.choice(["ann", "ann", "", None]), urls(rng), START + client // 4 * DAY)
+            (
+                f"k{client}",
+                ["listen", "poll"][client % 2],
+                rng.choice(["ann", "ann", "", None]),
+                urls(rng),
+                START + client // 4 * DAY,
+            )
             for client in [*range(13), 20, 21]
         ],
         "receipts": receipts(rng),

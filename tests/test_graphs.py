@@ -27,4 +27,6 @@ def test_the_earliest_chain_need_not_be_the_shortest(session, request):
     frame = request.getfixturevalue(session).createDataFrame(
         [("file", "a", *move) for move in moves], "item string, origin string, source string, target string, at bigint"
     )
-    assert_same_rows(follow_chains(frame).select("node", "hops", "at"), [("b", 1, 1), ("c", 1, 2), ("d", 3, 3), ("f", 2, 10)])
+    assert_same_rows(
+        follow_chains(frame).select("node", "hops", "at"), [("b", 1, 1), ("c", 1, 2), ("d", 3, 3), ("f", 2, 10)]
+    )

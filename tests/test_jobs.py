@@ -9,7 +9,7 @@ from datetime import date
 import pytest
 
 from postroom.__main__ import parse
-from postroom.jobs import archive, downloads, exchange, receiving, relaying, sending, traffic
+from postroom.jobs import archive, daily, downloads, exchange, receiving, relaying, sending, traffic
 from postroom.sources.tables import Table
 from tests.brute_force import EXPECTED, clients, messages, relays, senders
 from tests.rows import DAY, START, assert_same_rows, tuples, write_rows
@@ -38,7 +38,9 @@ def test_sending_twice_writes_each_copy_once_with_the_same_ids(run, written, odd
 
     files = tmp_path.glob("envelopes/*/relay=*/*.json")
     lines = [(file.parent.name, json.loads(line)) for file in files for line in file.read_bytes().splitlines()]
-    assert {(folder, line["relay_id"]) for folder, line in lines} == {("relay=r0", "r0"), ("relay=r1", "r1"), ("relay=r%2F2", "r/2")}
+    assert {(folder, line["relay_id"]) for folder, line in lines} == {
+        ("relay=r0", "r0"), ("relay=r1", "r1"), ("relay=r%2F2", "r/2")
+    }
     ids = {line["request_id"]: line["envelope"]["id"] for _, line in lines if "id" in line["envelope"]}
     assert len({uuid.UUID(text) for text in ids.values()}) == len(ids)
 
@@ -46,14 +48,25 @@ def test_sending_twice_writes_each_copy_once_with_the_same_ids(run, written, odd
     for copy in senders.copies(odd_tables):
         values = copy.values | {"id": copy.values["id"] and ids[copy.request.request_id]}
         envelope = {key: value for key, value in values.items() if value is not None}
-        expected.append({"request_id": copy.request.request_id, "url_no": copy.url_no, "relay_id": copy.relay_id, "envelope": envelope})
+        expected.append(
+            {
+                "request_id": copy.request.request_id,
+                "url_no": copy.url_no,
+                "relay_id": copy.relay_id,
+                "envelope": envelope,
+            }
+        )
     assert sorted((line for _, line in lines), key=lambda line: (line["request_id"], line["url_no"])) == expected
-    assert_same_rows(results[0], [(*list(line.values())[:3], *map(line["envelope"].get, messages.KEYS)) for line in expected])
+    assert_same_rows(
+        results[0], [(*list(line.values())[:3], *map(line["envelope"].get, messages.KEYS)) for line in expected]
+    )
     assert_same_rows(written("rejected_requests", "request_id", "reason"), unreadable_requests(odd_tables))
 
 
 def test_a_folder_is_sent_byte_for_byte(spark, tmp_path):
-    files = {"empty": b"", ".hidden": b"h", "_under": b"u", "a b%é.gz": bytes(range(256)) * 999, "x": b"1", "in/side/y": b"1"}
+    files = {
+        "empty": b"", ".hidden": b"h", "_under": b"u", "a b%é.gz": bytes(range(256)) * 999, "x": b"1", "in/side/y": b"1"
+    }
     for name, content in files.items():
         (tmp_path / "files" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "files" / name).write_bytes(content)
@@ -77,13 +90,13 @@ def test_a_second_replay_replaces_the_first(run, written, odd_tables):
 
 
 def test_the_daily_relay_goes_on_after_a_stop_and_leaves_finished_dates_alone(run, odd_tables):
-    first_day = tuples(run(relaying.relay_one_date, "frames", load_date=date(2025, 3, 10)))
+    first_day = tuples(run(daily.relay_one_date, "frames", load_date=date(2025, 3, 10)))
     assert {row[-1] for row in first_day} == {date(2025, 3, 10)}
     expected = EXPECTED["relay_daily_increment_job"](odd_tables)
-    assert_same_rows(run(relaying.relay_daily, "frames"), expected)
-    assert_same_rows(run(relaying.relay_one_date, "frames", load_date=date(2025, 3, 11)), expected)
+    assert_same_rows(run(daily.relay_daily, "frames"), expected)
+    assert_same_rows(run(daily.relay_one_date, "frames", load_date=date(2025, 3, 11)), expected)
     with pytest.raises(ValueError, match="applied already"):
-        run(relaying.relay_one_date, "frames", load_date=date(2025, 3, 9))
+        run(daily.relay_one_date, "frames", load_date=date(2025, 3, 9))
 
 
 @pytest.mark.parametrize("job", [receiving.poll, receiving.listen])
@@ -128,7 +141,9 @@ def test_loading_a_shipment_again_changes_nothing(run, written, odd_tables):
     assert {row.status for row in again.collect()} == {"known", "rejected"}
     assert_same_rows(written("archive", "relay_id", "seq", "raw"), archived)
     assert_same_rows(written("rejected_lines", "line_id"), [line[:1] for line in lines if line[1] == "rejected"])
-    assert {"blank", "invalid_json", "not_object", "bad_seq", "bad_ts"} < {row.reason for row in written("rejected_lines").collect()}
+    assert {
+        "blank", "invalid_json", "not_object", "bad_seq", "bad_ts"
+    } < {row.reason for row in written("rejected_lines").collect()}
 
 
 def test_the_content_store_gives_every_file_back(run, written, odd_tables):

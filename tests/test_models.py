@@ -31,9 +31,15 @@ def test_collected_parcels_get_the_higher_probabilities(spark, data_root):
 
 def test_later_frames_do_not_change_a_collection_forecast(spark, odd_rows, tmp_path):
     cut = FORECAST_START + 12 * HOUR
-    log = [(frame[0], number, *frame[2:]) for number, frame in enumerate(sorted(odd_rows["frames"], key=lambda row: row[2]))]
+    log = [
+        (frame[0], number, *frame[2:])
+        for number, frame in enumerate(sorted(odd_rows["frames"], key=lambda row: row[2]))
+    ]
     whole, early = (
-        {row[:2]: row[3] for row in tuples(models.collection_forecast(spark, write_tables(tmp_path / name, frames=rows)))}
+        {
+            row[:2]: row[3]
+            for row in tuples(models.collection_forecast(spark, write_tables(tmp_path / name, frames=rows)))
+        }
         for name, rows in [("whole", log), ("early", [frame for frame in log if frame[2] < cut])]
     )
     assert early and early == pytest.approx({key: whole[key] for key in early}, abs=1e-6)
@@ -46,10 +52,14 @@ def test_the_load_forecast_beats_the_hourly_mean(spark, data_root):
 
 
 def test_the_load_forecast_counts_right_and_ignores_the_day_itself(spark, odd_rows, odd_tables, tmp_path):
-    opens = Counter((frame.relay_id, (frame.ts - START) // HOUR) for frame in frames(odd_tables) if frame.kind == "open")
+    opens = Counter(
+        (frame.relay_id, (frame.ts - START) // HOUR) for frame in frames(odd_tables) if frame.kind == "open"
+    )
     means = {relay: sum(opens[relay, hour] for hour in range(48)) / 48 for relay, _ in list(opens)}
     rows = tuples(models.relay_load_forecast(spark, odd_tables))
-    expected = [(relay, START + hour * HOUR, opens[relay, hour], means[relay]) for relay in means for hour in range(48, 72)]
+    expected = [
+        (relay, START + hour * HOUR, opens[relay, hour], means[relay]) for relay in means for hour in range(48, 72)
+    ]
     assert_same_rows([row[:4] for row in rows], expected)
 
     history = write_tables(tmp_path, frames=[frame for frame in odd_rows["frames"] if frame[2] < FORECAST_START])

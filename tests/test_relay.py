@@ -17,7 +17,7 @@ from postroom.operators.relay import RelayLog
 from postroom.operators.timing import first_frame_past
 from postroom.reports.delivery import outcomes_with_failures
 from postroom.sources.inputs import FAILURES, FRAMES
-from tests.rows import START, assert_same_rows, tuples, write_rows
+from tests.rows import START, assert_same_rows, write_rows
 
 # With two buffer slots: the script, what connections are sent, and the status of the buffered parcels.
 SCENARIOS = {
@@ -59,7 +59,7 @@ def frames_of(relay: str, script: str) -> list[tuple]:
 def played(spark, tmp_path_factory):
     rows = [row for name, (script, *_) in SCENARIOS.items() for row in frames_of(name, script)]
     frames = FRAMES.read(spark, write_rows(tmp_path_factory.mktemp("scenarios") / "log", "frames", rows))
-    log = RelayLog.of(frames, capacity=2, payloads=True).stored()
+    log = RelayLog.of(frames, capacity=2).stored()
     return log.sent().orderBy("seq", "ord").collect(), log.outcomes.orderBy("parcel_seq").collect()
 
 
@@ -105,7 +105,9 @@ def test_a_buffer_needs_a_slot(spark):
 def test_deadlines_are_found_even_on_a_clock_that_jumps_at_random(crowded, skewed):
     rng = random.Random(3)
     clock = [rng.randrange(40) + seq // 4 for seq in range(200)]
-    frames = crowded.createDataFrame([("r0", *tick) for tick in enumerate(clock)], "relay_id string, seq bigint, at bigint")
+    frames = crowded.createDataFrame(
+        [("r0", *tick) for tick in enumerate(clock)], "relay_id string, seq bigint, at bigint"
+    )
     frames = frames.withColumn("ts", F.timestamp_seconds("at"))
     found = first_frame_past(frames.withColumnRenamed("seq", "parcel_seq"), frames, timedelta(seconds=10), skewed)
     past = {seq: [later for later in range(seq, len(clock)) if clock[later] > at + 10] for seq, at in enumerate(clock)}

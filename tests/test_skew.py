@@ -56,12 +56,17 @@ def test_a_mass_of_ties_is_numbered_without_gaps(crowded):
 @pytest.mark.parametrize("session", ["spark", "crowded"])
 def test_running_values_match_brute_force(session, request):
     rng = random.Random(0)
-    rows = [(rng.choice("aaabbc" + "xyz"[at % 3] * (at < 30)), at, rng.choice([None] * 30 + [-4, 1, 9])) for at in range(400)]
+    rows = [
+        (rng.choice("aaabbc" + "xyz"[at % 3] * (at < 30)), at, rng.choice([None] * 30 + [-4, 1, 9]))
+        for at in range(400)
+    ]
     frame = request.getfixturevalue(session).createDataFrame(rows, "key string, at int, value int")
     amount = F.coalesce("value", F.lit(0))
     folds = (ordered.previous, ordered.following, ordered.greatest_before, ordered.greatest_after, ordered.least_after)
     columns = {fold.__name__: fold("value") for fold in folds}
-    scanned = ordered.scan(frame, ["key"], ["at"], columns, {"to": ordered.total(amount), "on": ordered.remaining(amount)})
+    scanned = ordered.scan(
+        frame, ["key"], ["at"], columns, {"to": ordered.total(amount), "on": ordered.remaining(amount)}
+    )
 
     expected = []
     for key, at, value in rows:

@@ -43,7 +43,8 @@ def test_a_failed_or_unfinished_write_changes_nothing(open_table, rows):
     open_table().replace(rows(("a", 1)))
     with pytest.raises(PySparkException):
         open_table().replace(rows(("a", 2)).withColumn("number", F.raise_error(F.col("part")).cast("int")))
-    open_table().prepare_replacement(rows(("a", 3)), label="never")
+    with pytest.raises(ZeroDivisionError):
+        open_table().replace_after(lambda: 1 / 0, rows(("a", 3)), label="never")
     assert_same_rows(open_table().read(), [("a", 1)])
 
 

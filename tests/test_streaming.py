@@ -86,7 +86,9 @@ def check_inboxes(rows, folder):
     deliveries = relays.deliveries(folder)
     assert_same_rows([row[:2] for row in rows], list(deliveries))
     for row in rows:
-        assert row[2:] in {(write.parcel.relay_id, write.parcel.seq, write.parcel.string) for write in deliveries[row[:2]]}
+        assert row[2:] in {
+            (write.parcel.relay_id, write.parcel.seq, write.parcel.string) for write in deliveries[row[:2]]
+        }
 
 
 def check_recent_dedup(rows, folder):
@@ -121,7 +123,9 @@ def test_the_senders_volumes_describe_the_envelopes_on_disk(spark, odd_rows, odd
     for number in range(2):
         write_rows(tmp_path / "queue" / str(number), "requests", odd_rows["requests"][number::2])
     folders = (str(tmp_path / name) for name in ("output", "state"))
-    sending.run_sender(spark, str(tmp_path / "queue"), f"{odd_tables}/relays.parquet", *folders, Pace(files_per_batch=1))
+    sending.run_sender(
+        spark, str(tmp_path / "queue"), f"{odd_tables}/relays.parquet", *folders, Pace(files_per_batch=1)
+    )
     envelopes = Table(spark, str(tmp_path / "output/envelopes"))
     assert len(envelopes.labels()) == 2
     assert_same_rows(sending.sent_volume(envelopes.read()), EXPECTED["send_stream_job"](odd_tables))
