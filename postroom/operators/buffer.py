@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from postroom.operators.ordered import scan, total
 from postroom.operators.routing import MAILBOX, NEVER
@@ -35,24 +34,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def shared_buffer(queued: DataFrame, capacity: int = CAPACITY, skewed: bool = True) -> DataFrame:
     """Add ``status`` and ``end_seq`` to parcels that share one buffer on each relay.
 
-    ``queued`` has ``relay_id``, ``parcel_seq`` and ``drain_seq``. The status is 'drained', 'evicted'
-    or 'pending', and ``end_seq`` is the frame that drained or evicted the parcel.
+    ``queued`` has ``relay_id``, ``parcel_seq`` and ``drain_seq``, and should be cheap to read again. The
+    status is 'drained', 'evicted' or 'pending', and ``end_seq`` is the frame that ended the wait.
     """
     _check(capacity)
-    schema = StructType(queued.schema.toNullable().fields).add("evicted_seq", "long").add("_held", "boolean")
-    columns = queued.columns
-
-    sliced = None
-    if skewed:
-        queued = pin(queued)
-        sliced = slice_hot_keys(queued, ["relay_id"], ["parcel_seq"])
+    sliced = slice_hot_keys(queued, ["relay_id"], ["parcel_seq"]) if skewed else None
+    slices = queued.withColumn(SLICE, F.lit(UNSLICED)) if sliced is None else sliced
+    schema = slices.schema.toNullable().add("evicted_seq", "long").add("_held", "boolean")
+    settled = slices.groupBy("relay_id", SLICE).applyInArrow(lambda parcels: _settle(parcels, capacity), schema)
     if sliced is None:
-        settled = queued.groupBy("relay_id").applyInArrow(lambda parcels: _settle(parcels, capacity), schema)
-        return _with_status(settled.drop("_held"))
+        return _with_status(settled.drop(SLICE, "_held"))
 
-    schema = StructType([sliced.schema.toNullable()[SLICE], *schema.fields])
-    by_slice = sliced.select(SLICE, *columns).groupBy("relay_id", SLICE)
-    settled = pin(by_slice.applyInArrow(lambda parcels: _settle(parcels, capacity), schema))
+    settled = pin(settled)
     outlasts = F.col("_held") & (F.col(SLICE) != UNSLICED)
     later = settled.filter(outlasts).drop("evicted_seq").join(_later_evictions(settled, capacity), PARCEL, "left")
     return _with_status(settled.filter(~outlasts).unionByName(later).drop(SLICE, "_held"))
@@ -65,7 +58,7 @@ def recipient_buffers(queued: DataFrame, capacity: int = CAPACITY, skewed: bool
     queued ``capacity`` places behind it, unless the recipient comes first.
     """
     _check(capacity)
-    numbered = pin(scan(queued, MAILBOX, ["parcel_seq"], {"_place": total(F.lit(1))}, skewed=skewed))
+    numbered = pin(scan(queued, MAILBOX, ["parcel_seq"], {"_place": total(F.lit(1))}, skewed=skewed, stored=True))
     behind = numbered.select(*MAILBOX, (F.col("_place") - capacity).alias("_place"), F.col("parcel_seq").alias("_by"))
     in_time = F.col("_by") <= F.coalesce("drain_seq", F.lit(NEVER))
     matched = numbered.join(behind, [*MAILBOX, "_place"], "left")

@@ -90,18 +90,20 @@ def scan(
     order: Sequence[str],
     *passes: Mapping[str, Running],
     skewed: bool = True,
+    stored: bool = False,
 ) -> DataFrame:
     """Add running values as columns. Each pass may use the columns of the passes before it.
 
     A key that can be hot must not be null. Rows that tie in ``order`` come in any order, which need
-    not be the same forward and backward. A caller that already knows that no key is hot passes
-    ``skewed=False`` and saves the search for one.
+    not be the same forward and backward.
+
+    The search for hot keys pins the rows. ``skewed=False`` says that there is none to be found, and
+    ``stored=True`` that the rows are cheap to read again and do not tie.
     """
-    sliced = None
-    if skewed:
-        # Numbering the stored rows lets a cut fall even among a mass of ties.
+    if skewed and not stored:
+        # Numbering the rows lets a cut fall even among a mass of ties.
         rows, order = pin(rows.withColumn(_ROW, F.monotonically_increasing_id())), [*order, _ROW]
-        sliced = slice_hot_keys(rows, keys, order)
+    sliced = slice_hot_keys(rows, keys, order) if skewed else None
     if sliced is None:
         for columns in passes:
             rows = rows.withColumns({name: running.over(keys, order) for name, running in columns.items()})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postroom.operators.buffer import CAPACITY, PARCEL, shared_buffer
 from postroom.operators.envelopes import SENTINEL, decode, parcel_texts
-from postroom.operators.presence import follow_connections
+from postroom.operators.presence import CONNECTION, follow_connections
 from postroom.operators.routing import live_deliveries, mailbox_timelines, receiving_spans, routed_parcels
 from postroom.operators.skew import has_hot_key
 from postroom.scratch import pin
@@ -44,8 +44,14 @@ class RelayLog:
     @classmethod
     def of(cls, frames: DataFrame, capacity: int = CAPACITY) -> "RelayLog":
         """Start from raw frames."""
+        return cls.of_decoded(routable(frames), frames, capacity)
+
+    @classmethod
+    def of_decoded(cls, decoded: DataFrame, frames: DataFrame, capacity: int = CAPACITY) -> "RelayLog":
+        """Start from rows as ``routable`` gives them, and the raw frames that they stand for."""
         skewed = has_hot_key(frames, ["relay_id"])
-        return cls(follow_connections(routable(frames), skewed), parcel_texts(frames), capacity, skewed)
+        followed = follow_connections(decoded, skewed and has_hot_key(frames, CONNECTION))
+        return cls(pin(followed) if skewed else followed, parcel_texts(frames), capacity, skewed)
 
     def stored(self) -> "RelayLog":
         """The same log with its frames pinned, for work that reads them as well as the results."""

@@ -20,7 +20,7 @@ PARCELS_PER_RUN = 2**16
 def mailbox_timelines(frames: DataFrame, skewed: bool = True) -> DataFrame:
     """Every parcel, and every span that receives one live, from the rows of ``follow_connections``.
 
-    ``routed_parcels`` and ``receiving_spans`` take the result apart.
+    ``routed_parcels`` and ``receiving_spans`` take the result apart. Skewed frames should be pinned.
     """
     is_span, seq, name = F.col("is_span"), F.col("seq"), F.col("name")
     roles = F.array(F.when(F.col("is_parcel"), False), F.when(F.col("user_name").isNotNull(), True))
@@ -48,6 +48,7 @@ def mailbox_timelines(frames: DataFrame, skewed: bool = True) -> DataFrame:
             "drain": following(identify),
         },
         skewed=skewed,
+        stored=True,
     )
     is_live = F.coalesce(F.col("_online_until") >= seq, F.lit(False)).alias("is_live")
     receives = F.col("_next_parcel") <= F.col("to_seq")
@@ -75,18 +76,20 @@ def live_deliveries(parcels: DataFrame, spans: DataFrame, skewed: bool = True) -
     """One row for each parcel and each span that receives it, with the columns of both.
 
     The parcels of a name are numbered, so that a span receives a range of numbers, and the join on
-    those numbers does no more work than it returns rows.
+    those numbers does no more work than it returns rows. Both inputs are read more than once.
     """
     spans = spans.withColumnRenamed("user_name", "recipient")
     edges = spans.withColumn("_at", F.explode(F.array("from_seq", F.coalesce("to_seq", F.lit(NEVER)))))
     events = parcels.withColumn("_at", F.col("parcel_seq")).unionByName(edges, allowMissingColumns=True)
-    is_edge = F.col("_is_edge")
+    is_edge = F.col("parcel_seq").isNull()
     timelines = scan(
-        events.withColumn("_is_edge", F.col("parcel_seq").isNull()),
+        events,
         MAILBOX,
-        ["_at", "_is_edge"],
+        # A parcel has no from_seq, so it sorts ahead of the edges at its own frame.
+        ["_at", "from_seq"],
         {"_number": total((~is_edge).cast("int"))},
         skewed=skewed,
+        stored=True,
     )
 
     first, last = F.col("_first"), F.col("_last")

@@ -18,10 +18,10 @@ UNSLICED = -1
 TASK_ROWS_SETTING = "spark.postroom.rowsPerTask"
 BROADCAST_SETTING = "spark.postroom.broadcastBytes"
 
-MIN_TASK_ROWS = 200_000
+MIN_TASK_ROWS = 300_000
 MAX_TASK_ROWS = 2_000_000
 MAX_SLICES = 2**17
-SAMPLES_PER_TASK = 32
+SAMPLES_PER_TASK = 64
 BROADCAST_BYTES = 32 * 2**20
 
 
@@ -33,9 +33,16 @@ def rows_per_task(spark: SparkSession, total_rows: int) -> int:
     return max(wanted, total_rows // MAX_SLICES, 1)
 
 
+def _estimated_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` of each ``_key_hash``, from a sample that is just large enough to show the hot keys."""
+    fraction = min(SAMPLES_PER_TASK / rows_per_task(rows.sparkSession, 0), 1.0)
+    sample = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(fraction, seed=0)
+    return sample.groupBy("_key_hash").agg((F.count("*") / fraction).cast("bigint").alias("rows"))
+
+
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some key has more rows than one task should get. If not, no finer key has either."""
-    total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    total, largest = _estimated_sizes(rows, keys).agg(F.sum("rows"), F.max("rows")).first()
     return bool(total) and largest > rows_per_task(rows.sparkSession, total)
 
 
@@ -83,11 +90,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def _hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Among how many tasks each hot key should be shared: two numbers for at most ``MAX_SLICES`` keys."""
-    spark = rows.sparkSession
-    fraction = min(SAMPLES_PER_TASK / rows_per_task(spark, 0), 1.0)
-    sample = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(fraction, seed=0)
-    sizes = pin(sample.groupBy("_key_hash").agg((F.count("*") / fraction).alias("rows")))
-    limit = rows_per_task(spark, int(sizes.agg(F.sum("rows")).first()[0] or 0))
+    sizes = pin(_estimated_sizes(rows, keys))
+    limit = rows_per_task(rows.sparkSession, sizes.agg(F.sum("rows")).first()[0] or 0)
     return sizes.filter(F.col("rows") > limit).select("_key_hash", F.ceil(F.col("rows") / limit).alias("_shares"))
 
 

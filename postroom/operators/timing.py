@@ -29,6 +29,7 @@ def first_frame_past(parcels: DataFrame, frames: DataFrame, wait: timedelta, ske
     """For each parcel, the first later frame of its relay whose ``ts`` is more than ``wait`` after its own.
 
     Returns the parcel's key with ``alert_seq`` and ``alert_ts``, and no row if there is no such frame.
+    Both inputs should be pinned and without repeats.
 
     In time order this is the lowest ``seq`` past the parcel's deadline, unless the clock had already
     passed that deadline and stepped back. Each parcel that this happens to begins a new era, and must
@@ -38,7 +39,7 @@ def first_frame_past(parcels: DataFrame, frames: DataFrame, wait: timedelta, ske
     """
     seq, ts, era = F.col("seq"), F.col("ts"), F.col("era")
     is_deadline = F.col("is_deadline")
-    ticks = frames.select("relay_id", "seq", "ts", F.lit(False).alias("is_deadline")).filter(ts.isNotNull()).distinct()
+    ticks = frames.select("relay_id", "seq", "ts", F.lit(False).alias("is_deadline"))
     deadlines = parcels.select("relay_id", "parcel_seq", shifted("ts", wait), F.lit(True)).toDF(*ticks.columns)
     was_passed = F.coalesce(F.col("clock") > ts, F.lit(False))
     begins_era = (is_deadline & was_passed).cast("int")
@@ -49,6 +50,7 @@ def first_frame_past(parcels: DataFrame, frames: DataFrame, wait: timedelta, ske
         {"clock": greatest_before(F.when(~is_deadline, ts))},
         {"era": total(begins_era), "eras_left": remaining(begins_era)},
         skewed=skewed,
+        stored=True,
     )
 
     # A block is named by its first era, whose lowest set bit is the block's size.

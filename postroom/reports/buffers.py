@@ -116,6 +116,7 @@ def lossless_capacity(log: RelayLog) -> DataFrame:
             "abandoned": total((~is_collectable).cast("int")),
         },
         skewed=log.skewed,
+        stored=True,
     )
     after_append = pin(events.filter(~is_drain))
     at_drain = after_append.filter(is_collectable).withColumns({"seq": F.col("drain_seq"), "is_drain": F.lit(True)})
@@ -125,6 +126,7 @@ def lossless_capacity(log: RelayLog) -> DataFrame:
         ["seq", "is_drain", "parcel_seq"],
         {"expendable": least_after(F.when(is_drain, F.col("abandoned")))},
         skewed=log.skewed,
+        stored=True,
     )
     held = F.col("awaited") + F.col("abandoned")
     needed = F.when(F.col("awaited") > 0, held - F.col("expendable")).otherwise(1)

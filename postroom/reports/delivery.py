@@ -32,6 +32,7 @@ def outcomes_with_failures(log: RelayLog, failures: DataFrame) -> DataFrame:
     failed = failures.select(*WRITE, F.lit(True).alias("failed")).distinct()
     drains = F.col("is_identify") & F.col("failed").isNull()
     log = replace(log, frames=log.frames.join(failed, WRITE, "left").withColumn("is_identify", drains))
+    log = log.stored() if log.skewed else log
     writes = (
         log.live.join(failed.toDF(*PARCEL, "to_conn_id", "failed"), [*PARCEL, "to_conn_id"], "left")
         .groupBy(*PARCEL)
@@ -101,7 +102,7 @@ def latency(log: RelayLog) -> DataFrame:
     wait = micros_between("ts", "drain_ts").alias("wait")
     waits = fates.filter(F.col("status") == "drained").select(*day, "parcel_seq", wait)
     places = {"rank": total(F.lit(1)), "left": remaining(F.lit(1))}
-    ranked = scan(waits, day, ["wait", "parcel_seq"], places, skewed=log.skewed)
+    ranked = scan(waits, day, ["wait", "parcel_seq"], places, skewed=log.skewed, stored=True)
 
     def percentile(percent: int) -> Column:
         reached = 100 * F.col("rank") >= percent * (F.col("rank") + F.col("left") - 1)

@@ -110,7 +110,8 @@ def _patterns(names: DataFrame, others: DataFrame) -> DataFrame:
     folded, at = F.col("folded"), F.col("at")
     lengths = others.select(F.explode(F.sequence(F.length(_folded()) - 1, F.length(_folded()) + 1)).alias("length"))
     measured = names.select("name", _folded().alias("folded"), F.length(_folded()).alias("length"))
-    plausible = attach(measured, lengths.distinct(), ["length"])
+    cores = names.sparkSession.sparkContext.defaultParallelism
+    plausible = attach(measured, lengths.distinct(), ["length"]).repartition(cores, "name")
 
     places = plausible.withColumn("at", F.explode(F.sequence(F.lit(0), "length")))
     holes = places.withColumn("width", F.explode(F.lit([0, 1])))

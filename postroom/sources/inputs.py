@@ -12,6 +12,7 @@ class Input:
     name: str
     schema: str
     key: tuple[str, ...]
+    holds_json: bool = False
 
     def path_in(self, data_dir: str) -> str:
         """Where this table lies in a folder that holds all of them."""
@@ -20,12 +21,12 @@ class Input:
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read the table from Parquet, or from JSON lines if the path ends in .json or .jsonl.
 
-        A table of only a few splits is spread over all cores, because parsing its messages costs
-        more than moving them.
+        A table that holds JSON in only a few splits is spread over all cores, because parsing the
+        texts costs more than moving them.
         """
         rows = spark.read.schema(self.schema).format(_format_of(path)).load(path)
         cores = spark.sparkContext.defaultParallelism
-        if "raw" in rows.columns and 2 * rows.rdd.getNumPartitions() < cores:
+        if self.holds_json and 2 * rows.rdd.getNumPartitions() < cores:
             return rows.repartition(cores, *self.key)
         return rows
 
@@ -47,8 +48,9 @@ FRAMES = Input(
     "relay_id string, seq bigint, ts timestamp, conn_id string, client_id string, kind string, "
     "raw string, logged_at timestamp",
     ("relay_id", "seq"),
+    holds_json=True,
 )
-LOG_LINES = Input("log_lines", "line_id bigint, log_file string, line string", ("line_id",))
+LOG_LINES = Input("log_lines", "line_id bigint, log_file string, line string", ("line_id",), holds_json=True)
 FAILURES = Input("failures", "relay_id string, seq bigint, conn_id string", ("relay_id", "seq", "conn_id"))
 RELAYS = Input("relays", "relay_id string, url string, reachable boolean", ("relay_id",))
 REQUESTS = Input(
@@ -66,6 +68,7 @@ RECEIPTS = Input(
     "receipts",
     "client_id string, event_no bigint, ts timestamp, relay_id string, conn_no bigint, kind string, raw string",
     ("client_id", "event_no"),
+    holds_json=True,
 )
 SAVED_FILES = Input(
     "saved_files",
