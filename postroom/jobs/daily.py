@@ -87,7 +87,7 @@ def relay_one_date(
 
 
 def relay_daily(spark: SparkSession, frames: str, output: str, capacity: int = CAPACITY) -> DataFrame:
-    """Run the relays for each load date after the last finished one.
+    """Run the relays for each load date after the last finished one. The log must hold whole dates.
 
     Tables: ``statuses``, which is returned, and ``relays``.
     """

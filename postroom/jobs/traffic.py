@@ -64,7 +64,7 @@ def apply_traffic_load(frames: DataFrame, label: str, tables: TableFolder) -> No
 def update_hourly_traffic(spark: SparkSession, frames: str, output: str) -> DataFrame:
     """Load the log one UTC date of ``logged_at`` after another, leaving out the finished dates.
 
-    Tables: ``hourly_traffic``, which is returned, and ``activity``.
+    The log must hold whole dates. Tables: ``hourly_traffic``, which is returned, and ``activity``.
     """
     log, tables, logged_at = FRAMES.read(spark, frames), TableFolder(spark, output), F.col("logged_at")
     for (day,) in sorted(log.select(utc_date(logged_at)).distinct().collect()):

@@ -95,12 +95,11 @@ def live_deliveries(parcels: DataFrame, spans: DataFrame, skewed: bool = True) -
     first, last = F.col("_first"), F.col("_last")
     ranges = timelines.filter(is_edge).groupBy(*spans.columns)
     ranges = ranges.agg((F.min("_number") + 1).alias("_first"), F.max("_number").alias("_last")).filter(first <= last)
-    if skewed:
-        # One connection may receive most of a relay's parcels, so many tasks share a long range.
-        runs = ranges.withColumn("_first", F.explode(F.sequence(first, last, F.lit(PARCELS_PER_RUN))))
-        runs = runs.withColumn("_last", F.least(first + (PARCELS_PER_RUN - 1), last))
-        ranges = runs.repartition(spans.sparkSession.sparkContext.defaultParallelism, "from_seq", "_first")
-    received = ranges.select(*spans.columns, F.explode(F.sequence(first, last)).alias("_number"))
+    # One connection may receive most parcels, and one name may have most connections, so tasks share the ranges.
+    runs = ranges.withColumn("_first", F.explode(F.sequence(first, last, F.lit(PARCELS_PER_RUN))))
+    runs = runs.repartition(spans.sparkSession.sparkContext.defaultParallelism, "from_seq", "_first")
+    numbers = F.sequence(first, F.least(first + (PARCELS_PER_RUN - 1), last))
+    received = runs.select(*spans.columns, F.explode(numbers).alias("_number"))
     numbered = timelines.filter(~is_edge).select(*parcels.columns, "_number")
     # Spark cannot foresee how far the ranges expand, so it must not broadcast them.
     return numbered.join(received.hint("merge"), [*MAILBOX, "_number"]).drop("_number")

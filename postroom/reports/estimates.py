@@ -16,8 +16,8 @@ TRACKED_NAMES = 10_000
 # A sketch keeps 2**14 ids, which puts the standard error of an overlap below 0.004.
 OVERLAP_SKETCH_BITS = 14
 
-# Relays that overlap by 0.1 share none of this many lowest hashes with a chance below 1e-8.
-CANDIDATE_HASHES = 192
+# Relays that overlap by 0.1 share about 100 of this many lowest hashes, give or take 10.
+CANDIDATE_HASHES = 1024
 
 
 def parcel_sizes(frames: DataFrame) -> DataFrame:
@@ -46,17 +46,23 @@ def hot_recipients(frames: DataFrame, share: float = 0.0015) -> DataFrame:
 def relay_overlap(frames: DataFrame, least_overlap: float = 0.06) -> DataFrame:
     """The pairs of relays whose sets of ids have an estimated Jaccard overlap of at least ``least_overlap``.
 
-    Each relay is reduced to a theta sketch and its lowest id hashes. Only relays that share one of
-    those hashes are compared, so the work after the first pass does not grow with the log.
+    Each relay is reduced to a theta sketch and its lowest id hashes, so the work after that does not
+    grow with the log. Sketches are compared only for relays that share enough of those hashes.
     """
     parcels = decode_messages(frames).filter("is_parcel").dropna(subset="id")
     hashes = pin(parcels.select("relay_id", F.xxhash64("id").alias("hash")).distinct())
     sketches = pin(hashes.groupBy("relay_id").agg(F.theta_sketch_agg("hash", OVERLAP_SKETCH_BITS).alias("sketch")))
 
     nth = F.row_number().over(Window.partitionBy("relay_id").orderBy("hash"))
-    lowest = hashes.withColumn("nth", nth).filter(F.col("nth") <= CANDIDATE_HASHES).drop("nth")
-    sharing = lowest.toDF("relay_a", "hash").join(lowest.toDF("relay_b", "hash"), "hash")
-    candidates = sharing.filter(F.col("relay_a") < F.col("relay_b")).select("relay_a", "relay_b").distinct()
+    lowest = hashes.withColumn("nth", nth).filter(F.col("nth") <= CANDIDATE_HASHES)
+    lowest = lowest.select("relay_id", "hash", F.max("nth").over(Window.partitionBy("relay_id")))
+    sharing = lowest.toDF("relay_a", "hash", "kept_a").join(lowest.toDF("relay_b", "hash", "kept_b"), "hash")
+    candidates = (
+        sharing.filter(F.col("relay_a") < F.col("relay_b"))
+        .groupBy("relay_a", "relay_b")
+        .agg((F.count("*") / F.max(F.greatest("kept_a", "kept_b"))).alias("rough_overlap"))
+        .filter(F.col("rough_overlap") >= least_overlap / 2)
+    )
 
     in_both = F.theta_sketch_estimate(F.theta_intersection("ids_a", "ids_b"))
     in_either = F.theta_sketch_estimate(F.theta_union("ids_a", "ids_b", OVERLAP_SKETCH_BITS))

@@ -53,8 +53,9 @@ def _new_to_listeners(batch: DataFrame, runs: DataFrame) -> tuple[DataFrame, Dat
 def run_listeners(spark: SparkSession, source: str, runs: str, output: str, state: str, pace: Pace = CATCH_UP) -> None:
     """Put out the first copy of each id for each listener, across relays, reconnects and restarts.
 
-    Each client's receipts must arrive in ``event_no`` order. ``runs`` is read again for each batch.
-    Tables: ``inbox``, ``texts``, ``files``, ``bad_files`` and ``malformed``.
+    Each client's receipts must arrive in ``event_no`` order. ``runs`` is read again for each batch,
+    and must list a client before its receipts arrive. Tables: ``inbox``, ``texts``, ``files``,
+    ``bad_files`` and ``malformed``.
     """
     tables = TableFolder(spark, output)
 
