@@ -25,14 +25,10 @@ class DownloadFolders:
     runs, so an update rewrites a few recent days and leaves the rest alone.
     """
 
-    def __init__(self, runs: DataFrame, path: str):
-        self.starts = runs.select("client_id", utc_date("started_at").cast("string").alias("started_on"))
-        self.table = Table(runs.sparkSession, path, split_by=("started", F.col("started_on")))
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = Table(spark, path, split_by=("started", F.col("started_on")))
 
-    def _with_start(self, files: DataFrame) -> DataFrame:
-        return attach(files, self.starts, ["client_id"], "left").fillna({"started_on": NO_RUN})
-
-    def start_with(self, saved: DataFrame) -> None:
+    def start_with(self, saved: DataFrame, runs: DataFrame) -> None:
         """Fill a new table with the files that were there before. An existing table is left alone."""
         if not self.table.exists():
             untouched = {
@@ -41,26 +37,26 @@ class DownloadFolders:
                 "writes": F.lit(0).cast("bigint"),
                 "was_saved": F.lit(True),
             }
-            self.table.replace(self._with_start(saved.select(*FILE, "content").withColumns(untouched)))
+            self.table.replace(_with_start(saved.select(*FILE, "content").withColumns(untouched), runs))
 
-    def apply(self, inbox: DataFrame) -> None:
+    def apply(self, inbox: DataFrame, runs: DataFrame) -> None:
         """Write the good files of opened parcels. Those up to a name's last write have been applied."""
-        files = received_files(inbox)
-        parts = self.table.parts_of(self._with_start(files.select("client_id"))) | {NO_RUN}
+        files = _with_start(received_files(inbox), runs)
+        parts = self.table.parts_of(files) | {NO_RUN}
         if self.table.exists():
             stored = self.table.read(parts).select(*FILE, F.col("event_no").alias("applied"), "writes", "was_saved")
             is_new = F.isnull("applied") | (F.col("event_no") > F.col("applied"))
-            files = attach(files, stored, FILE, "left").filter(is_new)
+            files = pin(attach(files, stored, FILE, "left").filter(is_new))
             if files.isEmpty():
                 return
         else:
             files = files.withColumns({"writes": F.lit(0), "was_saved": F.lit(False)})
-        latest = files.groupBy(*FILE).agg(
+        latest = files.groupBy(*FILE, "started_on").agg(
             F.max_by(F.struct("content", "id", "event_no"), "event_no").alias("latest"),
             (F.count("*") + F.coalesce(F.max("writes"), F.lit(0))).alias("writes"),
             F.coalesce(F.max("was_saved"), F.lit(False)).alias("was_saved"),
         )
-        self.table.upsert(self._with_start(latest.select(*FILE, "latest.*", "writes", "was_saved")), FILE, parts)
+        self.table.upsert(latest.select(*FILE, "latest.*", "writes", "was_saved", "started_on"), FILE, parts)
 
     def listing(self) -> DataFrame:
         """Each file with its size and checksum, and whether it was 'kept', 'inserted' or 'replaced'."""
@@ -69,6 +65,11 @@ class DownloadFolders:
         return self.table.read().withColumns(facts)
 
 
+def _with_start(files: DataFrame, runs: DataFrame) -> DataFrame:
+    starts = runs.select("client_id", utc_date("started_at").cast("string").alias("started_on"))
+    return attach(files, starts, ["client_id"], "left").fillna({"started_on": NO_RUN})
+
+
 def received_files(inbox: DataFrame) -> DataFrame:
     """The files that clients write to their folders, from opened parcels."""
     files = inbox.filter(is_good_file()).withColumnRenamed("safe_name", "file_name")
@@ -85,15 +86,15 @@ def update_folders(spark: SparkSession, saved_files: str, receipts: str, runs: s
     Tables: ``folders``, with the bytes, and ``bad_files``. Receipts that have been applied before
     change nothing. Returns the listing of all folders.
     """
-    folders = DownloadFolders(CLIENT_RUNS.read(spark, runs), f"{output}/folders")
+    folders, clients = DownloadFolders(spark, f"{output}/folders"), CLIENT_RUNS.read(spark, runs)
     inbox, _ = together(
         spark,
         lambda: pin(_inbox(spark, receipts, runs).filter(F.col("safe_name").isNotNull()).drop("line")),
-        lambda: folders.start_with(SAVED_FILES.read(spark, saved_files)),
+        lambda: folders.start_with(SAVED_FILES.read(spark, saved_files), clients),
     )
     together(
         spark,
-        lambda: folders.apply(inbox),
+        lambda: folders.apply(inbox, clients),
         lambda: Table(spark, f"{output}/bad_files").append_new(bad_files(inbox, ARRIVAL), ["client_id", "event_no"]),
     )
     return folders.listing()

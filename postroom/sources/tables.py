@@ -9,6 +9,7 @@ rewritten from its own rows, and nothing is ever deleted.
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import closing
 from functools import cached_property, partial
 from urllib.parse import unquote
 
@@ -44,6 +45,7 @@ class Table:
         self.split_by = split_by
         self.many_parts = many_parts
         self.file_format = file_format
+        self._known_commits: dict[str, dict] = {}
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -167,19 +169,15 @@ class Table:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def _read_commit(self, name: str) -> dict:
-        stream = self._files.open(self._locate(f"_commits/{name}"))
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        if name not in self._known_commits:
+            with closing(self._files.open(self._locate(f"_commits/{name}"))) as stream:
+                self._known_commits[name] = json.loads(bytes(stream.readAllBytes()))
+        return self._known_commits[name]
 
     def _write_commit(self, name: str, commit: dict) -> None:
         draft, final = self._locate(f"_commits/_{uuid.uuid4().hex}"), self._locate(f"_commits/{name}")
-        stream = self._files.create(draft, False)
-        try:
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(json.dumps(commit).encode())
-        finally:
-            stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise OSError(f"Another writer has changed {self.path}")
         self._commits.append(name)

@@ -73,14 +73,14 @@ def run_download_folders(
 
     Each client's receipts must arrive in ``event_no`` order. Tables: ``folders`` and ``bad_files``.
     """
-    quarantine = Table(spark, f"{output}/bad_files")
+    folders, quarantine = DownloadFolders(spark, f"{output}/folders"), Table(spark, f"{output}/bad_files")
 
     def handle(batch: DataFrame, label: str) -> None:
         clients = CLIENT_RUNS.read(spark, runs)
         inbox, _ = _new_to_listeners(batch, clients)
         together(
             spark,
-            lambda: DownloadFolders(clients, f"{output}/folders").apply(inbox),
+            lambda: folders.apply(inbox, clients),
             lambda: quarantine.append(bad_files(inbox, ARRIVAL), label),
         )
 
