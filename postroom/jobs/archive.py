@@ -42,10 +42,10 @@ def ingest_lines(spark: SparkSession, log_lines: str, frames: str, output: str)
 def decode_log(spark: SparkSession, frames: str, output: str) -> DataFrame:
     """Write each frame once with its envelope as typed columns, keeping ``raw`` for unknown keys.
 
-    Table: ``decoded``. Returns it.
+    Table: ``decoded``, which is returned. Reports take it in place of the frames and parse nothing.
     """
     decoded = decode(FRAMES.read(spark, frames).distinct())
-    listed = decoded.withColumn("key_names", F.sort_array(F.map_keys("key_types"))).drop("key_types")
+    listed = decoded.withColumn("key_names", F.sort_array(F.map_keys("key_types")))
     return TableFolder(spark, output)["decoded"].replace(listed).read()
 
 

@@ -44,6 +44,7 @@ def plan_placement(
 
 
 def _pool(frames: DataFrame, relays: DataFrame, relay_count: int | None) -> DataFrame:
+    """The relays to use, numbered from 0 by ``relay_no``. They are few enough for one task to number."""
     traffic = pin(frames.groupBy("relay_id").count())
     busiest_first = [F.desc_nulls_last("count"), F.asc("relay_id")]
     candidates = relays.filter("reachable").join(traffic, "relay_id", "left")

@@ -22,7 +22,9 @@ from postroom.operators.routing import MAILBOX, NEVER
 from postroom.operators.skew import SLICE, UNSLICED, slice_hot_keys
 from postroom.scratch import pin
 
+# The number of parcels that a relay buffers, for all recipients together.
 CAPACITY = 100
+
 PARCEL = ["relay_id", "parcel_seq"]
 
 _UTC = pa.timestamp("us", "UTC")

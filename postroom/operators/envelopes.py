@@ -10,6 +10,8 @@ from postroom.functions.hints import evaluated_once
 from postroom.functions.json import holds, is_one_value, json_type, object_fields, parse_strictly
 
 FRAME = ["relay_id", "seq"]
+
+# The exact text with which a relay ends a batch of replies.
 SENTINEL = "{}"
 
 # The keys of an envelope, each with the column that it becomes.
@@ -37,7 +39,12 @@ def decode(rows: DataFrame) -> DataFrame:
     ``is_parcel`` says that the message carries a text or a file, ``is_identify`` that it names its
     sender, and ``is_sentinel`` that it ends a batch of replies. A key that holds null still counts
     as present. ``key_types`` maps every top-level key to the JSON type of its value.
+
+    Rows that are decoded already are returned as they are. So every report also takes a stored
+    decoded log, of which it reads only a few narrow columns.
     """
+    if "key_types" in rows.columns:
+        return rows
     checks, columns = _decoder()
     for name, value in checks.items():
         rows = rows.withColumn(name, value)
@@ -73,6 +80,7 @@ def _decoder() -> tuple[dict[str, Column], dict[str, Column]]:
         "is_parcel": sound & (fields["string"].isNotNull() | fields["file"].isNotNull()),
         "is_identify": plain | (sound & fields["sender"].isNotNull()),
         "is_sentinel": is_sentinel(),
+        "malformed_raw": F.when(F.col("error").isNotNull(), raw),
     }
     return {name: evaluated_once(check) for name, check in checks.items()}, columns
 

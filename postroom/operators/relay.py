@@ -18,9 +18,8 @@ WRITE = ["relay_id", "seq", "conn_id"]
 
 def routable(frames: DataFrame) -> DataFrame:
     """Decode raw frames down to what routing needs. Only malformed messages keep their ``raw`` text."""
-    raw = F.when(F.col("error").isNotNull(), F.col("raw")).alias("raw")
     envelope = ("sender", "recipient", "id", "is_parcel", "is_identify", "error")
-    return decode(frames).select(*WRITE, "ts", "client_id", "kind", *envelope, raw)
+    return decode(frames).select(*WRITE, "ts", "client_id", "kind", *envelope, F.col("malformed_raw").alias("raw"))
 
 
 @dataclass(eq=False)

@@ -35,7 +35,7 @@ def _with_running_counts(messages: DataFrame) -> DataFrame:
     count costs as little state, holds no payload and is combined before the shuffle.
     """
     is_malformed = F.col("error").isNotNull()
-    marks = {"malformed_no": F.when(is_malformed, F.col("event_no")), "raw": F.when(is_malformed, F.col("raw"))}
+    marks = {"malformed_no": F.when(is_malformed, F.col("event_no")), "raw": F.col("malformed_raw")}
     copies = messages.filter(is_malformed | F.col("id").isNotNull()).withColumns(marks).select(*_IDENTITY, *_DETAILS)
     return copies.unionByName(copies.groupBy(*_IDENTITY).agg(F.count("*").alias("seen")), allowMissingColumns=True)
 

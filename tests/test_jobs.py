@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import json
+import re
 import uuid
 from datetime import date
 
@@ -10,6 +11,8 @@ import pytest
 
 from postroom.__main__ import parse
 from postroom.jobs import archive, daily, downloads, exchange, receiving, relaying, sending, traffic
+from postroom.operators.relay import RelayLog
+from postroom.reports import delivery, quality
 from postroom.sources.tables import Table
 from tests.brute_force import EXPECTED, clients, messages, relays, senders
 from tests.rows import DAY, START, assert_same_rows, tuples, write_rows
@@ -146,6 +149,17 @@ def test_loading_a_shipment_again_changes_nothing(run, written, odd_tables):
     } < {row.reason for row in written("rejected_lines").collect()}
 
 
+def test_reports_on_the_decoded_table_neither_parse_nor_read_payloads(run, odd_tables, capsys):
+    decoded = run(archive.decode_log, "frames")
+    assert_same_rows(delivery.message_fates(RelayLog.of(decoded)), EXPECTED["message_fates"](odd_tables))
+    assert_same_rows(quality.key_drift(decoded), EXPECTED["envelope_key_drift"](odd_tables))
+
+    RelayLog.of(decoded).frames.explain("formatted")
+    plan = capsys.readouterr().out
+    columns_read = set(re.findall(r"(\w+):", re.search("ReadSchema: (.*)", plan)[1]))
+    assert "sender" in columns_read and not columns_read & {"raw", "text", "file"}
+
+
 def test_the_content_store_gives_every_file_back(run, written, odd_tables):
     run(archive.store_files_once, "frames")
     restored = written("content_index").join(written("contents"), "content_sha256")
