@@ -16,9 +16,16 @@ from postroom.operators.skew import SLICE, UNSLICED, slice_hot_keys
 from postroom.scratch import pin
 
 _ROW = "_row"
-_AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max, "nearest": lambda value: F.last(value, ignorenulls=True)}
+_AGGREGATES = {
+    "sum": F.sum,
+    "xor": F.bit_xor,
+    "min": F.min,
+    "max": F.max,
+    "nearest": lambda value: F.last(value, ignorenulls=True),
+}
 _MERGES = {
     "sum": lambda own, carried: own + F.coalesce(carried, F.lit(0)),
+    "xor": lambda own, carried: own.bitwiseXOR(F.coalesce(carried, F.lit(0))),
     "min": F.least,
     "max": F.greatest,
     "nearest": F.coalesce,

@@ -10,7 +10,7 @@ from postroom.operators.buffer import CAPACITY, PARCEL, shared_buffer
 from postroom.operators.envelopes import SENTINEL, decode, parcel_texts
 from postroom.operators.presence import CONNECTION, follow_connections
 from postroom.operators.routing import live_deliveries, mailbox_timelines, receiving_spans, routed_parcels
-from postroom.operators.skew import has_hot_key
+from postroom.operators.skew import has_hot_key, salted_join
 from postroom.scratch import pin
 
 WRITE = ["relay_id", "seq", "conn_id"]
@@ -127,8 +127,9 @@ class RelayLog:
         return texts.select(*parcels.columns, "raw")
 
     def with_payload(self, rows: DataFrame) -> DataFrame:
-        """Add ``raw`` to different rows that each name a parcel."""
-        return rows.join(self.texts, PARCEL).distinct()
+        """Add ``raw`` to different rows that each name a parcel. Many of them may name the same one."""
+        joined = salted_join(pin(rows), self.texts, PARCEL) if self.skewed else rows.join(self.texts, PARCEL)
+        return joined.distinct()
 
 
 def delivered_live(routed: DataFrame) -> DataFrame:

@@ -95,22 +95,31 @@ def _hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sizes.filter(F.col("rows") > limit).select("_key_hash", F.ceil(F.col("rows") / limit).alias("_shares"))
 
 
-def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows whose keys may be hot to facts that have one row for each key.
+def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join so that each hot key of ``rows`` is shared by tasks in proportion to its size.
 
-    The facts are broadcast if their measured size allows it. Otherwise the rows of each hot key are
-    salted in proportion to their number, and only the facts of those keys are copied. Either side
-    may be read twice, so pin one that is costly. ``how`` must not keep unmatched facts.
+    Only the facts of those keys are copied. ``rows`` is read twice, and ``how`` must not keep
+    unmatched facts.
     """
-    if fits_broadcast(facts):
-        return rows.join(F.broadcast(facts), list(keys), how)
-
-    hot_keys, shares = F.broadcast(_hot_key_shares(rows, keys)), F.coalesce("_shares", F.lit(1))
+    hot_keys, shares = _hot_key_shares(rows, keys), F.coalesce("_shares", F.lit(1))
+    if hot_keys.isEmpty():
+        return rows.join(facts, list(keys), how)
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        matched = side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot_keys, "_key_hash", "left")
+        matched = side.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(hot_keys), "_key_hash", "left")
         return matched.select(*side.columns, salt.alias("_salt"))
 
     salted = with_salt(rows, F.when(shares > 1, F.pmod(F.xxhash64(*rows.columns), shares)).otherwise(0))
     copied = with_salt(facts, F.explode(F.sequence(F.lit(0), shares - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows whose keys may be hot to facts that have one row for each key.
+
+    The facts are broadcast if their measured size allows it; otherwise this is a ``salted_join``.
+    Either side may be read twice, so pin one that is costly.
+    """
+    if fits_broadcast(facts):
+        return rows.join(F.broadcast(facts), list(keys), how)
+    return salted_join(rows, facts, keys, how)

@@ -1,14 +1,15 @@
 """Checks on logs, envelopes, requests and names."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postroom.functions.files import safe_name
 from postroom.functions.times import micros_between, utc_date
 from postroom.operators.compose import is_unreadable, url_entries
 from postroom.operators.envelopes import ENVELOPE_COLUMNS, decode_messages
-from postroom.operators.ordered import least_after, previous, scan
+from postroom.operators.ordered import least_after, previous, scan, total
 from postroom.operators.skew import attach, has_hot_key
+from postroom.operators.spelling import closest_known
 from postroom.scratch import pin
 
 
@@ -79,43 +80,25 @@ def unsent_requests(requests: DataFrame, relays: DataFrame) -> DataFrame:
 def misaddressed(frames: DataFrame) -> DataFrame:
     """The recipients that are nobody's name, each with a user at most one edit away if there is one.
 
-    Names are compared without case and outer spaces. No pairs of names are formed: each name is
-    turned into its patterns with a one-letter hole, and a pattern keeps only its least user.
+    Names are compared without case and outer spaces. Ties go to the least spelling.
     """
-    named = decode_messages(frames).select(
-        "sender", F.when(F.col("is_parcel"), F.struct("relay_id", "seq", "recipient")).alias("parcel")
+    parcel = F.when(F.col("is_parcel"), F.struct("relay_id", "seq", "recipient")).alias("parcel")
+    roles = F.array(
+        F.struct(F.col("sender").alias("name"), F.lit(True).alias("is_known")),
+        F.struct(F.col("parcel.recipient").alias("name"), F.lit(False).alias("is_known")),
     )
-    named = pin(named.distinct())
-    users = pin(named.filter(F.col("sender") != "").select(F.col("sender").alias("name")).distinct())
-    addressed = named.filter(F.col("parcel.recipient") != "").groupBy(F.col("parcel.recipient").alias("name"))
-    unknown = pin(addressed.agg(F.count("*").alias("parcels")).join(users, "name", "left_anti"))
-
-    known = _patterns(users, unknown).groupBy("pattern", "edits").agg(F.min("name").alias("suggestion"))
-    matches = attach(_patterns(unknown, users), pin(known), ["pattern", "edits"])
-    best = matches.groupBy("name").agg(F.min(F.struct(F.col("edits").alias("distance"), "suggestion")).alias("best"))
-    suggested = unknown.join(best, "name", "left")
-    return suggested.select(F.col("name").alias("recipient"), "parcels", "best.suggestion", "best.distance")
-
-
-def _folded() -> Column:
-    return F.lower(F.trim("name"))
-
-
-def _patterns(names: DataFrame, others: DataFrame) -> DataFrame:
-    """Hashes of each name itself (0 ``edits``), and with a hole in place of or between its letters (1).
-
-    Two names are one edit apart exactly if they share a pattern with a hole. Names that no other name
-    comes close to in length cannot match and are not expanded.
-    """
-    folded, at = F.col("folded"), F.col("at")
-    lengths = others.select(F.explode(F.sequence(F.length(_folded()) - 1, F.length(_folded()) + 1)).alias("length"))
-    measured = names.select("name", _folded().alias("folded"), F.length(_folded()).alias("length"))
-    cores = names.sparkSession.sparkContext.defaultParallelism
-    plausible = attach(measured, lengths.distinct(), ["length"]).repartition(cores, "name")
+    names = (
+        decode_messages(frames)
+        .select("sender", parcel)
+        .distinct()
+        .select(F.inline(roles))
+        .filter(F.col("name") != "")
+        .groupBy("name")
+        .agg(F.bool_or("is_known").alias("is_known"), F.count_if(~F.col("is_known")).alias("parcels"))
+    )
+    names = pin(scan(names.withColumn("all", F.lit(0)), ["all"], ["name"], {"word_no": total(F.lit(1))}))
 
-    places = plausible.withColumn("at", F.explode(F.sequence(F.lit(0), "length")))
-    holes = places.withColumn("width", F.explode(F.lit([0, 1])))
-    around = F.concat(F.left(folded, at), F.substr(folded, at + F.col("width") + 1))
-    edited = holes.filter(at + F.col("width") <= F.col("length")).select("name", F.concat_ws(":", at, around), F.lit(1))
-    texts = plausible.select("name", "folded", F.lit(0).alias("edits")).union(edited)
-    return texts.select("name", F.unhex(F.sha2("folded", 256)).alias("pattern"), "edits")
+    matches = closest_known(names.select("word_no", F.lower(F.trim("name")).alias("word"), "is_known"))
+    users = names.filter("is_known").select("word_no", "name").toDF("match_no", "suggestion")
+    suggested = names.filter(~F.col("is_known")).join(attach(matches, users, ["match_no"]), "word_no", "left")
+    return suggested.select(F.col("name").alias("recipient"), "parcels", "suggestion", "distance")
