@@ -8,31 +8,36 @@ from postroom.operators.client_output import opened, texts_and_files, without_fi
 from postroom.operators.compose import compose, envelope, rejected_requests, replicate
 from postroom.operators.inbox import first_copies
 from postroom.operators.ordered import scan, total
-from postroom.operators.presence import follow_connections
 from postroom.operators.relay import RelayLog
 from postroom.operators.skew import has_hot_key
 from postroom.scratch import pin
 from postroom.sources.inputs import RELAYS, REQUESTS
 from postroom.sources.tables import TableFolder
 
-VISIT = ["open", "message", "close"]
+FRAMES_PER_VISIT = 3
 
 
 def visit_frames(copies: DataFrame, skewed: bool = True) -> DataFrame:
-    """The decoded frames that the copies cause: in queue order, each opens a connection, sends and closes."""
+    """The frames that the copies cause: in queue order, each opens a connection, sends and closes.
+
+    The rows are those of ``follow_connections``. A name lasts until the very next frame, and as that is
+    all that a close does, closes need no rows.
+    """
     queue_order = ["queued_at", "request_id", "url_no"]
-    ordered = scan(copies, ["relay_id"], queue_order, {"visit_no": total(F.lit(1))}, skewed=skewed)
-    is_message = F.col("kind") == "message"
-    return ordered.select("*", F.posexplode(F.lit(VISIT)).alias("step", "kind")).select(
+    visits = scan(copies, ["relay_id"], queue_order, {"visit_no": total(F.lit(1))}, skewed=skewed, stored=True)
+    is_message = F.col("is_message")
+    seq = F.col("visit_no") * FRAMES_PER_VISIT + is_message.cast("int")
+    return visits.withColumn("is_message", F.explode(F.lit([False, True]))).select(
         "relay_id",
-        (F.col("visit_no") * len(VISIT) + F.col("step")).alias("seq"),
+        seq.alias("seq"),
         F.col("queued_at").alias("ts"),
         F.concat_ws("/", "request_id", "url_no").alias("conn_id"),
         F.col("request_id").cast("string").alias("client_id"),
-        "kind",
         *(F.when(is_message, F.col(name)).alias(name) for name in ("sender", "recipient", "id")),
         (is_message & F.col("id").isNotNull()).alias("is_parcel"),
         is_message.alias("is_identify"),
+        F.when(is_message, F.col("sender")).otherwise("").alias("user_name"),
+        (seq + 1).alias("to_seq"),
     )
 
 
@@ -47,7 +52,7 @@ def run_exchange(spark: SparkSession, requests: str, relays: str, output: str, c
     envelopes = pin(compose(queue))
     copies = replicate(envelopes.drop("text", "file", "filename"), RELAYS.read(spark, relays))
     skewed = has_hot_key(copies, ["relay_id"])
-    log = RelayLog(follow_connections(visit_frames(copies, skewed), skewed), capacity=capacity, skewed=skewed)
+    log = RelayLog(visit_frames(copies, skewed), capacity=capacity, skewed=skewed)
 
     read = log.deliveries.filter(~F.col("after_sentinel"))
     in_list_order = read.withColumn("url_no", F.substring_index("conn_id", "/", -1).cast("int"))

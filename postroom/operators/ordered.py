@@ -81,11 +81,6 @@ def greatest_before(value: Column | str) -> Running:
     return Running(value, "max")
 
 
-def greatest_after(value: Column | str) -> Running:
-    """The greatest value after each row."""
-    return Running(value, "max", backward=True)
-
-
 def least_after(value: Column | str) -> Running:
     """The least value after each row."""
     return Running(value, "min", backward=True)

@@ -4,7 +4,6 @@ An open gives a connection the empty name, an identify gives it the sender's nam
 the name away. These three are the naming frames; other messages change nothing.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -39,20 +38,21 @@ def follow_connections(decoded: DataFrame, skewed: bool = True) -> DataFrame:
     return frames.drop("_next_seq").withColumn("user_name", _name_given())
 
 
-def name_changes(frames: DataFrame, skewed: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+def name_changes(frames: DataFrame, skewed: bool = True) -> DataFrame:
     """The rows of ``follow_connections`` that go from ``old_name`` to another ``user_name``.
 
     Either may be null, for no name. ``to_seq`` and ``to_ts`` are those of the next change, and
-    ``identifies`` counts the connection's identifies until then. The columns in ``keep`` are passed on.
+    ``identifies`` counts the connection's identifies until then. Skewed frames should be pinned.
     """
     changes = ~F.col("user_name").eqNullSafe(F.col("_before.user_name"))
     scanned = scan(
-        frames.filter(_is_naming()).select(*CONNECTION, "seq", "ts", "is_identify", "user_name", *keep),
+        frames.filter(_is_naming()).select(*CONNECTION, "seq", "ts", "is_identify", "user_name"),
         CONNECTION,
         ["seq"],
         {"_before": previous(F.struct("user_name")), "_left": remaining(F.col("is_identify").cast("int"))},
         {"_next": following(F.when(changes, F.struct("seq", "ts", "_left")))},
         skewed=skewed,
+        stored=True,
     )
     return scanned.filter(changes).select(
         *CONNECTION,
@@ -63,7 +63,6 @@ def name_changes(frames: DataFrame, skewed: bool = True, keep: Sequence[str] = (
         F.col("_next.seq").alias("to_seq"),
         F.col("_next.ts").alias("to_ts"),
         (F.col("_left") - F.coalesce("_next._left", F.lit(0))).alias("identifies"),
-        *keep,
     )
 
 

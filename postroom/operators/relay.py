@@ -40,6 +40,11 @@ class RelayLog:
     capacity: int = CAPACITY
     skewed: bool = True
 
+    def __post_init__(self) -> None:
+        # Looking for hot keys and slicing them reads the frames several times.
+        if self.skewed:
+            self.frames = pin(self.frames)
+
     @classmethod
     def of(cls, frames: DataFrame, capacity: int = CAPACITY) -> "RelayLog":
         """Start from raw frames."""
@@ -50,7 +55,7 @@ class RelayLog:
         """Start from rows as ``routable`` gives them, and the raw frames that they stand for."""
         skewed = has_hot_key(frames, ["relay_id"])
         followed = follow_connections(decoded, skewed and has_hot_key(frames, CONNECTION))
-        return cls(pin(followed) if skewed else followed, parcel_texts(frames), capacity, skewed)
+        return cls(followed, parcel_texts(frames), capacity, skewed)
 
     def stored(self) -> "RelayLog":
         """The same log with its frames pinned, for work that reads them as well as the results."""

@@ -37,8 +37,7 @@ def first_frame_past(parcels: DataFrame, frames: DataFrame, wait: timedelta, ske
     sizes are powers of two, so the search runs once for each block. Block 0 stands for the whole log,
     and is the only one if no clock stepped back that far.
     """
-    seq, ts, era = F.col("seq"), F.col("ts"), F.col("era")
-    is_deadline = F.col("is_deadline")
+    seq, ts, is_deadline = F.col("seq"), F.col("ts"), F.col("is_deadline")
     ticks = frames.select("relay_id", "seq", "ts", F.lit(False).alias("is_deadline"))
     deadlines = parcels.select("relay_id", "parcel_seq", shifted("ts", wait), F.lit(True)).toDF(*ticks.columns)
     was_passed = F.coalesce(F.col("clock") > ts, F.lit(False))
@@ -52,23 +51,8 @@ def first_frame_past(parcels: DataFrame, frames: DataFrame, wait: timedelta, ske
         skewed=skewed,
         stored=True,
     )
-
-    # A block is named by its first era, whose lowest set bit is the block's size.
-    sizes = F.transform(
-        F.sequence(F.lit(0), F.length(F.bin(era + F.col("eras_left"))) - 1),
-        lambda bit: F.call_function("shiftleft", F.lit(1).cast("bigint"), bit),
-    )
-    holding = F.transform(F.filter(sizes, lambda size: era.bitwiseAND(size) != 0), lambda size: era - era % size)
-    covering = F.transform(
-        F.filter(sizes, lambda size: (era - 1).bitwiseAND(size) == 0), lambda size: era - 1 - (era - 1) % size + size
-    )
-    whole_log, nowhere = F.array(F.lit(0).cast("bigint")), F.array().cast("array<bigint>")
-    blocks = F.concat(
-        F.when(was_passed, nowhere).otherwise(whole_log),
-        F.when(is_deadline & was_passed, covering).when(~is_deadline & (era > 0), holding).otherwise(nowhere),
-    )
     in_time_order = scan(
-        in_log_order.select(*ticks.columns, F.explode(blocks).alias("block")),
+        in_log_order.select(*ticks.columns, F.explode(_blocks(was_passed)).alias("block")),
         ["relay_id", "block"],
         ["ts", "is_deadline", "seq"],
         {"alert": least_after(F.when(~is_deadline, F.struct(seq.alias("alert_seq"), ts.alias("alert_ts"))))},
@@ -78,6 +62,27 @@ def first_frame_past(parcels: DataFrame, frames: DataFrame, wait: timedelta, ske
     return found.groupBy(*PARCEL).agg(F.min("alert").alias("alert")).select(*PARCEL, "alert.*")
 
 
+def _blocks(was_passed: Column) -> Column:
+    """The blocks that hold a frame's era, or that a deadline must search.
+
+    A block is named by its first era, whose lowest set bit is the block's size. A frame whose time
+    ``was_passed`` before is never the first past a deadline in the whole log, so it skips block 0 too.
+    """
+    era, is_deadline = F.col("era"), F.col("is_deadline")
+    bits = F.sequence(F.lit(0), F.length(F.bin(era + F.col("eras_left"))) - 1)
+    sizes = F.transform(bits, lambda bit: F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    holding = F.transform(F.filter(sizes, lambda size: era.bitwiseAND(size) != 0), lambda size: era - era % size)
+    ended = era - 1
+    from_here_on = F.transform(
+        F.filter(sizes, lambda size: ended.bitwiseAND(size) == 0), lambda size: ended - ended % size + size
+    )
+    nowhere = F.array().cast("array<bigint>")
+    return F.concat(
+        F.when(was_passed, nowhere).otherwise(F.array(F.lit(0).cast("bigint"))),
+        F.when(is_deadline & was_passed, from_here_on).when(~is_deadline & (era > 0), holding).otherwise(nowhere),
+    )
+
+
 def with_replica_nearby(parcels: DataFrame, within: timedelta) -> DataFrame:
     """Add ``has_replica``: another relay has a parcel with this id at most ``within`` before or after.
 

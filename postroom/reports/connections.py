@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postroom.functions.times import micros, micros_between, utc_date
 from postroom.operators.envelopes import decode, distinct_frames, message_bytes
-from postroom.operators.ordered import greatest_after, greatest_before, join_into_periods, previous, scan, total
+from postroom.operators.ordered import join_into_periods, previous, scan, total
 from postroom.operators.presence import CONNECTION, SILENCE_LIMIT, binds_and_unbinds, name_changes, open_connections
 from postroom.operators.relay import RelayLog
 from postroom.operators.routing import live_deliveries
@@ -55,15 +55,11 @@ def online_time(log: RelayLog) -> DataFrame:
 
     A connection whose close is missing counts until its last frame.
     """
-    heard = scan(
-        log.frames.select(*CONNECTION, "seq", "ts", "kind", "is_identify", "user_name"),
-        CONNECTION,
-        ["seq"],
-        {"latest_before": greatest_before("ts"), "latest_after": greatest_after("ts")},
-        skewed=log.skewed,
-    ).withColumn("last_heard", F.greatest("latest_before", "ts", "latest_after"))
-    spans = name_changes(heard, log.skewed, keep=["last_heard"]).filter(F.col("user_name") != "")
-    closed = spans.select("user_name", "from_ts", F.coalesce("to_ts", "last_heard").alias("to_ts"))
+    log = log.stored()
+    spans = pin(presence(log).filter(F.col("user_name") != "").select(*CONNECTION, "user_name", "from_ts", "to_ts"))
+    last_heard = log.frames.groupBy(*CONNECTION).agg(F.max("ts").alias("to_ts"))
+    never_closed = spans.filter(F.isnull("to_ts")).drop("to_ts").join(last_heard, CONNECTION)
+    closed = spans.dropna(subset="to_ts").unionByName(never_closed).drop(*CONNECTION)
     numbered = join_into_periods(closed.filter(F.col("to_ts") > F.col("from_ts")), ["user_name"])
     periods = numbered.groupBy("user_name", F.col("period_start").alias("start")).agg(F.max("to_ts").alias("end"))
     return periods.groupBy("user_name").agg(
@@ -108,7 +104,7 @@ def stalls(log: RelayLog, longer_than: timedelta = SILENCE_LIMIT) -> DataFrame:
     """
     naming = log.frames.filter(F.col("is_identify") | (F.col("kind") != "message"))
     before = {"before": previous(F.struct("seq", "ts", "sender"))}
-    paired = scan(naming.select(*CONNECTION, "seq", "ts", "sender"), CONNECTION, ["seq"], before, skewed=log.skewed)
+    paired = scan(naming, CONNECTION, ["seq"], before, skewed=log.skewed, stored=True)
     silence = micros_between("before.ts", "ts")
     return paired.filter((F.col("sender") == F.col("before.sender")) & (silence > micros(longer_than))).select(
         "relay_id",

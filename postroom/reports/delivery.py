@@ -32,7 +32,6 @@ def outcomes_with_failures(log: RelayLog, failures: DataFrame) -> DataFrame:
     failed = failures.select(*WRITE, F.lit(True).alias("failed")).distinct()
     drains = F.col("is_identify") & F.col("failed").isNull()
     log = replace(log, frames=log.frames.join(failed, WRITE, "left").withColumn("is_identify", drains))
-    log = log.stored() if log.skewed else log
     writes = (
         log.live.join(failed.toDF(*PARCEL, "to_conn_id", "failed"), [*PARCEL, "to_conn_id"], "left")
         .groupBy(*PARCEL)

@@ -62,7 +62,7 @@ def test_running_values_match_brute_force(session, request):
     ]
     frame = request.getfixturevalue(session).createDataFrame(rows, "key string, at int, value int")
     amount = F.coalesce("value", F.lit(0))
-    folds = (ordered.previous, ordered.following, ordered.greatest_before, ordered.greatest_after, ordered.least_after)
+    folds = (ordered.previous, ordered.following, ordered.greatest_before, ordered.least_after)
     columns = {fold.__name__: fold("value") for fold in folds}
     scanned = ordered.scan(
         frame, ["key"], ["at"], columns, {"to": ordered.total(amount), "on": ordered.remaining(amount)}
@@ -73,7 +73,7 @@ def test_running_values_match_brute_force(session, request):
         known = [(other, seen) for name, other, seen in rows if name == key and seen is not None]
         before, after = [seen for other, seen in known if other < at], [seen for other, seen in known if other > at]
         nearest = (before[-1] if before else None, after[0] if after else None)
-        extremes = (max(before, default=None), max(after, default=None), min(after, default=None))
+        extremes = (max(before, default=None), min(after, default=None))
         expected.append((key, at, value, *nearest, *extremes, sum(before, value or 0), sum(after, value or 0)))
     assert_same_rows(scanned.select(*frame.columns, *columns, "to", "on"), expected)
 
