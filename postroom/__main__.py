@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 
@@ -19,9 +19,13 @@ from postroom.streaming import sending as sending_streams
 from postroom.streaming.runner import Pace
 
 
-def report(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
-    """Run a report or model over a folder of input tables and write it as a table below the output folder."""
-    Table(spark, f"{output}/{name}").replace(REPORTS[name](spark, data_dir))
+def report(spark: SparkSession, name: str, data_dir: str, output: str, at: datetime | None = None) -> None:
+    """Run a report or model over a folder of input tables and write it as a table below the output folder.
+
+    ``at`` is the moment of a snapshot, or the start of the day to forecast.
+    """
+    rows = REPORTS[name](spark, data_dir, at) if at else REPORTS[name](spark, data_dir)
+    Table(spark, f"{output}/{name}").replace(rows)
 
 
 COMMANDS = (
@@ -69,10 +73,16 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.replace(tzinfo=moment.tzinfo or timezone.utc)
+
+
 _OPTION_TYPES = {
     str: {},
     int: {"type": int},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    datetime | None: {"type": _moment, "metavar": "ISO_TIME"},
     timedelta: {"type": _seconds, "metavar": "SECONDS"},
 }
 

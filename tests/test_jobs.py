@@ -176,6 +176,9 @@ def test_hourly_traffic_goes_on_from_the_last_load(spark, run, odd_rows, odd_tab
 
 def test_jobs_and_reports_run_from_the_command_line(spark, written, odd_tables, tmp_path):
     parse(["quarantine-malformed", "--frames", f"{odd_tables}/frames.parquet", "--output", str(tmp_path)])(spark)
-    parse(["report", "relay_outages", "--data-dir", odd_tables, "--output", str(tmp_path)])(spark)
+    folders = ["--data-dir", odd_tables, "--output", str(tmp_path)]
+    parse(["report", "relay_outages", *folders])(spark)
+    parse(["report", "connection_registry", *folders, "--at", "2025-03-01T12:00"])(spark)
     assert_same_rows(written("malformed"), EXPECTED["quarantine_frames"](odd_tables))
     assert_same_rows(written("relay_outages"), EXPECTED["relay_outages"](odd_tables))
+    assert_same_rows(written("connection_registry"), [])
