@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from postroom.llm.decontamination import find_contamination
 from postroom.llm.frames import read_table
+from postroom.llm.jaccard_join import similarity_components
+from postroom.llm.line_dedup import remove_repeated_lines
+from postroom.llm.piece_transducer import Transducer, encode_texts
 from postroom.llm.quality import BASE_COUNTS, judge_quality
+from postroom.llm.substring_dedup import remove_repeated_words
+from postroom.llm.suffix_dedup import remove_repeated_bytes
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +38,40 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes that occur twice."""
+    return remove_repeated_bytes(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the sequences of 20 words that have occurred before."""
+    spaced = F.trim(F.regexp_replace("kept", r"[\t-\r]\s*| \s+", " "))
+    cleaned = remove_repeated_words(_texts(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that have occurred before."""
+    cleaned = remove_repeated_lines(_texts(spark, data_dir))
+    return cleaned.select(
+        "doc_id", "n_lines", "n_removed", F.size("removed").cast("bigint").alias("n_runs"), F.col("kept").alias("text")
+    )
+
+
+def similar_document_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of each document, where links join sets of three-word shingles that are 90% alike."""
+    grouped = similarity_components(_texts(spark, data_dir), shingle_words=3, threshold=0.9)
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them restores its text."""
+    return encode_texts(_texts(spark, data_dir), Transducer.load()).drop("text")
