@@ -4,15 +4,18 @@ The folder holds ``documents``, ``pages``, ``benchmark`` and ``labels`` as ``<ta
 operator rewrites texts, its plan reports a digest of them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postroom.llm.decontamination import find_contamination
 from postroom.llm.frames import read_table
+from postroom.llm.html_extraction import extract_main_text, fit_labeller
+from postroom.llm.identifiers import KINDS
 from postroom.llm.jaccard_join import similarity_components
 from postroom.llm.line_dedup import remove_repeated_lines
 from postroom.llm.piece_transducer import Transducer, encode_texts
 from postroom.llm.quality import BASE_COUNTS, judge_quality
+from postroom.llm.sanitisation import sanitise
 from postroom.llm.substring_dedup import remove_repeated_words
 from postroom.llm.suffix_dedup import remove_repeated_bytes
 
@@ -75,3 +78,26 @@ def similar_document_components(spark: SparkSession, data_dir: str) -> DataFrame
 def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them restores its text."""
     return encode_texts(_texts(spark, data_dir), Transducer.load()).drop("text")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The identifiers in each document, counted by kind, and their spans along with those of revealing terms."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return sanitise(_texts(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_labeller(pages)).select("page_id", "url", "text", "n_chars")
