@@ -1,46 +1,154 @@
-"""Strict JSON on top of Spark's variant type.
+"""Strict JSON of any size, on top of Spark's variant type.
 
-``from_json`` cannot validate: it reads null as absent, turns numbers into strings and accepts
-single quotes.
+``from_json`` cannot validate: it reads null as absent, turns numbers into strings and accepts single
+quotes. The variant parser can, but it also refuses very long strings, keys and numbers, and deep nesting.
+So the long texts that it refuses, and only those, get a second reading in Python.
 """
 
+import json
+import re
+import sys
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from postroom.functions.hints import evaluated_once
+
+# No shorter text can reach one of the parser's limits.
+LOWEST_LIMIT = 1000
+
+_ESCAPED_PAIR_OR_BACKSLASH = r"\\(?:u[dD][89abAB]..\\u[dD][c-fC-F]..|\\)"
+_ESCAPED_SURROGATE = r"\\u[dD][89a-fA-F]"
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|([\[{])|([\]}])', re.DOTALL)
+_REREAD = "struct<type: string, types: map<string, string>, texts: map<string, string>>"
+
+# The functions that run inside tasks travel with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class _Number(str):
+    """A number as it is written, however long."""
+
+
+_TYPE_NAMES = {dict: "object", list: "array", str: "string", _Number: "number", bool: "boolean", type(None): "null"}
+
+
+def _without_repeats(pairs: list[tuple]) -> dict:
+    if len(fields := dict(pairs)) < len(pairs):
+        raise ValueError("A key is repeated.")
+    return fields
+
+
+def _load_top_level(text: str) -> object:
+    """The value with its inner arrays and objects checked one by one and then emptied, so nothing recurses."""
+    numbers = {"parse_int": _Number, "parse_float": _Number, "parse_constant": int}
+    load = json.JSONDecoder(object_pairs_hook=_without_repeats, **numbers).decode
+    levels, done = [[]], 0
+    for match in _STRING_OR_BRACKET.finditer(text):
+        if match[1]:
+            levels[-1].append(text[done : match.start()])
+            levels.append([])
+            done = match.start()
+        elif match[2] and len(levels) > 2:
+            inner = load("".join(levels.pop()) + text[done : match.end()])
+            levels[-1].append("{}" if isinstance(inner, dict) else "[]")
+            done = match.end()
+    if len(levels) > 2:
+        raise ValueError("A bracket is not closed.")
+    return load("".join(part for level in levels for part in level) + text[done:])
+
 
-def parse_strictly(text: Column) -> Column:
-    """Parse text into a variant array of the values it holds; null if it is not strict JSON.
+def _describe(text: str) -> dict | None:
+    try:
+        value = _load_top_level(text)
+    except ValueError:
+        return None
+    fields = value if isinstance(value, dict) else {}
+    return {
+        "type": _TYPE_NAMES[type(value)],
+        "types": {key: _TYPE_NAMES[type(field)] for key, field in fields.items()},
+        "texts": {key: field for key, field in fields.items() if isinstance(field, str)},
+    }
 
-    Spark's parser stops after the first value and overlooks what follows. Inside brackets it has to
-    read on, unless the extra text itself closes the bracket; such text cannot close a brace too.
+
+def _read_again(texts: pa.Array) -> pa.Array:
+    strings, given = pa.map_(pa.string(), pa.string()), texts.is_valid().to_numpy(zero_copy_only=False)
+    described = [_describe(text) for text in texts.drop_null().to_pylist()]
+    described = pa.array(described, pa.struct({"type": pa.string(), "types": strings, "texts": strings}))
+    return described.take(pa.array(given.cumsum() - 1, mask=~given))
+
+
+def _parse(text: Column) -> Column:
+    """A variant array of the values that the text holds; null if the parser refuses it.
+
+    The parser stops after the first value and overlooks what follows. Inside brackets it has to read
+    on, unless the extra text itself closes the bracket; such text cannot close a brace too.
     """
     in_braces = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
     in_brackets = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     return F.when(~text.contains("]") | in_braces.isNotNull(), in_brackets)
 
 
-def is_one_value(parsed: Column) -> Column:
-    """Whether the result of ``parse_strictly`` holds exactly one JSON value."""
-    first, second = (F.try_variant_get(parsed, f"$[{index}]", "variant") for index in (0, 1))
-    return second.isNull() & first.isNotNull()
+def _has_lone_surrogate(text: Column) -> Column:
+    """Such an escape stands for no character, and the parser would turn it into a question mark."""
+    is_lone = F.regexp_replace(text, _ESCAPED_PAIR_OR_BACKSLASH, " ").rlike(_ESCAPED_SURROGATE)
+    return text.contains("\\u") & is_lone
+
+
+def _json_type(value: Column) -> Column:
+    names = {"STRING": "string", "VOID": "null", "OBJECT": "object", "ARRAY": "array", "BOOLEAN": "boolean"}
+    by_type = F.create_map(*(F.lit(name) for pair in names.items() for name in pair))
+    name = F.coalesce(by_type[F.substring_index(F.schema_of_variant(value), "<", 1)], F.lit("number"))
+    return F.when(value.isNotNull(), name)
+
+
+@dataclass(frozen=True)
+class StrictJson:
+    """Facts about the JSON text in a column. They hold once the columns of ``steps`` are added, in order."""
+
+    column: str
+
+    def steps(self) -> dict[str, Column]:
+        text, parsed = F.col(self.column), F.col("_parsed")
+        may_exceed_limit = parsed.isNull() & (F.octet_length(text) > LOWEST_LIMIT) & ~_has_lone_surrogate(text)
+        return {
+            "_parsed": evaluated_once(F.when(~_has_lone_surrogate(text), _parse(text))),
+            "_reread": F.arrow_udf(_read_again, _REREAD)(F.when(may_exceed_limit, F.make_valid_utf8(text))),
+            "_fields": evaluated_once(self._only_value("map<string,variant>")),
+        }
+
+    def is_valid(self) -> Column:
+        """Whether the text is exactly one JSON value."""
+        return self._only_value("variant").isNotNull() | F.col("_reread").isNotNull()
+
+    def is_object(self) -> Column:
+        return F.col("_fields").isNotNull() | F.col("_reread.type").eqNullSafe("object")
 
+    def has(self, key: str) -> Column:
+        """Whether the object has this top-level key, even if it holds null."""
+        return F.col("_fields")[key].isNotNull() | F.col("_reread.types")[key].isNotNull()
 
-def object_fields(parsed: Column) -> Column:
-    """The top-level fields as a map of variants; null unless the text was exactly one object."""
-    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(parsed, "$[0]", "map<string,variant>"))
+    def holds_text(self, key: str, or_null: bool = False, or_absent: bool = False) -> Column:
+        parsed = F.schema_of_variant(F.col("_fields")[key]).isin(["STRING", "VOID"][: 1 + or_null])
+        return F.coalesce(parsed, F.col("_reread.types")[key].isin(["string", "null"][: 1 + or_null]), F.lit(or_absent))
 
+    def text(self, key: str) -> Column:
+        """The value of a key that holds a text or null."""
+        return F.coalesce(F.col("_fields")[key].cast("string"), F.col("_reread.texts")[key])
 
-def holds(field: Column, *types: str, optional: bool) -> Column:
-    """Whether a field has one of these variant types. A missing field passes if it is optional."""
-    return F.coalesce(F.schema_of_variant(field).isin(*types), F.lit(optional))
+    def integer(self, key: str) -> Column:
+        """The value of a key that holds a 64-bit integer without fraction or exponent; else null."""
+        field, written = F.col("_fields")[key], F.col("_reread.texts")[key]
+        reread = F.when((F.col("_reread.types")[key] == "number") & ~written.rlike("[.eE]"), written.try_cast("bigint"))
+        return F.when(F.schema_of_variant(field) == "BIGINT", field.try_cast("bigint")).otherwise(reread)
 
+    def key_types(self) -> Column:
+        """A map from every top-level key to the JSON type of its value."""
+        return F.coalesce(F.transform_values("_fields", lambda _, value: _json_type(value)), "_reread.types")
 
-def json_type(field: Column) -> Column:
-    """The JSON name of a variant's type."""
-    kind = F.substring_index(F.schema_of_variant(field), "<", 1)
-    return (
-        F.when(kind.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(kind))
-        .when(kind == "VOID", "null")
-        .otherwise("number")
-    )
+    def _only_value(self, as_type: str) -> Column:
+        alone = F.try_variant_get("_parsed", "$[1]", "variant").isNull()
+        return F.when(alone, F.try_variant_get("_parsed", "$[0]", as_type))

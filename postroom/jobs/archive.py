@@ -24,8 +24,8 @@ def ingest_lines(spark: SparkSession, log_lines: str, frames: str, output: str)
     archive = tables.by_date("archive", "ts")
     lines, _ = together(
         spark,
-        lambda: pin(parse_lines(LOG_LINES.read(spark, log_lines))),
-        lambda: archive.append(FRAMES.read(spark, frames).distinct(), label="start"),
+        lambda: pin(parse_lines(LOG_LINES.read(spark, log_lines, output))),
+        lambda: archive.append(FRAMES.read(spark, frames, output).distinct(), label="start"),
     )
     shipment = tables["last_shipment"].replace(line_statuses(lines, archive.read())).read()
 
@@ -44,14 +44,14 @@ def decode_log(spark: SparkSession, frames: str, output: str) -> DataFrame:
 
     Table: ``decoded``, which is returned. Reports take it in place of the frames and parse nothing.
     """
-    decoded = decode(FRAMES.read(spark, frames).distinct())
+    decoded = decode(FRAMES.read(spark, frames, output).distinct())
     listed = decoded.withColumn("key_names", F.sort_array(F.map_keys("key_types")))
     return TableFolder(spark, output)["decoded"].replace(listed).read()
 
 
 def quarantine_malformed(spark: SparkSession, frames: str, output: str) -> DataFrame:
     """Set aside the malformed messages with their reasons. Table: ``malformed``. Returns it."""
-    malformed = malformed_frames(decode_messages(FRAMES.read(spark, frames))).distinct()
+    malformed = malformed_frames(decode_messages(FRAMES.read(spark, frames, output))).distinct()
     return TableFolder(spark, output)["malformed"].replace(malformed).read()
 
 
@@ -60,7 +60,7 @@ def write_audit_trail(spark: SparkSession, frames: str, output: str) -> DataFram
 
     Table: ``audit``. Returns it.
     """
-    log = RelayLog.of(FRAMES.read(spark, frames)).stored()
+    log = RelayLog.of(FRAMES.read(spark, frames, output)).stored()
     kind = F.col("kind")
     events = F.array(
         F.when(kind == "open", "opened").when(kind == "message", "received").when(kind == "close", "closed"),
@@ -79,7 +79,7 @@ def extract_files(spark: SparkSession, frames: str, output: str) -> DataFrame:
     Tables: ``files`` with the bytes, ``bad_files``, and ``attachments``, which describes both kinds
     and is returned.
     """
-    files = pin(relayed_files(FRAMES.read(spark, frames)))
+    files = pin(relayed_files(FRAMES.read(spark, frames, output)))
     tables = TableFolder(spark, output)
     tables.replace(
         attachments=files.select(*PARCEL, "id", *FILE_FACTS),
@@ -95,7 +95,7 @@ def store_files_once(spark: SparkSession, frames: str, output: str) -> DataFrame
     Tables: ``contents`` with the bytes, ``content_index`` from parcels to contents, and ``savings``
     with the use of each content, which is returned.
     """
-    good = relayed_files(FRAMES.read(spark, frames), "ts").filter(is_good_file())
+    good = relayed_files(FRAMES.read(spark, frames, output), "ts").filter(is_good_file())
     digest = F.sha2("content", 256).alias("content_sha256")
     files = pin(good.select(*PARCEL, "id", "ts", "safe_name", "byte_count", "content", digest))
     savings = files.groupBy("content_sha256", "byte_count").agg(

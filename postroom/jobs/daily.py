@@ -82,7 +82,7 @@ def relay_one_date(
     Tables: ``statuses``, which is returned, and ``relays``.
     """
     job = DailyRelays(spark, output, capacity)
-    job.apply(with_load_date(FRAMES.read(spark, frames)).filter(F.col("load_date") == load_date), load_date)
+    job.apply(with_load_date(FRAMES.read(spark, frames, output)).filter(F.col("load_date") == load_date), load_date)
     return job.statuses()
 
 
@@ -93,7 +93,7 @@ def relay_daily(spark: SparkSession, frames: str, output: str, capacity: int = C
     """
     job = DailyRelays(spark, output, capacity)
     with workspace(spark):
-        due = with_load_date(FRAMES.read(spark, frames)).filter(F.col("load_date").cast("string") > job.last_finished())
+        due = with_load_date(FRAMES.read(spark, frames, output)).filter(F.col("load_date").cast("string") > job.last_finished())
         loads = Table(spark, scratch_folder(spark, "loads"), split_by=("date", F.col("load_date"))).replace(due)
         for load_date in sorted(loads.parts()):
             job.apply(loads.read([load_date]), date.fromisoformat(load_date))

@@ -76,8 +76,8 @@ def received_files(inbox: DataFrame) -> DataFrame:
     return files.select(*FILE, "id", "event_no", "content")
 
 
-def _inbox(spark: SparkSession, receipts: str, runs: str) -> DataFrame:
-    return accepted(client_messages(RECEIPTS.read(spark, receipts), CLIENT_RUNS.read(spark, runs)))
+def _inbox(spark: SparkSession, receipts: str, runs: str, output: str) -> DataFrame:
+    return accepted(client_messages(RECEIPTS.read(spark, receipts, output), CLIENT_RUNS.read(spark, runs, output)))
 
 
 def update_folders(spark: SparkSession, saved_files: str, receipts: str, runs: str, output: str) -> DataFrame:
@@ -86,11 +86,11 @@ def update_folders(spark: SparkSession, saved_files: str, receipts: str, runs: s
     Tables: ``folders``, with the bytes, and ``bad_files``. Receipts that have been applied before
     change nothing. Returns the listing of all folders.
     """
-    folders, clients = DownloadFolders(spark, f"{output}/folders"), CLIENT_RUNS.read(spark, runs)
+    folders, clients = DownloadFolders(spark, f"{output}/folders"), CLIENT_RUNS.read(spark, runs, output)
     inbox, _ = together(
         spark,
-        lambda: pin(_inbox(spark, receipts, runs).filter(F.col("safe_name").isNotNull()).drop("line")),
-        lambda: folders.start_with(SAVED_FILES.read(spark, saved_files), clients),
+        lambda: pin(_inbox(spark, receipts, runs, output).filter(F.col("safe_name").isNotNull()).drop("line")),
+        lambda: folders.start_with(SAVED_FILES.read(spark, saved_files, output), clients),
     )
     together(
         spark,
@@ -106,8 +106,8 @@ def keep_versions(spark: SparkSession, saved_files: str, receipts: str, runs: st
     A write starts a version unless it brings the bytes that are there already. Table:
     ``file_versions``, with the bytes. Returns it.
     """
-    saved = SAVED_FILES.read(spark, saved_files).select(*FILE, "content")
-    writes = received_files(_inbox(spark, receipts, runs)).unionByName(saved, allowMissingColumns=True)
+    saved = SAVED_FILES.read(spark, saved_files, output).select(*FILE, "content")
+    writes = received_files(_inbox(spark, receipts, runs, output)).unionByName(saved, allowMissingColumns=True)
     changes = ~F.col("digest").eqNullSafe(F.col("digest_before"))
     # A saved file has no event_no, and nulls sort first.
     numbered = scan(

@@ -48,9 +48,9 @@ def run_exchange(spark: SparkSession, requests: str, relays: str, output: str, c
     parcel it gets. Tables: ``inbox``, ``texts``, ``files``, ``bad_files``, ``still_buffered`` and
     ``rejected_requests``. Returns ``inbox``.
     """
-    queue = REQUESTS.read(spark, requests).distinct()
+    queue = REQUESTS.read(spark, requests, output).distinct()
     envelopes = pin(compose(queue))
-    copies = replicate(envelopes.drop("text", "file", "filename"), RELAYS.read(spark, relays))
+    copies = replicate(envelopes.drop("text", "file", "filename"), RELAYS.read(spark, relays, output))
     skewed = has_hot_key(copies, ["relay_id"])
     log = RelayLog(visit_frames(copies, skewed), capacity=capacity, skewed=skewed)
 

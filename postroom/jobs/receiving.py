@@ -21,7 +21,7 @@ from postroom.sources.tables import TableFolder
 
 
 def _receive(spark: SparkSession, receipts: str, runs: str, output: str, mode: str) -> DataFrame:
-    messages = client_messages(RECEIPTS.read(spark, receipts), CLIENT_RUNS.read(spark, runs), [mode])
+    messages = client_messages(RECEIPTS.read(spark, receipts, output), CLIENT_RUNS.read(spark, runs, output), [mode])
     inbox = pin(accepted(messages, count_copies=mode == LISTEN))
     tables = TableFolder(spark, output)
     put_out = texts_and_files(inbox, ARRIVAL)
@@ -50,7 +50,7 @@ def recover_files(spark: SparkSession, receipts: str, runs: str, output: str) ->
 
     Table: ``recovered_files``, with the bytes. Returns it.
     """
-    messages = client_messages(RECEIPTS.read(spark, receipts), CLIENT_RUNS.read(spark, runs))
+    messages = client_messages(RECEIPTS.read(spark, receipts, output), CLIENT_RUNS.read(spark, runs, output))
     loss = [*CLIENT_MESSAGE, "bad_event_no", "fault"]
     lost = pin(accepted(messages).dropna(subset="error").select(*CLIENT_MESSAGE, "event_no", "error").toDF(*loss))
     copies = attach(messages.filter(has_file()).select(*ARRIVAL, "id", "file", "filename"), lost, CLIENT_MESSAGE)

@@ -20,7 +20,7 @@ def replay(spark: SparkSession, frames: str, output: str, capacity: int = CAPACI
 
     Tables: ``sent``, ``still_buffered`` and ``malformed``. Returns ``sent``.
     """
-    log = RelayLog.of(FRAMES.read(spark, frames), capacity).stored()
+    log = RelayLog.of(FRAMES.read(spark, frames, output), capacity).stored()
     tables = TableFolder(spark, output)
     sent, buffered = tables.by_relay("sent"), log.with_payload(log.pending)
     together(
@@ -36,7 +36,7 @@ def deliver_to_inboxes(spark: SparkSession, frames: str, output: str, capacity:
 
     Tables: ``inbox``, ``texts``, ``files``, ``bad_files`` and ``malformed``. Returns ``inbox``.
     """
-    log = RelayLog.of(FRAMES.read(spark, frames), capacity).stored()
+    log = RelayLog.of(FRAMES.read(spark, frames, output), capacity).stored()
     tables = TableFolder(spark, output)
     inbox = tables["inbox"].replace(first_deliveries(log)).read()
     put_out = texts_and_files(opened(inbox), ["client_id", "ts", "relay_id", "seq", "ord"])
@@ -49,14 +49,14 @@ def resend_lost(spark: SparkSession, frames: str, relays: str, output: str, capa
 
     The text is that of the first copy, so the id stays the same. Table: ``resent``. Returns it.
     """
-    log = RelayLog.of(FRAMES.read(spark, frames), capacity).stored()
+    log = RelayLog.of(FRAMES.read(spark, frames, output), capacity).stored()
     messages = log.fates.dropna(subset="id").groupBy("id").agg(
         F.min(F.struct("ts", *PARCEL, "recipient")).alias("first"),
         F.bool_and(F.col("status") == "evicted").alias("is_lost"),
     )
     lost = messages.filter("is_lost").select("id", "first.*")
 
-    reachable = RELAYS.read(spark, relays).filter("reachable").select("relay_id")
+    reachable = RELAYS.read(spark, relays, output).filter("reachable").select("relay_id")
     sightings = attach(log.frames.filter("is_identify"), reachable, ["relay_id"])
     last_seen = sightings.groupBy("sender").agg(F.max(F.struct("ts", "relay_id"))).toDF("recipient", "seen")
     copies = log.with_payload(attach(lost, pin(last_seen), ["recipient"])).select(

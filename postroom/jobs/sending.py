@@ -17,8 +17,8 @@ def send_requests(spark: SparkSession, requests: str, relays: str, output: str)
     Tables: ``envelopes`` and ``rejected_requests``. Copies that are there already are not written
     again, so the job can be repeated on a queue that has grown. Returns this queue's copies.
     """
-    queue = REQUESTS.read(spark, requests).distinct()
-    copies = outgoing(queue, RELAYS.read(spark, relays))
+    queue = REQUESTS.read(spark, requests, output).distinct()
+    copies = outgoing(queue, RELAYS.read(spark, relays, output))
     tables = TableFolder(spark, output)
     together(
         spark,

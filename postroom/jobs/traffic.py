@@ -66,7 +66,7 @@ def update_hourly_traffic(spark: SparkSession, frames: str, output: str) -> Data
 
     The log must hold whole dates. Tables: ``hourly_traffic``, which is returned, and ``activity``.
     """
-    log, tables, logged_at = FRAMES.read(spark, frames), TableFolder(spark, output), F.col("logged_at")
+    log, tables, logged_at = FRAMES.read(spark, frames, output), TableFolder(spark, output), F.col("logged_at")
     for (day,) in sorted(log.select(utc_date(logged_at)).distinct().collect()):
         midnight = datetime.combine(day, time(), timezone.utc)
         load = log.filter((logged_at >= instant(midnight)) & (logged_at < instant(midnight + DAY)))
@@ -81,7 +81,7 @@ def sketch_active_users(spark: SparkSession, frames: str, output: str) -> DataFr
     Table: ``user_sketches``, one HyperLogLog sketch for each relay and date. New frames are merged
     into the stored sketches, where users that were counted before add nothing.
     """
-    users = identifies(FRAMES.read(spark, frames)).filter(F.col("sender") != "").withColumn("log_date", utc_date("ts"))
+    users = identifies(FRAMES.read(spark, frames, output)).filter(F.col("sender") != "").withColumn("log_date", utc_date("ts"))
     sketches = users.groupBy(*RELAY_DAY).agg(F.hll_sketch_agg("sender", SKETCH_BITS).alias("sketch"))
     table, merged = TableFolder(spark, output)["user_sketches"], F.hll_union_agg("sketch")
     if table.exists():

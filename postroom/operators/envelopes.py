@@ -1,13 +1,14 @@
 """Decoding the JSON envelopes in relay frames and client receipts."""
 
-from functools import cache, reduce
+from functools import lru_cache, reduce
 from operator import and_
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postroom.functions.hints import evaluated_once
-from postroom.functions.json import holds, is_one_value, json_type, object_fields, parse_strictly
+from postroom.functions.json import StrictJson
 
 FRAME = ["relay_id", "seq"]
 
@@ -45,44 +46,42 @@ def decode(rows: DataFrame) -> DataFrame:
     """
     if "key_types" in rows.columns:
         return rows
-    checks, columns = _decoder()
-    for name, value in checks.items():
+    steps, columns = _decoder(rows.sparkSession.sparkContext)
+    for name, value in steps.items():
         rows = rows.withColumn(name, value)
-    return rows.withColumns(columns).drop("_plain", "_parsed", "_fields")
+    return rows.withColumns(columns).drop(*steps.keys() - {"error"})
 
 
-@cache
-def _decoder() -> tuple[dict[str, Column], dict[str, Column]]:
-    """The checks, each of which builds on those before it, and the columns that follow from them."""
-    raw, plain, parsed, fields = F.col("raw"), F.col("_plain"), F.col("_parsed"), F.col("_fields")
+@lru_cache(maxsize=1)
+def _decoder(_: SparkContext) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The steps, each of which builds on those before it, and the columns that follow from them."""
+    raw, plain, envelope = F.col("raw"), F.col("_plain"), StrictJson("_json")
     is_message = F.col("kind") == "message"
-    types = {key: ("STRING",) if key in NEVER_NULL_KEYS else ("STRING", "VOID") for key in ENVELOPE_COLUMNS}
-    well_typed = reduce(and_, (holds(fields[key], *allowed, optional=True) for key, allowed in types.items()))
-    checks = {
-        "_plain": is_message & raw.isNotNull() & raw.rlike(PLAIN_KEEP_ALIVE),
-        "_parsed": F.when(is_message & ~plain, parse_strictly(raw)),
-        "_fields": object_fields(parsed),
-        "error": (
+    typed = (envelope.holds_text(key, or_null=key not in NEVER_NULL_KEYS, or_absent=True) for key in ENVELOPE_COLUMNS)
+    steps = {
+        "_plain": evaluated_once(is_message & raw.isNotNull() & raw.rlike(PLAIN_KEEP_ALIVE)),
+        envelope.column: F.when(is_message & ~plain, raw),
+        **envelope.steps(),
+        "error": evaluated_once(
             F.when(~is_message | plain, F.lit(None))
-            .when(fields.isNotNull(), F.when(~well_typed, "bad_type"))
-            .when(is_one_value(parsed), "not_object")
+            .when(envelope.is_object(), F.when(~reduce(and_, typed), "bad_type"))
+            .when(envelope.is_valid(), "not_object")
             .otherwise("invalid_json")
         ),
     }
 
-    sound = fields.isNotNull() & F.col("error").isNull()
-    values = {column: F.when(sound, fields[key].cast("string")) for key, column in ENVELOPE_COLUMNS.items()}
-    key_types = F.when(sound, F.transform_values(fields, lambda _, value: json_type(value)))
+    sound = envelope.is_object() & F.col("error").isNull()
+    values = {column: F.when(sound, envelope.text(key)) for key, column in ENVELOPE_COLUMNS.items()}
     columns = {
         **values,
         "sender": values["sender"].when(plain, F.substring_index(F.substring_index(raw, '"', 4), '"', -1)),
-        "key_types": key_types.when(plain, F.create_map(F.lit("sender"), F.lit("string"))),
-        "is_parcel": sound & (fields["string"].isNotNull() | fields["file"].isNotNull()),
-        "is_identify": plain | (sound & fields["sender"].isNotNull()),
+        "key_types": F.when(sound, envelope.key_types()).when(plain, F.create_map(F.lit("sender"), F.lit("string"))),
+        "is_parcel": sound & (envelope.has("string") | envelope.has("file")),
+        "is_identify": plain | (sound & envelope.has("sender")),
         "is_sentinel": is_sentinel(),
         "malformed_raw": F.when(F.col("error").isNotNull(), raw),
     }
-    return {name: evaluated_once(check) for name, check in checks.items()}, columns
+    return steps, columns
 
 
 def is_sentinel() -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postroom.functions.hints import evaluated_once
-from postroom.functions.json import holds, is_one_value, object_fields, parse_strictly
+from postroom.functions.json import StrictJson
 from postroom.operators.envelopes import FRAME
 from postroom.operators.skew import attach
 from postroom.scratch import pin
@@ -12,8 +12,10 @@ from postroom.scratch import pin
 FRAME_FIELDS = ("relay_id", "seq", "ts", "conn_id", "client_id", "kind", "raw")
 KINDS = ("open", "message", "close")
 
-# An ISO 8601 date and time with its zone, in the extended or the basic format.
+# An ISO 8601 date and time with its zone. It must have all its separators, or none.
 ISO_TIME = r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
+EXTENDED_FORM = r"\A\d{4}-\d\d-\d\dT\d\d(:\d\d)+([.,]\d+)?(Z|[+-]\d\d(:\d\d)?)\z"
+BASIC_FORM = r"\A\d{8}T[^:]+\z"
 
 
 def iso_instant(text: Column) -> Column:
@@ -23,7 +25,8 @@ def iso_instant(text: Column) -> Column:
     """
     seconds = F.lpad(F.regexp_extract(text, ISO_TIME, 6), 2, "0")
     layout = F.concat(F.lit("$1-$2-$3T$4:$5:"), seconds, F.lit(".$7"), F.lit(r"\0$8"))
-    return F.when(text.rlike(ISO_TIME), F.regexp_replace(text, F.lit(ISO_TIME), layout).try_cast("timestamp"))
+    is_iso = text.rlike(ISO_TIME) & (text.rlike(EXTENDED_FORM) | text.rlike(BASIC_FORM))
+    return F.when(is_iso, F.regexp_replace(text, F.lit(ISO_TIME), layout).try_cast("timestamp"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -32,42 +35,37 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``reason`` says what is wrong with an invalid line, whose fields are then all null. Other keys
     are ignored, and so is what ``raw`` says.
     """
-    line, parsed, fields = F.col("line"), F.col("_parsed"), F.col("_fields")
-
-    def text(name: str) -> Column:
-        return fields[name].cast("string")
-
-    def is_text(name: str) -> Column:
-        return holds(fields[name], "STRING", optional=False)
-
+    line, record = F.col("line"), StrictJson("line")
+    values = {name: record.text(name) for name in FRAME_FIELDS} | {"seq": record.integer("seq"), "ts": F.col("ts")}
     checks = {
-        "relay_id": is_text("relay_id"),
-        "seq": holds(fields["seq"], "BIGINT", optional=False),
-        "ts": F.col("ts").isNotNull(),
-        "conn_id": is_text("conn_id"),
-        "client_id": holds(fields["client_id"], "STRING", "VOID", optional=True),
-        "kind": is_text("kind") & text("kind").isin(*KINDS),
-        "raw": holds(fields["raw"], "STRING", "VOID", optional=True),
+        "relay_id": record.holds_text("relay_id"),
+        "seq": values["seq"].isNotNull(),
+        "ts": values["ts"].isNotNull(),
+        "conn_id": record.holds_text("conn_id"),
+        "client_id": record.holds_text("client_id", or_null=True, or_absent=True),
+        "kind": record.holds_text("kind") & values["kind"].isin(*KINDS),
+        "raw": record.holds_text("raw", or_null=True, or_absent=True),
     }
     unparsed = (
         F.when(line.isNull() | (F.trim(line) == ""), "blank")
-        .when(is_one_value(parsed), "not_object")
+        .when(record.is_valid(), "not_object")
         .otherwise("invalid_json")
     )
-    reason = F.when(fields.isNull(), unparsed)
+    reason = F.when(~record.is_object(), unparsed)
     for name, passes in checks.items():
         reason = reason.when(~passes, f"bad_{name}")
 
-    values = {name: text(name) for name in FRAME_FIELDS} | {"seq": fields["seq"].try_cast("bigint"), "ts": F.col("ts")}
+    steps = {
+        **record.steps(),
+        "_time": evaluated_once(record.text("ts")),
+        "ts": evaluated_once(iso_instant(F.col("_time"))),
+        "reason": evaluated_once(reason),
+    }
+    parsed = lines
+    for name, value in steps.items():
+        parsed = parsed.withColumn(name, value)
     if_valid = (F.when(F.isnull("reason"), value).alias(name) for name, value in values.items())
-    return (
-        lines.withColumn("_parsed", evaluated_once(parse_strictly(line)))
-        .withColumn("_fields", evaluated_once(object_fields(parsed)))
-        .withColumn("_time", evaluated_once(text("ts")))
-        .withColumn("ts", evaluated_once(iso_instant(F.col("_time"))))
-        .withColumn("reason", evaluated_once(reason))
-        .select(*lines.columns, *if_valid, "reason")
-    )
+    return parsed.select(*lines.columns, *if_valid, "reason")
 
 
 def line_statuses(lines: DataFrame, archive: DataFrame) -> DataFrame:

@@ -3,6 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postroom.functions.hints import evaluated_once
+from postroom.scratch import pin
+from postroom.sources.tables import WHOLE_JSON, Table
 
 
 @dataclass(frozen=True)
@@ -18,13 +23,18 @@ class Input:
         """Where this table lies in a folder that holds all of them."""
         return f"{data_dir}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
+    def read(self, spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
         """Read the table from Parquet, or from JSON lines if the path ends in .json or .jsonl.
 
-        A table that holds JSON in only a few splits is spread over all cores, because parsing the
-        texts costs more than moving them.
+        Lines that are torn or lack their key go to the table ``torn_<name>`` below a job's ``output``
+        folder; without such a folder a torn line is an error. A table that holds JSON in only a few
+        splits is spread over all cores, because parsing the texts costs more than moving them.
         """
-        rows = spark.read.schema(self.schema).format(_format_of(path)).load(path)
+        if output and _format_of(path) == "json":
+            rows = self._whole_lines(spark.read.text(path), Table(spark, f"{output}/torn_{self.name}"))
+        else:
+            rows = spark.read.schema(self.schema).options(**WHOLE_JSON).format(_format_of(path)).load(path)
+        rows = rows.select(*(field.split()[0] for field in self.schema.split(",")))
         cores = spark.sparkContext.defaultParallelism
         if self.holds_json and 2 * rows.rdd.getNumPartitions() < cores:
             return rows.repartition(cores, *self.key)
@@ -35,8 +45,18 @@ class Input:
         return self.read(spark, self.path_in(data_dir))
 
     def watch(self, spark: SparkSession, folder: str, options: dict[str, int]) -> DataFrame:
-        """Read the files that arrive in a folder as a stream."""
-        return spark.readStream.schema(self.schema).options(**options).format(_format_of(folder)).load(folder)
+        """Read the files that arrive in a folder as a stream. A torn JSON line is an error."""
+        reader = spark.readStream.schema(self.schema).options(**WHOLE_JSON, **options)
+        return reader.format(_format_of(folder)).load(folder)
+
+    def _whole_lines(self, lines: DataFrame, torn: Table) -> DataFrame:
+        row = F.from_json("value", f"{self.schema}, _corrupt_record string", WHOLE_JSON | {"mode": "PERMISSIVE"})
+        rows = lines.filter(F.trim("value") != "").select("value", evaluated_once(row).alias("row"))
+        lacks_key = F.exists(F.array(*(F.isnull(f"row.{name}") for name in self.key)), lambda is_null: is_null)
+        line = F.when(lacks_key | F.isnotnull("row._corrupt_record"), F.col("value"))
+        rows = pin(rows.select("row.*", line.alias("torn_line")))
+        torn.append_new(rows.select("torn_line").dropna().distinct(), ["torn_line"])
+        return rows.filter(F.isnull("torn_line"))
 
 
 def _format_of(path: str) -> str:

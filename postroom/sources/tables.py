@@ -1,16 +1,16 @@
-"""Output tables that change in whole steps.
+"""Output tables: plain Parquet or JSON-lines folders that a failed or repeated job leaves right.
 
-Spark's own overwrite deletes the old files before the new ones exist, and its append repeats rows
-when a job is run again. Here every write goes to a new folder and counts only once a small file in
-``_commits`` names it. A failed write changes nothing, a labelled write happens once, a table can be
-rewritten from its own rows, and nothing is ever deleted.
+Spark's own overwrite deletes the old files before the new ones exist, and its append repeats rows when a
+job is run again. Here a write goes to a hidden folder, is recorded in a small state file, and then has its
+files moved into place; if that is interrupted, the next use of the table finishes it. Files of earlier runs
+that a write replaces are moved to ``_retired``, and files that no write made are never touched.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import closing
-from functools import cached_property, partial
+from collections.abc import Callable, Collection, Sequence
+from contextlib import closing, suppress
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,14 +22,31 @@ from postroom.session import together
 
 WHOLE = ""
 
+# By default the JSON reader turns a line with a long text, like any that it cannot parse, into nulls.
+WHOLE_JSON = {"maxStringLen": str(2**31 - 1), "mode": "FAILFAST"}
+
+_FILE_PREFIX = "write-"
+# These are written in turn, so one of them is always complete.
+_STATE_FILES = ("_state-0", "_state-1")
+
+
+def batch_label(stream: str, batch: int) -> str:
+    """The label of a micro-batch. A table remembers only the latest one of each stream."""
+    return f"{stream}#{batch}"
+
+
+def _series_and_number(label: str) -> tuple[str, int]:
+    series, _, number = label.partition("#")
+    return series, int(number or 0)
+
 
 class Table:
-    """A table with one writer at a time.
+    """A table that one job uses at a time; others read its folder as any Spark source.
 
-    ``split_by`` gives the name and value of the folders that the rows are divided into, such as a
-    date. Those parts can be read and replaced on their own. They are listed in memory, so the value
-    must not grow with the number of rows. With ``many_parts`` a write first rebalances its rows,
-    which gives a small part one file and still spreads a large one over many tasks.
+    A write with a ``label`` happens only once. ``split_by`` gives the name and value of the folders that
+    the rows are divided into, such as a date. Those parts can be read and replaced on their own. They are
+    listed in memory, so the value must not grow with the number of rows. With ``many_parts`` a write first
+    rebalances its rows, which gives a small part one file and still spreads a large one over many tasks.
     """
 
     def __init__(
@@ -45,42 +62,41 @@ class Table:
         self.split_by = split_by
         self.many_parts = many_parts
         self.file_format = file_format
-        self._known_commits: dict[str, dict] = {}
+        self._own_prefix = f"{_FILE_PREFIX}{uuid.uuid4().hex[:12]}-"
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self._commits)
+        """Whether any write has been recorded."""
+        return bool(self._recorded())
 
     def labels(self) -> list[str]:
-        """The labels of the finished writes, oldest first."""
-        return [name.partition("-")[2] for name in self._commits if "-" in name]
+        """The labels of the finished writes; for micro-batches, just their streams."""
+        return list(self._state().get("labels", ()))
 
     def has(self, label: str | None) -> bool:
         """Whether a write with this label has finished."""
-        return label in self.labels()
+        if label is None:
+            return False
+        series, number = _series_and_number(label)
+        return self._state().get("labels", {}).get(series, -1) >= number
 
     def parts(self) -> set[str]:
         """The values of ``split_by`` that have rows, as text."""
-        return {part for part, _ in self._live_folders()}
+        return set(self._state().get("folders", ()))
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts that these rows belong to."""
         return {row[0] for row in rows.select(self.split_by[1].cast("string")).distinct().collect()}
 
-    def folders(self, parts: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the current rows. All other data folders are safe to remove."""
-        return [folder for part, folder in self._live_folders() if parts is None or part in parts]
-
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all parts or only of the given ones."""
-        if not self.exists():
+        """The current rows, of all parts or only of the given ones. They can be used until they are replaced."""
+        if not (state := self._state()):
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        newest = self._read_commit(self._commits[-1])
-        schema = StructType.fromJson(newest["schema"])
-        reader = self.spark.read.schema(schema).format(newest["format"])
-        return reader.load(self.folders(parts))
+        chosen = [folder for part, folder in state["folders"].items() if parts is None or part in parts]
+        reader = self.spark.read.schema(StructType.fromJson(state["schema"])).format(state["format"])
+        reader = reader.options(**WHOLE_JSON, pathGlobFilter=f"{_FILE_PREFIX}*")
+        return reader.load([f"{self.path}/{folder}" for folder in chosen])
 
     def read_if_written(self) -> DataFrame | None:
         """The current rows, or None before the first write."""
@@ -116,72 +132,91 @@ class Table:
         The two are written side by side. If the job stops between their commits, it starts again from
         the old state and finds the results done.
         """
-        _, commit = together(self.spark, write_results, lambda: self._prepare(rows, label, drops=parts))
-        commit()
+        _, state = together(self.spark, write_results, lambda: self._stage(rows, label, drops=parts))
+        self._commit(state)
 
     def _write(self, rows: DataFrame, label: str | None, drops: Collection[str] | None) -> "Table":
         if not self.has(label):
-            self._prepare(rows, label, drops)()
+            self._commit(self._stage(rows, label, drops))
         return self
 
-    def _prepare(self, rows: DataFrame, label: str | None, drops: Collection[str] | None) -> Callable[[], None]:
-        number = f"{len(self._commits):08d}"
-        commit = {
+    def _stage(self, rows: DataFrame, label: str | None, drops: Collection[str] | None) -> dict:
+        """Write the rows out of sight, and return the state that the table will have with them."""
+        before, write, schema = self._state(), f"{self._own_prefix}{uuid.uuid4().hex[:12]}", rows.schema
+        if self.split_by is None:
+            writer = rows.write
+        else:
+            name, value = self.split_by
+            rows = rows.withColumn(name, value)
+            writer = (rows.hint("rebalance", name) if self.many_parts else rows).write.partitionBy(name)
+        writer.format(self.file_format).save(f"{self.path}/_staged/{write}")
+
+        folders = before.get("folders", {})
+        kept = {part: folder for part, folder in folders.items() if drops is not None and part not in drops}
+        added = self._children(f"_staged/{write}") if self.split_by else [WHOLE]
+        return {
+            "number": before.get("number", 0) + 1,
             "format": self.file_format,
-            "schema": rows.schema.jsonValue(),
-            "adds": self._write_files(rows, f"{number}-{uuid.uuid4().hex[:8]}"),
-            "drops": None if drops is None else sorted(drops),
+            "schema": schema.jsonValue(),
+            "labels": before.get("labels", {}) | dict([_series_and_number(label)] if label else []),
+            "folders": kept | {unquote(folder.partition("=")[2]): folder for folder in added},
+            "write": write,
+            "added": added,
+            "dropped": [folder for part, folder in folders.items() if part not in kept],
         }
-        return partial(self._write_commit, number if label is None else f"{number}-{label}", commit)
 
-    def _write_files(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        if self.split_by is None:
-            rows.write.format(self.file_format).save(f"{self.path}/{folder}")
-            return {WHOLE: folder}
-        name, value = self.split_by
-        rows = rows.withColumn(name, value)
-        rows = rows.hint("rebalance", name) if self.many_parts else rows
-        rows.write.partitionBy(name).format(self.file_format).save(f"{self.path}/{folder}")
-        return {unquote(child.partition("=")[2]): f"{folder}/{child}" for child in self._children(folder)}
-
-    def _live_folders(self) -> Iterator[tuple[str, str]]:
-        dropped: set[str] = set()
-        for name in reversed(self._commits):
-            commit = self._read_commit(name)
-            for part, folder in commit["adds"].items():
-                if part not in dropped:
-                    yield part, f"{self.path}/{folder}"
-            if commit["drops"] is None:
-                return
-            dropped.update(commit["drops"])
-
-    @cached_property
-    def _commits(self) -> list[str]:
-        return self._children("_commits")
+    def _commit(self, state: dict) -> None:
+        if self._state().get("number", 0) + 1 != state["number"]:
+            raise OSError(f"Another writer has changed {self.path}")
+        with closing(self._files.create(self._locate(_STATE_FILES[state["number"] % 2]), True)) as stream:
+            stream.write(json.dumps(state).encode())
+        self._publish(state)
+
+    def _recorded(self) -> dict:
+        """The state after the latest write; empty before the first."""
+        state = {}
+        for file in filter(self._files.exists, map(self._locate, _STATE_FILES)):
+            with closing(self._files.open(file)) as stream, suppress(json.JSONDecodeError):
+                state = max(state, json.loads(bytes(stream.readAllBytes())), key=lambda one: one.get("number", 0))
+        return state
+
+    def _state(self) -> dict:
+        """The recorded state, once its files are in place."""
+        state = self._recorded()
+        if state and self._files.exists(self._locate(f"_staged/{state['write']}")):
+            self._publish(state)
+        return state
+
+    def _publish(self, state: dict) -> None:
+        write = state["write"]
+        for folder in state["dropped"]:
+            for name in self._children(folder):
+                if name.startswith(_FILE_PREFIX) and not name.startswith(write):
+                    self._retire(folder, name)
+        for folder in state["added"]:
+            for name in self._children(f"_staged/{write}/{folder}"):
+                self._move(f"_staged/{write}/{folder}/{name}", folder, f"{write}-{name}")
+        self._retire("_staged", write)
+
+    def _retire(self, folder: str, name: str) -> None:
+        """Only what this very object wrote is deleted, such as a stream's state of the batch before."""
+        if name.startswith(self._own_prefix):
+            self._files.delete(self._locate(f"{folder}/{name}"), True)
+        else:
+            self._move(f"{folder}/{name}", f"_retired/{folder}", name)
+
+    def _move(self, source: str, folder: str, name: str) -> None:
+        self._files.mkdirs(self._locate(folder))
+        if not self._files.rename(self._locate(source), self._locate(f"{folder}/{name}")):
+            raise OSError(f"Could not move {source} within {self.path}")
 
     def _locate(self, relative: str):
         return self._hadoop_path(f"{self.path}/{relative}")
 
     def _children(self, folder: str) -> list[str]:
-        if not self._files.exists(self._locate(folder)):
-            return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._locate(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def _read_commit(self, name: str) -> dict:
-        if name not in self._known_commits:
-            with closing(self._files.open(self._locate(f"_commits/{name}"))) as stream:
-                self._known_commits[name] = json.loads(bytes(stream.readAllBytes()))
-        return self._known_commits[name]
-
-    def _write_commit(self, name: str, commit: dict) -> None:
-        draft, final = self._locate(f"_commits/_{uuid.uuid4().hex}"), self._locate(f"_commits/{name}")
-        with closing(self._files.create(draft, False)) as stream:
-            stream.write(json.dumps(commit).encode())
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise OSError(f"Another writer has changed {self.path}")
-        self._commits.append(name)
-
 
 class TableFolder:
     """The tables of one job, by name."""
@@ -201,10 +236,10 @@ class TableFolder:
         """A table that is divided by the UTC date of a timestamp column."""
         return Table(self.spark, f"{self.path}/{name}", ("date", utc_date(ts)))
 
-    def by_relay(self, name: str) -> Table:
-        """A table of JSON lines with one folder for each relay."""
+    def by_relay(self, name: str, file_format: str = "json") -> Table:
+        """A table with one folder for each relay."""
         relay = ("relay", F.col("relay_id"))
-        return Table(self.spark, f"{self.path}/{name}", relay, many_parts=True, file_format="json")
+        return Table(self.spark, f"{self.path}/{name}", relay, many_parts=True, file_format=file_format)
 
     def replace(self, **tables: DataFrame) -> None:
         """Replace several plain tables side by side."""

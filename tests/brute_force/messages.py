@@ -28,7 +28,10 @@ def strict_json(text):
             raise ValueError("repeated key")
         return dict(pairs)
 
-    return json.loads(text or "", object_pairs_hook=no_repeats, parse_constant=int)
+    value = json.loads(text or "", object_pairs_hook=no_repeats, parse_constant=int)
+    if re.search("[\ud800-\udfff]", json.dumps(value, ensure_ascii=False)):
+        raise ValueError("lone surrogate")
+    return value
 
 
 def check(raw):

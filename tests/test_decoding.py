@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from postroom.functions.files import base64_symbols, from_base64, safe_name, to_base64
 from postroom.functions.ids import stable_uuid
 from postroom.operators.envelopes import decode
-from postroom.operators.log_lines import iso_instant
+from postroom.operators.log_lines import iso_instant, parse_lines
 from tests import made_up
 from tests.brute_force.messages import KEYS, check, clean
 from tests.rows import HOUR, SECOND, START, assert_same_rows, tuples
@@ -67,6 +67,38 @@ def test_a_long_text_is_decoded_whole(spark):
     assert messages(spark, [json.dumps({"string": text})]).first().text == text
 
 
+def test_no_limit_of_the_parser_makes_a_message_malformed(spark):
+    deep = '[{"k":' * 20_000 + '"]"' + "}]" * 20_000
+    extras = {
+        f'"deep": {deep}': None,
+        f'"number": -{"7" * 5000}.5': None,
+        f'"{"k" * 60_000}": null': None,
+        f'"deep": {deep}, "file": 1': "bad_type",
+        f'"deep": {deep}, "deep": 1': "invalid_json",
+        f'"deep": {deep[:-1]}': "invalid_json",
+        f'"deep": [{deep}, NaN]': "invalid_json",
+        f'"deep": [{deep}, "\\ud800"]': "invalid_json",
+        f'"deep": {deep}}} {{': "invalid_json",
+    }
+    errors = {f'{{"sender": "\\u00e9", "string": null, {extra}}}': error for extra, error in extras.items()}
+    errors[deep] = "not_object"
+    decoded = messages(spark, errors).select("raw", "error", "sender", "is_parcel", F.array_size(F.map_keys("key_types")))
+    assert_same_rows(decoded, [(*row, *((None, False, None) if row[1] else ("é", True, 3))) for row in errors.items()])
+
+
+def test_a_log_line_beyond_the_limits_keeps_its_frame(spark):
+    frame = ("r0", 5, START, "c1", None, "message", "{}")
+    lines = [(made_up.log_line(frame, big=10**2000, **change),) for change in ({}, {"seq": 5.0}, {"seq": "5"})]
+    parsed = parse_lines(spark.createDataFrame(lines, "line string")).drop("line")
+    assert_same_rows(parsed, [(*frame, None), *[(*[None] * 7, "bad_seq")] * 2])
+
+
+def test_half_a_surrogate_pair_is_a_bad_escape(spark):
+    senders = {r"\ud83d\uDE00": "😀", r"\\ud800": r"\ud800", r"\ud800": None, r"\\\uDC00": None, r"\\ud83d\ude00": None}
+    decoded = messages(spark, [f'{{"sender": "{escaped}"}}' for escaped in senders]).select("sender", "error")
+    assert_same_rows(decoded, [(sender, None if sender else "invalid_json") for sender in senders.values()])
+
+
 def test_paths_are_reduced_to_safe_names(spark):
     names = {
         "a.txt": "a.txt",
@@ -106,7 +138,10 @@ def test_only_real_times_with_a_zone_are_instants(spark):
         "2025-03-10T00:00:00Z": START,
         "2025-03-10T05:30:00.25+05:30": START + SECOND // 4,
         "2025-03-10T00:00:00.123456789Z": START + 123456,
-        "2025-03-09T23:00:00,5-0100": START + SECOND // 2,
+        "20250309T230000,5-0100": START + SECOND // 2,
+        "2025-03-09T23:00:00-0100": None,
+        "2025-0310T12:0000Z": None,
+        "20250310T12:00:00Z": None,
         "2025-03-10T03:00+02": START + HOUR,
         "20250310T010000Z": START + HOUR,
         "2025-03-10T00:00:00": None,

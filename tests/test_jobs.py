@@ -39,7 +39,7 @@ def test_sending_twice_writes_each_copy_once_with_the_same_ids(run, written, odd
     results = [tuples(run(sending.send_requests, "requests", "relays")) for _ in range(2)]
     assert_same_rows(*results)
 
-    files = tmp_path.glob("envelopes/*/relay=*/*.json")
+    files = tmp_path.glob("envelopes/relay=*/*.json")
     lines = [(file.parent.name, json.loads(line)) for file in files for line in file.read_bytes().splitlines()]
     assert {(folder, line["relay_id"]) for folder, line in lines} == {
         ("relay=r0", "r0"), ("relay=r1", "r1"), ("relay=r%2F2", "r/2")
@@ -82,11 +82,11 @@ def test_a_folder_is_sent_byte_for_byte(spark, tmp_path):
     assert len({uuid.UUID(row.id) for row in sent}) == len(files)
 
 
-def test_a_second_replay_replaces_the_first(run, written, odd_tables):
+def test_a_second_replay_replaces_the_first(spark, run, written, odd_tables, tmp_path):
     run(relaying.replay, "frames")
     run(relaying.replay, "frames", capacity=3)
     model = relays.run(odd_tables, 3)
-    assert written("sent").count() == len(model.sent)
+    assert spark.read.json(f"{tmp_path}/sent").count() == len(model.sent)
     buffered = [(*parcel.key, parcel.raw) for parcel in model.queued if parcel.status == "pending"]
     assert_same_rows(written("still_buffered", "relay_id", "parcel_seq", "raw"), buffered)
     assert_same_rows(written("malformed"), EXPECTED["quarantine_frames"](odd_tables))

@@ -4,13 +4,14 @@ import json
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from postroom.scratch import pin, scratch_folder, workspace
 from postroom.session import together
 from postroom.sources.inputs import FAILURES
-from postroom.sources.tables import Table
+from postroom.sources.tables import Table, batch_label
 from tests.rows import assert_same_rows
 
 
@@ -48,12 +49,33 @@ def test_a_failed_or_unfinished_write_changes_nothing(open_table, rows):
     assert_same_rows(open_table().read(), [("a", 1)])
 
 
-def test_replacing_a_table_deletes_no_file(open_table, rows, tmp_path):
-    (tmp_path / "notes.txt").write_text("mine")
+def test_replacing_a_table_retires_its_old_files_and_leaves_others_alone(open_table, rows, tmp_path):
     open_table().replace(rows(("a", 1)))
-    before = set(tmp_path.rglob("*"))
-    assert_same_rows(open_table().replace(rows(("b", 2))).read(), [("b", 2)])
-    assert before < set(tmp_path.rglob("*"))
+    before = {file.name for file in tmp_path.glob("folder=a/write-*")}
+    (tmp_path / "folder=a/notes.txt").write_text("mine")
+    assert_same_rows(open_table().replace(rows(("a", 2))).read(), [("a", 2)])
+    assert before and before == {file.name for file in tmp_path.glob("_retired/folder=a/write-*")}
+    assert (tmp_path / "folder=a/notes.txt").read_text() == "mine"
+
+
+def test_a_plain_reader_sees_each_row_once_and_no_history_piles_up(spark, open_table, rows, tmp_path):
+    table = open_table()
+    for batch in [0, 1, 2, 2, 1]:
+        table.replace_parts(["a"], rows(("a", batch), ("b", batch)), batch_label("stream", batch))
+    plain = spark.read.format(table.file_format).load(str(tmp_path)).select("part", "number")
+    assert_same_rows(plain, [("a", 2), ("b", 0), ("b", 1), ("b", 2)])
+    assert table.labels() == ["stream"]
+    assert len(list(tmp_path.glob("_state*"))) == 2 and not list(tmp_path.glob("_*/*"))
+
+
+def test_a_write_that_stops_while_its_files_are_moved_is_finished_later(open_table, rows, monkeypatch):
+    open_table().replace(rows(("a", 1), ("b", 2)))
+    table = open_table()
+    moves = iter([table._move] * 3)
+    monkeypatch.setattr(table, "_move", lambda *places: next(moves)(*places))
+    with pytest.raises(StopIteration):
+        table.replace(rows(("a", 3), ("c", 4)), label="once")
+    assert_same_rows(open_table().replace(rows(), label="once").read(), [("a", 3), ("c", 4)])
 
 
 def test_an_unwritten_table_cannot_be_read(open_table):
@@ -67,6 +89,15 @@ def test_inputs_may_be_json_lines(spark, tmp_path):
     assert_same_rows(FAILURES.read(spark, str(path)), [("007", 5, "c1")])
 
 
+def test_torn_json_lines_are_set_aside_or_refused(spark, tmp_path):
+    path, torn = tmp_path / "failures.jsonl", ['{"relay_id": "r0", "se', '{"relay_id": "r0"}']
+    path.write_text("\n".join([*torn, "", json.dumps({"conn_id": "c1", "relay_id": "007", "seq": 5})]))
+    assert_same_rows(FAILURES.read(spark, str(path), str(tmp_path)), [("007", 5, "c1")])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/torn_failures"), [(line,) for line in torn])
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        FAILURES.read(spark, str(path)).collect()
+
+
 def test_working_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert scratch_folder(spark, "anything").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -43,13 +43,13 @@ CRASHES = {
 def rough_ride():
     """Make backfills cut their input anywhere, repeat the row at each cut, and crash once."""
     doomed, current = set(), threading.local()
-    write_commit = Table._write_commit
+    commit = Table._commit
 
-    def failing_commit(table, name, commit):
+    def failing_commit(table, state):
         if table.path in doomed:
             doomed.remove(table.path)
             raise OSError("made-up failure")
-        write_commit(table, name, commit)
+        commit(table, state)
 
     def rough_backfill(rows, position, job, file_format="parquet"):
         spark = rows.sparkSession
@@ -77,7 +77,7 @@ def rough_ride():
         return tuples(getattr(streams, name)(spark, folder))
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Table, "_write_commit", failing_commit)
+        patch.setattr(Table, "_commit", failing_commit)
         patch.setattr(streams, "backfill", rough_backfill)
         yield run
 
@@ -120,15 +120,14 @@ def test_an_id_is_remembered_across_restarts_and_forgotten_later(spark, tmp_path
 
 
 def test_the_senders_volumes_describe_the_envelopes_on_disk(spark, odd_rows, odd_tables, tmp_path):
-    for number in range(2):
-        write_rows(tmp_path / "queue" / str(number), "requests", odd_rows["requests"][number::2])
-    folders = (str(tmp_path / name) for name in ("output", "state"))
-    sending.run_sender(
-        spark, str(tmp_path / "queue"), f"{odd_tables}/relays.parquet", *folders, Pace(files_per_batch=1)
-    )
-    envelopes = Table(spark, str(tmp_path / "output/envelopes"))
-    assert len(envelopes.labels()) == 2
-    assert_same_rows(sending.sent_volume(envelopes.read()), EXPECTED["send_stream_job"](odd_tables))
+    queue, output, state = (str(tmp_path / name) for name in ("queue", "output", "state"))
+    for numbers in ([0, 1], [2]):
+        for number in numbers:
+            write_rows(f"{queue}/{number}", "requests", odd_rows["requests"][number::3])
+        sending.run_sender(spark, queue, f"{odd_tables}/relays.parquet", output, state, Pace(files_per_batch=1))
+    assert len(list(Path(output).glob("envelopes/relay=*"))) == 3
+    envelopes = spark.read.json(f"{output}/envelopes")
+    assert_same_rows(sending.sent_volume(envelopes), EXPECTED["send_stream_job"](odd_tables))
 
 
 def test_a_job_that_keeps_running_picks_up_files_and_ends_when_stopped(spark, odd_rows, odd_tables, tmp_path):
