@@ -1,57 +1,74 @@
 """A folder of whole files as a table.
 
-Spark's ``binaryFile`` source leaves out empty files and names that start with a dot or an
-underscore. A sender must not, so tasks list and read the files through Arrow's file systems.
+Spark's ``binaryFile`` source leaves out empty files and names that start with a dot or an underscore.
+A sender must not, so the folder is listed through Spark's own file system and tasks read it through Arrow.
 """
 
+import re
+from collections.abc import Iterator
+from itertools import islice
+
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postroom.scratch import pin
+from postroom.scratch import scratch_folder
 
 BYTES_PER_TASK = 128 * 2**20
 BYTES_PER_BATCH = 16 * 2**20
 BYTES_TO_OPEN_A_FILE = 2**16
-NAMES_PER_BATCH = 10_000
+NAMES_PER_PAGE = 100_000
+
+_LISTING = "path string, size bigint"
+
+
+def _resolve(spark: SparkSession, folder: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).resolvePath(path)
+
+
+def arrow_uri(spark: SparkSession, folder: str) -> str:
+    """Arrow's name for the existing folder that Spark means by this path, with defaults and mounts applied."""
+    return re.sub("^s3[an]:", "s3:", _resolve(spark, folder).toUri().toASCIIString())
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path`` and ``size`` of every file below a folder. Tasks list one level of folders at a time."""
+def _walk(files, folder, prefix: str = "") -> Iterator[dict]:
+    entries = files.listStatusIterator(folder)
+    while entries.hasNext():
+        entry = entries.next()
+        path = prefix + entry.getPath().getName()
+        if entry.isDirectory():
+            yield from _walk(files, entry.getPath(), f"{path}/")
+        else:
+            yield {"path": path, "size": entry.getLen()}
 
-    def list_folders(batches):
-        files, root = fs.FileSystem.from_uri(folder)
-        for batch in batches:
-            for path in batch["path"].to_pylist():
-                entries = files.get_file_info(fs.FileSelector(path or root))
-                found = [
-                    {"path": entry.path, "size": entry.size or 0, "is_file": entry.is_file}
-                    for entry in entries
-                    if entry.type in (fs.FileType.File, fs.FileType.Directory)
-                ]
-                yield from pa.Table.from_pylist(found).to_batches(NAMES_PER_BATCH)
 
-    folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
-    found = None
-    while found is None or not folders.isEmpty():
-        level = pin(folders.mapInArrow(list_folders, "path string, size bigint, is_file boolean"))
-        found = level if found is None else found.unionByName(level)
-        folders = level.filter(~F.col("is_file")).repartition("path")
-    return found.filter("is_file").drop("is_file")
+def list_files(spark: SparkSession, folder: str, page_size: int = NAMES_PER_PAGE) -> DataFrame:
+    """The ``path`` within a folder and the ``size`` of every file below it. One page of names is held at a time."""
+    root, listing = _resolve(spark, folder), scratch_folder(spark, "listing")
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    # The local file system would hide files that are named like its checksums.
+    entries = _walk(files.getRaw() if files.getScheme() == "file" else files, root)
+    listed = False
+    while page := list(islice(entries, page_size)):
+        spark.createDataFrame(pa.Table.from_pylist(page), _LISTING).write.mode("append").parquet(listing)
+        listed = True
+    return spark.read.schema(_LISTING).parquet(*[listing] * listed)
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path`` and ``content`` of every file below a folder, given as an absolute path or a URI."""
+    """The full ``path`` and the ``content`` of every file below a folder."""
+    uri = arrow_uri(spark, folder)
 
     def read_contents(batches):
-        files, _ = fs.FileSystem.from_uri(folder)
+        files, root = fs.FileSystem.from_uri(uri)
         held, size = [], 0
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        for path in (f"{root}/{path}" for batch in batches for path in batch["path"].to_pylist()):
             with files.open_input_stream(path, compression=None) as stream:
                 held.append({"path": path, "content": stream.readall()})
-            size += len(held[-1]["content"])
-            if size >= BYTES_PER_BATCH or len(held) == NAMES_PER_BATCH:
+            size += len(held[-1]["content"]) + BYTES_TO_OPEN_A_FILE
+            if size >= BYTES_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(held)
                 held, size = [], 0
         if held:
