@@ -15,8 +15,6 @@ from postroom.operators.skew import attach
 from postroom.scratch import pin
 from postroom.session import together
 
-LABEL_ITERATIONS = 3
-
 # Being connected costs a relay about this many messages, so users without any are spread out too.
 IDLE_LOAD = 0.25
 
@@ -27,7 +25,7 @@ def plan_placement(
     """One row for each user and assigned relay, with its ``slot`` and its ``role`` as 'home' or 'guest'.
 
     ``messages`` counts the user's logged messages that would have gone through that relay. The plan
-    uses the ``relay_count`` busiest reachable relays, by default as many as carry traffic now.
+    uses the ``relay_count`` busiest reachable relays, by default all of them.
     """
     spark = frames.sparkSession
     pool, (users, ties) = together(spark, lambda: _pool(frames, relays, relay_count), lambda: _network(frames))
@@ -45,10 +43,10 @@ def plan_placement(
 
 def _pool(frames: DataFrame, relays: DataFrame, relay_count: int | None) -> DataFrame:
     """The relays to use, numbered from 0 by ``relay_no``. They are few enough for one task to number."""
-    traffic = pin(frames.groupBy("relay_id").count())
+    traffic = frames.groupBy("relay_id").count()
     busiest_first = [F.desc_nulls_last("count"), F.asc("relay_id")]
     candidates = relays.filter("reachable").join(traffic, "relay_id", "left")
-    chosen = candidates.orderBy(*busiest_first).limit(relay_count or traffic.count())
+    chosen = candidates if relay_count is None else candidates.orderBy(*busiest_first).limit(relay_count)
     return pin(chosen.select("relay_id", (F.row_number().over(Window.orderBy(*busiest_first)) - 1).alias("relay_no")))
 
 
@@ -82,19 +80,24 @@ def _with_circle(users: DataFrame, ties: DataFrame) -> DataFrame:
     """Label propagation. A tie to a host of many pulls weakly, so that a hub does not gather everyone.
 
     Each user holds on to their own label as hard as any one peer pulls, or two friends would swap
-    labels for ever.
+    labels for ever. As pulls are mutual, every label ends up fixed or alternating between two; the
+    propagation runs until then, and the lower of the two counts.
     """
     pull = (F.col("weight") / F.col("host_peers")).cast("decimal(24, 9)").alias("pull")
     both_ways = ties.select("guest", "host", pull).union(ties.select("host", "guest", pull))
     pulls = both_ways.toDF("user_name", "peer", "pull")
     pulls = pin(pulls.union(pulls.groupBy("user_name").agg(F.col("user_name").alias("peer"), F.max("pull"))))
-    labels = None
-    for _ in range(LABEL_ITERATIONS):
-        offers = pulls.withColumn("circle", F.col("peer")) if labels is None else attach(pulls, labels, ["peer"])
+    labels = pin(pulls.select("peer", F.col("peer").alias("circle"), F.col("peer").alias("before")).distinct())
+    while True:
+        offers = attach(pulls, labels.select("peer", "circle"), ["peer"])
         votes = offers.groupBy("user_name", "circle").agg(F.sum("pull").alias("pull"))
-        winner = F.min(F.struct(-F.col("pull"), "circle"))["circle"]
-        labels = pin(votes.groupBy("user_name").agg(winner).toDF("peer", "circle"))
-    labelled = users.join(labels.toDF("user_name", "circle"), "user_name", "left")
+        winners = votes.groupBy("user_name").agg(F.min(F.struct(-F.col("pull"), "circle"))["circle"])
+        history = labels.select("peer", "circle", "before").toDF("peer", "before", "long_before")
+        labels = pin(winners.toDF("peer", "circle").join(history, "peer"))
+        if labels.filter(F.col("circle") != F.col("long_before")).isEmpty():
+            break
+    circles = labels.select("peer", F.least("circle", "before")).toDF("user_name", "circle")
+    labelled = users.join(circles, "user_name", "left")
     return pin(labelled.withColumn("circle", F.coalesce("circle", "user_name")))
 
 
