@@ -27,8 +27,6 @@ CAPACITY = 100
 
 PARCEL = ["relay_id", "parcel_seq"]
 
-_UTC = pa.timestamp("us", "UTC")
-
 # The functions that run inside tasks travel with them, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,17 +38,15 @@ def shared_buffer(queued: DataFrame, capacity: int = CAPACITY, skewed: bool = Tr
     status is 'drained', 'evicted' or 'pending', and ``end_seq`` is the frame that ended the wait.
     """
     _check(capacity)
-    sliced = slice_hot_keys(queued, ["relay_id"], ["parcel_seq"]) if skewed else None
-    slices = queued.withColumn(SLICE, F.lit(UNSLICED)) if sliced is None else sliced
+    numbers = queued.select(*PARCEL, "drain_seq")
+    sliced = slice_hot_keys(numbers, ["relay_id"], ["parcel_seq"]) if skewed else None
+    slices = numbers.withColumn(SLICE, F.lit(UNSLICED)) if sliced is None else sliced
     schema = slices.schema.toNullable().add("evicted_seq", "long").add("_held", "boolean")
     settled = slices.groupBy("relay_id", SLICE).applyInArrow(lambda parcels: _settle(parcels, capacity), schema)
-    if sliced is None:
-        return _with_status(settled.drop(SLICE, "_held"))
-
-    settled = pin(settled)
-    outlasts = F.col("_held") & (F.col(SLICE) != UNSLICED)
-    later = settled.filter(outlasts).drop("evicted_seq").join(_later_evictions(settled, capacity), PARCEL, "left")
-    return _with_status(settled.filter(~outlasts).unionByName(later).drop(SLICE, "_held"))
+    if sliced is not None:
+        settled = pin(settled)
+        settled = settled.unionByName(_later_evictions(settled, capacity), allowMissingColumns=True)
+    return _with_status(queued.join(settled.select(*PARCEL, "evicted_seq").dropna(), PARCEL, "left"))
 
 
 def recipient_buffers(queued: DataFrame, capacity: int = CAPACITY, skewed: bool = True) -> DataFrame:
@@ -109,9 +105,7 @@ def _later_evictions(settled: DataFrame, capacity: int) -> DataFrame:
 
 def _settle(parcels: pa.Table, capacity: int) -> pa.Table:
     """Add ``evicted_seq``, and ``_held`` for parcels that are there when the last one arrives."""
-    # Spark hands timestamps over in the session's time zone, but takes them back only in UTC.
-    in_utc = (field.with_type(_UTC) if pa.types.is_timestamp(field.type) else field for field in parcels.schema)
-    parcels = parcels.cast(pa.schema(in_utc)).sort_by("parcel_seq")
+    parcels = parcels.sort_by("parcel_seq")
     seqs, count = parcels["parcel_seq"].to_numpy(), len(parcels)
     gone_by = np.searchsorted(seqs, parcels["drain_seq"].fill_null(NEVER).to_numpy(), side="right")
 

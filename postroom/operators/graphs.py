@@ -116,14 +116,24 @@ def follow_chains(moves: DataFrame) -> DataFrame:
     has, for each ``item`` and each other ``node`` reached, ``origin``, the fewest ``hops`` and the
     earliest arrival ``at``.
 
-    An item whose moves fit one task is settled in a single pass in time order, however long its
-    chains are. The moves of larger items are joined hop by hop, across all tasks.
+    Most items are passed on by none who got them from the origin, and one aggregate settles those. Another
+    item whose moves fit one task is settled in a single pass in time order, however long its chains are.
+    The moves of larger items are joined hop by hop, across all tasks.
     """
     moves = pin(moves.filter(F.col("target") != F.col("origin")).select("item", "origin", "at", "source", "target"))
+    from_origin = F.col("source") == F.col("origin")
+    handed = moves.filter(from_origin).groupBy("item", "origin", F.col("target").alias("node"))
+    direct = pin(handed.agg(F.lit(1).cast("bigint").alias("hops"), F.min("at").alias("at")))
+    last_moves = moves.filter(~from_origin).groupBy("item", "source").agg(F.max("at")).toDF("item", "node", "last")
+    passed_on = direct.join(last_moves, ["item", "node"]).filter(F.col("last") > F.col("at"))
+    passed_on = pin(passed_on.select("item").distinct())
+    direct, moves = attach(direct, passed_on, ["item"], "left_anti"), pin(attach(moves, passed_on, ["item"]))
+
     sliced = slice_hot_keys(moves, ["item"], ["at"])
     small = moves if sliced is None else sliced.filter(F.col(SLICE) == UNSLICED).drop(SLICE)
     in_order = small.repartition("item").sortWithinPartitions("item", "at")
     reached = in_order.mapInArrow(_sweep, "item string, origin string, node string, hops bigint, at bigint")
+    reached = reached.unionByName(direct)
     if sliced is None:
         return reached
     return reached.unionByName(_spread_by_hops(pin(sliced.filter(F.col(SLICE) != UNSLICED).drop(SLICE))))
@@ -147,9 +157,12 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _spread_by_hops(moves: DataFrame) -> DataFrame:
-    """Extend only the chains that have just reached a node earlier than any shorter chain did."""
+    """Extend only the chains that have just reached a node earlier than any shorter chain did.
+
+    A move is dropped once it has been used, or is no later than every chain that can still grow.
+    """
     place = ["item", "origin", "node"]
-    usable = moves.filter(F.col("source") == F.col("origin"))
+    usable, moves = (moves.filter((F.col("source") == F.col("origin")) == wanted) for wanted in (True, False))
     best = None
     for hops in count(1):
         arrivals = usable.withColumnRenamed("target", "node").groupBy(*place).agg(F.min("at").alias("at"))
@@ -162,4 +175,8 @@ def _spread_by_hops(moves: DataFrame) -> DataFrame:
             return reached
         best = pin(reached.groupBy(*place).agg(F.min("at").alias("at"), F.min("hops").alias("hops")))
         holders = frontier.select("item", F.col("node").alias("source"), F.col("at").alias("since"))
-        usable = attach(moves, holders, ["item", "source"]).filter(F.col("at") > F.col("since"))
+        soonest = frontier.groupBy("item").agg(F.min("at").alias("soonest"))
+        in_time = attach(moves, soonest, ["item"]).filter(F.col("at") > F.col("soonest"))
+        is_usable = F.coalesce(F.col("at") > F.col("since"), F.lit(False)).alias("is_usable")
+        marked = pin(attach(in_time, holders, ["item", "source"], "left").select(*moves.columns, is_usable))
+        usable, moves = (marked.filter(F.col("is_usable") == wanted).drop("is_usable") for wanted in (True, False))

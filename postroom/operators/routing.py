@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postroom.operators.ordered import following, greatest_before, least_after, scan, total
+from postroom.operators.skew import task_count
 
 NEVER = 2**63 - 1
 MAILBOX = ["relay_id", "recipient"]
@@ -97,7 +98,7 @@ def live_deliveries(parcels: DataFrame, spans: DataFrame, skewed: bool = True) -
     ranges = ranges.agg((F.min("_number") + 1).alias("_first"), F.max("_number").alias("_last")).filter(first <= last)
     # One connection may receive most parcels, and one name may have most connections, so tasks share the ranges.
     runs = ranges.withColumn("_first", F.explode(F.sequence(first, last, F.lit(PARCELS_PER_RUN))))
-    runs = runs.repartition(spans.sparkSession.sparkContext.defaultParallelism, "from_seq", "_first")
+    runs = runs.repartition(task_count(spans.sparkSession), "from_seq", "_first")
     numbers = F.sequence(first, F.least(first + (PARCELS_PER_RUN - 1), last))
     received = runs.select(*spans.columns, F.explode(numbers).alias("_number"))
     numbered = timelines.filter(~is_edge).select(*parcels.columns, "_number")

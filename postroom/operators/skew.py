@@ -33,6 +33,11 @@ def rows_per_task(spark: SparkSession, total_rows: int) -> int:
     return max(wanted, total_rows // MAX_SLICES, 1)
 
 
+def task_count(spark: SparkSession) -> int:
+    """Among how many tasks to spread rows that will multiply, so that adaptive execution must not merge them."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _estimated_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` of each ``_key_hash``, from a sample that is just large enough to show the hot keys."""
     fraction = min(SAMPLES_PER_TASK / rows_per_task(rows.sparkSession, 0), 1.0)

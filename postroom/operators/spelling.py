@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postroom.operators.ordered import Running, scan
-from postroom.operators.skew import attach
+from postroom.operators.skew import attach, task_count
 from postroom.scratch import pin
 
 
@@ -33,7 +33,7 @@ def _patterns(words: DataFrame) -> DataFrame:
     at, letter = F.col("at"), F.col("letter")
     # An empty letter marks the end, so that there is a place for a hole behind the last one.
     spelled = F.array_append(F.regexp_extract_all("word", F.lit("(?s)."), 0), "")
-    spread = words.repartition(words.sparkSession.sparkContext.defaultParallelism, "word_no")
+    spread = words.repartition(task_count(words.sparkSession), "word_no")
     letters = spread.withColumn("length", F.length("word")).select(
         "word_no", "is_known", "length", F.posexplode(spelled).alias("at", "letter")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postroom.functions.files import byte_count
 from postroom.operators.envelopes import decode_messages, distinct_parcels
+from postroom.operators.skew import attach
 from postroom.scratch import pin
 
 # Ranks are off by at most one part in this many.
@@ -50,11 +51,15 @@ def relay_overlap(frames: DataFrame, least_overlap: float = 0.06) -> DataFrame:
     grow with the log. Sketches are compared only for relays that share enough of those hashes.
     """
     parcels = decode_messages(frames).filter("is_parcel").dropna(subset="id")
-    hashes = pin(parcels.select("relay_id", F.xxhash64("id").alias("hash")).distinct())
+    hashes = pin(parcels.select("relay_id", F.shiftrightunsigned(F.xxhash64("id"), 1).alias("hash")))
     sketches = pin(hashes.groupBy("relay_id").agg(F.theta_sketch_agg("hash", OVERLAP_SKETCH_BITS).alias("sketch")))
 
+    # The sketch tells below which value a relay has twice the hashes wanted, and only those are shuffled.
+    cutoff = 2.0**64 * CANDIDATE_HASHES / F.theta_sketch_estimate("sketch")
+    cutoffs = sketches.select("relay_id", cutoff.alias("cutoff"))
+    low = attach(hashes, cutoffs, ["relay_id"]).filter(F.col("hash") < F.col("cutoff")).distinct()
     nth = F.row_number().over(Window.partitionBy("relay_id").orderBy("hash"))
-    lowest = hashes.withColumn("nth", nth).filter(F.col("nth") <= CANDIDATE_HASHES)
+    lowest = low.withColumn("nth", nth).filter(F.col("nth") <= CANDIDATE_HASHES)
     lowest = lowest.select("relay_id", "hash", F.max("nth").over(Window.partitionBy("relay_id")))
     sharing = lowest.toDF("relay_a", "hash", "kept_a").join(lowest.toDF("relay_b", "hash", "kept_b"), "hash")
     candidates = (
