@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 
-from postroom.jobs import archive, daily, downloads, exchange, receiving, relaying, sending, traffic
+from postroom.jobs import archive, daily, downloads, exchange, receiving, relaying, repair, sending, traffic
 from postroom.plans.catalog import REPORTS
 from postroom.scratch import workspace
 from postroom.session import build_session
@@ -33,12 +33,16 @@ COMMANDS = (
     sending.send_folder,
     relaying.replay,
     relaying.deliver_to_inboxes,
+    relaying.trace_deliveries,
     relaying.resend_lost,
+    repair.repair_statuses,
+    repair.compact_log,
     daily.relay_one_date,
     daily.relay_daily,
     receiving.poll,
     receiving.listen,
     receiving.recover_files,
+    receiving.recover_unheard,
     downloads.update_folders,
     downloads.keep_versions,
     exchange.run_exchange,
@@ -80,6 +84,7 @@ def _moment(text: str) -> datetime:
 
 _OPTION_TYPES = {
     str: {},
+    str | None: {},
     int: {"type": int},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     datetime | None: {"type": _moment, "metavar": "ISO_TIME"},

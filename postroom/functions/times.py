@@ -1,6 +1,6 @@
 """UTC calendar arithmetic that gives the same answers in every session time zone."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(micros(moment - EPOCH)))
 
 
+def midnight(day: date) -> Column:
+    """A timestamp literal for the start of a UTC date."""
+    return instant(datetime.combine(day, time(), timezone.utc))
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """``end`` minus ``start`` in microseconds; negative if a clock stepped back."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from postroom.functions.times import utc_date
+from postroom.functions.times import DAY, midnight, utc_date
 from postroom.operators.buffer import CAPACITY, PARCEL
-from postroom.operators.memory import RelayMemory, compact
+from postroom.operators.memory import RelayMemory
+from postroom.operators.routing import NEVER
 from postroom.operators.skew import attach
 from postroom.scratch import pin, scratch_folder, workspace
 from postroom.sources.inputs import FRAMES
@@ -30,6 +31,23 @@ def with_load_date(frames: DataFrame) -> DataFrame:
     return dated.drop("_starts")
 
 
+def _in_ranges(ranges: list[Row]) -> Column:
+    """A filter that Parquet can apply, and that finds a frame's range among the sorted ones by bisection."""
+    relay_id, middle = F.col("relay_id"), len(ranges) // 2
+    if len(ranges) > 1:
+        is_lower = relay_id < ranges[middle].relay_id
+        return (is_lower & _in_ranges(ranges[:middle])) | (~is_lower & _in_ranges(ranges[middle:]))
+    return (relay_id == ranges[0].relay_id) & F.col("seq").between(*ranges[0][1:]) if ranges else F.lit(False)
+
+
+def frames_of_date(frames: DataFrame, load_date: date) -> DataFrame:
+    """The frames with this ``load_date``. They are one range of ``seq`` for each relay, to which the scan is held."""
+    ts, seq, next_day = F.col("ts"), F.col("seq"), midnight(load_date + DAY)
+    last = F.coalesce(F.min(F.when(ts >= next_day, seq)) - 1, F.lit(NEVER))
+    ranges = frames.filter(ts >= midnight(load_date)).groupBy("relay_id").agg(F.min(seq), last)
+    return frames.filter((ts < next_day) & _in_ranges(sorted(ranges.collect())))
+
+
 class DailyRelays:
     """The tables ``statuses``, of all parcels, and ``relays``, with the connections and buffers.
 
@@ -61,7 +79,8 @@ class DailyRelays:
             raise ValueError(f"A date after {label} has been applied already.")
 
         with workspace(self.spark):
-            log = RelayMemory(self._relays.read_if_written()).resume(frames, self.capacity)
+            memory = RelayMemory(self._relays.read_if_written())
+            log = memory.resume(frames, self.capacity)
             fates = log.fates.select(*PARCEL, "status", "end_seq")
             inserted_on = today
             if self._statuses.exists():
@@ -70,7 +89,7 @@ class DailyRelays:
             updated_on = F.when(F.col("status") == PENDING, inserted_on).otherwise(today)
             rows = fates.withColumns({"inserted_on": inserted_on, "updated_on": updated_on})
             self._relays.replace_after(
-                lambda: self._statuses.replace_parts([PENDING], rows, label), compact(log, log.pending), label
+                lambda: self._statuses.replace_parts([PENDING], rows, label), memory.compact(log, log.pending), label
             )
 
 
@@ -82,7 +101,7 @@ def relay_one_date(
     Tables: ``statuses``, which is returned, and ``relays``.
     """
     job = DailyRelays(spark, output, capacity)
-    job.apply(with_load_date(FRAMES.read(spark, frames, output)).filter(F.col("load_date") == load_date), load_date)
+    job.apply(frames_of_date(FRAMES.read(spark, frames, output), load_date), load_date)
     return job.statuses()
 
 
@@ -93,7 +112,8 @@ def relay_daily(spark: SparkSession, frames: str, output: str, capacity: int = C
     """
     job = DailyRelays(spark, output, capacity)
     with workspace(spark):
-        due = with_load_date(FRAMES.read(spark, frames, output)).filter(F.col("load_date").cast("string") > job.last_finished())
+        dated = with_load_date(FRAMES.read(spark, frames, output))
+        due = dated.filter(F.col("load_date").cast("string") > job.last_finished())
         loads = Table(spark, scratch_folder(spark, "loads"), split_by=("date", F.col("load_date"))).replace(due)
         for load_date in sorted(loads.parts()):
             job.apply(loads.read([load_date]), date.fromisoformat(load_date))

@@ -12,6 +12,7 @@ from postroom.operators.skew import attach
 from postroom.scratch import pin
 from postroom.session import together
 from postroom.sources.inputs import CLIENT_RUNS, RECEIPTS, SAVED_FILES
+from postroom.sources.ledgers import WASTE_LIMIT, Ledger
 from postroom.sources.tables import Table
 
 FILE = ["client_id", "file_name"]
@@ -19,14 +20,15 @@ NO_RUN = "unknown"
 
 
 class DownloadFolders:
-    """A table with the current bytes of each client's files.
+    """A ledger with the current bytes of each client's files.
 
-    It is divided by the day on which the client started. A folder changes only while its client
-    runs, so an update rewrites a few recent days and leaves the rest alone.
+    It is divided by the day on which the client started. A folder changes only while its client runs, so an
+    update looks up names in a few recent days, and writes the bytes of none but its own files.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, split_by=("started", F.col("started_on")))
+        self._ledger = Ledger(self.table, payload=["content"])
 
     def start_with(self, saved: DataFrame, runs: DataFrame) -> None:
         """Fill a new table with the files that were there before. An existing table is left alone."""
@@ -37,18 +39,22 @@ class DownloadFolders:
                 "writes": F.lit(0).cast("bigint"),
                 "was_saved": F.lit(True),
             }
-            self.table.replace(_with_start(saved.select(*FILE, "content").withColumns(untouched), runs))
+            files = _with_start(saved.select(*FILE, "content").withColumns(untouched), runs)
+            self._ledger.change(None, _described(files))
 
-    def apply(self, inbox: DataFrame, runs: DataFrame) -> None:
-        """Write the good files of opened parcels. Those up to a name's last write have been applied."""
-        files = _with_start(received_files(inbox), runs)
-        parts = self.table.parts_of(files) | {NO_RUN}
+    def apply(self, inbox: DataFrame, runs: DataFrame, waste_limit: float = WASTE_LIMIT) -> None:
+        """Write the good files of stored, opened parcels. Those up to a name's last write have been applied."""
+        files, replaced = _with_start(received_files(inbox), runs), None
         if self.table.exists():
-            stored = self.table.read(parts).select(*FILE, F.col("event_no").alias("applied"), "writes", "was_saved")
+            entries = self.table.read(self.table.parts_of(files) | {NO_RUN})
+            named = attach(entries, pin(files.select(*FILE).distinct()), FILE, "left_semi")
+            stored = pin(self._ledger.balance(named).drop("content", "sign"))
+            before = stored.select(*FILE, F.col("event_no").alias("applied"), "writes", "was_saved")
             is_new = F.isnull("applied") | (F.col("event_no") > F.col("applied"))
-            files = pin(attach(files, stored, FILE, "left").filter(is_new))
+            files = attach(files, before, FILE, "left").filter(is_new)
             if files.isEmpty():
                 return
+            replaced = stored.join(files.select(*FILE).distinct(), FILE, "left_semi")
         else:
             files = files.withColumns({"writes": F.lit(0), "was_saved": F.lit(False)})
         latest = files.groupBy(*FILE, "started_on").agg(
@@ -56,13 +62,17 @@ class DownloadFolders:
             (F.count("*") + F.coalesce(F.max("writes"), F.lit(0))).alias("writes"),
             F.coalesce(F.max("was_saved"), F.lit(False)).alias("was_saved"),
         )
-        self.table.upsert(latest.select(*FILE, "latest.*", "writes", "was_saved", "started_on"), FILE, parts)
+        written = _described(latest.select(*FILE, "latest.*", "writes", "was_saved", "started_on"))
+        self._ledger.change(replaced, written, waste_limit=waste_limit)
 
     def listing(self) -> DataFrame:
         """Each file with its size and checksum, and whether it was 'kept', 'inserted' or 'replaced'."""
         action = F.when(F.col("writes") == 0, "kept").when(F.col("was_saved"), "replaced").otherwise("inserted")
-        facts = {"action": action, "byte_count": byte_count("content"), "content_md5": F.md5("content")}
-        return self.table.read().withColumns(facts)
+        return self._ledger.read().withColumn("action", action)
+
+
+def _described(files: DataFrame) -> DataFrame:
+    return files.withColumns({"byte_count": byte_count("content"), "content_md5": F.md5("content")})
 
 
 def _with_start(files: DataFrame, runs: DataFrame) -> DataFrame:
@@ -83,8 +93,8 @@ def _inbox(spark: SparkSession, receipts: str, runs: str, output: str) -> DataFr
 def update_folders(spark: SparkSession, saved_files: str, receipts: str, runs: str, output: str) -> DataFrame:
     """Merge the files that clients accept into their download folders.
 
-    Tables: ``folders``, with the bytes, and ``bad_files``. Receipts that have been applied before
-    change nothing. Returns the listing of all folders.
+    Tables: ``folders``, with one row and the bytes for each file, and ``bad_files``. Receipts that
+    have been applied before change nothing. Returns the listing of all folders.
     """
     folders, clients = DownloadFolders(spark, f"{output}/folders"), CLIENT_RUNS.read(spark, runs, output)
     inbox, _ = together(
@@ -94,7 +104,7 @@ def update_folders(spark: SparkSession, saved_files: str, receipts: str, runs: s
     )
     together(
         spark,
-        lambda: folders.apply(inbox, clients),
+        lambda: folders.apply(inbox, clients, waste_limit=0),
         lambda: Table(spark, f"{output}/bad_files").append_new(bad_files(inbox, ARRIVAL), ["client_id", "event_no"]),
     )
     return folders.listing()
@@ -108,23 +118,20 @@ def keep_versions(spark: SparkSession, saved_files: str, receipts: str, runs: st
     """
     saved = SAVED_FILES.read(spark, saved_files, output).select(*FILE, "content")
     writes = received_files(_inbox(spark, receipts, runs, output)).unionByName(saved, allowMissingColumns=True)
+    writes = pin(writes.withColumns({"digest": F.sha2("content", 256), "write": F.monotonically_increasing_id()}))
     changes = ~F.col("digest").eqNullSafe(F.col("digest_before"))
     # A saved file has no event_no, and nulls sort first.
     numbered = scan(
-        writes.withColumn("digest", F.sha2("content", 256)),
+        writes.drop("content"),
         FILE,
         ["event_no"],
         {"digest_before": previous("digest")},
         {"version_no": total(changes.cast("int")), "to_event_no": following(F.when(changes, F.col("event_no")))},
+        stored=True,
     )
-    versions = numbered.filter(changes).select(
-        *FILE,
-        F.col("version_no").cast("int"),
-        "id",
-        F.col("event_no").alias("from_event_no"),
-        "to_event_no",
-        byte_count("content").alias("byte_count"),
-        F.md5("content").alias("content_md5"),
-        "content",
+    with_bytes = writes.select("write", "content").join(numbered.filter(changes).hint("shuffle_hash"), "write")
+    span = F.col("event_no").alias("from_event_no"), "to_event_no"
+    versions = _described(with_bytes).select(
+        *FILE, F.col("version_no").cast("int"), "id", *span, "byte_count", "content_md5", "content"
     )
     return Table(spark, f"{output}/file_versions").replace(versions).read()

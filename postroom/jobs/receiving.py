@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postroom.operators.attachments import decode_files, has_file, is_good_file
+from postroom.operators.attachments import FILE_FACTS, decode_files, has_file, is_good_file
 from postroom.operators.client_output import texts_and_files, without_files
+from postroom.operators.deafness import deaf_connections, is_heard, with_hazard
 from postroom.operators.inbox import (
     ARRIVAL,
+    CLIENT_CONNECTION,
     CLIENT_MESSAGE,
     LISTEN,
     POLL,
     accepted,
     client_messages,
+    listened_messages,
     malformed_receipts,
 )
 from postroom.operators.skew import attach
@@ -60,3 +63,29 @@ def recover_files(spark: SparkSession, receipts: str, runs: str, output: str) ->
     recovered = good.groupBy(*loss).agg(F.min_by(copy, "event_no").alias("copy")).select(*loss, "copy.*")
     names = {"fault": "error", "event_no": "good_event_no", "relay_id": "good_relay_id"}
     return TableFolder(spark, output)["recovered_files"].replace(recovered.withColumnsRenamed(names)).read()
+
+
+def recover_unheard(spark: SparkSession, receipts: str, runs: str, output: str) -> DataFrame:
+    """Recover the messages that listeners without error handling miss, because a bad one ends their reading.
+
+    Tables: ``deaf_connections`` with the fatal message and its cause; the recovered ``texts``, ``files`` and
+    ``bad_files``; and ``recovered``, which describes the first copy of each missed id and is returned.
+    """
+    listened = listened_messages(RECEIPTS.read(spark, receipts, output), CLIENT_RUNS.read(spark, runs, output))
+    contents = ("line", *FILE_FACTS, "content", "filename", "file")
+    raw = F.when(F.col("hazard").isNotNull(), F.col("raw")).alias("raw")
+    messages = pin(with_hazard(listened).select(*ARRIVAL, "conn_no", "id", "hazard", raw, *contents))
+    placed = attach(messages, deaf_connections(messages), CLIENT_CONNECTION, "left")
+
+    ids = placed.dropna(subset="id").groupBy(*CLIENT_MESSAGE)
+    missed = ids.agg(F.min("event_no").alias("event_no"), F.bool_or(is_heard()).alias("heard")).filter(~F.col("heard"))
+    firsts = placed.filter(~is_heard()).join(missed, ["client_id", "event_no"], "left_semi")
+    recovered = pin(firsts.select(*ARRIVAL, "id", "deaf_event_no", "cause", *contents).distinct())
+    fatal = placed.filter(F.col("event_no") == F.col("deaf_event_no"))
+    tables = TableFolder(spark, output)
+    tables.replace(
+        deaf_connections=fatal.select(*CLIENT_CONNECTION, "relay_id", "deaf_event_no", "cause", "raw").distinct(),
+        recovered=without_files(recovered),
+        **texts_and_files(recovered, ARRIVAL),
+    )
+    return tables["recovered"].read()

@@ -1,53 +1,91 @@
 """Jobs that work out what the relays do with their whole logs."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postroom.operators.attachments import FILE_FACTS
 from postroom.operators.buffer import CAPACITY, PARCEL
 from postroom.operators.client_output import opened, texts_and_files
 from postroom.operators.envelopes import malformed_frames
-from postroom.operators.inbox import first_deliveries
+from postroom.operators.inbox import WRITE_ORDER, first_deliveries
 from postroom.operators.relay import RelayLog
 from postroom.operators.skew import attach
 from postroom.scratch import pin
 from postroom.session import together
-from postroom.sources.inputs import FRAMES, RELAYS
+from postroom.sources.inputs import FAILURES, FRAMES, RELAYS
 from postroom.sources.tables import TableFolder
 
 
-def replay(spark: SparkSession, frames: str, output: str, capacity: int = CAPACITY) -> DataFrame:
-    """Produce everything that the relays send in answer to their logs.
+def _open_log(spark: SparkSession, frames: str, failures: str | None, output: str, capacity: int) -> RelayLog:
+    log = RelayLog.of(FRAMES.read(spark, frames, output), capacity)
+    return log.despite(FAILURES.read(spark, failures, output)) if failures else log.stored()
+
+
+def _write_sent(log: RelayLog, deliveries: DataFrame, tables: TableFolder) -> DataFrame:
+    sent, (texts, buffered) = tables.by_relay("sent"), log.sent_and_buffered(deliveries)
+    together(tables.spark, lambda: sent.replace(texts), lambda: tables.replace(still_buffered=buffered))
+    return sent.read()
+
+
+def _write_inboxes(log: RelayLog, deliveries: DataFrame, tables: TableFolder) -> DataFrame:
+    inbox = tables["inbox"].replace(first_deliveries(log, deliveries)).read()
+    tables.replace(**texts_and_files(opened(inbox), ["client_id", "ts", *WRITE_ORDER]))
+    return inbox
+
+
+def _write(log: RelayLog, deliveries: DataFrame, output: str, *writers: Callable) -> list[DataFrame]:
+    """Run the writers, and set the malformed messages aside meanwhile."""
+    tables = TableFolder(log.frames.sparkSession, output)
+    actions = (partial(write, log, deliveries, tables) for write in writers)
+    return together(tables.spark, *actions, lambda: tables.replace(malformed=malformed_frames(log.frames)))[:-1]
+
+
+def replay(
+    spark: SparkSession, frames: str, output: str, capacity: int = CAPACITY, failures: str | None = None
+) -> DataFrame:
+    """Produce everything that the relays send in answer to their logs, but for any recorded ``failures``.
 
     Tables: ``sent``, ``still_buffered`` and ``malformed``. Returns ``sent``.
     """
-    log = RelayLog.of(FRAMES.read(spark, frames, output), capacity).stored()
-    tables = TableFolder(spark, output)
-    sent, buffered = tables.by_relay("sent"), log.with_payload(log.pending)
-    together(
-        spark,
-        lambda: sent.replace(log.sent()),
-        lambda: tables.replace(still_buffered=buffered, malformed=malformed_frames(log.frames)),
-    )
-    return sent.read()
+    log = _open_log(spark, frames, failures, output, capacity)
+    return _write(log, log.deliveries, output, _write_sent)[0]
 
 
-def deliver_to_inboxes(spark: SparkSession, frames: str, output: str, capacity: int = CAPACITY) -> DataFrame:
-    """Work out every client's inbox from the relays' logs alone, taking all clients for listeners.
+def deliver_to_inboxes(
+    spark: SparkSession, frames: str, output: str, capacity: int = CAPACITY, failures: str | None = None
+) -> DataFrame:
+    """Work out every client's inbox from the relays' logs and any ``failures``, taking all clients for listeners.
 
     Tables: ``inbox``, ``texts``, ``files``, ``bad_files`` and ``malformed``. Returns ``inbox``.
     """
-    log = RelayLog.of(FRAMES.read(spark, frames, output), capacity).stored()
-    tables = TableFolder(spark, output)
-    inbox = tables["inbox"].replace(first_deliveries(log)).read()
-    put_out = texts_and_files(opened(inbox), ["client_id", "ts", "relay_id", "seq", "ord"])
-    tables.replace(**put_out, malformed=malformed_frames(log.frames))
-    return inbox
+    log = _open_log(spark, frames, failures, output, capacity)
+    return _write(log, log.deliveries, output, _write_inboxes)[0]
+
+
+def trace_deliveries(
+    spark: SparkSession, frames: str, failures: str, output: str, capacity: int = CAPACITY
+) -> DataFrame:
+    """Replay the relays with their failed writes, and follow what really went out into the clients' inboxes.
+
+    Writes the tables of both ``replay`` and ``deliver_to_inboxes``. Returns each text sent with its
+    ``client_id``, whether that client ``accepted`` it, and if so what it put out.
+    """
+    log, place = _open_log(spark, frames, failures, output, capacity), WRITE_ORDER
+    deliveries = pin(log.deliveries)
+    sent, inbox = _write(log, deliveries, output, _write_sent, _write_inboxes)
+    put_out = opened(inbox).select(*place, F.lit(True).alias("accepted"), "line", *FILE_FACTS)
+    addressed = sent.join(deliveries.select(*place, "client_id"), place, "left")
+    return addressed.join(put_out, place, "left").fillna({"accepted": False})
 
 
 def resend_lost(spark: SparkSession, frames: str, relays: str, output: str, capacity: int = CAPACITY) -> DataFrame:
     """Write each message whose copies were all evicted for the reachable relay that saw its recipient last.
 
-    The text is that of the first copy, so the id stays the same. Table: ``resent``. Returns it.
+    The text is that of the first copy, so the id stays the same. A message without such a relay is kept
+    too, with the ``reason`` 'no_recipient' or 'recipient_not_seen'. Table: ``resent``. Returns it.
     """
     log = RelayLog.of(FRAMES.read(spark, frames, output), capacity).stored()
     messages = log.fates.dropna(subset="id").groupBy("id").agg(
@@ -59,7 +97,8 @@ def resend_lost(spark: SparkSession, frames: str, relays: str, output: str, capa
     reachable = RELAYS.read(spark, relays, output).filter("reachable").select("relay_id")
     sightings = attach(log.frames.filter("is_identify"), reachable, ["relay_id"])
     last_seen = sightings.groupBy("sender").agg(F.max(F.struct("ts", "relay_id"))).toDF("recipient", "seen")
-    copies = log.with_payload(attach(lost, pin(last_seen), ["recipient"])).select(
-        "id", "recipient", F.col("ts").alias("sent_at"), "seen.relay_id", F.col("seen.ts").alias("last_seen"), "raw"
-    )
+    reason = F.when(F.isnull("recipient"), "no_recipient").when(F.isnull("seen"), "recipient_not_seen")
+    target = "seen.relay_id", F.col("seen.ts").alias("last_seen"), reason.alias("reason")
+    placed = log.with_payload(attach(lost, pin(last_seen), ["recipient"], "left"))
+    copies = placed.select("id", "recipient", F.col("ts").alias("sent_at"), *target, "raw")
     return TableFolder(spark, output)["resent"].replace(copies).read()

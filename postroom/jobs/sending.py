@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postroom.functions.files import byte_count
-from postroom.operators.compose import envelope, outgoing, rejected_requests, unpack_envelope, with_envelope
+from postroom.operators.compose import (
+    envelope,
+    is_unreadable,
+    outgoing,
+    rejected_requests,
+    unpack_envelope,
+    with_envelope,
+)
 from postroom.session import together
 from postroom.sources.folders import read_files
 from postroom.sources.inputs import RELAYS, REQUESTS
@@ -15,17 +22,19 @@ def send_requests(spark: SparkSession, requests: str, relays: str, output: str)
     """Write each queued request's envelope for every reachable relay that it lists.
 
     Tables: ``envelopes`` and ``rejected_requests``. Copies that are there already are not written
-    again, so the job can be repeated on a queue that has grown. Returns this queue's copies.
+    again, so the job can be repeated on a queue that has grown. Returns this queue's copies as written.
     """
-    queue = REQUESTS.read(spark, requests, output).distinct()
-    copies = outgoing(queue, RELAYS.read(spark, relays, output))
-    tables = TableFolder(spark, output)
+    queue, tables, request = REQUESTS.read(spark, requests, output), TableFolder(spark, output), ["request_id"]
+    copies = outgoing(queue.filter(~is_unreadable()).dropDuplicates(request), RELAYS.read(spark, relays, output))
+    outbox = tables.by_relay("envelopes")
+    is_first_run = not outbox.exists()
     together(
         spark,
-        lambda: tables.by_relay("envelopes").append_new(copies, ["request_id", "url_no"]),
-        lambda: tables["rejected_requests"].append_new(rejected_requests(queue), ["request_id"]),
+        lambda: outbox.append_new(copies, [*request, "url_no"]),
+        lambda: tables["rejected_requests"].append_new(rejected_requests(queue).distinct(), request),
     )
-    return unpack_envelope(copies)
+    written = outbox.read() if is_first_run else outbox.read().join(queue.select(*request), request, "left_semi")
+    return unpack_envelope(written)
 
 
 def send_folder(spark: SparkSession, folder: str, sender: str, recipient: str, output: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Stored summaries of the relays' traffic."""
 
-from datetime import datetime, time, timezone
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postroom.functions.times import DAY, HOUR, instant, period_start, utc_date
+from postroom.functions.times import DAY, HOUR, midnight, period_start, utc_date
 from postroom.operators.envelopes import distinct_frames, identifies, message_bytes
+from postroom.scratch import scratch_folder, workspace
 from postroom.sources.inputs import FRAMES
-from postroom.sources.tables import TableFolder
+from postroom.sources.tables import Table, TableFolder
 
 RELAY_HOUR = ["relay_id", "hour_start"]
 RELAY_DAY = ["relay_id", "log_date"]
@@ -22,10 +23,11 @@ SKETCH_BITS = 14
 
 
 def _activity(frames: DataFrame) -> DataFrame:
-    """The share of each connection and sender in each hour."""
+    """The share of each connection and sender in each hour, by the UTC date on which it was logged."""
     hour_start, raw_bytes = period_start("ts", HOUR).alias("hour_start"), message_bytes().alias("raw_bytes")
-    once = distinct_frames(frames, hour_start, "conn_id", "sender", "is_parcel", "error", raw_bytes)
-    return once.groupBy(*RELAY_HOUR, "conn_id", "sender").agg(
+    load_date = utc_date("logged_at").alias("load_date")
+    once = distinct_frames(frames, load_date, hour_start, "conn_id", "sender", "is_parcel", "error", raw_bytes)
+    return once.groupBy("load_date", *RELAY_HOUR, "conn_id", "sender").agg(
         F.count("*").alias("frame_count"),
         F.count_if("is_parcel").alias("parcels"),
         F.count("error").alias("malformed"),
@@ -42,8 +44,8 @@ def _hourly(activity: DataFrame) -> DataFrame:
     )
 
 
-def apply_traffic_load(frames: DataFrame, label: str, tables: TableFolder) -> None:
-    """Add one load of frames to the hourly table and correct every hour that it touches.
+def _apply_load(load: DataFrame, label: str, tables: TableFolder) -> None:
+    """Add the activity of one load to the hourly table and correct every hour that it touches.
 
     Counts of different connections and users cannot be added up. So the job also keeps ``activity``,
     and counts the touched hours again from there.
@@ -51,27 +53,37 @@ def apply_traffic_load(frames: DataFrame, label: str, tables: TableFolder) -> No
     hourly, activity = (tables.by_date(name, "hour_start") for name in ("hourly_traffic", "activity"))
     if hourly.has(label):
         return
-    touched = frames.select(F.unix_seconds(period_start("ts", HOUR)), utc_date("ts").cast("string")).distinct()
+    touched = load.select(F.unix_seconds("hour_start"), utc_date("hour_start").cast("string")).distinct()
     date_of_hour = dict(touched.collect())
     is_touched, dates = F.unix_seconds("hour_start").isin(list(date_of_hour)), set(date_of_hour.values())
 
-    rows = _hourly(activity.append(_activity(frames), label).read(dates).filter(is_touched))
+    rows = _hourly(activity.append(load, label).read(dates).filter(is_touched))
     if hourly.exists():
         rows = rows.unionByName(hourly.read(dates).filter(~is_touched))
     hourly.replace_parts(dates, rows, label)
 
 
+def _logged_outside(days: set[date]) -> Column:
+    """A filter that Parquet can apply, with one range for each run of consecutive days."""
+    firsts, lasts = (sorted(day for day in days if day + step not in days) for step in (-DAY, DAY))
+    outside = F.lit(True)
+    for first, last in zip(firsts, lasts):
+        outside &= (F.col("logged_at") < midnight(first)) | (F.col("logged_at") >= midnight(last + DAY))
+    return outside
+
+
 def update_hourly_traffic(spark: SparkSession, frames: str, output: str) -> DataFrame:
     """Load the log one UTC date of ``logged_at`` after another, leaving out the finished dates.
 
-    The log must hold whole dates. Tables: ``hourly_traffic``, which is returned, and ``activity``.
+    The log must hold whole dates, and is read once. Tables: ``hourly_traffic``, which is returned, and ``activity``.
     """
-    log, tables, logged_at = FRAMES.read(spark, frames, output), TableFolder(spark, output), F.col("logged_at")
-    for (day,) in sorted(log.select(utc_date(logged_at)).distinct().collect()):
-        midnight = datetime.combine(day, time(), timezone.utc)
-        load = log.filter((logged_at >= instant(midnight)) & (logged_at < instant(midnight + DAY)))
-        apply_traffic_load(load, day.isoformat(), tables)
+    tables = TableFolder(spark, output)
     hourly = tables["hourly_traffic"]
+    due = FRAMES.read(spark, frames, output).filter(_logged_outside(set(map(date.fromisoformat, hourly.labels()))))
+    with workspace(spark):
+        loads = Table(spark, scratch_folder(spark, "loads"), ("date", F.col("load_date"))).replace(_activity(due))
+        for load_date in sorted(loads.parts()):
+            _apply_load(loads.read([load_date]), load_date, tables)
     return hourly.read() if hourly.exists() else spark.createDataFrame([], HOURLY_SCHEMA)
 
 
@@ -81,7 +93,8 @@ def sketch_active_users(spark: SparkSession, frames: str, output: str) -> DataFr
     Table: ``user_sketches``, one HyperLogLog sketch for each relay and date. New frames are merged
     into the stored sketches, where users that were counted before add nothing.
     """
-    users = identifies(FRAMES.read(spark, frames, output)).filter(F.col("sender") != "").withColumn("log_date", utc_date("ts"))
+    users = identifies(FRAMES.read(spark, frames, output)).filter(F.col("sender") != "")
+    users = users.withColumn("log_date", utc_date("ts"))
     sketches = users.groupBy(*RELAY_DAY).agg(F.hll_sketch_agg("sender", SKETCH_BITS).alias("sketch"))
     table, merged = TableFolder(spark, output)["user_sketches"], F.hll_union_agg("sketch")
     if table.exists():

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postroom.operators.attachments import has_file
+from postroom.operators.buffer import PARCEL
 from postroom.operators.client_output import opened
-from postroom.operators.envelopes import decode, decode_messages, is_sentinel
+from postroom.operators.envelopes import decode, is_sentinel
 from postroom.operators.relay import RelayLog
 from postroom.operators.skew import attach
 from postroom.scratch import pin
@@ -20,6 +21,7 @@ LISTEN, POLL = "listen", "poll"
 CLIENT_MESSAGE = ["client_id", "id"]
 CLIENT_CONNECTION = ["client_id", "conn_no"]
 ARRIVAL = ["client_id", "event_no", "relay_id"]
+WRITE_ORDER = ["relay_id", "seq", "ord", "conn_id"]
 
 
 def of_clients(receipts: DataFrame, runs: DataFrame, *modes: str) -> DataFrame:
@@ -28,20 +30,28 @@ def of_clients(receipts: DataFrame, runs: DataFrame, *modes: str) -> DataFrame:
     return attach(receipts, chosen, ["client_id"])
 
 
-def with_stop(receipts: DataFrame) -> DataFrame:
-    """Add ``stop_event_no``: a polling client stops reading a connection at its first sentinel."""
-    sentinels = receipts.filter(is_sentinel() & (F.col("run_mode") == POLL))
-    stops = sentinels.groupBy(*CLIENT_CONNECTION).agg(F.min("event_no").alias("stop_event_no"))
-    return attach(receipts.filter(~is_sentinel()), pin(stops), CLIENT_CONNECTION, "left")
+def listened_messages(receipts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The listeners' decoded messages other than sentinels."""
+    return decode(of_clients(receipts.filter((F.col("kind") == "message") & ~is_sentinel()), runs, LISTEN))
 
 
-def client_messages(receipts: DataFrame, runs: DataFrame, modes: Sequence[str] = (LISTEN, POLL)) -> DataFrame:
-    """The decoded messages other than sentinels, with ``is_read`` for those that their client reads."""
-    messages = of_clients(receipts.filter(F.col("kind") == "message"), runs, *modes)
+def client_messages(
+    receipts: DataFrame, runs: DataFrame, modes: Sequence[str] = (LISTEN, POLL), payloads: bool = True
+) -> DataFrame:
+    """The messages other than sentinels, decoded once and stored. Only malformed ones keep their ``raw`` text.
+
+    ``is_read`` marks those that their client reads: a polling client stops reading a connection at its
+    first sentinel, which is ``stop_event_no``.
+    """
+    decoded = decode(of_clients(receipts.filter(F.col("kind") == "message"), runs, *modes))
+    is_stop = F.col("is_sentinel") & (F.col("run_mode") == POLL)
+    needed = decoded.filter(is_stop | ~F.col("is_sentinel")).withColumn("raw", F.col("malformed_raw"))
+    stored = pin(needed.drop("malformed_raw", "key_types", *([] if payloads else ["raw", "text", "file"])))
     if POLL not in modes:
-        return decode_messages(messages.filter(~is_sentinel())).withColumn("is_read", F.lit(True))
-    is_read = F.coalesce(F.col("event_no") < F.col("stop_event_no"), F.lit(True))
-    return decode_messages(with_stop(messages)).withColumn("is_read", is_read)
+        return stored.withColumn("is_read", F.lit(True))
+    stops = stored.filter(is_stop).groupBy(*CLIENT_CONNECTION).agg(F.min("event_no").alias("stop_event_no"))
+    messages = attach(stored.filter(~is_stop), pin(stops), CLIENT_CONNECTION, "left")
+    return messages.withColumn("is_read", F.coalesce(F.col("event_no") < F.col("stop_event_no"), F.lit(True)))
 
 
 def first_copies(copies: DataFrame, arrival: Sequence[str], *columns: str) -> DataFrame:
@@ -64,11 +74,15 @@ def accepted(messages: DataFrame, count_copies: bool = False) -> DataFrame:
     return opened(first_copies(read, ["event_no"], *columns).drop("copies"))
 
 
-def first_deliveries(log: RelayLog) -> DataFrame:
-    """Each client's first delivery of each id by the relays' logs, with the parcel's sender, text and file."""
-    firsts = first_copies(log.deliveries, ["ts", "relay_id", "seq", "ord", "conn_id"], "parcel_seq", "via")
-    parcels = decode(log.with_payload(firsts).withColumn("kind", F.lit("message")))
-    return parcels.select(*firsts.columns, "sender", "text", "file", "filename", has_file().alias("has_file"))
+def first_deliveries(log: RelayLog, deliveries: DataFrame, time: str = "ts") -> DataFrame:
+    """Each client's first of these deliveries of each id, with the parcel's sender, text and file.
+
+    A parcel is parsed once, however many clients accept it.
+    """
+    firsts = pin(first_copies(deliveries, [time, *WRITE_ORDER], "parcel_seq", "via"))
+    parcels = decode(log.with_payload(firsts.select(*PARCEL).distinct()).withColumn("kind", F.lit("message")))
+    contents = parcels.select(*PARCEL, "sender", "text", "file", "filename", has_file().alias("has_file"))
+    return log.with_facts(firsts, contents)
 
 
 def malformed_receipts(decoded: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Everything that the relays do with their inbound logs."""
 
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postroom.operators.buffer import CAPACITY, PARCEL, shared_buffer
@@ -11,15 +11,16 @@ from postroom.operators.envelopes import SENTINEL, decode, parcel_texts
 from postroom.operators.presence import CONNECTION, follow_connections
 from postroom.operators.routing import live_deliveries, mailbox_timelines, receiving_spans, routed_parcels
 from postroom.operators.skew import has_hot_key, salted_join
-from postroom.scratch import pin
+from postroom.scratch import pin, pin_apart
 
 WRITE = ["relay_id", "seq", "conn_id"]
+_LIVE_WRITE = [*PARCEL, "to_conn_id"]
 
 
-def routable(frames: DataFrame) -> DataFrame:
+def routable(frames: DataFrame, *further: Column) -> DataFrame:
     """Decode raw frames down to what routing needs. Only malformed messages keep their ``raw`` text."""
-    envelope = ("sender", "recipient", "id", "is_parcel", "is_identify", "error")
-    return decode(frames).select(*WRITE, "ts", "client_id", "kind", *envelope, F.col("malformed_raw").alias("raw"))
+    envelope = ("sender", "recipient", "id", "is_parcel", "is_identify", "error", F.col("malformed_raw").alias("raw"))
+    return decode(frames).select(*WRITE, "ts", "client_id", "kind", *envelope, *further)
 
 
 @dataclass(eq=False)
@@ -62,6 +63,13 @@ class RelayLog:
         frames = pin(self.frames)
         return self if frames is self.frames else replace(self, frames=frames)
 
+    def despite(self, failures: DataFrame) -> "FailingRelayLog":
+        """The same log, stored, in which every write of a frame to a connection that ``failures`` lists fails."""
+        failed = failures.select(*WRITE, F.lit(True).alias("failed")).distinct()
+        is_answered = F.col("is_identify") & F.isnull("failed")
+        frames = self.frames.join(failed, WRITE, "left").withColumn("is_identify", is_answered).drop("failed")
+        return FailingRelayLog(pin(frames), self.texts, self.capacity, self.skewed, failed)
+
     @cached_property
     def _timelines(self) -> DataFrame:
         return pin(mailbox_timelines(self.frames, self.skewed))
@@ -74,7 +82,10 @@ class RelayLog:
     @cached_property
     def live(self) -> DataFrame:
         """Every live delivery, with the parcel and the span that receives it."""
-        parcels = self.routed.filter("is_live").select(*PARCEL, "ts", "recipient", "id")
+        return self._live_attempts()
+
+    def _live_attempts(self) -> DataFrame:
+        parcels = routed_parcels(self._timelines).filter("is_live").select(*PARCEL, "ts", "recipient", "id")
         return live_deliveries(parcels, receiving_spans(self._timelines), self.skewed)
 
     @cached_property
@@ -116,25 +127,58 @@ class RelayLog:
         places = {"after_sentinel": after_sentinel, "ord": F.row_number().over(in_order) + after_sentinel.cast("int")}
         return at_once.toDF(*names).union(drained).withColumns(places)
 
-    def sent(self) -> DataFrame:
-        """Every ``raw`` text that the relays send: the deliveries, and the sentinels between them.
+    def sent_and_buffered(self, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Every ``raw`` text that the relays send, given their ``deliveries``, and the pending parcels with theirs.
 
         A sentinel follows each live delivery, and another one ends the answer to each identify.
         """
-        parcels = pin(self.deliveries.select(*WRITE, "ord", "via", "parcel_seq", "id"))
+        parcels = pin(deliveries).select(*WRITE, "ord", "via", "parcel_seq", "id")
         is_live = F.col("via") == "live"
         written = parcels.groupBy(*WRITE).agg(F.max(F.col("ord") + is_live.cast("int")).alias("ord"))
         answers = self.frames.filter("is_identify").select(*WRITE).join(written, WRITE, "left").fillna({"ord": 0})
         sentinels = answers.unionByName(parcels.filter(is_live).select(*WRITE, "ord")).withColumns(
             {"ord": F.col("ord") + 1, "via": F.lit("sentinel"), "raw": F.lit(SENTINEL)}
         )
-        texts = self.with_payload(parcels).unionByName(sentinels, allowMissingColumns=True)
-        return texts.select(*parcels.columns, "raw")
+        texts, buffered = self.with_payloads(parcels, self.pending)
+        return texts.unionByName(sentinels, allowMissingColumns=True), buffered
 
     def with_payload(self, rows: DataFrame) -> DataFrame:
-        """Add ``raw`` to different rows that each name a parcel. Many of them may name the same one."""
-        joined = salted_join(pin(rows), self.texts, PARCEL) if self.skewed else rows.join(self.texts, PARCEL)
-        return joined.distinct()
+        """Add ``raw`` to rows that each name a parcel. Repeated frames are dropped within the join's own shuffle."""
+        return self.with_facts(rows, self.texts.repartition(*PARCEL).distinct())
+
+    def with_payloads(self, *tables: DataFrame) -> list[DataFrame]:
+        """``with_payload`` for several tables, in one pass over the texts."""
+        numbered = (rows.withColumn("_table", F.lit(number)) for number, rows in enumerate(tables))
+        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
+        stored = pin_apart(self.with_payload(together), "_table")
+        return [stored.filter(F.col("_table") == nth).select(*rows.columns, "raw") for nth, rows in enumerate(tables)]
+
+    def with_facts(self, rows: DataFrame, facts: DataFrame) -> DataFrame:
+        """Join rows, of which many may name the same parcel, to one row for each parcel."""
+        return salted_join(pin(rows), facts, PARCEL) if self.skewed else rows.join(facts, PARCEL)
+
+
+@dataclass(eq=False)
+class FailingRelayLog(RelayLog):
+    """A parcel whose live writes all fail is buffered. An identify whose writes fail only names its connection."""
+
+    failed: DataFrame | None = None
+
+    @cached_property
+    def _attempts(self) -> DataFrame:
+        return pin(self._live_attempts().join(self.failed.toDF(*_LIVE_WRITE, "failed"), _LIVE_WRITE, "left"))
+
+    @cached_property
+    def live(self) -> DataFrame:
+        return self._attempts.filter(F.isnull("failed")).drop("failed")
+
+    @cached_property
+    def routed(self) -> DataFrame:
+        """Every parcel, with its ``live_writes`` and ``failed_live_writes``."""
+        counts = {"live_writes": F.count_if(F.isnull("failed")), "failed_live_writes": F.count("failed")}
+        writes = self._attempts.groupBy(*PARCEL).agg(*(count.alias(name) for name, count in counts.items()))
+        parcels = routed_parcels(self._timelines).join(writes, PARCEL, "left").fillna(0, list(counts))
+        return pin(parcels.withColumn("is_live", F.col("live_writes") > 0))
 
 
 def delivered_live(routed: DataFrame) -> DataFrame:

@@ -4,11 +4,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postroom.jobs import archive, daily, downloads, exchange, receiving, relaying, sending, traffic
+from postroom.jobs import archive, daily, downloads, exchange, receiving, relaying, repair, sending, traffic
 from postroom.operators.attachments import FILE_FACTS
 from postroom.operators.envelopes import ENVELOPE_COLUMNS
 from postroom.scratch import scratch_folder
-from postroom.sources.inputs import CLIENT_RUNS, FRAMES, LOG_LINES, RECEIPTS, RELAYS, REQUESTS, SAVED_FILES, Input
+from postroom.sources.inputs import (
+    CLIENT_RUNS,
+    FAILURES,
+    FRAMES,
+    LOG_LINES,
+    RECEIPTS,
+    RELAYS,
+    REQUESTS,
+    SAVED_FILES,
+    Input,
+)
 
 
 def _run(job: Callable[..., DataFrame], spark: SparkSession, data_dir: str, *inputs: Input) -> DataFrame:
@@ -45,8 +55,27 @@ def relay_to_inbox_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return inbox.select("client_id", "id", *delivery, "sender", "text", "has_file", "copies")
 
 
+def failed_write_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What really went out when the recorded writes failed, and what clients made of it."""
+    traced = _run(relaying.trace_deliveries, spark, data_dir, FRAMES, FAILURES)
+    sent = ("relay_id", "seq", "conn_id", "ord", "via", "parcel_seq", "id")
+    return traced.select(*sent, "client_id", "accepted", "line", "safe_name", "content_md5", "error")
+
+
+def deaf_listener_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that listeners without error handling never read, and the message that stopped them."""
+    recovered = _run(receiving.recover_unheard, spark, data_dir, RECEIPTS, CLIENT_RUNS)
+    missed = ("client_id", "id", "event_no", "relay_id", "deaf_event_no", "cause")
+    return recovered.select(*missed, "line", "safe_name", "content_md5", "error")
+
+
+def log_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The relays' logs without the keep-alives that had no effect."""
+    return _run(repair.compact_log, spark, data_dir, FRAMES, FAILURES)
+
+
 def resend_lost_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that every relay evicted, each with the relay on which to send it again."""
+    """The messages that every relay evicted, each with the relay on which to send it again or why there is none."""
     return _run(relaying.resend_lost, spark, data_dir, FRAMES, RELAYS)
 
 

@@ -102,6 +102,11 @@ def buffer_memory_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return buffers.memory_peaks(_log(spark, data_dir))
 
 
+def restart_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What restarting each relay at the end of each hour would destroy, and each day's safest hour."""
+    return buffers.restart_exposure(_log(spark, data_dir))
+
+
 def buffer_capacity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each relay would deliver and lose with 10, 100 and 1000 slots."""
     return buffers.capacity_sweep(_log(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postroom.functions.files import byte_count
-from postroom.functions.times import HOUR, instant, micros_between, period_start, shifted
+from postroom.functions.times import HOUR, instant, micros_between, period_start, shifted, utc_date
 from postroom.operators.buffer import CAPACITY, PARCEL, shared_buffer
 from postroom.operators.envelopes import distinct_parcels
 from postroom.operators.ordered import least_after, scan, total
@@ -63,6 +63,38 @@ def occupancy(log: RelayLog) -> DataFrame:
     )
 
 
+def restart_exposure(log: RelayLog) -> DataFrame:
+    """What each relay would lose by restarting after the last frame of each hour, and each date's safest hour.
+
+    Everything at stake is so during one range of a relay's frames, so running sums count it for all hours at
+    once. A message is lost only while all its copies that are ever delivered lie in one buffer together.
+    """
+    log, status = log.stored(), F.col("status")
+    delivered = log.fates.filter(status.isin("live", "drained")).dropna(subset="id").groupBy("id")
+    only_relay = F.when(F.min("relay_id") == F.max("relay_id"), F.min("relay_id")).alias("relay_id")
+    messages = delivered.agg(only_relay, F.max("parcel_seq").alias("parcel_seq"), F.min("end_seq").alias("end_seq"))
+    at_stake = {
+        "connections_cut": log.frames.dropna(subset="user_name").select("relay_id", "seq", "to_seq"),
+        "parcels_dropped": log.outcomes.select(*PARCEL, "end_seq"),
+        "deliveries_lost": log.outcomes.filter(status == "drained").select(*PARCEL, "end_seq"),
+        "messages_lost": messages.dropna().filter(F.col("parcel_seq") < F.col("end_seq")).select(*PARCEL, "end_seq"),
+    }
+    ends = F.array(*(F.struct(F.col(end).alias("seq"), F.lit(step)) for end, step in [("from", 1), ("to", -1)]))
+    events = log.frames.groupBy("relay_id", period_start("ts", HOUR).alias("hour_start")).agg(F.max("seq").alias("seq"))
+    for name, spans in at_stake.items():
+        steps = spans.toDF("relay_id", "from", "to").select("relay_id", F.inline(ends).alias("seq", name))
+        events = events.unionByName(steps.dropna(), allowMissingColumns=True)
+
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in at_stake)
+    changes = events.groupBy("relay_id", "seq").agg(F.max("hour_start").alias("hour_start"), *sums)
+    totals = {f"total_{name}": total(name) for name in at_stake}
+    hours = scan(changes, ["relay_id"], ["seq"], totals, skewed=log.skewed).dropna(subset="hour_start")
+    hours = hours.select("relay_id", "hour_start", "seq", *totals).toDF("relay_id", "hour_start", "cut_seq", *at_stake)
+    of_day = Window.partitionBy("relay_id", utc_date("hour_start"))
+    rank = F.row_number().over(of_day.orderBy("messages_lost", "connections_cut", "hour_start"))
+    return hours.withColumn("is_safest", rank == 1)
+
+
 def memory_peaks(log: RelayLog) -> DataFrame:
     """The most bytes that each relay's buffer held after any frame, first at ``peak_seq``, in how many parcels.
 

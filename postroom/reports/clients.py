@@ -80,7 +80,8 @@ def reconnect_gaps(receipts: DataFrame, runs: DataFrame) -> DataFrame:
 def unread_parcels(receipts: DataFrame, runs: DataFrame) -> DataFrame:
     """The parcels that polling clients miss behind a sentinel, and whether they got the id elsewhere."""
     details = ("client_id", "event_no", "relay_id", "sender", "id", "stop_event_no")
-    messages = pin(client_messages(receipts, runs, [POLL]).select(*details, "is_parcel", "is_read").distinct())
+    messages = client_messages(receipts, runs, [POLL], payloads=False)
+    messages = pin(messages.select(*details, "is_parcel", "is_read").distinct())
     got = messages.filter("is_read").select(*CLIENT_MESSAGE, F.lit(True).alias("recovered")).dropna().distinct()
     unread = messages.filter(F.col("is_parcel") & ~F.col("is_read"))
     return attach(unread, got, CLIENT_MESSAGE, "left").select(*details, "recovered").fillna({"recovered": False})
@@ -88,7 +89,8 @@ def unread_parcels(receipts: DataFrame, runs: DataFrame) -> DataFrame:
 
 def repeat_deliveries(receipts: DataFrame, runs: DataFrame) -> DataFrame:
     """The messages that a user got through several clients, each of which remembers only its own ids."""
-    firsts = first_copies(client_messages(receipts, runs).filter("is_read"), ["event_no"], "relay_id", "ts")
+    read = client_messages(receipts, runs, payloads=False).filter("is_read")
+    firsts = first_copies(read, ["event_no"], "relay_id", "ts")
     by_user = attach(firsts, runs.select("client_id", "user_name").dropna(), ["client_id"]).groupBy("user_name", "id")
     repeats = by_user.agg(
         F.count("*").alias("client_count"),
@@ -102,7 +104,7 @@ def repeat_deliveries(receipts: DataFrame, runs: DataFrame) -> DataFrame:
 
 def relay_race(receipts: DataFrame, runs: DataFrame) -> DataFrame:
     """How often each relay's copy reaches a listener first, and by how much it trails otherwise."""
-    parcels = client_messages(receipts, runs, [LISTEN]).filter("is_parcel").dropna(subset="id")
+    parcels = client_messages(receipts, runs, [LISTEN], payloads=False).filter("is_parcel").dropna(subset="id")
     entrants = parcels.groupBy(*CLIENT_MESSAGE, "relay_id").agg(
         F.min("event_no").alias("event_no"), F.min_by("ts", "event_no").alias("ts")
     )

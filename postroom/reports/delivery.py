@@ -1,17 +1,16 @@
 """Whether, when and in which order messages reach their recipients."""
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postroom.functions.times import micros, micros_between, utc_date
-from postroom.operators.buffer import PARCEL, shared_buffer
+from postroom.operators.buffer import PARCEL
 from postroom.operators.envelopes import distinct_parcels
 from postroom.operators.ordered import least_after, remaining, scan, total
 from postroom.operators.presence import SILENCE_LIMIT
-from postroom.operators.relay import WRITE, RelayLog, delivered_live
+from postroom.operators.relay import WRITE, RelayLog
 from postroom.operators.skew import attach
 from postroom.reports.buffers import status_counts
 from postroom.scratch import pin
@@ -24,25 +23,8 @@ def drain_matches(log: RelayLog) -> DataFrame:
 
 
 def outcomes_with_failures(log: RelayLog, failures: DataFrame) -> DataFrame:
-    """Each parcel's fate when the recorded writes failed.
-
-    A parcel whose live writes all fail is buffered. An identify whose writes fail names its
-    connection but drains nothing.
-    """
-    failed = failures.select(*WRITE, F.lit(True).alias("failed")).distinct()
-    drains = F.col("is_identify") & F.col("failed").isNull()
-    log = replace(log, frames=log.frames.join(failed, WRITE, "left").withColumn("is_identify", drains))
-    writes = (
-        log.live.join(failed.toDF(*PARCEL, "to_conn_id", "failed"), [*PARCEL, "to_conn_id"], "left")
-        .groupBy(*PARCEL)
-        .agg(F.count_if(F.isnull("failed")).alias("live_writes"), F.count("failed").alias("failed_live_writes"))
-    )
-    counts = ["live_writes", "failed_live_writes"]
-    routed = log.routed.select(*PARCEL, "drain_seq").join(writes, PARCEL, "left").fillna(0, counts)
-    routed = pin(routed.withColumn("is_live", F.col("live_writes") > 0))
-    buffered = shared_buffer(routed.filter(~F.col("is_live")), log.capacity, log.skewed)
-    fates = delivered_live(routed).unionByName(buffered)
-    return fates.select(*PARCEL, "status", "end_seq", *counts)
+    """Each parcel's fate when the recorded writes failed."""
+    return log.despite(failures).fates.select(*PARCEL, "status", "end_seq", "live_writes", "failed_live_writes")
 
 
 def failure_rates(log: RelayLog, failures: DataFrame) -> DataFrame:

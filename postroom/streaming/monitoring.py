@@ -1,11 +1,12 @@
 """Continuous views of the relays' traffic, by event time."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postroom.functions.times import HOUR, interval, period_start, shifted, utc_date
+from postroom.functions.times import HOUR, period_start, shifted, utc_date
 from postroom.operators.buffer import PARCEL
 from postroom.operators.envelopes import FRAME, decode, decode_messages, identifies, message_bytes
 from postroom.operators.ordered import join_into_periods
@@ -15,8 +16,9 @@ from postroom.operators.timing import with_replica_nearby
 from postroom.scratch import pin
 from postroom.session import together
 from postroom.sources.inputs import FRAMES
+from postroom.sources.ledgers import Ledger
 from postroom.sources.tables import Table, TableFolder
-from postroom.streaming.runner import CATCH_UP, Pace, follow
+from postroom.streaming.runner import CATCH_UP, Handler, Pace, follow
 
 WINDOW = timedelta(minutes=5)
 ALLOWED_DELAY = timedelta(minutes=10)
@@ -25,26 +27,63 @@ REPLICATION_TIME = timedelta(seconds=60)
 USER = ["relay_id", "user_name"]
 
 
-def _once(frames: DataFrame) -> DataFrame:
-    """Drop the repeated rows of a stream in ``logged_at`` order.
+def _follow_collected(
+    spark: SparkSession, source: str, output: str, state: str, pace: Pace, narrow: Callable, handle: Handler
+) -> None:
+    """Call ``handle`` with the ``narrow`` form of each frame of a stream in ``logged_at`` order, once.
 
-    The watermark follows the collector's clock. On a relay's clock it would drop late frames, and one
-    relay that runs ahead would make the frames of all others late.
+    The keys of the newest two hours by the collector's clock are remembered. A frame from before them may or
+    may not be a repeat; a watermark would drop it without trace, but here it goes to ``out_of_order``.
     """
-    return frames.withWatermark("logged_at", interval(HOUR)).dropDuplicates([*FRAME, "logged_at"])
+    hour = F.floor(F.unix_seconds("logged_at") / HOUR.total_seconds())
+    seen, set_aside = Table(spark, f"{state}/seen", ("hour", hour)), Table(spark, f"{output}/out_of_order")
+
+    def handle_once(batch: DataFrame, label: str) -> None:
+        if seen.has(label):
+            return
+        hours, known = seen.parts_of(batch), seen.parts()
+        is_stale = hour < max(map(int, known)) - 1 if known else F.lit(False)
+        fresh = narrow(batch.filter(~is_stale)).distinct()
+        fresh = pin(fresh.join(seen.read(hours), FRAME, "left_anti") if known else fresh, spark)
+        oldest = max(map(int, hours | known), default=0) - 1
+        stale = batch.filter(is_stale)
+        seen.replace_after(
+            lambda: together(spark, lambda: handle(fresh, label), lambda: set_aside.append(stale, label)),
+            fresh.filter(hour >= oldest).select(*FRAME, "logged_at"),
+            label,
+            [part for part in known if int(part) < oldest],
+        )
 
+    follow(FRAMES.watch(spark, source, pace.source_options), state, pace, handle_once, as_read=True)
 
-def _merge_sessions(spans: DataFrame, gap: timedelta) -> tuple[DataFrame, DataFrame]:
-    """The sessions that spans of connections form, and each connection's share with its session's span."""
+
+def session_ledger(spark: SparkSession, output: str) -> Ledger:
+    """The ``sessions`` of ``run_heartbeat_sessions``."""
+    return Ledger(TableFolder(spark, output).by_date("sessions", "last_seen"))
+
+
+def _merge_shares(spans: DataFrame, gap: timedelta) -> DataFrame:
+    """Each connection's share of the sessions that these spans form, with its session's whole span."""
     session = [*USER, "period_start"]
     totals = (F.max("to_ts").alias("to_ts"), F.sum("identifies").alias("identifies"))
     shares = pin(join_into_periods(spans, USER, gap).groupBy(*session, "conn_id").agg(*totals))
-    sessions = pin(shares.groupBy(*session).agg(*totals, F.count("*").alias("connections")))
-    widened = attach(shares.drop("to_ts"), sessions.select(*session, "to_ts"), session)
-    return (
-        sessions.withColumnsRenamed({"period_start": "session_start", "to_ts": "last_seen"}),
-        widened.withColumnRenamed("period_start", "from_ts"),
-    )
+    widened = attach(shares.drop("to_ts"), shares.groupBy(*session).agg(totals[0]), session)
+    return pin(widened.withColumnRenamed("period_start", "from_ts"))
+
+
+def _sessions(shares: DataFrame) -> DataFrame:
+    span = F.col("from_ts").alias("session_start"), F.col("to_ts").alias("last_seen")
+    return shares.groupBy(*USER, *span).agg(F.sum("identifies").alias("identifies"), F.count("*").alias("connections"))
+
+
+def _within_reach(shares: Ledger, beats: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored shares of the beats' own users that lie no further than ``gap`` from the span of their beats."""
+    bounds = shifted(F.min("ts"), -gap).alias("low"), shifted(F.max("ts"), gap).alias("high")
+    reach = pin(beats.groupBy(*USER).agg(*bounds))
+    earliest = reach.agg(utc_date(F.min("low")).cast("string")).first()[0]
+    entries = shares.table.read({date for date in shares.table.parts() if earliest and date >= earliest})
+    near = attach(entries, reach, USER).filter((F.col("to_ts") >= F.col("low")) & (F.col("from_ts") <= F.col("high")))
+    return pin(shares.balance(near.drop("low", "high")).drop("sign"))
 
 
 def run_heartbeat_sessions(
@@ -54,23 +93,25 @@ def run_heartbeat_sessions(
 
     Frames must arrive in ``logged_at`` order. A late identify may extend or join sessions of any age,
     which rules out a session window with a watermark. Instead a batch is merged with the stored
-    sessions from the earliest date that it can touch. Table: ``sessions``, with the running ones.
+    sessions that it can touch, and only those that change are written. Tables: the ledger ``sessions``,
+    with the running ones, and ``out_of_order``.
     """
-    sessions = TableFolder(spark, output).by_date("sessions", "last_seen")
-    shares = TableFolder(spark, state).by_date("shares", "to_ts")
+    sessions, shares = session_ledger(spark, output), Ledger(TableFolder(spark, state).by_date("shares", "to_ts"))
 
-    def handle(batch: DataFrame, label: str) -> None:
-        earliest = batch.agg(utc_date(shifted(F.min("ts"), -gap)).cast("string")).first()[0]
-        if shares.has(label) or (earliest is None and shares.exists()):
+    def beats_of(frames: DataFrame) -> DataFrame:
+        return identifies(frames).select(*FRAME, "logged_at", F.col("sender").alias("user_name"), "ts", "conn_id")
+
+    def handle(beats: DataFrame, label: str) -> None:
+        if shares.table.has(label):
             return
-        dates = {date for date in shares.parts() if date >= earliest}
-        spans = batch.select(*USER, "conn_id", "ts", "ts", F.lit(1).cast("bigint"))
+        spans = beats.select(*USER, "conn_id", "ts", "ts", F.lit(1).cast("bigint"))
         spans = spans.toDF(*USER, "conn_id", "from_ts", "to_ts", "identifies")
-        merged, merged_shares = _merge_sessions(spans.unionByName(shares.read(dates)) if dates else spans, gap)
-        shares.replace_after(lambda: sessions.replace_parts(dates, merged, label), merged_shares, label, dates)
+        old = _within_reach(shares, beats, gap) if shares.table.exists() else None
+        new = _merge_shares(spans if old is None else spans.unionByName(old), gap)
+        sessions.change(None if old is None else _sessions(old), _sessions(new), label)
+        shares.change(old, new, label)
 
-    beats = identifies(FRAMES.watch(spark, source, pace.source_options)).withColumnRenamed("sender", "user_name")
-    follow(_once(beats.select(*USER, "seq", "ts", "conn_id", "logged_at")), state, pace, handle)
+    _follow_collected(spark, source, output, state, pace, beats_of, handle)
 
 
 def run_traffic_windows(
@@ -85,7 +126,7 @@ def run_traffic_windows(
     """Count each relay's traffic in windows of event time, adding every batch to the stored counts.
 
     Frames must arrive in ``logged_at`` order. Whether one is too late depends on its own delay alone,
-    not on how batches are cut. Tables: ``windows``, including the open ones, and ``too_late``.
+    not on how batches are cut. Tables: ``windows``, including the open ones, ``too_late`` and ``out_of_order``.
     """
     tables = TableFolder(spark, output)
     windows, too_late = tables.by_date("windows", "window_start"), tables["too_late"]
@@ -113,15 +154,16 @@ def run_traffic_windows(
             lambda: add_counts(batch.filter(F.col("late").isNull()).select(*key, *measures), label),
         )
 
-    frames = FRAMES.watch(spark, source, pace.source_options)
-    measured = decode(frames).select(
-        *FRAME,
-        "logged_at",
-        period_start("ts", window).alias("window_start"),
-        *(value.cast("bigint").alias(name) for name, value in measures.items()),
-        F.when(F.col("logged_at") > shifted("ts", allowed_delay), F.struct(*frames.columns)).alias("late"),
-    )
-    follow(_once(measured), state, pace, handle)
+    def measured(frames: DataFrame) -> DataFrame:
+        return decode(frames).select(
+            *FRAME,
+            "logged_at",
+            period_start("ts", window).alias("window_start"),
+            *(value.cast("bigint").alias(name) for name, value in measures.items()),
+            F.when(F.col("logged_at") > shifted("ts", allowed_delay), F.struct(*frames.columns)).alias("late"),
+        )
+
+    _follow_collected(spark, source, output, state, pace, measured, handle)
 
 
 def run_replication_check(

@@ -1,5 +1,6 @@
 """The listeners, run continuously."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,44 +11,42 @@ from postroom.jobs.downloads import DownloadFolders
 from postroom.operators.attachments import bad_files
 from postroom.operators.client_output import opened, texts_and_files, without_files
 from postroom.operators.envelopes import decode_messages, is_sentinel
-from postroom.operators.inbox import ARRIVAL, CLIENT_MESSAGE, LISTEN, of_clients
+from postroom.operators.inbox import ARRIVAL, CLIENT_MESSAGE, listened_messages
 from postroom.scratch import pin
 from postroom.session import together
 from postroom.sources.inputs import CLIENT_RUNS, RECEIPTS
 from postroom.sources.tables import Table, TableFolder
-from postroom.streaming.runner import CATCH_UP, Pace, follow
+from postroom.streaming.first_copies import FirstCopies
+from postroom.streaming.runner import CATCH_UP, Pace, follow, start
 
 REMEMBER_IDS_FOR = timedelta(minutes=10)
 
 # A well-formed message is known by its id, a malformed one by its event.
 _IDENTITY = [*CLIENT_MESSAGE, "malformed_no"]
-_DETAILS = ["event_no", "relay_id", "ts", "text", "file", "filename", "error", "raw"]
+_COPY_SCHEMA = (
+    "client_id string, id string, malformed_no bigint, event_no bigint, relay_id string, ts timestamp, "
+    "text string, file string, filename string, error string, raw string"
+)
 
 
-def _messages(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
-    return decode_messages(RECEIPTS.watch(spark, source, pace.source_options).filter(~is_sentinel()))
+def _follow_listeners(spark: SparkSession, source: str, runs: str, state: str, pace: Pace, handle: Callable) -> None:
+    """Call ``handle`` with the opened parcels and the malformed messages that are new to a listener, and a label.
 
-
-def _with_running_counts(messages: DataFrame) -> DataFrame:
-    """The messages, and for each identity among them a row with the number ``seen`` since the start.
-
-    ``dropDuplicates`` would keep any one of a batch's copies, but a client keeps the first. A running
-    count costs as little state, holds no payload and is combined before the shuffle.
+    Other clients' messages are dropped before they are parsed, and never reach the state.
     """
-    is_malformed = F.col("error").isNotNull()
-    marks = {"malformed_no": F.when(is_malformed, F.col("event_no")), "raw": F.col("malformed_raw")}
-    copies = messages.filter(is_malformed | F.col("id").isNotNull()).withColumns(marks).select(*_IDENTITY, *_DETAILS)
-    return copies.unionByName(copies.groupBy(*_IDENTITY).agg(F.count("*").alias("seen")), allowMissingColumns=True)
+    accepted, is_malformed = FirstCopies(spark, state, _COPY_SCHEMA, _IDENTITY, ["event_no"]), F.isnotnull("error")
+
+    def offer(batch: DataFrame, label: str) -> None:
+        messages = listened_messages(batch, CLIENT_RUNS.read(spark, runs)).filter(is_malformed | F.isnotnull("id"))
+        marks = {"malformed_no": F.when(is_malformed, F.col("event_no")), "raw": F.col("malformed_raw")}
+        accepted.offer(messages.withColumns(marks), label)
 
+    def handle_new(new: DataFrame, label: str) -> None:
+        malformed = new.filter(is_malformed).select(*ARRIVAL, "ts", "error", "raw")
+        handle(opened(new.filter(~is_malformed).drop("raw", "malformed_no")), malformed, label)
 
-def _new_to_listeners(batch: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The opened first copies, and the malformed messages, of which no earlier batch had a copy."""
-    first = F.min_by(F.struct(*_DETAILS), "event_no").alias("first")
-    grouped = batch.groupBy(*_IDENTITY).agg(first, (F.count("event_no") == F.max("seen")).alias("is_new"))
-    new = pin(of_clients(grouped.filter("is_new").select(*CLIENT_MESSAGE, "first.*"), runs, LISTEN))
-    is_malformed = F.col("error").isNotNull()
-    malformed = new.filter(is_malformed).select(*ARRIVAL, "ts", "error", "raw")
-    return opened(new.filter(~is_malformed).drop("raw", "run_mode")), malformed
+    receipts = RECEIPTS.watch(spark, source, pace.source_options)
+    accepted.follow(pace, lambda: start(receipts, f"{state}/checkpoint", pace, offer, as_read=True), handle_new)
 
 
 def run_listeners(spark: SparkSession, source: str, runs: str, output: str, state: str, pace: Pace = CATCH_UP) -> None:
@@ -59,11 +58,10 @@ def run_listeners(spark: SparkSession, source: str, runs: str, output: str, stat
     """
     tables = TableFolder(spark, output)
 
-    def handle(batch: DataFrame, label: str) -> None:
-        inbox, malformed = _new_to_listeners(batch, CLIENT_RUNS.read(spark, runs))
+    def handle(inbox: DataFrame, malformed: DataFrame, label: str) -> None:
         tables.append(label, inbox=without_files(inbox), malformed=malformed, **texts_and_files(inbox, ARRIVAL))
 
-    follow(_with_running_counts(_messages(spark, source, pace)), state, pace, handle)
+    _follow_listeners(spark, source, runs, state, pace, handle)
 
 
 def run_download_folders(
@@ -71,21 +69,19 @@ def run_download_folders(
 ) -> None:
     """Keep each listener's latest file of each name up to date.
 
-    Each client's receipts must arrive in ``event_no`` order. Tables: ``folders`` and ``bad_files``.
+    Each client's receipts must arrive in ``event_no`` order. Tables: the ledger ``folders``, and ``bad_files``.
     """
     folders, quarantine = DownloadFolders(spark, f"{output}/folders"), Table(spark, f"{output}/bad_files")
 
-    def handle(batch: DataFrame, label: str) -> None:
-        clients = CLIENT_RUNS.read(spark, runs)
-        inbox, _ = _new_to_listeners(batch, clients)
+    def handle(inbox: DataFrame, _: DataFrame, label: str) -> None:
+        files = pin(inbox.dropna(subset="safe_name").drop("line"))
         together(
             spark,
-            lambda: folders.apply(inbox, clients),
-            lambda: quarantine.append(bad_files(inbox, ARRIVAL), label),
+            lambda: folders.apply(files, CLIENT_RUNS.read(spark, runs)),
+            lambda: quarantine.append(bad_files(files, ARRIVAL), label),
         )
 
-    without_texts = _messages(spark, source, pace).withColumn("text", F.lit(None).cast("string"))
-    follow(_with_running_counts(without_texts), state, pace, handle)
+    _follow_listeners(spark, source, runs, state, pace, handle)
 
 
 def run_recent_dedup(
@@ -100,6 +96,7 @@ def run_recent_dedup(
 
     Receipts must arrive in ``ts`` order. Table: ``passed``.
     """
-    copies = _messages(spark, source, pace).dropna(subset="id").select(*ARRIVAL, "id", "ts", "raw")
+    messages = decode_messages(RECEIPTS.watch(spark, source, pace.source_options).filter(~is_sentinel()))
+    copies = messages.dropna(subset="id").select(*ARRIVAL, "id", "ts", "raw")
     passed = copies.withWatermark("ts", interval(within)).dropDuplicatesWithinWatermark(CLIENT_MESSAGE)
     follow(passed, state, pace, Table(spark, f"{output}/passed").append)

@@ -3,7 +3,7 @@
 from functools import cache
 from itertools import groupby
 
-from tests.brute_force.messages import different, grouped, md5, receipts
+from tests.brute_force.messages import different, grouped, md5, receipts, strict_json
 from tests.rows import read_table
 
 
@@ -41,6 +41,22 @@ def expect_poll_client_job(folder):
     return ((r.client_id, r.id, r.event_no, r.relay_id, r.line, *r.file_facts) for r in accepted(folder, ["poll"]))
 
 
+def expect_deaf_listener_recovery_job(folder):
+    messages, deaf, heard = [r for r in in_mode(folder, "listen") if r.kind == "message"], {}, set()
+    for r in (r for r in messages if (r.client_id, r.conn_no) not in deaf):
+        if r.error == "invalid_json" or r.error and not isinstance(strict_json(r.raw), str | list | dict):
+            deaf[r.client_id, r.conn_no] = r.event_no, "bad_message"
+        elif r.id is not None and (r.client_id, r.id) not in heard:
+            heard.add((r.client_id, r.id))
+            if r.body.get("string", "") is None:
+                deaf[r.client_id, r.conn_no] = r.event_no, "bad_text"
+            elif {"file", "filename"} <= set(r.body) and r.content is None:
+                deaf[r.client_id, r.conn_no] = r.event_no, "bad_file"
+    for key, (r, *_) in by_message(messages).items():
+        if key not in heard:
+            yield *key, r.event_no, r.relay_id, *deaf[r.client_id, r.conn_no], r.line, r.safe_name, *r.file_facts[2:]
+
+
 def expect_listener_job(folder):
     for key, (r, *later) in read_copies(folder, "listen").items():
         yield *key, r.event_no, r.relay_id, 1 + len(later), r.line, *r.file_facts

@@ -260,9 +260,82 @@ def expect_resend_lost_messages(folder):
     seen = grouped((f for f in frames(folder) if f.is_identify and f.relay_id in reachable), "sender")
     copies = copies_by_id(folder)
     for message, _, recipient, sent_at, *_, fate, _ in expect_message_fates(folder):
-        if fate == "lost" and seen[recipient]:
-            last_seen, relay = max((frame.ts, frame.relay_id) for frame in seen[recipient])
-            yield message, recipient, sent_at, relay, last_seen, copies[message][0].raw
+        if fate == "lost":
+            last_seen, relay = max(((frame.ts, frame.relay_id) for frame in seen[recipient]), default=(None, None))
+            reason = "no_recipient" if recipient is None else None if relay else "recipient_not_seen"
+            yield message, recipient, sent_at, relay, last_seen, reason, copies[message][0].raw
+
+
+def accepted_writes(sent, time):
+    """Each client's first write of each id, in the order of their arrival."""
+    firsts = {}
+    for w in sorted(sent, key=lambda w: (time(w.cause), w.cause.relay_id, w.cause.seq, w.ord, w.to.conn_id)):
+        if w.parcel and w.parcel.id is not None and w.to.client_id is not None:
+            firsts.setdefault((w.to.client_id, w.parcel.id), w)
+    return list(firsts.values())
+
+
+def expect_failed_write_delivery_job(folder):
+    sent = step_through(frames(folder), failures=failed(folder)).sent
+    accepted = set(map(id, accepted_writes(sent, lambda frame: frame.ts)))
+    for w, p in ((w, w.parcel) for w in sent):
+        parcel = (p.seq, p.id, w.to.client_id) if p else [None] * 3
+        put_out = (p.line, p.safe_name, *p.file_facts[2:]) if id(w) in accepted else [None] * 4
+        yield w.cause.relay_id, w.cause.seq, w.to.conn_id, w.ord, w.via, *parcel, id(w) in accepted, *put_out
+
+
+def expect_relay_to_files_stream_job(folder):
+    clocks = {
+        (frame.relay_id, frame.seq): clock
+        for log in grouped(frames(folder), "relay_id").values()
+        for frame, clock in zip(log, accumulate((frame.ts for frame in log), max))
+    }
+    accepted = accepted_writes(run(folder).sent, lambda frame: clocks[frame.relay_id, frame.seq])
+    for client, writes in grouped(accepted, "to.client_id").items():
+        parcels = list(enumerate((w.parcel for w in writes), 1))
+        current = {p.safe_name: number for number, p in parcels if p.content is not None}
+        for number, p in parcels:
+            yield client, p.id, p.relay_id, p.seq, number, p.line, *p.file_facts, current.get(p.safe_name) == number
+
+
+def expect_log_compaction_job(folder):
+    fates = step_through(frames(folder), failures=failed(folder)).fates
+    draining = {(p.relay_id, p.end_seq) for p in fates if p.status == "drained"}
+    for log in grouped(frames(folder), "relay_id", "conn_id").values():
+        name, kept = None, []
+        for f in log:
+            if f.body == {"sender": name} and (f.relay_id, f.seq) not in draining:
+                kept[-1][-2:] = kept[-1][-2] + 1, f.ts
+            else:
+                kept.append([f.relay_id, f.seq, f.ts, f.conn_id, f.client_id, f.kind, f.raw, f.logged_at, 0, None])
+            name = name_after(f, name)
+        yield from map(tuple, kept)
+
+
+def expect_late_frame_repair_job(folder):
+    before = {(relay, seq): (status, end) for relay, seq, status, end in expect_stream_route_late_frames(folder)}
+    for p in run(folder).fates:
+        if before[p.key][0] == "late":
+            yield *p.key, p.id, "inserted", None, None, p.status, p.end_seq
+        elif before[p.key] != (p.status, p.end_seq):
+            yield *p.key, p.id, "updated", *before[p.key], p.status, p.end_seq
+
+
+def expect_restart_exposure(folder):
+    delivered = grouped((p for p in run(folder).fates if p.status in ("live", "drained")), "id")
+    queued = grouped(run(folder).queued, "relay_id")
+    for relay, log in grouped(frames(folder), "relay_id").items():
+        cuts, names, rows = {frame.ts // HOUR: frame for frame in log}, {}, []
+        for f in log:
+            names[f.conn_id] = name_after(f, names.get(f.conn_id))
+            if cuts[f.ts // HOUR] is f:
+                held = {p.key: p for p in queued[relay] if p.seq <= f.seq and (p.end is None or p.end_seq > f.seq)}
+                lost = [p.id for p in held.values() if p.status == "drained"]
+                gone = sum(all(copy.key in held for copy in delivered[message]) for message in set(lost) - {None})
+                named = sum(name is not None for name in names.values())
+                rows.append((relay, f.ts // HOUR * HOUR, f.seq, named, len(held), len(lost), gone))
+        for of_day in grouped(rows, lambda row: row[1] // DAY).values():
+            yield from ((*row, row is min(of_day, key=lambda row: (row[6], row[3], row[1]))) for row in of_day)
 
 
 def expect_buffer_capacity_sweep(folder):

@@ -82,7 +82,8 @@ def test_no_limit_of_the_parser_makes_a_message_malformed(spark):
     }
     errors = {f'{{"sender": "\\u00e9", "string": null, {extra}}}': error for extra, error in extras.items()}
     errors[deep] = "not_object"
-    decoded = messages(spark, errors).select("raw", "error", "sender", "is_parcel", F.array_size(F.map_keys("key_types")))
+    key_count = F.array_size(F.map_keys("key_types"))
+    decoded = messages(spark, errors).select("raw", "error", "sender", "is_parcel", key_count)
     assert_same_rows(decoded, [(*row, *((None, False, None) if row[1] else ("é", True, 3))) for row in errors.items()])
 
 

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import json
+import random
 import re
 import uuid
 from datetime import date
@@ -10,9 +11,11 @@ from datetime import date
 import pytest
 
 from postroom.__main__ import parse
-from postroom.jobs import archive, daily, downloads, exchange, receiving, relaying, sending, traffic
+from postroom.jobs import archive, daily, downloads, exchange, receiving, relaying, repair, sending, traffic
 from postroom.operators.relay import RelayLog
 from postroom.reports import delivery, quality
+from postroom.sources.folders import list_files
+from postroom.sources.inputs import FRAMES
 from postroom.sources.tables import Table
 from tests.brute_force import EXPECTED, clients, messages, relays, senders
 from tests.rows import DAY, START, assert_same_rows, tuples, write_rows
@@ -68,7 +71,9 @@ def test_sending_twice_writes_each_copy_once_with_the_same_ids(run, written, odd
 
 def test_a_folder_is_sent_byte_for_byte(spark, tmp_path):
     files = {
-        "empty": b"", ".hidden": b"h", "_under": b"u", "a b%é.gz": bytes(range(256)) * 999, "x": b"1", "in/side/y": b"1"
+        **dict.fromkeys([".hidden", "_under", "x", ".x.crc", "at 12:00", "in/side/y"], b"1"),
+        "empty": b"",
+        "a b%é.gz": bytes(range(256)) * 999,
     }
     for name, content in files.items():
         (tmp_path / "files" / name).parent.mkdir(parents=True, exist_ok=True)
@@ -80,6 +85,29 @@ def test_a_folder_is_sent_byte_for_byte(spark, tmp_path):
     assert sorted(row.byte_count for row in sent) == sorted(map(len, files.values()))
     assert {(row.sender, row.recipient) for row in sent} == {("ann", "bob")}
     assert len({uuid.UUID(row.id) for row in sent}) == len(files)
+    listed = list_files(spark, f"file:{tmp_path}/files/", page_size=3)
+    assert_same_rows(listed, [(name, len(content)) for name, content in files.items()])
+
+
+def test_a_large_file_passes_every_job_byte_for_byte(spark, written, tmp_path):
+    content, output = random.Random(0).randbytes(20 * 10**6), str(tmp_path)
+    (tmp_path / "outbox").mkdir()
+    (tmp_path / "outbox/large").write_bytes(content)
+    sent = sending.send_folder(spark, f"{output}/outbox", "ann", "ann", output).drop("byte_count", "text").first()
+    raw = json.dumps(sent.asDict())
+    frames = write_rows(tmp_path / "frames", "frames", [("r0", 1, START, "c0", "k0", "message", raw, START)])
+    receipts = write_rows(tmp_path / "receipts", "receipts", [("k0", 1, START, "r0", 1, "message", raw)])
+    runs = write_rows(tmp_path / "runs", "client_runs", [("k0", "listen", "ann", "", START)])
+
+    def has(rows, column, value):
+        return tuples(rows.selectExpr(f"md5({column})")) == [(messages.md5(value),)]
+
+    assert has(archive.decode_log(spark, frames, output), "unbase64(file)", content)
+    assert has(relaying.replay(spark, frames, output).filter("via = 'drain'"), "raw", raw.encode())
+    archive.extract_files(spark, frames, output)
+    assert has(written("files"), "content", content)
+    receiving.listen(spark, receipts, runs, output)
+    assert has(written("files", "event_no", "content"), "content", content)
 
 
 def test_a_second_replay_replaces_the_first(spark, run, written, odd_tables, tmp_path):
@@ -102,6 +130,67 @@ def test_the_daily_relay_goes_on_after_a_stop_and_leaves_finished_dates_alone(ru
         run(daily.relay_one_date, "frames", load_date=date(2025, 3, 9))
 
 
+def test_one_date_is_a_range_that_the_scan_applies(spark, odd_tables, capsys):
+    frames, day = FRAMES.load(spark, odd_tables), date(2025, 3, 11)
+    of_date = daily.frames_of_date(frames, day)
+    assert_same_rows(of_date, [row[:-1] for row in tuples(daily.with_load_date(frames)) if row[-1] == day])
+    of_date.explain("formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(seq", capsys.readouterr().out)
+
+
+def test_extracted_files_are_whole_and_bad_ones_are_set_aside(run, written, odd_tables):
+    run(archive.extract_files, "frames")
+    parcels, key = messages.parcels(odd_tables), ("relay_id", "parcel_seq")
+    good = [(p.relay_id, p.seq, p.safe_name, p.content) for p in parcels if p.content is not None]
+    assert_same_rows(written("files", *key, "safe_name", "content"), good)
+    bad = [(p.relay_id, p.seq, p.file_error, p.file) for p in parcels if p.file_error]
+    assert_same_rows(written("bad_files", *key, "error", "file"), bad)
+
+
+def test_inboxes_after_failed_writes_hold_the_texts_and_files(run, written, odd_tables):
+    run(relaying.deliver_to_inboxes, "frames", failures=f"{odd_tables}/failures.parquet")
+    sent = relays.step_through(messages.frames(odd_tables), failures=relays.failed(odd_tables)).sent
+    accepted = [(w.to.client_id, w.parcel) for w in relays.accepted_writes(sent, lambda frame: frame.ts)]
+    for table, column in [("texts", "line"), ("files", "content")]:
+        expected = [(client, p.id, getattr(p, column)) for client, p in accepted if getattr(p, column) is not None]
+        assert_same_rows(written(table, "client_id", "id", column), expected)
+
+
+@pytest.mark.parametrize(
+    "job, inputs, table",
+    [
+        (downloads.keep_versions, ["saved_files"], "file_versions"),
+        (receiving.recover_files, [], "recovered_files"),
+        (receiving.recover_unheard, [], "files"),
+    ],
+)
+def test_kept_files_hold_the_bytes_that_the_result_describes(job, inputs, table, run, written):
+    described = tuples(run(job, *inputs, "receipts", "client_runs").select("client_id", "content_md5").dropna())
+    stored = tuples(written(table, "client_id", "content"))
+    assert described
+    assert_same_rows([(client, messages.md5(content)) for client, content in stored], described)
+
+
+def test_a_compacted_log_replays_to_the_same_fates(spark, run, odd_tables, tmp_path):
+    assert run(repair.compact_log, "frames", "failures").count() < len(messages.frames(odd_tables))
+    fates = RelayLog.of(FRAMES.read(spark, f"{tmp_path}/archive")).fates
+    expected = [(*p.key, p.status, p.end_seq) for p in relays.run(odd_tables).fates]
+    assert_same_rows(fates.select("relay_id", "parcel_seq", "status", "end_seq"), expected)
+
+
+def test_repairing_twice_corrects_once_and_only_relays_with_late_frames(spark, odd_rows, odd_tables, tmp_path):
+    late = {row for row in odd_rows["frames"] if row[0] == "r/2" and row[1] % 4 == 0}
+    applied = write_rows(tmp_path / "applied", "frames", list(set(odd_rows["frames"]) - late))
+    inputs = str(tmp_path / "statuses"), applied, write_rows(tmp_path / "late", "frames", list(late))
+    fates = RelayLog.of(FRAMES.read(spark, applied)).fates.select("relay_id", "parcel_seq", "status", "end_seq")
+    statuses = repair.status_table(spark, inputs[0]).replace(fates)
+    first, second = (tuples(repair.repair_statuses(spark, *inputs, str(tmp_path))) for _ in range(2))
+    assert {row[3] for row in first} == {"inserted", "updated"}
+    assert_same_rows(second, first)
+    assert_same_rows(statuses.read(), [(*p.key, p.status, p.end_seq) for p in relays.run(odd_tables).fates])
+    assert [folder.name for folder in tmp_path.glob("statuses/_retired/*")] == ["relay=r%2F2"]
+
+
 @pytest.mark.parametrize("job", [receiving.poll, receiving.listen])
 def test_clients_put_out_texts_and_files_and_set_the_rest_aside(job, run, written, odd_tables):
     run(job, "receipts", "client_runs")

@@ -11,6 +11,9 @@ from tests.rows import INPUTS, assert_same_rows, tuples, write_tables
 # Between them, these use every operator that treats hot keys or large lookups differently.
 WITH_HOT_KEYS = [
     "relay_replay_job",
+    "failed_write_delivery_job",
+    "log_compaction_job",
+    "restart_exposure",
     "lossless_capacity",
     "peak_connections",
     "heartbeat_sessions",

@@ -60,7 +60,8 @@ def played(spark, tmp_path_factory):
     rows = [row for name, (script, *_) in SCENARIOS.items() for row in frames_of(name, script)]
     frames = FRAMES.read(spark, write_rows(tmp_path_factory.mktemp("scenarios") / "log", "frames", rows))
     log = RelayLog.of(frames, capacity=2).stored()
-    return log.sent().orderBy("seq", "ord").collect(), log.outcomes.orderBy("parcel_seq").collect()
+    sent, _ = log.sent_and_buffered(log.deliveries)
+    return sent.orderBy("seq", "ord").collect(), log.outcomes.orderBy("parcel_seq").collect()
 
 
 @pytest.mark.parametrize("name", SCENARIOS)

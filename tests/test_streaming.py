@@ -5,6 +5,7 @@ import random
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -12,18 +13,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from postroom.jobs.downloads import DownloadFolders
 from postroom.plans import streams
 from postroom.scratch import scratch_folder
 from postroom.sources.tables import Table
-from postroom.streaming import receiving, relaying, sending
+from postroom.streaming import monitoring, receiving, relaying, sending
 from postroom.streaming.runner import Pace
 from tests.brute_force import EXPECTED, clients, messages, relays
-from tests.rows import MINUTE, START, assert_same_rows, tuples, write_rows
+from tests.rows import HOUR, MINUTE, SECOND, START, assert_same_rows, tuples, write_rows
 
 # For each job, the table whose second write is made to fail after other writes of that batch have counted.
 CRASHES = {
     "relay_stream_job": "relays",
     "relay_to_inbox_stream_job": "relays",
+    "relay_to_files_stream_job": "texts",
     "stream_route_late_frames": "relays",
     "stream_overdue_alerts": "relays",
     "stream_route_per_recipient": "status_changes",
@@ -56,7 +59,7 @@ def rough_ride():
         root = Path(scratch_folder(spark, "rough"))
         source, folders = root / "source", {"output": str(root / "output"), "state": str(root / "state")}
         source.mkdir(parents=True)
-        table = rows.orderBy(position, *rows.columns[1:2]).toArrow()
+        table = rows.orderBy(position, *rows.columns[:2]).toArrow()
         cuts = [0, *sorted(random.Random(current.table).sample(range(20, len(table)), 2)), len(table)]
         for number, (low, high) in enumerate(pairwise(cuts)):
             piece = table[max(low - 1, 0) : high]
@@ -119,6 +122,66 @@ def test_an_id_is_remembered_across_restarts_and_forgotten_later(spark, tmp_path
     assert_same_rows(Table(spark, f"{output}/passed").read().select("event_no"), [(0,), (2,), (3,)])
 
 
+def keep_alive(seq, user, ts, logged_at):
+    return "r0", seq, ts, "c0", None, "message", json.dumps({"sender": user}), logged_at
+
+
+def rows_written_by(job, folder):
+    """How many rows a run adds below a folder, in which it must leave all files in place."""
+    before = set(Path(folder).rglob("*.parquet"))
+    job()
+    assert all(file.exists() for file in before)
+    return sum(pq.read_metadata(file).num_rows for file in set(Path(folder).rglob("*.parquet")) - before)
+
+
+def test_a_small_batch_rewrites_no_other_session(spark, tmp_path):
+    source, output, state = (str(tmp_path / name) for name in ("source", "output", "state"))
+    history = [keep_alive(number, f"u{number % 100}", START + number * MINUTE, START) for number in range(1000)]
+    for name, rows, written in [("history", history, 1000), ("new", [keep_alive(-1, "u0", START + SECOND, START)], 2)]:
+        write_rows(f"{source}/{name}", "frames", rows)
+        job = partial(monitoring.run_heartbeat_sessions, spark, source, output, state)
+        assert rows_written_by(job, f"{output}/sessions") == written
+    assert_same_rows(monitoring.session_ledger(spark, output).read().groupBy("identifies").count(), [(1, 999), (2, 1)])
+
+
+def test_a_small_batch_rewrites_no_other_file_and_pollers_leave_no_state(spark, odd_tables, tmp_path):
+    def receipt(client, number, name, file):
+        raw = json.dumps({"id": str(number), "filename": name, "file": file})
+        return client, number, START, "r0", 1, "message", raw
+
+    source, output, state = (str(tmp_path / name) for name in ("source", "output", "state"))
+    history = [receipt(client, number, f"f{number}", "") for number in range(500) for client in ("k0", "k1")]
+    job = partial(receiving.run_download_folders, spark, source, f"{odd_tables}/client_runs.parquet", output, state)
+    for name, rows, written in [("history", history, 500), ("new", [receipt("k0", 500, "f7", "aGk=")], 2)]:
+        write_rows(f"{source}/{name}", "receipts", rows)
+        assert rows_written_by(job, f"{output}/folders") == written
+    listing = DownloadFolders(spark, f"{output}/folders").listing()
+    assert_same_rows(listing.groupBy("content", "writes").count(), [(b"", 1, 499), (b"hi", 2, 1)])
+    assert spark.read.format("statestore").load(f"{state}/first_copies").count() == 501
+
+
+def test_frames_that_are_too_late_or_out_of_order_are_set_aside_whole(spark, tmp_path):
+    source, output, state = (str(tmp_path / name) for name in ("source", "output", "state"))
+    now = START + 9 * HOUR
+    on_time, delayed = keep_alive(1, "a", now, now), keep_alive(2, "b", START, now)
+    stale = keep_alive(3, "c", START, START)
+    for name, rows in [("first", [on_time, delayed]), ("second", [on_time, stale])]:
+        write_rows(f"{source}/{name}", "frames", rows)
+        monitoring.run_traffic_windows(spark, source, output, state)
+    assert_same_rows(Table(spark, f"{output}/windows").read().select("window_start", "messages"), [(now, 1)])
+    assert_same_rows(Table(spark, f"{output}/too_late").read(), [delayed])
+    assert_same_rows(Table(spark, f"{output}/out_of_order").read(), [stale])
+
+
+def test_a_relay_that_is_silent_for_a_batch_keeps_its_progress(spark, tmp_path):
+    source, output, state = (str(tmp_path / name) for name in ("source", "output", "state"))
+    closes = [(relay, 5, START, "c0", None, "close", None, START) for relay in ("r0", "r1")]
+    for number, frame in enumerate([*closes, keep_alive(1, "ann", START, START)]):
+        write_rows(f"{source}/{number}", "frames", [frame])
+        relaying.run_presence(spark, source, output, state)
+    assert_same_rows(Table(spark, f"{output}/out_of_order").read(), [frame])
+
+
 def test_the_senders_volumes_describe_the_envelopes_on_disk(spark, odd_rows, odd_tables, tmp_path):
     queue, output, state = (str(tmp_path / name) for name in ("queue", "output", "state"))
     for numbers in ([0, 1], [2]):
