@@ -12,12 +12,12 @@ from postroom.llm.frames import WorkingTables, read_table
 from postroom.llm.jaccard_join import drop_near_duplicates
 from postroom.llm.line_dedup import remove_repeated_lines
 from postroom.llm.piece_transducer import Transducer, encode_texts
-from postroom.llm.quality import drop_poor_documents
+from postroom.llm.quality import QualityModel, drop_poor_documents
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, too repetitive or anomalous, and so all null and empty texts."""
-    return drop_poor_documents(docs, read_table(spark, sf_dir, "labels"))
+    return drop_poor_documents(docs, QualityModel.fit(docs, read_table(spark, sf_dir, "labels")))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

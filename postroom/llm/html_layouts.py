@@ -59,7 +59,8 @@ class Typesetter:
 
     def _some(self, chance: float, *themes: str, marked: bool = False) -> str:
         chosen = [theme for theme in self._random.sample(themes, len(themes)) if self._random.random() < chance]
-        return "".join(self._box(theme, self._filling(theme), _TAGS_BY_THEME.get(theme, []), marked) for theme in chosen)
+        boxes = (self._box(theme, self._filling(theme), _TAGS_BY_THEME.get(theme, []), marked) for theme in chosen)
+        return "".join(boxes)
 
     def _filling(self, theme: str) -> str:
         pick = self._random.choice

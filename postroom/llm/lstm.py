@@ -92,7 +92,8 @@ class BiLstm:
         states = np.empty((len(embedded), 2, width), embedded.dtype)
         state, cell = np.zeros((2, 2, len(lengths), width), embedded.dtype)
         for at in _time_steps(lengths):
-            inputs, cell_before = np.concatenate([state[:, : at.shape[1]], embedded[at]], axis=2), cell[:, : at.shape[1]]
+            live = at.shape[1]
+            inputs, cell_before = np.concatenate([state[:, :live], embedded[at]], axis=2), cell[:, :live]
             summed = inputs @ self.gates
             entry, forget, exit_ = np.split(_sigmoid(summed[..., :-width]), 3, axis=2)
             offered = np.tanh(summed[..., -width:])

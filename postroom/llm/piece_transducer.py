@@ -82,7 +82,8 @@ class Transducer:
         byte_ids = {int(piece.text[1:-1], 16): n for n, piece in enumerate(model.pieces) if piece.kind == Kind.BYTE}
         unknown_id = [piece.kind for piece in model.pieces].index(Kind.UNKNOWN)
         surfaces = {number: text.encode() for text, number in normal.items()}
-        surfaces |= {number: bytes([byte]) for byte, number in byte_ids.items()} | {unknown_id: UNKNOWN_SURFACE.encode()}
+        surfaces |= {number: bytes([byte]) for byte, number in byte_ids.items()}
+        surfaces[unknown_id] = UNKNOWN_SURFACE.encode()
         return cls(
             adds_space=model.adds_space,
             squeezes_spaces=model.squeezes_spaces,

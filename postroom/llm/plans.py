@@ -14,7 +14,7 @@ from postroom.llm.identifiers import KINDS
 from postroom.llm.jaccard_join import similarity_components
 from postroom.llm.line_dedup import remove_repeated_lines
 from postroom.llm.piece_transducer import Transducer, encode_texts
-from postroom.llm.quality import BASE_COUNTS, judge_quality
+from postroom.llm.quality import BASE_COUNTS, QualityModel, judge_quality
 from postroom.llm.sanitisation import sanitise
 from postroom.llm.substring_dedup import remove_repeated_words
 from postroom.llm.suffix_dedup import remove_repeated_bytes
@@ -26,7 +26,8 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule statistics, and whether the limits and the isolation forest keep it."""
-    judged = judge_quality(_texts(spark, data_dir), read_table(spark, data_dir, "labels"))
+    docs = _texts(spark, data_dir)
+    judged = judge_quality(docs, QualityModel.fit(docs, read_table(spark, data_dir, "labels")))
     return judged.select("doc_id", *BASE_COUNTS, "base_failed", "kept", "anomaly")
 
 

@@ -21,6 +21,7 @@ MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
 SHORT_WORD_BYTES = 3
 SCORE_STEPS = 1000
+POINTS_AT_ONCE = 256
 
 BASE_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 COUNTS = [*BASE_COUNTS, "n_capitals", "n_punctuation", "n_short_words"]
@@ -35,6 +36,7 @@ SHARES = {
     "n_short_words": "n_words",
 }
 
+_COUNT_FIELDS = ", ".join(f"{name} bigint" for name in COUNTS)
 _BYTE_CLASSES = {
     "word_chars": bytes(NON_SPACE[byte] and byte >> 6 != 0b10 for byte in range(256)),
     "n_symbols": bytes(chr(byte) in "#*$%&|<>" for byte in range(256)),
@@ -79,21 +81,14 @@ def _statistics(texts: pa.Array) -> pa.StructArray:
     return struct(**{name: counts[name] for name in COUNTS})
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """Add the ``COUNTS`` of each ``text``, and ``base_failed`` if it is too short or too repetitive.
-
-    Words are separated by ASCII white space. ``n_dup_lines`` counts lines with a word that equal an earlier
-    line, and ``n_repeat_words`` the words in three-word windows that occur twice or more. A null or empty
-    text has counts of zero and fails.
-    """
-    measured = add_fields(docs, per_text(_statistics, ", ".join(f"{name} bigint" for name in COUNTS))("text"))
+def _base_failed() -> Column:
     size = F.col("n_words")
-    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * size
-    return measured.withColumn("base_failed", (size < MIN_WORDS) | repetitive)
+    return (size < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * size)
 
 
-def _shares() -> list[Column]:
-    return [(F.col(part) / F.greatest(whole, F.lit(1))).alias(part) for part, whole in SHARES.items()]
+def _points(counts: pa.StructArray) -> np.ndarray:
+    column = {name: counts.field(name).to_numpy() for name in COUNTS}
+    return np.column_stack([column[part] / np.maximum(column[whole], 1) for part, whole in SHARES.items()])
 
 
 def _usual_depth(size: int) -> float:
@@ -137,21 +132,23 @@ class IsolationForest:
 
     def scores(self, points: np.ndarray) -> np.ndarray:
         """Near 1 for points that are isolated at once, and 0.5 or less for ordinary ones."""
-        trees, leaves = self.cuts.shape
-        rows, total = np.arange(len(points)), np.zeros(len(points))
-        for features, cuts, path_lengths in zip(self.features, self.cuts, self.path_lengths):
-            nodes = np.ones(len(points), np.intp)
+        (trees, leaves), lengths = self.cuts.shape, np.empty(len(points))
+        roots = np.arange(trees) * leaves
+        for first in range(0, len(points), POINTS_AT_ONCE):
+            some = points[first : first + POINTS_AT_ONCE]
+            nodes = np.ones((len(some), trees), np.intp)
             for _ in range(leaves.bit_length() - 1):
-                nodes = 2 * nodes + (points[rows, features[nodes]] > cuts[nodes])
-            total += path_lengths[nodes - leaves]
-        return 2 ** (-total / trees / self.usual_length)
+                values = np.take_along_axis(some, self.features.take(roots + nodes), axis=1)
+                nodes = 2 * nodes + (values > self.cuts.take(roots + nodes))
+            lengths[first : first + len(some)] = self.path_lengths.take(roots + nodes - leaves).mean(axis=1)
+        return 2 ** (-lengths / self.usual_length)
 
 
 def _anomaly(forest: IsolationForest) -> Column:
-    def score(*shares: pa.Array) -> pa.Array:
-        return pa.array(forest.scores(np.column_stack([share.to_numpy() for share in shares])))
+    def score(counts: pa.Array) -> pa.Array:
+        return pa.array(forest.scores(_points(counts)))
 
-    return F.arrow_udf(score, "double").asNondeterministic()(*_shares())
+    return F.arrow_udf(score, "double").asNondeterministic()(F.struct(*COUNTS))
 
 
 def _calibrate(tables: WorkingTables, scored: DataFrame, labels: DataFrame) -> float:
@@ -169,33 +166,55 @@ def _calibrate(tables: WorkingTables, scored: DataFrame, labels: DataFrame) -> f
     return best[len(best) // 2] / SCORE_STEPS
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, trees: int = 300, tree_rows: int = 64) -> DataFrame:
-    """``doc_id``, ``text_hash``, the columns of ``measure``, ``anomaly`` and ``kept`` for each document.
+@dataclass(frozen=True)
+class QualityModel:
+    """A forest, and the score from which on it rejects a document."""
+
+    forest: IsolationForest
+    threshold: float
+
+    @classmethod
+    def fit(cls, docs: DataFrame, labels: DataFrame, trees: int = 300, tree_rows: int = 64) -> "QualityModel":
+        """Grow the forest, and calibrate it on all rows of ``labels`` (``doc_id``, and ``quality`` 1 or 0).
+
+        Each tree is grown on ``tree_rows`` documents, out of at most ``trees * tree_rows`` that are drawn by hash
+        from the distinct texts that pass the fixed limits; in larger trees, junk of one kind would hide itself.
+
+        Labels with a null are ignored, repeated ones count once and contradicting ones cancel out. If the labels
+        favour no threshold, or a table is empty, the forest rejects nothing.
+        """
+        with WorkingTables(docs.sparkSession) as tables:
+            hashed = docs.select("doc_id", F.xxhash64("text").alias("hash"), "text")
+            counted = add_fields(hashed, per_text(_statistics, _COUNT_FIELDS)("text"))
+            passed = tables.store(counted.filter(~_base_failed()).drop("text"))
+            drawn = passed.select("hash", *COUNTS).distinct().orderBy("hash").limit(trees * tree_rows)
+            drawn = drawn.toArrow().sort_by("hash")
+            points = _points(struct(**{name: drawn[name].combine_chunks() for name in COUNTS}))
+            forest = IsolationForest.grow(points, trees, tree_rows)
+            return cls(forest, float(_calibrate(tables, passed.withColumn("anomaly", _anomaly(forest)), labels)))
+
 
-    Each tree is grown on ``tree_rows`` documents, out of at most ``trees * tree_rows`` that are drawn by hash
-    from the distinct texts that pass the fixed limits; in larger trees, junk of one kind would hide itself.
-    The threshold is calibrated on all rows of ``labels`` (``doc_id``, and ``quality`` 1 or 0).
+def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """Add the ``COUNTS`` of each ``text``, its ``anomaly`` score, ``base_failed`` and ``kept``.
+
+    Words are separated by ASCII white space. ``n_dup_lines`` counts lines with a word that equal an earlier
+    line, and ``n_repeat_words`` the words in three-word windows that occur twice or more. A text that is too
+    short or too repetitive fails the base rules; the model decides on the others.
 
-    Labels with a null are ignored, repeated ones count once and contradicting ones cancel out. If the
-    labels favour no threshold, only the fixed limits reject. A null or empty text is rejected.
-    Repeated rows and null ids are judged like any other row, and an empty table gives no rows.
+    A null or empty text has counts of zero and fails. Every row is judged on its own, repeated or not, and
+    nothing is shuffled.
     """
-    with WorkingTables(docs.sparkSession) as tables:
-        measured = measure(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"))
-        measured = tables.store(measured.drop("text"))
-        passed = ~F.col("base_failed")
-        drawn = measured.filter(passed).select("text_hash", *_shares()).distinct()
-        drawn = drawn.orderBy("text_hash").limit(trees * tree_rows).toArrow().sort_by("text_hash")
-        forest = IsolationForest.grow(np.column_stack([drawn[name].to_numpy() for name in SHARES]), trees, tree_rows)
-        scored = tables.keep(measured.withColumn("anomaly", _anomaly(forest)))
-        threshold = _calibrate(tables, scored.filter(passed), labels)
-    return scored.withColumn("kept", passed & (F.col("anomaly") < float(threshold)))
-
-
-def drop_poor_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+
+    def assess(texts: pa.Array) -> pa.StructArray:
+        counts = _statistics(texts)
+        return struct(**dict(zip(COUNTS, counts.flatten())), anomaly=model.forest.scores(_points(counts)))
+
+    scored = add_fields(docs, per_text(assess, f"{_COUNT_FIELDS}, anomaly double")("text"))
+    is_usual = F.col("anomaly") < model.threshold
+    return scored.withColumns({"base_failed": _base_failed(), "kept": ~_base_failed() & is_usual})
+
+
+def drop_poor_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, unchanged."""
-    rejected = judge_quality(docs, labels).filter(~F.col("kept"))
-    keys = ["text_hash", "id_hash"]
-    rejected = rejected.select("text_hash", F.xxhash64("doc_id").alias("id_hash")).distinct()
-    rows = docs.select(F.struct("*"), F.xxhash64("text"), F.xxhash64("doc_id")).toDF("row", *keys)
-    return look_up(rows, WorkingTables(docs.sparkSession).keep(rejected), keys, "left_anti").select("row.*")
+    judged = judge_quality(docs.select(F.struct("*").alias("document"), "text"), model)
+    return judged.filter("kept").select("document.*")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postroom.llm import plans
 from postroom.llm.decontamination import SHARD_BYTES, find_contamination
-from postroom.llm.quality import BASE_COUNTS, IsolationForest, judge_quality
+from postroom.llm.quality import BASE_COUNTS, IsolationForest, QualityModel, judge_quality
 from postroom.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, filter_urls
 from tests.llm.corpus import ODD_TEXTS, digest, documents, numbered, sample_documents, words
 from tests.rows import assert_same_rows, read_table, tuples
@@ -42,15 +42,19 @@ def contamination_by_brute_force(rows, items):
         yield doc_id, len(own), len(hit), tuple(sorted(ids)), bool(hit)
 
 
+def fit_and_judge(docs, labels):
+    return judge_quality(docs, QualityModel.fit(docs, labels))
+
+
 def test_statistics_of_odd_rows_without_usable_labels(spark):
     rng = random.Random(9)
     texts = [rng.choice(" \n").join(words(rng, count, size)) for count in (49, 50, 30_000) for size in (3, 30, 900)]
     rows = [*numbered([*texts, "a #b\n\n \na #b\r\na #b\n \n<|>", *ODD_TEXTS]), (3, texts[3]), (None, texts[5])]
     labels = spark.createDataFrame([(None, 0), (4, None), (5, 0), (5, 1)], "doc_id bigint, quality int")
-    judged = judge_quality(documents(spark, rows), labels).select("doc_id", *BASE_COUNTS, "base_failed", "kept")
+    judged = fit_and_judge(documents(spark, rows), labels).select("doc_id", *BASE_COUNTS, "base_failed", "kept")
     expected = [(doc_id, *statistics_by_brute_force(text)) for doc_id, text in rows]
     assert_same_rows(judged, [(*row, not row[-1]) for row in expected])
-    assert judge_quality(documents(spark, []), labels).count() == 0
+    assert fit_and_judge(documents(spark, []), labels).count() == 0
 
 
 def test_the_forest_isolates_an_outlier_first():
@@ -62,7 +66,7 @@ def test_the_forest_isolates_an_outlier_first():
 def test_quality_on_held_out_labels(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     calibrating, held_out = (labels.filter(F.pmod(F.hash("doc_id"), F.lit(2)) == half) for half in (0, 1))
-    judged = judge_quality(docs, calibrating).filter(~F.col("base_failed")).join(held_out, "doc_id")
+    judged = fit_and_judge(docs, calibrating).filter(~F.col("base_failed")).join(held_out, "doc_id")
     kept = dict(tuples(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
     assert kept[1] > 0.98 and kept[0] < 0.1
 

@@ -25,7 +25,8 @@ REMARK = "<p>I have lived here for forty years and never saw the water this high
 LAYOUTS = {
     "semantic": f"<header><h1>The Daily</h1>{LINKS}</header><main><article><h1>{TITLE}</h1>{''.join(PARAGRAPHS[:2])}"
     f"<div class='ad-slot'>Buy boots now.</div>{''.join(PARAGRAPHS[2:])}<section id='comments'>{REMARK * 3}</section>"
-    f"</article><aside><h3>More</h3>{REMARK}</aside></main><form><label>Your name</label></form><footer>Imprint</footer>",
+    f"</article><aside><h3>More</h3>{REMARK}</aside></main><form><label>Your name</label></form>"
+    "<footer>Imprint</footer>",
     "named": f"<div class='cookieBanner'>We use cookies.</div><div id='topMenu'>{LINKS}</div><div class='has-sidebar'>"
     f"<div class='post-body'><h1>{TITLE}</h1>{''.join(PARAGRAPHS)}</div><div class='sidebar'>{REMARK}</div></div>"
     f"<div class='comment-list'>{REMARK * 2}</div><div class='site-footer'>All rights reserved.</div>",

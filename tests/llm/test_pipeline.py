@@ -17,7 +17,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     rng = random.Random(12)
     clean = [" ".join(words(rng, 200)) for _ in range(4)]
     item, footer = (" ".join(words(rng, 15)) for _ in range(2))
-    texts = [clean[0], f"{clean[1]}\n{footer}", f"{clean[2]}\n{footer}", clean[0], f"{clean[0]} more", f"{clean[3]} {item}"]
+    texts = [clean[0], f"{clean[1]}\n{footer}", f"{clean[2]}\n{footer}", clean[0]]
+    texts += [f"{clean[0]} more", f"{clean[3]} {item}"]
     rows = [*numbered([*texts, "again " * 100, *ODD_TEXTS]), (0, texts[0]), (None, texts[0])]
     spark.createDataFrame([(1, item)], ["item_id", "text"]).write.parquet(f"{tmp_path}/benchmark.parquet")
     spark.createDataFrame([(0, 1)], ["doc_id", "quality"]).write.parquet(f"{tmp_path}/labels.parquet")

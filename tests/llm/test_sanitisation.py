@@ -13,6 +13,7 @@ from postroom.llm.sanitisation import BROADCAST_TERMS, sanitise
 from tests.llm.corpus import ODD_TEXTS, digest, documents, numbered, sample_documents, words
 from tests.rows import assert_same_rows, tuples
 
+FRAGMENTS = [*"a_é@+-(. 0", "1.", "25", "256", "1.2.3", "a@b.c", "+1 555", "4242 4242"]
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -38,7 +39,7 @@ def identifiers_by_brute_force(text):
 
 
 @settings(max_examples=2000, deadline=None)
-@given(st.lists(st.sampled_from([*"a_é@+-(. 0", "1.", "25", "256", "1.2.3", "a@b.c", "+1 555", "4242 4242"]), max_size=25))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25))
 def test_the_patterns_find_what_the_plain_ones_do(parts):
     assert find_identifiers("".join(parts)) == identifiers_by_brute_force("".join(parts))
 
