@@ -36,8 +36,8 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 class Policy:
     """A term co-occurs with an entity if it lies within ``context_words`` of it.
 
-    It must do so in ``min_contexts`` different surroundings, because one passage and its copies cannot tell a
-    revealing term from a rare one that happens to stand there.
+    A term that also occurs elsewhere must do so in ``min_contexts`` different surroundings. Hiding it affects
+    other documents, and one passage and its copies cannot tell it from a rare word that happens to stand there.
     """
 
     context_words: int = 10
@@ -104,10 +104,11 @@ def revealing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
         entities = pairs.filter(F.col("term") == 0).select("kind", "entity", F.col("together").alias("with_entity"))
         counts = map_texts(texts, _document_frequencies, "term bigint, documents int", COUNTING_CHUNK_BYTES)
         counts = counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
-        counts = tables.store(counts.filter(F.col("with_term") >= policy.min_contexts))
+        counts = tables.store(counts.filter(F.col("with_term") > 1))
 
-        supported = pairs.filter((F.col("term") != 0) & (F.col("contexts") >= policy.min_contexts))
-        known = look_up(look_up(supported, entities, ["kind", "entity"]), counts, ["term"])
+        known = look_up(pairs.filter(F.col("term") != 0), counts, ["term"], "left").fillna({"with_term": 1})
+        is_supported = (F.col("contexts") >= policy.min_contexts) | (F.col("together") == F.col("with_term"))
+        known = look_up(known.filter(is_supported), entities, ["kind", "entity"])
         information = F.log(texts.count() / F.col("with_entity"))
         revealed = F.log(F.col("together") / F.col("with_term")) + information
         worst = F.max(F.struct(F.try_divide(revealed, information).alias("disclosure"), "kind"))

@@ -60,7 +60,7 @@ def test_terms_that_reveal_an_identifier_are_hidden_with_it(spark, broadcast_ter
     pairs = [around("the", "the") for _ in range(400)]
     pairs += [around("the Zoë, zq@mail.test", "the , [email]") for _ in range(4)]
     pairs += [around(f"Bakery +44 20{gap}7946 0000", "[phone context] [phone]") for gap in " - - -"]
-    pairs += [around("bakery", "[phone context]"), around("10.0.0.1 4242424242424242", "[ip] 4242424242424242")]
+    pairs += [around("bakery", "[phone context]"), around("10.0.0.1 (unique)", "[ip] ()"), around("seldom", "seldom")]
     pairs += [around("seldom 4242-4242-4242-4242", "seldom [card]")] * 5 + [(text, text or "") for text in ODD_TEXTS]
     rows = [*numbered(pairs), (400, pairs[400]), (None, pairs[401])]
     docs = documents(spark, [(doc_id, text) for doc_id, (text, _) in rows])
