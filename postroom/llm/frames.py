@@ -17,7 +17,11 @@ LAST_ID = 2**63 - 1
 
 Model = TypeVar("Model")
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Switched on while a working table is written. Once it is, nothing needs the shuffle files behind it.
+_WHILE_STORING = [
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -113,14 +117,16 @@ class WorkingTables:
         self.release(*self._folders)
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Write the rows and read them back. Nothing needs the shuffle files behind them after that."""
+        """Write the rows and read them back."""
         folder, conf = scratch_folder(self._spark, "working"), self._spark.conf
-        before = conf.get(_SHUFFLE_CLEANUP, "false")
-        conf.set(_SHUFFLE_CLEANUP, "true")
+        before = {setting: conf.get(setting, "false") for setting in _WHILE_STORING}
+        for setting in before:
+            conf.set(setting, "true")
         try:
             rows.write.option("parquet.block.size", 2**24).parquet(folder, compression="zstd")
         finally:
-            conf.set(_SHUFFLE_CLEANUP, before)
+            for setting, value in before.items():
+                conf.set(setting, value)
         stored = self._spark.read.schema(rows.schema).parquet(folder)
         self._folders[stored] = folder
         return stored

@@ -85,6 +85,9 @@ class _BlockReader(HTMLParser):
                 self.handle_endtag(ending)
         parent, named = self._open[-1], {name: value or "" for name, value in attrs}
         path = parent.path | (PATH_BITS[tag] if tag in PATH_TAGS else 0)
+        if tag in ("main", "article"):
+            # Some frameworks wrap the whole page in a form.
+            path &= ~PATH_BITS["form"]
         if named and tag not in ("html", "body"):
             names = _MODIFIER.sub("", " ".join(named.get(name, "") for name in ("class", "id", "role")))
             for word in _NAME_PARTS.findall(names):

@@ -30,6 +30,7 @@ LAYOUTS = {
     "named": f"<div class='cookieBanner'>We use cookies.</div><div id='topMenu'>{LINKS}</div><div class='has-sidebar'>"
     f"<div class='post-body'><h1>{TITLE}</h1>{''.join(PARAGRAPHS)}</div><div class='sidebar'>{REMARK}</div></div>"
     f"<div class='comment-list'>{REMARK * 2}</div><div class='site-footer'>All rights reserved.</div>",
+    "wrapped": f"<form><nav>{LINKS}</nav><article><h1>{TITLE}</h1>{''.join(PARAGRAPHS)}</article><button>Go</form>",
     "bare": f"<div>{LINKS}</div><div><h1>{TITLE}</h1>{''.join(PARAGRAPHS)}</div><div>{LINKS}</div><div>Imprint</div>",
 }
 
