@@ -29,11 +29,10 @@ def plan_placement(
     """
     spark = frames.sparkSession
     pool, (users, ties) = together(spark, lambda: _pool(frames, relays, relay_count), lambda: _network(frames))
-    homes = pin(_homes(_with_circle(users, ties), max(pool.count(), 1), relays_per_user))
+    homes = pin(_homes(_with_circle(users, ties), ties, max(pool.count(), 1), relays_per_user))
 
     hosts = homes.select(F.col("user_name").alias("host"), "home_count", "slot", "relay_no")
-    visits = attach(ties, hosts.filter(F.col("slot") == 1).select("host", "home_count"), ["host"])
-    visits = visits.withColumn("slot", (F.pmod(F.xxhash64("guest"), "home_count") + 1).cast("int"))
+    visits = _with_slot(ties, homes.filter(F.col("slot") == 1))
     visits = pin(attach(visits, hosts, ["host", "slot"]).select("guest", "host", "weight", "relay_no"))
     seats = pin(_seats(homes, visits, relays_per_user))
 
@@ -101,18 +100,36 @@ def _with_circle(users: DataFrame, ties: DataFrame) -> DataFrame:
     return pin(labelled.withColumn("circle", F.coalesce("circle", "user_name")))
 
 
-def _homes(users: DataFrame, relay_count: int, most_homes: int) -> DataFrame:
-    """Each user's homes as ``slot`` and ``relay_no``. A host of more than one relay's share gets several.
+def _with_slot(ties: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Add the ``slot`` of the home at which each guest visits their host."""
+    counted = attach(ties, hosts.select(F.col("user_name").alias("host"), "home_count"), ["host"])
+    return counted.withColumn("slot", (F.pmod(F.xxhash64("guest"), "home_count") + 1).cast("int"))
 
-    No home takes more of the line than one stretch, so that no relay is skipped.
+
+def _homes(users: DataFrame, ties: DataFrame, relay_count: int, most_homes: int) -> DataFrame:
+    """Each user's homes as ``slot`` and ``relay_no``. A host of more than any relay need carry gets several.
+
+    With many relays, the busiest host alone sets that peak above an even share. Cutting circles finer than the
+    difference would part correspondents without lowering it, so they stay together in groups of that load. No
+    group takes more of the line than one stretch, so that relays are skipped only if there are too few groups.
     """
-    share = (users.agg(F.sum("load")).first()[0] or 1) / relay_count
-    home_count = F.least(F.ceil(F.col("load") / share), F.lit(most_homes)).cast("int")
-    pieces = users.withColumns({"home_count": home_count, "width": F.least(F.col("load") / home_count, F.lit(share))})
-    pieces = pieces.withColumn("slot", F.explode(F.sequence(F.lit(1), "home_count"))).withColumn("line", F.lit(0))
-    line = scan(pieces, ["line"], ["circle", "user_name", "slot"], {"end": total("width")})
-    middle = (F.col("end") - F.col("width") / 2) / pieces.agg(F.sum("width")).scalar()
-    return line.select("user_name", "home_count", "slot", F.floor(middle * relay_count).cast("int").alias("relay_no"))
+    load, end = F.col("load"), F.col("end")
+    whole, busiest = users.agg(F.sum(load), F.max(load)).first()
+    share = (whole or 1) / relay_count
+    peak = max(share, (busiest or 0) / most_homes)
+    users = users.withColumn("home_count", F.least(F.ceil(load / peak), F.lit(most_homes)).cast("int"))
+    visited = _with_slot(ties, users).groupBy("host", "slot").agg(F.sum("weight")).toDF("user_name", "slot", "weight")
+    pieces = users.withColumn("slot", F.explode(F.sequence(F.lit(1), "home_count")))
+    pieces = pieces.join(visited, ["user_name", "slot"], "left").fillna(0)
+    pieces = pieces.withColumn("load", F.col("weight") + IDLE_LOAD)
+    pieces = scan(pieces, ["circle"], ["user_name", "slot"], {"end": total("load")})
+    pieces = pin(pieces.withColumn("group", F.floor((end - load / 2) / max(peak - share, IDLE_LOAD))))
+
+    groups = pieces.groupBy("circle", "group").agg(F.least(F.sum(load), F.lit(share)).alias("width"))
+    line = scan(groups.withColumn("line", F.lit(0)), ["line"], ["circle", "group"], {"end": total("width")})
+    middle = (end - F.col("width") / 2) / groups.agg(F.sum("width")).scalar()
+    placed = pin(line.select("circle", "group", F.floor(middle * relay_count).cast("int").alias("relay_no")))
+    return attach(pieces, placed, ["circle", "group"]).select("user_name", "home_count", "slot", "relay_no")
 
 
 def _seats(homes: DataFrame, visits: DataFrame, relays_per_user: int) -> DataFrame:

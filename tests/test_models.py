@@ -7,7 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from postroom.models.placement import plan_placement
 from postroom.plans import models
+from postroom.sources.inputs import FRAMES, RELAYS
 from tests.brute_force import network, relays
 from tests.brute_force.messages import count, different, frames, grouped
 from tests.rows import DAY, HOUR, MINUTE, START, assert_same_rows, records, tuples, write_tables
@@ -106,9 +108,8 @@ def test_planted_strangers_score_above_the_owners(spark, tmp_path):
     assert sorted((row.switched, row.parcels_received) for row in strangers) == [(False, 1)] * 8 + [(True, 0)]
 
 
-def test_the_placement_brings_correspondents_together_on_evenly_loaded_relays(spark, data_root):
-    folder = f"{data_root}/sf0.01"
-    rows = records(models.relay_placement_plan(spark, folder))
+def loads_of_sound_placement(plan, folder):
+    rows = records(plan)
     seats = {user: {row.relay_id for row in of_user} for user, of_user in grouped(rows, "user_name").items()}
     assert set(seats) == network.users(folder)
     assert sum(map(len, seats.values())) == len(rows) and max(map(len, seats.values())) <= 3
@@ -118,8 +119,19 @@ def test_the_placement_brings_correspondents_together_on_evenly_loaded_relays(sp
     loads = [sum(row.messages for row in on_relay) for on_relay in grouped(rows, "relay_id").values()]
     assert sum(loads) == 2 * met
     assert met >= 0.9 * sum(flows.values())
+    return loads
+
+
+def test_the_placement_brings_correspondents_together_on_evenly_loaded_relays(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    frames, relays = FRAMES.load(spark, folder), RELAYS.load(spark, folder)
+    in_use = frames.select("relay_id").distinct().count()
+    loads = loads_of_sound_placement(plan_placement(frames, relays, relay_count=in_use), folder)
     assert max(loads) <= 2 * np.mean(loads)
 
+    unlimited = loads_of_sound_placement(models.relay_placement_plan(spark, folder), folder)
+    assert len(unlimited) > in_use and max(unlimited) <= max(loads)
+
 
 def test_the_placement_uses_only_reachable_relays(spark, odd_tables):
     rows = records(models.relay_placement_plan(spark, odd_tables))
