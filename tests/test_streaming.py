@@ -16,8 +16,11 @@ from pyspark.errors import StreamingQueryException
 from postroom.jobs.downloads import DownloadFolders
 from postroom.plans import streams
 from postroom.scratch import scratch_folder
+from postroom.session import together
+from postroom.sources.inputs import FRAMES
 from postroom.sources.tables import Table
 from postroom.streaming import monitoring, receiving, relaying, sending
+from postroom.streaming.backfill import backfill
 from postroom.streaming.runner import Pace
 from tests.brute_force import EXPECTED, clients, messages, relays
 from tests.rows import HOUR, MINUTE, SECOND, START, assert_same_rows, tuples, write_rows
@@ -182,6 +185,21 @@ def test_a_relay_that_is_silent_for_a_batch_keeps_its_progress(spark, tmp_path):
     assert_same_rows(Table(spark, f"{output}/out_of_order").read(), [frame])
 
 
+def test_events_and_inboxes_carry_whole_parcels_across_batches(spark, odd_tables):
+    frames, parcels = FRAMES.load(spark, odd_tables), {(p.relay_id, p.seq): p for p in messages.parcels(odd_tables)}
+    jobs = relaying.run_relays, relaying.run_relays_and_inboxes
+    backfills = together(spark, *(partial(backfill, frames, frames.seq, job) for job in jobs))
+    relayed, received = (folders["output"] for folders in backfills)
+    events = spark.read.parquet(f"{relayed}/events").select("relay_id", "parcel_seq", "raw").distinct()
+    assert_same_rows(events, [(*key, parcel.raw) for key, parcel in parcels.items()])
+
+    inbox = tuples(spark.read.parquet(f"{received}/inbox").select("client_id", "relay_id", "parcel_seq"))
+    for table, column in [("texts", "line"), ("files", "content")]:
+        expected = [(client, getattr(parcels[relay, seq], column)) for client, relay, seq in inbox]
+        written = spark.read.parquet(f"{received}/{table}").select("client_id", column)
+        assert_same_rows(written, [row for row in expected if row[1] is not None])
+
+
 def test_the_senders_volumes_describe_the_envelopes_on_disk(spark, odd_rows, odd_tables, tmp_path):
     queue, output, state = (str(tmp_path / name) for name in ("queue", "output", "state"))
     for numbers in ([0, 1], [2]):
