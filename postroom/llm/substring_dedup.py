@@ -64,7 +64,7 @@ def _recompress(symbols: np.ndarray, first: np.ndarray, window: int) -> np.ndarr
             length = (first_words[end] - first_words[start]).view(np.uint64)
             at = (first_words[start] - first).view(np.uint64)
             name = symbols[end - 1] * length
-            signature += mix(name) * (at * ODD * np.uint64(2) + np.uint64(1))
+            signature += mix(name * (at * ODD * np.uint64(2) + np.uint64(1)))
             ranked = length << (np.uint64(64) - _LENGTH_BITS) | name >> _LENGTH_BITS
             offset += (at - offset) * (ranked > longest)
             longest = np.maximum(longest, ranked)

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 
 from postroom.llm import plans
 from postroom.llm.line_dedup import remove_repeated_lines
-from postroom.llm.substring_dedup import remove_repeated_words
+from postroom.llm.substring_dedup import _parse_windows, remove_repeated_words
 from postroom.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from postroom.llm.suffix_dedup import remove_repeated_bytes
+from postroom.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, digest, documents, numbered, sample_documents, words
 from tests.rows import assert_same_rows, tuples
 
@@ -112,6 +114,14 @@ def test_repeated_bytes_go_even_if_anchors_are_hot(spark, length, shard_bytes):
     assert_same_rows(found, list(bytes_by_brute_force(rows, length)))
 
 
+@pytest.mark.parametrize("window, letters", [(4, "ab"), (8, "abc"), (20, "ab")])
+def test_windows_are_parsed_alike_exactly_if_they_are_equal(window, letters):
+    text = random.Random(0).choices(letters, k=100_000)
+    starts, *parsed = (column.tolist() for column in _parse_windows(Words(pa.array([" ".join(text)])), window))
+    contents = ["".join(text[start : start + window]) for start in starts]
+    assert len(set(contents)) == len(set(zip(contents, *parsed))) == len(set(parsed[-1]))
+
+
 @pytest.mark.parametrize("window", [20, 3])
 def test_later_word_sequences_go(spark, window):
     rows = corpus_with_repeats()
