@@ -9,35 +9,33 @@ der Merwe, "Formalizing BPE tokenization"). So a third machine remembers the las
 weight to a piece that merging would not leave after it.
 
 The machines are composed lazily with each input, and weights are in the tropical semiring: added along a
-path, with the minimum taken where paths meet.
+path, with the minimum taken where paths meet. If no piece reaches into the next word, all paths meet
+there, so the distinct words of a batch are searched side by side.
 """
 
 import os
-import re
-from array import array
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from math import inf
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postroom.llm.arrays import binaries, bytes_of, offsets_of, slices, struct
+from postroom.llm.arrays import binaries, bytes_of, offsets_of, ranges, slices, struct
 from postroom.llm.frames import add_fields, per_text, share
 from postroom.llm.piece_model import SPACE_MARK, Kind, PieceModel
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 UNKNOWN_SURFACE = " ⁇ "
-CACHED_WORDS = CACHED_STATES = 2**18
-CACHED_WORD_CHARS = 64
+ENCODING_CHUNK_BYTES = 2**21
 TOKENS_AT_ONCE = 2**20
+# A prime number of slots, each for one pair of pieces and whether the second may follow the first.
+REMEMBERED_PAIRS = 1_048_573
 
-_NO_PIECE = -1
-_WORD = re.compile(" *[^ ]+| +")
-_SPACES = re.compile(" +")
-_STRAY_BYTE = re.compile("[\udc80-\udcff]")
+_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
 
 def _merge_history(text: str, priorities: dict[str, float]) -> list[tuple[str, str, float]]:
@@ -54,48 +52,65 @@ def _merge_history(text: str, priorities: dict[str, float]) -> list[tuple[str, s
 
 @dataclass(frozen=True)
 class Transducer:
-    """A compiled model. The states of the trie are the prefixes in ``lexicon``, each with its piece if it has one."""
+    """A compiled model.
+
+    ``steps`` lists the trie's edges as state and code point; the edge at index i leads to state i + 1. The
+    pieces on the way to a state lie in ``arcs`` from its entry of ``arc_bounds`` on. One more piece than the model
+    has, ``fallback``, reads any character that is no piece itself.
+    """
 
     adds_space: bool
     squeezes_spaces: bool
     splits_words: bool
-    lexicon: dict[str, int]
-    weights: list[float]
-    byte_ids: list[int]
+    steps: pd.Index
+    arcs: np.ndarray
+    arc_bounds: np.ndarray
+    sizes: np.ndarray
+    weights: np.ndarray
+    fallback: int
+    byte_ids: np.ndarray
     unknown_id: int
-    fallback_weight: float
     priorities: dict[str, float]
     histories: dict[int, list[tuple[str, str, float]]]
+    known_pairs: np.ndarray
     surfaces: pa.Array
     led_by_space: np.ndarray
-    composed: dict[tuple[int, str], list[tuple]] = field(default_factory=dict)
-    paths: dict[str, bytes] = field(default_factory=dict)
 
     @classmethod
     def compile(cls, model: PieceModel) -> "Transducer":
         normal = {piece.text: number for number, piece in enumerate(model.pieces) if piece.kind == Kind.NORMAL}
-        costs = [-piece.score for piece in model.pieces]
+        costs, fallback = [-piece.score for piece in model.pieces], len(model.pieces)
         priorities = {text: costs[number] for text, number in normal.items() if model.is_bpe}
         histories = {normal[text]: _merge_history(text, priorities) for text in priorities}
         # BPE never puts out a piece whose own text does not merge into it.
         usable = {text: number for text, number in normal.items() if not histories or histories[number][-1][0] == text}
+
+        prefixes = sorted({text[:end] for text in usable for end in range(1, len(text) + 1)})
+        states, arcs = {prefix: state for state, prefix in enumerate(["", *prefixes])}, [[fallback]]
+        for prefix in prefixes:
+            longer = [usable[prefix[:end]] for end in range(2, len(prefix) + 1) if prefix[:end] in usable]
+            arcs.append([usable.get(prefix[0], fallback), *longer])
+
         byte_ids = {int(piece.text[1:-1], 16): n for n, piece in enumerate(model.pieces) if piece.kind == Kind.BYTE}
         unknown_id = [piece.kind for piece in model.pieces].index(Kind.UNKNOWN)
-        surfaces = {number: text.encode() for text, number in normal.items()}
+        surfaces = {number: text.encode() for text, number in normal.items()} | {unknown_id: UNKNOWN_SURFACE.encode()}
         surfaces |= {number: bytes([byte]) for byte, number in byte_ids.items()}
-        surfaces[unknown_id] = UNKNOWN_SURFACE.encode()
         return cls(
             adds_space=model.adds_space,
             squeezes_spaces=model.squeezes_spaces,
             splits_words=" " in usable and not any(" " in text.lstrip(" ") for text in usable),
-            lexicon={text[:end]: _NO_PIECE for text in usable for end in range(1, len(text))} | usable,
-            weights=[1.0] * len(costs) if model.is_bpe else costs,
-            byte_ids=[byte_ids[byte] for byte in sorted(byte_ids)],
+            steps=pd.Index([states[prefix[:-1]] << 21 | ord(prefix[-1]) for prefix in prefixes]),
+            arcs=np.array([piece for pieces in arcs for piece in pieces]),
+            arc_bounds=offsets_of([len(pieces) for pieces in arcs]),
+            sizes=np.array([len(piece.text) for piece in model.pieces] + [1]),
+            weights=np.ones(fallback + 1) if model.is_bpe else np.array([*costs, max(costs) + 10]),
+            fallback=fallback,
+            byte_ids=np.array([byte_ids[byte] for byte in sorted(byte_ids)]),
             unknown_id=unknown_id,
-            fallback_weight=1.0 if model.is_bpe else max(costs) + 10,
             priorities=priorities,
             histories=histories,
-            surfaces=pa.array([surfaces.get(number, b"") for number in range(len(costs))]),
+            known_pairs=np.full(REMEMBERED_PAIRS, -1),
+            surfaces=pa.array([surfaces.get(number, b"") for number in range(fallback)]),
             led_by_space=np.array([piece.kind == Kind.NORMAL and piece.text[0] == " " for piece in model.pieces]),
         )
 
@@ -106,13 +121,14 @@ class Transducer:
             return cls.compile(PieceModel.parse(file.read()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """If no piece reaches into the next word, all paths meet there, and each word is searched only once."""
-        encoded, known = [], self.paths.get
-        for text in map(self._normalise, texts.fill_null("").to_pylist()):
-            words = _WORD.findall(text) if self.splits_words else [text]
-            encoded.append(b"".join([known(word) or self._shortest_path(word) for word in words]))
-        offsets = offsets_of([len(ids) // 4 for ids in encoded]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
+        data, offsets = bytes_of(self._normalise(texts))
+        is_space, is_cut = data == ord(" "), np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = is_space[1:] & ~is_space[:-1] & self.splits_words
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = binaries(data, cuts).dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(offsets)), ids.values)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """Run the lexicon and the normaliser backwards, where each has a single path."""
@@ -128,17 +144,85 @@ class Transducer:
                 try:
                     texts.append(raw[skip:].decode())
                 except UnicodeDecodeError:
-                    texts.append(_STRAY_BYTE.sub("�", raw[skip:].decode(errors="surrogateescape")))
+                    texts.append(raw[skip:].decode(errors="surrogateescape").translate(_STRAY_BYTES))
         return pa.array(texts, pa.string())
 
-    def _normalise(self, text: str) -> str:
+    def _normalise(self, texts: pa.Array) -> pa.Array:
         if self.squeezes_spaces:
-            text = _SPACES.sub(" ", text).lstrip(" ").rstrip(" " + SPACE_MARK)
-        return " " * bool(text and self.adds_space) + text.replace(SPACE_MARK, " ")
+            texts = pc.utf8_rtrim(pc.utf8_ltrim(pc.replace_substring_regex(texts, "  +", " "), " "), " " + SPACE_MARK)
+        if self.adds_space:
+            texts = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
+        return pc.replace_substring(texts, SPACE_MARK, " ")
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        data, offsets = bytes_of(words)
+        char_starts = np.append(np.flatnonzero(data >> 6 != 0b10), len(data))
+        bounds = char_starts.searchsorted(offsets)
+        code_points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.int32)
+        last_chars, pieces = self._shortest_paths(self._walk_trie(code_points, bounds), bounds)
+
+        falls_back = pieces == self.fallback
+        if len(self.byte_ids):
+            counts = np.where(falls_back, np.diff(char_starts)[last_chars], 1)
+            output = self.byte_ids[data[ranges(char_starts[last_chars[falls_back]], counts[falls_back])]]
+        else:
+            # Unknown characters in a row share one id.
+            counts = ~(falls_back & np.roll(falls_back, 1)) | np.isin(last_chars, bounds)
+            output = self.unknown_id
+        ids = np.repeat(pieces, counts).astype(np.int32)
+        ids[ids == self.fallback] = output
+        return pa.ListArray.from_arrays(offsets_of(counts)[last_chars.searchsorted(bounds)].astype(np.int32), ids)
+
+    def _walk_trie(self, code_points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The deepest state that the rest of its word leads to from each character."""
+        states, ends = np.zeros(len(code_points), np.int64), np.repeat(bounds[1:], np.diff(bounds))
+        at, depth = np.arange(len(code_points)), 0
+        while len(at):
+            reached = self.steps.get_indexer(states[at] << 21 | code_points[at + depth]) + 1
+            at, depth = at[reached > 0], depth + 1
+            states[at] = reached[reached > 0]
+            at = at[at + depth < ends[at]]
+        return states
+
+    def _shortest_paths(self, states: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The last character and the piece of each arc on the words' lightest paths.
+
+        Keeping one arrival for each character loses no path, because a prefix has only one BPE encoding.
+        """
+        distances, arrivals = np.full(len(states), inf), np.zeros(len(states), np.int64)
+        at, ends = bounds[:-1], bounds[1:]
+        distance, before = np.zeros(len(at)), np.full(len(at), self.fallback)
+        while len(at):
+            counts = self.arc_bounds[states[at] + 1] - (first_arcs := self.arc_bounds[states[at]])
+            pieces, sources = self.arcs[ranges(first_arcs, counts)], np.repeat(np.arange(len(at)), counts)
+            allowed = self._allowed(before[sources], pieces)
+            pieces, sources = pieces[allowed], sources[allowed]
+            targets, lengths = at[sources] + self.sizes[pieces] - 1, distance[sources] + self.weights[pieces]
+            shorter = lengths < distances[targets]
+            distances[targets[shorter]], arrivals[targets[shorter]] = lengths[shorter], pieces[shorter]
+            at, ends = at[at + 1 < ends], ends[at + 1 < ends]
+            at, distance, before = at + 1, distances[at], arrivals[at]
+
+        on_path, at, starts = np.zeros(len(states), bool), bounds[1:] - 1, bounds[:-1]
+        while len(at):
+            on_path[at] = True
+            at = at - self.sizes[arrivals[at]]
+            at, starts = at[at >= starts], starts[at >= starts]
+        return np.flatnonzero(on_path), arrivals[on_path]
+
+    def _allowed(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The indices of the pairs for which the third machine has an arc. It is built as far as it is needed."""
+        pairs = left << 31 | right
+        known = self.known_pairs[pairs % REMEMBERED_PAIRS]
+        if (is_new := known >> 1 != pairs).any():
+            new, copies = np.unique(pairs[is_new], return_inverse=True)
+            judged = new << 1 | [self._may_follow(*divmod(pair, 2**31)) for pair in new.tolist()]
+            self.known_pairs[new % REMEMBERED_PAIRS], known[is_new] = judged, judged[copies]
+        return np.flatnonzero(known & 1)
 
     def _may_follow(self, left: int, right: int) -> bool:
         """Replay the merges of both pieces in BPE's order, and see that none across the border comes first."""
-        if left == _NO_PIECE:
+        if left not in self.histories or right not in self.histories:
             return True
         on_left, on_right = iter(self.histories[left]), iter(self.histories[right])
         (_, last, next_left), (first, _, next_right) = next(on_left), next(on_right)
@@ -153,50 +237,6 @@ class Transducer:
             else:
                 first, _, next_right = next(on_right)
 
-    def _compose(self, state: int, ahead: str) -> list[tuple]:
-        """Characters read, weight, next state and output of the arcs that leave a state along this path of the trie."""
-        pieces = [self.lexicon.get(ahead[:end], _NO_PIECE) for end in range(1, len(ahead) + 1)]
-        arcs = [
-            (size, self.weights[piece], piece if self.histories else _NO_PIECE, (piece,))
-            for size, piece in enumerate(pieces, 1)
-            if piece != _NO_PIECE and self._may_follow(state, piece)
-        ]
-        if pieces[0] == _NO_PIECE:
-            output = [self.byte_ids[byte] for byte in ahead[0].encode()] if self.byte_ids else [self.unknown_id]
-            arcs.append((1, self.fallback_weight, _NO_PIECE, tuple(output)))
-        if len(self.composed) >= CACHED_STATES:
-            self.composed.clear()
-        self.composed[state, ahead] = arcs
-        return arcs
-
-    def _shortest_path(self, word: str) -> bytes:
-        """The ids, as 32-bit numbers. One state is live at each position, because a prefix has one BPE encoding."""
-        size, lexicon, composed = len(word), self.lexicon, self.composed
-        distances, arrivals = [0.0] + [inf] * size, [(0, 0.0, _NO_PIECE, ())] * (size + 1)
-        for at in range(size):
-            end = at + 1
-            while end < size and word[at : end + 1] in lexicon:
-                end += 1
-            key = arrivals[at][2], word[at:end]
-            if (arcs := composed.get(key)) is None:
-                arcs = self._compose(*key)
-            for arc in arcs:
-                if (distance := distances[at] + arc[1]) < distances[at + arc[0]]:
-                    distances[at + arc[0]], arrivals[at + arc[0]] = distance, arc
-
-        backwards = array("i")
-        while size:
-            read, _, _, output = arrivals[size]
-            if not (backwards and backwards[-1] == output[0] == self.unknown_id):
-                backwards.extend(output[::-1])
-            size -= read
-        ids = backwards[::-1].tobytes()
-        if len(self.paths) >= CACHED_WORDS:
-            self.paths.clear()
-        if len(word) <= CACHED_WORD_CHARS:
-            self.paths[word] = ids
-        return ids
-
 
 def encode_texts(docs: DataFrame, transducer: Transducer) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for each ``text``, and ``round_trip``: whether they decode to it again.
@@ -212,7 +252,7 @@ def encode_texts(docs: DataFrame, transducer: Transducer) -> DataFrame:
         return struct(token_ids=ids, n_tokens=ids.value_lengths(), round_trip=restored)
 
     fields = "token_ids array<int>, n_tokens bigint, round_trip boolean"
-    return add_fields(docs, per_text(encode, fields)(F.make_valid_utf8("text")))
+    return add_fields(docs, per_text(encode, fields, ENCODING_CHUNK_BYTES)(F.make_valid_utf8("text")))
 
 
 def decode_tokens(rows: DataFrame, transducer: Transducer) -> DataFrame:
