@@ -51,14 +51,14 @@ class InvertedIndex:
         self._entries = np.sort((self._bases + owners)[indexed[owners]])
         self._list_starts = offsets_of(np.bincount(lists[indexed[owners]], minlength=len(holders)))[lists]
 
-    def first_similar(self, query: int, wanted: np.ndarray) -> int | None:
-        """The first of the ``wanted`` sets before the query whose Jaccard similarity reaches the threshold."""
+    def similar(self, query: int, wanted: np.ndarray) -> Iterator[tuple[int, float]]:
+        """In order, the ``wanted`` sets before the query that reach the threshold, with their Jaccard similarity."""
         top, bottom = self._threshold.numerator, self._threshold.denominator
         required = -(-top * (self._sizes + self._sizes[query]) // (top + bottom))
         wanted = wanted & self._indexed & (required <= np.minimum(self._shared, self._shared[query]))
         wanted[query:] = False
         if not wanted.any():
-            return None
+            return
 
         own = slice(self._bounds[query], self._bounds[query + 1])
         bases, starts = self._bases[own], self._list_starts[own]
@@ -75,5 +75,4 @@ class InvertedIndex:
             probes = long_bases + candidate
             count += np.count_nonzero(self._entries.take(self._entries.searchsorted(probes), mode="clip") == probes)
             if count >= required[candidate]:
-                return candidate
-        return None
+                yield candidate, count / (self._sizes[query] + self._sizes[candidate] - count)

@@ -1,12 +1,12 @@
-"""Grouping documents whose sets of word shingles are similar, by an exact T-occurrence search.
+"""Joining documents whose sets of word shingles are similar, by an exact T-occurrence search.
 
 Inverted lists are built and searched within *blocks*, which are formed without losing a link. Hashing the
 shingles into parts leaves two similar sets with many equal parts, because few shingles differ. A part's
 hash is a *signature*, and sets with a common signature are put in one block.
 
-Only connectedness is wanted, so sets already known to be connected are never compared, and a group of near
-copies costs about one search for each member. A large block is searched in overlapping *tiles*. The members
-that this leaves outside the block's main component are then the queries against all its tiles.
+For components, sets already known to be connected are never compared, so a group of near copies costs
+about one search for each member. A large block is searched in overlapping *tiles*. The members that this
+leaves outside the block's main component are then the queries against all its tiles.
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from postroom.llm.arrays import ODD, changes, lists, mix, offsets_of, owners_of, ranges, struct
@@ -27,6 +27,7 @@ TILE_SHINGLES = 2**19
 # A set counts as this many shingles more than it has, which also bounds the number of sets in a tile.
 SET_OVERHEAD = 2**10
 _CLASS_MASK = 63
+_LINK = "node bigint, lower bigint"
 
 
 def _spare(size_class: int, threshold: Fraction) -> int:
@@ -39,6 +40,12 @@ class _Similarity:
     shingle_words: int
     threshold: Fraction
 
+    @classmethod
+    def of(cls, shingle_words: int, threshold: float) -> "_Similarity":
+        if not 0 < threshold <= 1:
+            raise ValueError("The threshold must be above 0 and at most 1.")
+        return cls(shingle_words, Fraction(threshold).limit_denominator())
+
     def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The text and the hash of all distinct shingles, sorted by text."""
         words = Words(texts, lower=True)
@@ -85,20 +92,34 @@ class _Similarity:
 
     def links(self, tile: pa.Table) -> pa.Table:
         """Enough links to connect each query with the component, by ``label``, of every similar set before it."""
-        tile = tile.sort_by([("is_query", "ascending"), ("node", "ascending")])
-        nodes, labels = tile["node"].to_numpy(), tile["label"].to_numpy().copy()
-        owners, shingles = self.sets(tile["text"].combine_chunks())
-        index = InvertedIndex(owners, shingles, tile["is_indexed"].to_numpy(), self.threshold)
-        in_main = tile["in_main"].to_numpy()
+        tile, index = self._indexed(tile)
+        nodes, before, in_main = (tile[name].to_numpy() for name in ("node", "label", "in_main"))
+        labels = before.copy()
         for query in np.flatnonzero(tile["is_query"].to_numpy()):
             wanted = (labels != labels[query]) & (in_main | (nodes < nodes[query]))
-            while (found := index.first_similar(query, wanted)) is not None:
+            while match := next(index.similar(query, wanted), None):
+                found, _ = match
                 united = (labels == labels[query]) | (labels == labels[found])
                 labels[united] = min(labels[query], labels[found])
                 wanted[united] = wanted[:found] = False
-        before = tile["label"].to_numpy()
         return pa.table({"node": before[before != labels], "lower": labels[before != labels]})
 
+    def pairs(self, tile: pa.Table) -> pa.Table:
+        """Each query with every similar set of a lower ``node``."""
+        tile, index = self._indexed(tile)
+        nodes, queries = tile["node"].to_numpy(), np.flatnonzero(tile["is_query"].to_numpy())
+        found = [
+            {"node": nodes[query], "lower": nodes[other], "similarity": similarity}
+            for query in queries
+            for other, similarity in index.similar(query, nodes < nodes[query])
+        ]
+        return pa.Table.from_pylist(found, pa.schema({"node": "int64", "lower": "int64", "similarity": "double"}))
+
+    def _indexed(self, tile: pa.Table) -> tuple[pa.Table, InvertedIndex]:
+        tile = tile.sort_by([("is_query", "ascending"), ("node", "ascending")])
+        owners, shingles = self.sets(tile["text"].combine_chunks())
+        return tile, InvertedIndex(owners, shingles, tile["is_indexed"].to_numpy(), self.threshold)
+
 
 def _digest() -> Column:
     return F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest")
@@ -123,80 +144,108 @@ def _block_members(tables: WorkingTables, sets: DataFrame, threshold: Fraction)
     return members.select("node", F.coalesce("block", "leader").alias("block")).distinct()
 
 
+def _tile_count(tile_shingles: int) -> Column:
+    return F.ceil(F.col("weight") / tile_shingles)
+
+
+def _sets_and_members(
+    tables: WorkingTables, docs: DataFrame, similarity: _Similarity, tile_shingles: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each distinct text as a ``node``, and each ``block``'s nodes with their ``text`` and its number of ``tiles``."""
+    signed = per_text(similarity.signatures, "size bigint, signatures array<bigint>")("text")
+    profiles = docs.select(F.col("doc_id").cast("bigint"), _digest(), signed.alias("set"))
+    sets = profiles.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.any_value("set").alias("set"))
+    sets = tables.store(sets.select("digest", "doc_id", "set.*", F.monotonically_increasing_id().alias("node")))
+
+    weights = sets.select("node", "digest", (F.col("size") + SET_OVERHEAD).alias("weight"))
+    members = tables.store(look_up(_block_members(tables, sets, similarity.threshold), weights, ["node"]))
+    blocks = members.groupBy("block").agg(F.count("*").alias("members"), F.sum("weight").alias("weight"))
+    blocks = blocks.filter(F.col("members") > 1).select("block", _tile_count(tile_shingles).alias("tiles"))
+    texts = docs.select(_digest(), "text").dropDuplicates(["digest"])
+    members = look_up(texts, look_up(members, tables.store(blocks), ["block"]), ["digest"])
+    return sets.drop("signatures"), tables.store(members.drop("digest"))
+
+
 def _tile(count: str, salt: int = 0) -> Column:
     return F.pmod(F.xxhash64("node", F.lit(salt)), count)
 
 
-def _search(tiles: DataFrame, keys: list[str], similarity: _Similarity) -> DataFrame:
-    columns = ["node", "label", "in_main", "is_query", "is_indexed", "text"]
-    grouped = tiles.select(*keys, *columns).groupBy(*keys)
-    return grouped.applyInArrow(lambda tile: similarity.links(tile), "node bigint, lower bigint")
+def _against_all_tiles(queries: DataFrame, members: DataFrame) -> GroupedData:
+    """A group for each of the ``batches`` of a block's queries and each of the ``tiles`` of its members."""
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    indexed = members.withColumns({"tile": _tile("tiles"), "batch": every("batches"), "is_query": F.lit(False)})
+    queries = queries.withColumns({"tile": every("tiles"), "batch": _tile("batches"), "is_query": F.lit(True)})
+    return indexed.unionByName(queries).withColumn("is_indexed", ~F.col("is_query")).groupBy("block", "tile", "batch")
 
 
-def _links_within_tiles(members: DataFrame, similarity: _Similarity) -> DataFrame:
+def _overlapping_tiles(members: DataFrame) -> GroupedData:
     """Every eighth member of a large block is in a second tile too, which ties the tiles' components together."""
     second = F.when(F.pmod(F.hash("node"), F.lit(8)) == 0, _tile("tiles", salt=1))
     tiles = members.withColumn("tile", F.explode(F.array_distinct(F.array_compact(F.array(_tile("tiles"), second)))))
     roles = {"label": F.col("node"), "in_main": F.lit(False), "is_query": F.lit(True), "is_indexed": F.lit(True)}
-    return _search(tiles.withColumns(roles), ["block", "tile"], similarity)
+    return tiles.withColumns(roles).groupBy("block", "tile")
 
 
-def _links_of_strays(
-    tables: WorkingTables, members: DataFrame, known: DataFrame, similarity: _Similarity, tile_count: Column
-) -> DataFrame:
-    """Search all tiles of a block for the members outside its main component, a tile's worth of them at a time."""
+def _strays_and_tiles(tables: WorkingTables, members: DataFrame, known: DataFrame, tile_shingles: int) -> GroupedData:
+    """The members outside their block's main component against all its tiles."""
     labelled = look_up(members, known, ["node"], "left").withColumn("label", F.coalesce("lower", "node"))
     labelled = tables.store(labelled.drop("lower"))
     components = labelled.groupBy("block", "label").agg(F.sum("weight").alias("weight"))
     main = components.groupBy("block").agg(
         F.max(F.struct("weight", "label"))["label"].alias("main"), (F.sum("weight") - F.max("weight")).alias("weight")
     )
-    main = tables.store(main.filter(F.col("weight") > 0).select("block", "main", tile_count.alias("batches")))
-    rows = look_up(labelled, main, ["block"]).withColumn("in_main", F.col("label") == F.col("main"))
+    main = main.filter(F.col("weight") > 0).select("block", "main", _tile_count(tile_shingles).alias("batches"))
+    rows = look_up(labelled, tables.store(main), ["block"]).withColumn("in_main", F.col("label") == F.col("main"))
+    return _against_all_tiles(rows.filter(~F.col("in_main")), rows)
 
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    indexed = rows.withColumns({"tile": _tile("tiles"), "batch": every("batches"), "is_query": F.lit(False)})
-    queries = rows.filter(~F.col("in_main"))
-    queries = queries.withColumns({"tile": every("tiles"), "batch": _tile("batches"), "is_query": F.lit(True)})
-    both = indexed.unionByName(queries).withColumn("is_indexed", ~F.col("is_query"))
-    return _search(both, ["block", "tile", "batch"], similarity)
+def _classified(docs: DataFrame, similarity: _Similarity, tile_shingles: int) -> DataFrame:
+    """Each document as ``row``, with its text's ``digest`` and ``size`` and the ``first`` one of its component."""
+    with WorkingTables(docs.sparkSession) as tables:
 
+        def links(tiles: GroupedData) -> DataFrame:
+            return tables.store(tiles.applyInArrow(lambda tile: similarity.links(tile), _LINK))
 
-def _text_classes(docs: DataFrame, similarity: _Similarity, tile_shingles: int) -> DataFrame:
-    """For each distinct text its ``digest`` and ``size``, and the ``first`` document of its component."""
-    with WorkingTables(docs.sparkSession) as tables:
-        signed = per_text(similarity.signatures, "size bigint, signatures array<bigint>")("text")
-        profiles = docs.select(F.col("doc_id").cast("bigint"), _digest(), signed.alias("set"))
-        sets = profiles.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.any_value("set").alias("set"))
-        sets = tables.store(sets.select("digest", "doc_id", "set.*", F.monotonically_increasing_id().alias("node")))
-
-        weights = sets.select("node", "digest", (F.col("size") + SET_OVERHEAD).alias("weight"))
-        members = tables.store(look_up(_block_members(tables, sets, similarity.threshold), weights, ["node"]))
-        tile_count = F.ceil(F.col("weight") / tile_shingles)
-        blocks = members.groupBy("block").agg(F.count("*").alias("members"), F.sum("weight").alias("weight"))
-        blocks = tables.store(blocks.filter(F.col("members") > 1).select("block", tile_count.alias("tiles")))
-        texts = docs.select(_digest(), "text").dropDuplicates(["digest"])
-        members = tables.store(look_up(texts, look_up(members, blocks, ["block"]), ["digest"]))
-
-        known = lowest_reachable(tables, tables.store(_links_within_tiles(members, similarity)))
-        if not blocks.filter(F.col("tiles") > 1).isEmpty():
-            rest = _links_of_strays(tables, members.filter(F.col("tiles") > 1), known, similarity, tile_count)
-            known = lowest_reachable(tables, tables.store(rest).union(known))
-
-        components = look_up(sets.drop("signatures"), known, ["node"], "left")
+        sets, members = _sets_and_members(tables, docs, similarity, tile_shingles)
+        known = lowest_reachable(tables, links(_overlapping_tiles(members)))
+        if not (tiled := members.filter(F.col("tiles") > 1)).isEmpty():
+            known = lowest_reachable(tables, links(_strays_and_tiles(tables, tiled, known, tile_shingles)).union(known))
+
+        components = look_up(sets, known, ["node"], "left")
         components = tables.store(components.withColumn("lower", F.coalesce("lower", "node")))
         order = F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), "digest", "doc_id")
         firsts = tables.store(components.groupBy("lower").agg(F.min(order).alias("first")))
-        return tables.keep(look_up(components, firsts, ["lower"]).select("digest", "size", "first"))
+        classes = tables.keep(look_up(components, firsts, ["lower"]).select("digest", "size", "first"))
+    return look_up(docs.select(whole_row(), _digest()), classes, ["digest"])
 
 
-def _classified(docs: DataFrame, shingle_words: int, threshold: float, tile_shingles: int) -> DataFrame:
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1.")
-    classes = _text_classes(docs, _Similarity(shingle_words, Fraction(threshold).limit_denominator()), tile_shingles)
-    return look_up(docs.select(whole_row(), _digest()), classes, ["digest"])
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
+    """All links of ``similarity_components``, as ``doc_id``, a smaller ``other_id`` and their ``similarity``.
+
+    The smallest id of each text stands for it, and its exact copies are linked to that id alone. Every two
+    different texts that are similar make a row, so a large group of near copies makes very many; where
+    groups are all that is wanted, take the components. Rows with a null id or without words are left out, and
+    repeated rows count once.
+    """
+    docs, similarity = docs.select("doc_id", "text").dropna(), _Similarity.of(shingle_words, threshold)
+    with WorkingTables(docs.sparkSession) as tables:
+        sets, members = _sets_and_members(tables, docs, similarity, tile_shingles)
+        members = members.withColumn("batches", F.col("tiles"))
+        tiles = _against_all_tiles(members, members)
+        pairs = tiles.applyInArrow(lambda tile: similarity.pairs(tile), f"{_LINK}, similarity double").distinct()
+        for end, name in [("node", "a"), ("lower", "b")]:
+            pairs = look_up(pairs, sets.select("node", "doc_id").toDF(end, name), [end])
+
+        standing = sets.filter(F.col("size") > 0).select("digest", F.col("doc_id").alias("b"))
+        copies = look_up(docs.select(_digest(), F.col("doc_id").alias("a")), standing, ["digest"])
+        copies = copies.filter(F.col("a") != F.col("b")).select("a", "b", F.lit(1.0)).distinct()
+        ends = F.greatest("a", "b").alias("doc_id"), F.least("a", "b").alias("other_id")
+        return tables.keep(pairs.select("a", "b", "similarity").union(copies).select(*ends, "similarity"))
 
 
 def similarity_components(
@@ -212,7 +261,7 @@ def similarity_components(
     Links are between texts, so an id that two different texts share does not connect them. A null id names a
     component only if it has no other. An empty table gives no rows.
     """
-    rows = _classified(docs, shingle_words, threshold, tile_shingles)
+    rows = _classified(docs, _Similarity.of(shingle_words, threshold), tile_shingles)
     component = F.when(F.col("size") > 0, F.col("first.doc_id")).otherwise(F.col("row.doc_id"))
     return unpack(rows, n_shingles=F.col("size"), component_id=component)
 
@@ -222,7 +271,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
     Of repeated rows one stays. Documents without words are like no other, so each of their ids stays.
     """
-    rows = _classified(docs, shingle_words, threshold, TILE_SHINGLES).withColumn("doc_id", F.col("row.doc_id"))
+    rows = _classified(docs, _Similarity.of(shingle_words, threshold), TILE_SHINGLES)
+    rows = rows.withColumn("doc_id", F.col("row.doc_id"))
     is_first = (F.col("digest") == F.col("first.digest")) & F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
     firsts = rows.filter(is_first | (F.col("size") == 0))
     return firsts.dropDuplicates(["digest", "doc_id"]).select("row.*")

@@ -12,14 +12,24 @@ from postroom.llm import plans
 from postroom.llm.components import lowest_reachable
 from postroom.llm.divide_skip import merge_skip
 from postroom.llm.frames import WorkingTables
-from postroom.llm.jaccard_join import SET_OVERHEAD, TILE_SHINGLES, drop_near_duplicates, similarity_components
+from postroom.llm.jaccard_join import (
+    SET_OVERHEAD,
+    TILE_SHINGLES,
+    drop_near_duplicates,
+    similar_pairs,
+    similarity_components,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, sample_documents, words
 from tests.rows import assert_same_rows
 
 
+def shingles_of(text, size):
+    split = tuple((text or "").encode().lower().split())
+    return {split[at : at + size] for at in range(max(len(split) - size, 0) + 1)} - {()}
+
+
 def components_by_brute_force(rows, size, percent):
-    split = [tuple((text or "").encode().lower().split()) for _, text in rows]
-    sets = [{own[at : at + size] for at in range(max(len(own) - size, 0) + 1)} if own else set() for own in split]
+    sets = [shingles_of(text, size) for _, text in rows]
     groups = [{row} for row in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         smaller, larger = sorted([len(sets[a]), len(sets[b])])
@@ -79,6 +89,16 @@ def test_no_link_is_lost_or_invented(spark, size, percent, tile_shingles):
     assert_same_rows(grouped.select("doc_id", "n_shingles", "component_id"), expected)
 
 
+def test_every_pair_of_different_similar_texts_is_listed(spark):
+    rows = numbered([text for _, text in corpus_with_near_copies()])
+    firsts = {text: doc_id for doc_id, text in reversed(rows) if shingles_of(text, 2)}
+    sets = sorted(((doc_id, shingles_of(text, 2)) for text, doc_id in firsts.items()), reverse=True)
+    expected = [(a, b, len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(sets, 2) if x & y]
+    expected += [(doc_id, firsts[text], 1.0) for doc_id, text in rows if firsts.get(text, doc_id) != doc_id]
+    pairs = similar_pairs(documents(spark, [*rows, rows[5], (None, rows[6][1])]), 2, 0.875, 40 * SET_OVERHEAD)
+    assert_same_rows(pairs, [pair for pair in expected if pair[2] >= 0.875])
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(2, "a b c"), (2, "a b c"), (3, "A b c"), (None, "a b c"), (None, "alone"), (4, None), (5, ""), (6, "")]
     docs = documents(spark, rows)
@@ -88,7 +108,7 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def test_an_empty_table_has_no_components(spark):
-    assert similarity_components(documents(spark, [])).count() == 0
+    assert similarity_components(documents(spark, [])).count() == similar_pairs(documents(spark, [])).count() == 0
 
 
 def test_components_of_the_sample(spark, data_root):
