@@ -132,19 +132,19 @@ class RelayLog:
 
         A sentinel follows each live delivery, and another one ends the answer to each identify.
         """
-        parcels = pin(deliveries).select(*WRITE, "ord", "via", "parcel_seq", "id")
+        delivered = deliveries.select(*WRITE, "ord", "via", "parcel_seq", "id")
+        parcels, buffered = self.with_payloads(delivered, self.pending)
         is_live = F.col("via") == "live"
         written = parcels.groupBy(*WRITE).agg(F.max(F.col("ord") + is_live.cast("int")).alias("ord"))
         answers = self.frames.filter("is_identify").select(*WRITE).join(written, WRITE, "left").fillna({"ord": 0})
         sentinels = answers.unionByName(parcels.filter(is_live).select(*WRITE, "ord")).withColumns(
             {"ord": F.col("ord") + 1, "via": F.lit("sentinel"), "raw": F.lit(SENTINEL)}
         )
-        texts, buffered = self.with_payloads(parcels, self.pending)
-        return texts.unionByName(sentinels, allowMissingColumns=True), buffered
+        return parcels.unionByName(sentinels, allowMissingColumns=True), buffered
 
     def with_payload(self, rows: DataFrame) -> DataFrame:
         """Add ``raw`` to rows that each name a parcel. Repeated frames are dropped within the join's own shuffle."""
-        return self.with_facts(rows, self.texts.repartition(*PARCEL).distinct())
+        return self.with_facts(rows, self.texts.dropDuplicates(PARCEL))
 
     def with_payloads(self, *tables: DataFrame) -> list[DataFrame]:
         """``with_payload`` for several tables, in one pass over the texts."""

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # By default every folder of a table gets a task of its own to list it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # The jobs run the same stages again for every batch, and build many column expressions.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -149,7 +149,7 @@ class Table:
             name, value = self.split_by
             rows = rows.withColumn(name, value)
             writer = (rows.hint("rebalance", name) if self.many_parts else rows).write.partitionBy(name)
-        writer.format(self.file_format).save(f"{self.path}/_staged/{write}")
+        writer.option("mapreduce.output.basename", write).format(self.file_format).save(f"{self.path}/_staged/{write}")
 
         folders = before.get("folders", {})
         kept = {part: folder for part, folder in folders.items() if drops is not None and part not in drops}
@@ -194,8 +194,12 @@ class Table:
                 if name.startswith(_FILE_PREFIX) and not name.startswith(write):
                     self._retire(folder, name)
         for folder in state["added"]:
-            for name in self._children(f"_staged/{write}/{folder}"):
-                self._move(f"_staged/{write}/{folder}/{name}", folder, f"{write}-{name}")
+            staged = f"_staged/{write}/{folder}"
+            if not self._files.exists(self._locate(folder)):
+                self._move(staged, folder)
+            elif self._files.exists(self._locate(staged)):
+                for name in self._children(staged):
+                    self._move(f"{staged}/{name}", f"{folder}/{name}")
         self._retire("_staged", write)
 
     def _retire(self, folder: str, name: str) -> None:
@@ -203,11 +207,11 @@ class Table:
         if name.startswith(self._own_prefix):
             self._files.delete(self._locate(f"{folder}/{name}"), True)
         else:
-            self._move(f"{folder}/{name}", f"_retired/{folder}", name)
+            self._files.mkdirs(self._locate(f"_retired/{folder}"))
+            self._move(f"{folder}/{name}", f"_retired/{folder}/{name}")
 
-    def _move(self, source: str, folder: str, name: str) -> None:
-        self._files.mkdirs(self._locate(folder))
-        if not self._files.rename(self._locate(source), self._locate(f"{folder}/{name}")):
+    def _move(self, source: str, target: str) -> None:
+        if not self._files.rename(self._locate(source), self._locate(target)):
             raise OSError(f"Could not move {source} within {self.path}")
 
     def _locate(self, relative: str):
