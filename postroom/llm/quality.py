@@ -204,10 +204,11 @@ def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     A null or empty text has counts of zero and fails. Every row is judged on its own, repeated or not, and
     nothing is shuffled.
     """
+    forest = model.forest
 
     def assess(texts: pa.Array) -> pa.StructArray:
         counts = _statistics(texts)
-        return struct(**dict(zip(COUNTS, counts.flatten())), anomaly=model.forest.scores(_points(counts)))
+        return struct(**dict(zip(COUNTS, counts.flatten())), anomaly=forest.scores(_points(counts)))
 
     scored = add_fields(docs, per_text(assess, f"{_COUNT_FIELDS}, anomaly double")("text"))
     is_usual = F.col("anomaly") < model.threshold
