@@ -4,6 +4,8 @@ Every window of an item is a set of word shingles, ordered by how rare they are
 that contains the window has all of them, so the necessary prefix is the single rarest one. Documents are
 joined to those prefixes only. The shingle's position tells where the window would have to lie; if that
 fits within the document, the two are compared word by word.
+
+The index of a small benchmark is broadcast. A large one takes the same steps as shuffles; see ``containment``.
 """
 
 from collections.abc import Iterator
@@ -12,25 +14,23 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postroom.llm.arrays import SPANS, lists, merge_spans, offsets_of, owners_of, ranges, slices, struct
-from postroom.llm.frames import WorkingTables, map_texts, per_text, share, unpack, whole_row
-from postroom.llm.words import ALPHANUMERIC, Words
+from postroom.llm.arrays import SPANS, lists, merge_spans, offsets_of, ranges, slices, struct
+from postroom.llm.containment import ItemWindows, all_shingles, contained_windows, plain_words
+from postroom.llm.frames import WorkingTables, look_up, map_texts, per_text, share, text_digest, unpack, whole_row
+from postroom.llm.stretches import merged
+from postroom.llm.words import Words
 
-SHINGLE_WORDS = 3
-SHARD_BYTES = 4 * 2**20
+BROADCAST_BYTES = 4 * 2**20
 CANDIDATES_AT_ONCE = 2**20
-
-
-def _words(texts: pa.Array) -> Words:
-    return Words(texts, ALPHANUMERIC, lower=True)
+_HITS = f"n_words bigint, hits {SPANS}"
 
 
 def _occurrences(words: Words, sizes: list[int], shingles: pd.Index) -> tuple[np.ndarray, np.ndarray]:
     """At which words one of the shingles begins, and which one."""
-    starts, hashes = (np.concatenate(parts) for parts in zip(*map(words.shingles, sizes)))
+    starts, hashes = all_shingles(words, sizes)
     found = shingles.get_indexer(hashes)
     return starts[found >= 0], found[found >= 0]
 
@@ -40,7 +40,7 @@ def _corpus_counts(texts: DataFrame, sizes: list[int], shingles: np.ndarray) ->
     shared = texts.sparkSession.sparkContext.broadcast(pd.Index(shingles))
 
     def count(batch: pa.RecordBatch) -> dict:
-        found, counts = np.unique(_occurrences(_words(batch["text"]), sizes, shared.value)[1], return_counts=True)
+        found, counts = np.unique(_occurrences(plain_words(batch["text"]), sizes, shared.value)[1], return_counts=True)
         return {"shingle": found, "count": counts}
 
     totals = map_texts(texts, count, "shingle bigint, count bigint").groupBy("shingle").sum("count").toArrow()
@@ -84,7 +84,7 @@ class _PrefixIndex:
             yield at, windows
 
     def search(self, texts: pa.Array) -> pa.StructArray:
-        words = _words(texts)
+        words = plain_words(texts)
         at, windows = np.concatenate([np.empty((2, 0), np.int64), *self.matches(words)], axis=1)
         owners = words.owners[at]
         at = at - words.bounds[owners]
@@ -102,22 +102,10 @@ class _PrefixIndex:
 
 
 def _build_index(items: pa.Table, texts: DataFrame, window: int) -> _PrefixIndex:
-    words = _words(items["text"].combine_chunks())
-    per_item = np.where(words.counts > 0, np.maximum(words.counts - window + 1, 1), 0)
-    owners, starts = owners_of(per_item), ranges(words.bounds[:-1], per_item)
-    item_lengths = np.minimum(words.counts, window)
-    item_sizes = np.minimum(item_lengths, SHINGLE_WORDS)
-
-    def hashes_at_words(sizes: np.ndarray) -> np.ndarray:
-        hashes = np.zeros(len(words.starts), np.uint64)
-        for size in np.unique(sizes[sizes > 0]):
-            at, found = words.shingles(size)
-            wanted = sizes[words.owners[at]] == size
-            hashes[at[wanted]] = found[wanted]
-        return hashes
-
-    sizes = np.unique(item_sizes[item_sizes > 0]).tolist() or [SHINGLE_WORDS]
-    shingles, shingle_at = np.unique(hashes_at_words(item_sizes), return_inverse=True)
+    windows = ItemWindows(items["text"].combine_chunks(), window)
+    owners, starts, item_lengths, item_sizes = windows.owners, windows.starts, windows.item_lengths, windows.item_sizes
+    sizes = np.unique(item_sizes[item_sizes > 0]).tolist()
+    shingles, shingle_at = np.unique(windows.hashes_at_words(item_sizes), return_inverse=True)
     frequency = _corpus_counts(texts, sizes, shingles)[shingle_at]
     offsets, last = np.zeros(len(starts), np.int64), (item_lengths - item_sizes)[owners]
     for nth in range(1, window):
@@ -126,15 +114,15 @@ def _build_index(items: pa.Table, texts: DataFrame, window: int) -> _PrefixIndex
 
     # A window whose rarest shingle is in no document cannot occur.
     possible = np.flatnonzero(frequency[starts + offsets] > 0)
-    keys = np.stack([shingles[shingle_at[starts + offsets]], hashes_at_words(item_lengths)[starts]])[:, possible]
-    keys, first, copies = np.unique(keys, axis=1, return_index=True, return_inverse=True)
+    keys = np.stack([shingles[shingle_at[starts + offsets]], windows.hashes_at_words(item_lengths)[starts]])
+    keys, first, copies = np.unique(keys[:, possible], axis=1, return_index=True, return_inverse=True)
     prefixes, windows_per_prefix = np.unique(keys[0], return_counts=True)
     distinct = possible[first]
     return _PrefixIndex(
         sizes=sizes,
         prefixes=pd.Index(prefixes),
         prefix_bounds=offsets_of(windows_per_prefix),
-        words=words.hashes,
+        words=windows.words.hashes,
         starts=starts[distinct],
         lengths=item_lengths[owners[distinct]],
         offsets=offsets[distinct],
@@ -144,34 +132,27 @@ def _build_index(items: pa.Table, texts: DataFrame, window: int) -> _PrefixIndex
     )
 
 
-def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
-    """The distinct items, dealt by hash into parts that are measured to hold about ``shard_bytes`` at most."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text").filter(F.col("text").isNotNull()).distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
-    count = size // shard_bytes + 1
-    return [items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == shard) for shard in range(count)]
-
-
-def _search(docs: DataFrame, items: DataFrame, window: int) -> Column:
+def _by_broadcast(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     index = share(docs.sparkSession, _build_index(items.toArrow(), docs.select("text"), window))
-    fields = f"n_words bigint, hits {SPANS}, items array<string>"
-    return per_text(lambda texts: index().search(texts), fields)(F.col("row")["text"])
+    search = per_text(lambda texts: index().search(texts), f"{_HITS}, items array<string>")
+    return docs.select(whole_row(), search("text").alias("found")).select("row", "found.*")
 
 
-def _covered(spans: Column) -> Column:
-    """How many words lie in any of the spans, which are sorted and may overlap."""
+def _words_and_hits(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
+    owners, starts, ends = merged(spans)
+    return struct(n_words=plain_words(texts).counts, hits=lists(owners, struct(start=starts, end=ends), len(texts)))
 
-    def add(so_far: Column, span: Column) -> Column:
-        reach = F.greatest(so_far["reach"], span["end"])
-        added = reach - F.greatest(so_far["reach"], span["start"])
-        return F.struct(reach.alias("reach"), (so_far["total"] + added).alias("total"))
 
-    zero = F.lit(0).cast("bigint")
-    return F.aggregate(spans, F.struct(zero.alias("reach"), zero.alias("total")), add)["total"]
+def _by_shuffles(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    with WorkingTables(docs.sparkSession) as tables:
+        contained = tables.keep(contained_windows(tables, docs.select(text_digest(), "text"), items, window))
+    rows = look_up(docs.select(whole_row(), text_digest()), contained, ["digest"], "left")
+    found = per_text(_words_and_hits, _HITS)("row.text", "spans").alias("found")
+    return rows.select("row", found, F.coalesce("items", F.array()).alias("items")).select("row", "found.*", "items")
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Add ``n_words``, ``hits``, ``n_hit``, ``items`` and ``contaminated`` to each document.
 
@@ -182,21 +163,17 @@ def find_contamination(
 
     Null and empty texts have no words, so they neither hit nor are hit. An id that several items share is
     listed once, and a null id hits without being listed. Every row is searched on its own, repeated or not.
-    The corpus is never shuffled: a benchmark of more than ``shard_bytes`` is broadcast a part at a time.
+    The corpus is not shuffled if the benchmark measures ``broadcast_bytes`` at most. A larger one gives the same
+    result in three passes over the corpus, whatever its size. An empty benchmark hits nothing.
     """
-    first, *others = _shards(benchmark, shard_bytes)
-    rows = docs.select(whole_row()).select("row", _search(docs, first, window).alias("found")).select("row", "found.*")
-    tables, stored = WorkingTables(docs.sparkSession), []
-    for shard in others:
-        stored, outdated = [tables.store(rows)], stored
-        tables.release(*outdated)
-        rows = stored[0].withColumn("found", _search(docs, shard, window))
-        rows = rows.withColumns({name: F.concat(name, f"found.{name}") for name in ("hits", "items")}).drop("found")
+    items = benchmark.select(F.col("item_id").cast("string"), "text").filter(F.col("text").isNotNull()).distinct()
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
+    join = _by_broadcast if size <= broadcast_bytes else _by_shuffles
     return unpack(
-        rows.withColumn("hits", F.sort_array("hits")),
+        join(docs, items, window),
         n_words=F.col("n_words"),
         hits=F.col("hits"),
-        n_hit=_covered(F.col("hits")),
+        n_hit=F.aggregate("hits", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"]),
         items=F.sort_array(F.array_distinct(F.array_compact("items"))),
         contaminated=F.size("hits") > 0,
     )

@@ -36,6 +36,11 @@ def document_key() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID)).alias("id"), F.xxhash64("text").alias("tie")]
 
 
+def text_digest() -> Column:
+    """The ``digest`` that names a text and all its copies. A null text has that of the empty one."""
+    return F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest")
+
+
 def whole_row() -> Column:
     """All columns as the struct ``row``, in which their names cannot clash with working columns."""
     return F.struct("*").alias("row")

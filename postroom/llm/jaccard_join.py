@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from postroom.llm.arrays import ODD, changes, lists, mix, offsets_of, owners_of, ranges, struct
 from postroom.llm.components import lowest_reachable
 from postroom.llm.divide_skip import InvertedIndex
-from postroom.llm.frames import LAST_ID, WorkingTables, look_up, per_text, unpack, whole_row
+from postroom.llm.frames import LAST_ID, WorkingTables, look_up, per_text, text_digest, unpack, whole_row
 from postroom.llm.words import Words
 
 TILE_SHINGLES = 2**19
@@ -121,10 +121,6 @@ class _Similarity:
         return tile, InvertedIndex(owners, shingles, tile["is_indexed"].to_numpy(), self.threshold)
 
 
-def _digest() -> Column:
-    return F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest")
-
-
 def _block_members(tables: WorkingTables, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``node`` and ``block``, such that any two similar sets have a block in common."""
     posted = sets.select("node", F.explode("signatures").alias("signature"))
@@ -153,7 +149,7 @@ def _sets_and_members(
 ) -> tuple[DataFrame, DataFrame]:
     """Each distinct text as a ``node``, and each ``block``'s nodes with their ``text`` and its number of ``tiles``."""
     signed = per_text(similarity.signatures, "size bigint, signatures array<bigint>")("text")
-    profiles = docs.select(F.col("doc_id").cast("bigint"), _digest(), signed.alias("set"))
+    profiles = docs.select(F.col("doc_id").cast("bigint"), text_digest(), signed.alias("set"))
     sets = profiles.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.any_value("set").alias("set"))
     sets = tables.store(sets.select("digest", "doc_id", "set.*", F.monotonically_increasing_id().alias("node")))
 
@@ -161,7 +157,7 @@ def _sets_and_members(
     members = tables.store(look_up(_block_members(tables, sets, similarity.threshold), weights, ["node"]))
     blocks = members.groupBy("block").agg(F.count("*").alias("members"), F.sum("weight").alias("weight"))
     blocks = blocks.filter(F.col("members") > 1).select("block", _tile_count(tile_shingles).alias("tiles"))
-    texts = docs.select(_digest(), "text").dropDuplicates(["digest"])
+    texts = docs.select(text_digest(), "text").dropDuplicates(["digest"])
     members = look_up(texts, look_up(members, tables.store(blocks), ["block"]), ["digest"])
     return sets.drop("signatures"), tables.store(members.drop("digest"))
 
@@ -219,7 +215,7 @@ def _classified(docs: DataFrame, similarity: _Similarity, tile_shingles: int) ->
         order = F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), "digest", "doc_id")
         firsts = tables.store(components.groupBy("lower").agg(F.min(order).alias("first")))
         classes = tables.keep(look_up(components, firsts, ["lower"]).select("digest", "size", "first"))
-    return look_up(docs.select(whole_row(), _digest()), classes, ["digest"])
+    return look_up(docs.select(whole_row(), text_digest()), classes, ["digest"])
 
 
 def similar_pairs(
@@ -242,7 +238,7 @@ def similar_pairs(
             pairs = look_up(pairs, sets.select("node", "doc_id").toDF(end, name), [end])
 
         standing = sets.filter(F.col("size") > 0).select("digest", F.col("doc_id").alias("b"))
-        copies = look_up(docs.select(_digest(), F.col("doc_id").alias("a")), standing, ["digest"])
+        copies = look_up(docs.select(text_digest(), F.col("doc_id").alias("a")), standing, ["digest"])
         copies = copies.filter(F.col("a") != F.col("b")).select("a", "b", F.lit(1.0)).distinct()
         ends = F.greatest("a", "b").alias("doc_id"), F.least("a", "b").alias("other_id")
         return tables.keep(pairs.select("a", "b", "similarity").union(copies).select(*ends, "similarity"))

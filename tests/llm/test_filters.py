@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postroom.llm import plans
-from postroom.llm.decontamination import SHARD_BYTES, find_contamination
+from postroom.llm.decontamination import BROADCAST_BYTES, find_contamination
 from postroom.llm.quality import BASE_COUNTS, IsolationForest, QualityModel, judge_quality
 from postroom.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, filter_urls
 from tests.llm.corpus import ODD_TEXTS, digest, documents, numbered, sample_documents, words
@@ -77,8 +77,8 @@ def test_statistics_of_the_sample(spark, data_root):
     assert_same_rows(plans.quality_verdicts(spark, folder).drop("kept", "anomaly"), expected)
 
 
-@pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 400])
-def test_contamination_by_odd_items(spark, shard_bytes):
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 400])
+def test_contamination_by_odd_items(spark, broadcast_bytes):
     rng = random.Random(10)
     items = numbered([" ".join(words(rng, count, 3)) for count in (1, 2, 3, 5, 9, 10, 11, 40, 200)])
     items += [(10, None), (11, "?!"), (12, "LONE"), (None, "naïve, 日本語"), (12, "nul inside"), (100, items[7][1])]
@@ -86,15 +86,16 @@ def test_contamination_by_odd_items(spark, shard_bytes):
     texts += [items[7][1].upper(), " ".join(words(rng, 50_000, 4)), *items[6][1].rsplit(" ", 3), *ODD_TEXTS]
     rows = [*numbered(texts), (1, texts[1]), (None, texts[2])]
     benchmark = spark.createDataFrame(items * 2, "item_id bigint, text string")
-    found = find_contamination(documents(spark, rows), benchmark, shard_bytes=shard_bytes)
+    found = find_contamination(documents(spark, rows), benchmark, broadcast_bytes=broadcast_bytes)
     found = found.select("doc_id", "n_words", "n_hit", "items", "contaminated")
     assert_same_rows(found, list(contamination_by_brute_force(rows, items)))
 
 
-def test_contamination_with_an_empty_table(spark):
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, -1])
+def test_contamination_with_an_empty_table(spark, broadcast_bytes):
     benchmark = spark.createDataFrame([(1, "a b")], "item_id bigint, text string")
-    assert find_contamination(documents(spark, []), benchmark).count() == 0
-    found = find_contamination(documents(spark, [(1, "a b")]), benchmark.limit(0))
+    assert find_contamination(documents(spark, []), benchmark, broadcast_bytes=broadcast_bytes).count() == 0
+    found = find_contamination(documents(spark, [(1, "a b")]), benchmark.limit(0), broadcast_bytes=broadcast_bytes)
     assert tuples(found.select("n_words", "contaminated")) == [(2, False)]
 
 
@@ -106,6 +107,12 @@ def test_contamination_of_the_sample(spark, data_root):
     assert_same_rows(plans.benchmark_contamination(spark, folder), expected)
 
 
+def test_shuffles_find_the_same_hits_as_the_broadcast_index(spark, data_root):
+    docs, items = (spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "benchmark"))
+    shuffled, broadcast = (find_contamination(docs, items, broadcast_bytes=limit) for limit in (0, BROADCAST_BYTES))
+    assert sorted(tuples(shuffled)) == sorted(tuples(broadcast))
+
+
 def test_the_longest_fitting_rule_decides(spark):
     rules = [Rule(ALLOW, "test", "/"), Rule(BLOCK, "a.test", "/en/"), Rule(ALLOW, "www.a.test", "/en/")]
     expected = {
