@@ -64,6 +64,7 @@ class PieceModel:
     is_bpe: bool
     adds_space: bool
     squeezes_spaces: bool
+    character_map: bytes
 
     @classmethod
     def parse(cls, content: bytes) -> "PieceModel":
@@ -74,10 +75,11 @@ class PieceModel:
         algorithm = trainer.get(3, _UNIGRAM)
         unsupported = {
             "a word or character model": algorithm not in (_UNIGRAM, _BPE),
-            "a character map in its normaliser": normaliser.get(2),
+            "a character map for decoding": _settings(*model[5]).get(2),
             "spaces that are unmarked or end a piece": not normaliser.get(5, True) or trainer.get(24),
             "user-defined or unused pieces": any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces),
         }
         if reasons := [reason for reason, applies in unsupported.items() if applies]:
             raise ValueError(f"The model file is not supported, because it has {' and '.join(reasons)}.")
-        return cls(pieces, algorithm == _BPE, bool(normaliser.get(3, True)), bool(normaliser.get(4, True)))
+        adds_space, squeezes_spaces = bool(normaliser.get(3, True)), bool(normaliser.get(4, True))
+        return cls(pieces, algorithm == _BPE, adds_space, squeezes_spaces, normaliser.get(2, b""))

@@ -1,7 +1,8 @@
 """SentencePiece encoding as the shortest path through a weighted finite-state transducer, and decoding.
 
-The transducer is a cascade. The *normaliser* marks spaces. The *lexicon* is a trie whose arcs put out a
-piece, or the bytes of a character that has none. For a unigram model an arc weighs minus its piece's score.
+The transducer is a cascade. The *normaliser* applies the model's character map, if it has one, and marks
+spaces. The *lexicon* is a trie whose arcs put out a piece, or the bytes of a character that has none. For a
+unigram model an arc weighs minus its piece's score.
 
 BPE scores are merge priorities, and the lightest sum of them is not what BPE puts out. But a sequence is
 the BPE encoding exactly if every two neighbours are the BPE encoding of their own text (Berglund and van
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postroom.llm.arrays import binaries, bytes_of, offsets_of, ranges, slices, struct
+from postroom.llm.character_map import map_characters
 from postroom.llm.frames import add_fields, per_text, share
 from postroom.llm.piece_model import SPACE_MARK, Kind, PieceModel
 
@@ -61,6 +63,7 @@ class Transducer:
 
     adds_space: bool
     squeezes_spaces: bool
+    character_map: bytes
     splits_words: bool
     steps: pd.Index
     arcs: np.ndarray
@@ -98,6 +101,7 @@ class Transducer:
         return cls(
             adds_space=model.adds_space,
             squeezes_spaces=model.squeezes_spaces,
+            character_map=model.character_map,
             splits_words=" " in usable and not any(" " in text.lstrip(" ") for text in usable),
             steps=pd.Index([states[prefix[:-1]] << 21 | ord(prefix[-1]) for prefix in prefixes]),
             arcs=np.array([piece for pieces in arcs for piece in pieces]),
@@ -148,10 +152,14 @@ class Transducer:
         return pa.array(texts, pa.string())
 
     def _normalise(self, texts: pa.Array) -> pa.Array:
+        is_empty = pc.equal(texts, "")
+        if self.character_map:
+            texts = map_characters(texts, self.character_map)
         if self.squeezes_spaces:
             texts = pc.utf8_rtrim(pc.utf8_ltrim(pc.replace_substring_regex(texts, "  +", " "), " "), " " + SPACE_MARK)
+            is_empty = pc.equal(texts, "")
         if self.adds_space:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
+            texts = pc.if_else(is_empty, texts, pc.utf8_replace_slice(texts, 0, 0, " "))
         return pc.replace_substring(texts, SPACE_MARK, " ")
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
@@ -241,8 +249,9 @@ class Transducer:
 def encode_texts(docs: DataFrame, transducer: Transducer) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for each ``text``, and ``round_trip``: whether they decode to it again.
 
-    A null or empty text has no tokens and counts as restored. A literal space mark comes back as a space, and
-    invalid UTF-8 is repaired first. Every row is encoded on its own, repeated or not, and nothing is shuffled.
+    A null or empty text has no tokens and counts as restored. A literal space mark comes back as a space, what
+    the model normalises comes back normalised, and invalid UTF-8 is repaired first. Every row is encoded on its
+    own, repeated or not, and nothing is shuffled.
     """
     shared = share(docs.sparkSession, transducer)
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
 
 from postroom.llm import plans
 from postroom.llm.piece_model import SPACE_MARK, Kind, PieceModel
@@ -71,6 +71,23 @@ def test_other_models_get_the_ids_of_the_library(algorithm):
         assert encoded.to_pylist() == SentencePieceProcessor(model_proto=content).encode(texts)
 
 
+@pytest.mark.parametrize("rule", ["nfkc", "nmt_nfkc", "nmt_nfkc_cf"])
+@pytest.mark.parametrize("squeezes_spaces", [False, True])
+def test_a_character_map_gives_the_ids_of_the_library(library, rule, squeezes_spaces):
+    rng, parse = random.Random(8), sentencepiece_model_pb2.ModelProto.FromString
+    model = parse(library.serialized_model_proto())
+    mapping = parse(SentencePieceNormalizer(rule_name=rule).serialized_model_proto()).normalizer_spec
+    model.normalizer_spec.precompiled_charsmap = mapping.precompiled_charsmap
+    model.normalizer_spec.remove_extra_whitespaces = squeezes_spaces
+    content = model.SerializeToString()
+    tricky = "aeA  \t\n\0\x01\u00a0\u0301\u0302\u0323\u1100\u1161\u11a8\u200bｶﾞﬁ½¨㍿ﷺ" + SPACE_MARK
+    texts = ["".join(rng.choices(tricky, k=rng.randrange(12))) for _ in range(3000)]
+    texts += ["".join(chr(rng.randrange(0xD800)) for _ in range(20)) for _ in range(500)] + ODD_TEXTS
+    transducer, mapped = Transducer.compile(PieceModel.parse(content)), SentencePieceProcessor(model_proto=content)
+    assert transducer.encode(pa.array(texts)).to_pylist() == mapped.encode([text or "" for text in texts])
+    assert transducer.encode(pa.array([None, ""])).to_pylist() == [[], []]
+
+
 def test_an_unsupported_model_is_refused():
     with pytest.raises(ValueError, match="user-defined"):
         PieceModel.parse(made_up_model("BPE", random.Random(7), Kind.USER_DEFINED))
