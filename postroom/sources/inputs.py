@@ -9,6 +9,8 @@ from postroom.functions.hints import evaluated_once
 from postroom.scratch import pin
 from postroom.sources.tables import WHOLE_JSON, Table
 
+TORN_LINE = "torn_line"
+
 
 @dataclass(frozen=True)
 class Input:
@@ -31,7 +33,9 @@ class Input:
         splits is spread over all cores, because parsing the texts costs more than moving them.
         """
         if output and _format_of(path) == "json":
-            rows = self._whole_lines(spark.read.text(path), Table(spark, f"{output}/torn_{self.name}"))
+            lines = pin(self._parse(spark.read.text(path)))
+            self.torn_lines(spark, output).append_new(lines.select(TORN_LINE).dropna().distinct(), [TORN_LINE])
+            rows = lines.filter(F.isnull(TORN_LINE))
         else:
             rows = spark.read.schema(self.schema).options(**WHOLE_JSON).format(_format_of(path)).load(path)
         rows = rows.select(*(field.split()[0] for field in self.schema.split(",")))
@@ -45,18 +49,25 @@ class Input:
         return self.read(spark, self.path_in(data_dir))
 
     def watch(self, spark: SparkSession, folder: str, options: dict[str, int]) -> DataFrame:
-        """Read the files that arrive in a folder as a stream. A torn JSON line is an error."""
-        reader = spark.readStream.schema(self.schema).options(**WHOLE_JSON, **options)
-        return reader.format(_format_of(folder)).load(folder)
+        """Read the files that arrive in a folder as a stream.
+
+        JSON lines get the further column ``TORN_LINE``, which holds the line if it is torn or lacks its key.
+        """
+        reader = spark.readStream.options(**options)
+        if _format_of(folder) == "json":
+            return self._parse(reader.text(folder))
+        return reader.schema(self.schema).parquet(folder)
+
+    def torn_lines(self, spark: SparkSession, output: str) -> Table:
+        """The table in which a job sets this input's torn lines aside."""
+        return Table(spark, f"{output}/torn_{self.name}")
 
-    def _whole_lines(self, lines: DataFrame, torn: Table) -> DataFrame:
+    def _parse(self, lines: DataFrame) -> DataFrame:
         row = F.from_json("value", f"{self.schema}, _corrupt_record string", WHOLE_JSON | {"mode": "PERMISSIVE"})
         rows = lines.filter(F.trim("value") != "").select("value", evaluated_once(row).alias("row"))
         lacks_key = F.exists(F.array(*(F.isnull(f"row.{name}") for name in self.key)), lambda is_null: is_null)
         line = F.when(lacks_key | F.isnotnull("row._corrupt_record"), F.col("value"))
-        rows = pin(rows.select("row.*", line.alias("torn_line")))
-        torn.append_new(rows.select("torn_line").dropna().distinct(), ["torn_line"])
-        return rows.filter(F.isnull("torn_line"))
+        return rows.select("row.*", line.alias(TORN_LINE))
 
 
 def _format_of(path: str) -> str:

@@ -18,7 +18,7 @@ from postroom.session import together
 from postroom.sources.inputs import FRAMES
 from postroom.sources.ledgers import Ledger
 from postroom.sources.tables import Table, TableFolder
-from postroom.streaming.runner import CATCH_UP, Handler, Pace, follow
+from postroom.streaming.runner import CATCH_UP, Feed, Handler, Pace
 
 WINDOW = timedelta(minutes=5)
 ALLOWED_DELAY = timedelta(minutes=10)
@@ -54,7 +54,7 @@ def _follow_collected(
             [part for part in known if int(part) < oldest],
         )
 
-    follow(FRAMES.watch(spark, source, pace.source_options), state, pace, handle_once, as_read=True)
+    Feed(spark, FRAMES, source, output, state, pace).follow(handle_once)
 
 
 def session_ledger(spark: SparkSession, output: str) -> Ledger:
@@ -194,8 +194,11 @@ def run_replication_check(
         found = _unmatched(checked.filter(is_settled))
         recent.replace_after(lambda: reports.append(found, label), checked.filter(~is_settled), label)
 
-    messages = decode_messages(FRAMES.watch(spark, source, pace.source_options)).withColumnRenamed("seq", "parcel_seq")
-    follow(messages.filter("is_parcel").dropna(subset="id").select(*PARCEL, "id", "ts", "sender"), state, pace, handle)
+    def parcels_of(frames: DataFrame) -> DataFrame:
+        messages = decode_messages(frames).withColumnRenamed("seq", "parcel_seq")
+        return messages.filter("is_parcel").dropna(subset="id").select(*PARCEL, "id", "ts", "sender")
+
+    Feed(spark, FRAMES, source, output, state, pace).follow(handle, parcels_of)
 
 
 def finish_replication_check(spark: SparkSession, output: str, state: str) -> DataFrame:

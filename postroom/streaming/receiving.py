@@ -17,7 +17,7 @@ from postroom.session import together
 from postroom.sources.inputs import CLIENT_RUNS, RECEIPTS
 from postroom.sources.tables import Table, TableFolder
 from postroom.streaming.first_copies import FirstCopies
-from postroom.streaming.runner import CATCH_UP, Pace, follow, start
+from postroom.streaming.runner import CATCH_UP, Feed, Pace
 
 REMEMBER_IDS_FOR = timedelta(minutes=10)
 
@@ -29,12 +29,13 @@ _COPY_SCHEMA = (
 )
 
 
-def _follow_listeners(spark: SparkSession, source: str, runs: str, state: str, pace: Pace, handle: Callable) -> None:
+def _follow_listeners(receipts: Feed, runs: str, handle: Callable) -> None:
     """Call ``handle`` with the opened parcels and the malformed messages that are new to a listener, and a label.
 
     Other clients' messages are dropped before they are parsed, and never reach the state.
     """
-    accepted, is_malformed = FirstCopies(spark, state, _COPY_SCHEMA, _IDENTITY, ["event_no"]), F.isnotnull("error")
+    spark, is_malformed = receipts.spark, F.isnotnull("error")
+    accepted = FirstCopies(spark, receipts.state, _COPY_SCHEMA, _IDENTITY, ["event_no"])
 
     def offer(batch: DataFrame, label: str) -> None:
         messages = listened_messages(batch, CLIENT_RUNS.read(spark, runs)).filter(is_malformed | F.isnotnull("id"))
@@ -45,8 +46,7 @@ def _follow_listeners(spark: SparkSession, source: str, runs: str, state: str, p
         malformed = new.filter(is_malformed).select(*ARRIVAL, "ts", "error", "raw")
         handle(opened(new.filter(~is_malformed).drop("raw", "malformed_no")), malformed, label)
 
-    receipts = RECEIPTS.watch(spark, source, pace.source_options)
-    accepted.follow(pace, lambda: start(receipts, f"{state}/checkpoint", pace, offer, as_read=True), handle_new)
+    accepted.follow(receipts.pace, lambda: receipts.start(offer), handle_new)
 
 
 def run_listeners(spark: SparkSession, source: str, runs: str, output: str, state: str, pace: Pace = CATCH_UP) -> None:
@@ -61,7 +61,7 @@ def run_listeners(spark: SparkSession, source: str, runs: str, output: str, stat
     def handle(inbox: DataFrame, malformed: DataFrame, label: str) -> None:
         tables.append(label, inbox=without_files(inbox), malformed=malformed, **texts_and_files(inbox, ARRIVAL))
 
-    _follow_listeners(spark, source, runs, state, pace, handle)
+    _follow_listeners(Feed(spark, RECEIPTS, source, output, state, pace), runs, handle)
 
 
 def run_download_folders(
@@ -81,7 +81,7 @@ def run_download_folders(
             lambda: quarantine.append(bad_files(files, ARRIVAL), label),
         )
 
-    _follow_listeners(spark, source, runs, state, pace, handle)
+    _follow_listeners(Feed(spark, RECEIPTS, source, output, state, pace), runs, handle)
 
 
 def run_recent_dedup(
@@ -96,7 +96,10 @@ def run_recent_dedup(
 
     Receipts must arrive in ``ts`` order. Table: ``passed``.
     """
-    messages = decode_messages(RECEIPTS.watch(spark, source, pace.source_options).filter(~is_sentinel()))
-    copies = messages.dropna(subset="id").select(*ARRIVAL, "id", "ts", "raw")
-    passed = copies.withWatermark("ts", interval(within)).dropDuplicatesWithinWatermark(CLIENT_MESSAGE)
-    follow(passed, state, pace, Table(spark, f"{output}/passed").append)
+
+    def recently_new(receipts: DataFrame) -> DataFrame:
+        messages = decode_messages(receipts.filter(~is_sentinel()))
+        copies = messages.dropna(subset="id").select(*ARRIVAL, "id", "ts", "raw")
+        return copies.withWatermark("ts", interval(within)).dropDuplicatesWithinWatermark(CLIENT_MESSAGE)
+
+    Feed(spark, RECEIPTS, source, output, state, pace).follow(Table(spark, f"{output}/passed").append, recently_new)

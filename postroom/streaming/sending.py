@@ -8,7 +8,7 @@ from postroom.operators.compose import outgoing, rejected_requests, unpack_envel
 from postroom.session import together
 from postroom.sources.inputs import RELAYS, REQUESTS
 from postroom.sources.tables import TableFolder
-from postroom.streaming.runner import CATCH_UP, Pace, follow
+from postroom.streaming.runner import CATCH_UP, Feed, Pace
 
 
 def run_sender(spark: SparkSession, source: str, relays: str, output: str, state: str, pace: Pace = CATCH_UP) -> None:
@@ -28,7 +28,7 @@ def run_sender(spark: SparkSession, source: str, relays: str, output: str, state
             lambda: tables.append(label, rejected_requests=rejected_requests(requests), volumes=sent_volume(copies)),
         )
 
-    follow(REQUESTS.watch(spark, source, pace.source_options).dropDuplicates(["request_id"]), state, pace, handle)
+    Feed(spark, REQUESTS, source, output, state, pace).follow(handle, lambda rows: rows.dropDuplicates(["request_id"]))
 
 
 def sent_volume(envelopes: DataFrame) -> DataFrame:

@@ -176,6 +176,33 @@ def test_frames_that_are_too_late_or_out_of_order_are_set_aside_whole(spark, tmp
     assert_same_rows(Table(spark, f"{output}/out_of_order").read(), [stale])
 
 
+def ship_with_torn_lines(job, tmp_path, rows):
+    """Run a job on a JSON-lines file for each row. Returns the lines, damaged for the test, that lay beside them."""
+    source, torn = tmp_path / "source.jsonl", []
+    source.mkdir()
+    for number, row in enumerate(rows):
+        line = json.dumps({"relay_id": "r0", "ts": "2025-03-10T00:00:00Z", "kind": "message", **row})
+        torn += [line[:-2], json.dumps({"keyless": number})]
+        (source / str(number)).write_text("\n".join([torn[-2], line, "", torn[-1]]))
+        job(str(source), str(tmp_path / "output"), str(tmp_path / "state"))
+    return [(line,) for line in torn]
+
+
+def test_torn_lines_do_not_stop_the_relays(spark, tmp_path):
+    frames = [{"seq": seq, "conn_id": f"c{seq}", "raw": json.dumps({"sender": "ann"})} for seq in (1, 2)]
+    torn = ship_with_torn_lines(partial(relaying.run_presence, spark), tmp_path, frames)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/output/torn_frames"), torn)
+    changes = spark.read.parquet(f"{tmp_path}/output/changes").select("seq", "change", "user_name", "ts")
+    assert_same_rows(changes, [(seq, "bind", "ann", START) for seq in (1, 2)])
+
+
+def test_torn_lines_bypass_a_streams_state(spark, tmp_path):
+    receipts = [{"client_id": "k0", "event_no": number, "raw": json.dumps({"id": "m1"})} for number in (1, 2)]
+    torn = ship_with_torn_lines(partial(receiving.run_recent_dedup, spark), tmp_path, receipts)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/output/torn_receipts"), torn)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/output/passed").select("event_no", "id"), [(1, "m1")])
+
+
 def test_a_relay_that_is_silent_for_a_batch_keeps_its_progress(spark, tmp_path):
     source, output, state = (str(tmp_path / name) for name in ("source", "output", "state"))
     closes = [(relay, 5, START, "c0", None, "close", None, START) for relay in ("r0", "r1")]
