@@ -10,12 +10,14 @@ der Merwe, "Formalizing BPE tokenization"). So a third machine remembers the las
 weight to a piece that merging would not leave after it.
 
 The machines are composed lazily with each input, and weights are in the tropical semiring: added along a
-path, with the minimum taken where paths meet. If no piece reaches into the next word, all paths meet
-there, so the distinct words of a batch are searched side by side.
+path, with the minimum taken where paths meet. All paths meet wherever no piece reaches across, as between
+the words of most models. The *segments* between those places are searched side by side, and each distinct word
+of a batch only once.
 """
 
 import os
 from dataclasses import dataclass
+from functools import lru_cache
 from math import inf
 
 import numpy as np
@@ -34,6 +36,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 UNKNOWN_SURFACE = " ⁇ "
 ENCODING_CHUNK_BYTES = 2**21
 TOKENS_AT_ONCE = 2**20
+# A step on arrays costs as much as about so many single ones.
+FEW_SEGMENTS = 32
 # A prime number of slots, each for one pair of pieces and whether the second may follow the first.
 REMEMBERED_PAIRS = 1_048_573
 
@@ -167,7 +171,7 @@ class Transducer:
         char_starts = np.append(np.flatnonzero(data >> 6 != 0b10), len(data))
         bounds = char_starts.searchsorted(offsets)
         code_points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.int32)
-        last_chars, pieces = self._shortest_paths(self._walk_trie(code_points, bounds), bounds)
+        last_chars, pieces = self._shortest_paths(self._walk_trie(code_points, bounds))
 
         falls_back = pieces == self.fallback
         if len(self.byte_ids):
@@ -192,15 +196,32 @@ class Transducer:
             at = at[at + depth < ends[at]]
         return states
 
-    def _shortest_paths(self, states: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The last character and the piece of each arc on the words' lightest paths.
+    def _shortest_paths(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The last character and the piece of each arc on the lightest paths."""
+        places, longest = np.arange(len(states)), self.sizes[self.arcs[self.arc_bounds[states + 1] - 1]]
+        bounds = np.append(0, np.flatnonzero(np.maximum.accumulate(places + longest - 1) == places) + 1)
+        arrivals = self._arrivals(states, bounds)
+        previous = places - self.sizes[arrivals]
+
+        on_path, at, starts = np.zeros(len(states), bool), bounds[1:] - 1, bounds[:-1]
+        while len(at) > FEW_SEGMENTS:
+            on_path[at] = True
+            at = previous[at]
+            at, starts = at[at >= starts], starts[at >= starts]
+        for place, start in zip(at, starts):
+            while place >= start:
+                on_path[place], place = True, previous[place]
+        return np.flatnonzero(on_path), arrivals[on_path]
+
+    def _arrivals(self, states: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The last piece of the lightest path from the start of its segment through each character.
 
         Keeping one arrival for each character loses no path, because a prefix has only one BPE encoding.
         """
         distances, arrivals = np.full(len(states), inf), np.zeros(len(states), np.int64)
         at, ends = bounds[:-1], bounds[1:]
         distance, before = np.zeros(len(at)), np.full(len(at), self.fallback)
-        while len(at):
+        while len(at) > FEW_SEGMENTS:
             counts = self.arc_bounds[states[at] + 1] - (first_arcs := self.arc_bounds[states[at]])
             pieces, sources = self.arcs[ranges(first_arcs, counts)], np.repeat(np.arange(len(at)), counts)
             allowed = self._allowed(before[sources], pieces)
@@ -211,12 +232,22 @@ class Transducer:
             at, ends = at[at + 1 < ends], ends[at + 1 < ends]
             at, distance, before = at + 1, distances[at], arrivals[at]
 
-        on_path, at, starts = np.zeros(len(states), bool), bounds[1:] - 1, bounds[:-1]
-        while len(at):
-            on_path[at] = True
-            at = at - self.sizes[arrivals[at]]
-            at, starts = at[at >= starts], starts[at >= starts]
-        return np.flatnonzero(on_path), arrivals[on_path]
+        # The longest segments, such as endless runs of one letter, are finished one by one.
+        arcs_from = lru_cache(maxsize=2**16)(self._arcs_from)
+        state_at, distance_at, arrival_at = map(memoryview, (states, distances, arrivals))
+        for start, end, so_far, last in zip(at.tolist(), ends.tolist(), distance.tolist(), before.tolist()):
+            for place in range(start, end):
+                for piece, reach, weight in arcs_from(state_at[place], last):
+                    if so_far + weight < distance_at[place + reach]:
+                        distance_at[place + reach], arrival_at[place + reach] = so_far + weight, piece
+                so_far, last = distance_at[place], arrival_at[place]
+        return arrivals
+
+    def _arcs_from(self, state: int, last: int) -> list[tuple[int, int, float]]:
+        """Each piece of a state that may follow the ``last`` one, its characters beyond the first, and its weight."""
+        pieces = self.arcs[self.arc_bounds[state] : self.arc_bounds[state + 1]]
+        arcs = zip(pieces.tolist(), (self.sizes[pieces] - 1).tolist(), self.weights[pieces].tolist())
+        return [arc for arc in arcs if self._may_follow(last, arc[0])]
 
     def _allowed(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The indices of the pairs for which the third machine has an arc. It is built as far as it is needed."""

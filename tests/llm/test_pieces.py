@@ -3,6 +3,8 @@
 import os
 import random
 from itertools import product
+from string import ascii_letters
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -10,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
 
-from postroom.llm import plans
+from postroom.llm import piece_transducer, plans
 from postroom.llm.piece_model import SPACE_MARK, Kind, PieceModel
 from postroom.llm.piece_transducer import DEFAULT_MODEL, UNKNOWN_SURFACE, Transducer, decode_tokens, encode_texts
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, sample_documents
@@ -46,6 +48,16 @@ def test_any_text_gets_the_ids_of_the_library(transducer, library, text):
     ids = transducer.encode(pa.array([text]))
     assert ids.to_pylist() == [library.encode(text)]
     assert transducer.decode(ids).to_pylist() == [text.replace(SPACE_MARK, " ")]
+    with patch.object(piece_transducer, "FEW_SEGMENTS", 0):
+        assert transducer.encode(pa.array([text])) == ids
+
+
+@pytest.mark.parametrize("letters", ["a", " ", "=-", "acgt", ascii_letters, "日本語の文章🙂"])
+def test_a_long_text_without_words_takes_few_steps_on_arrays(transducer, library, letters):
+    text = "".join(random.Random(9).choices(letters, k=100_000))
+    with patch.object(Transducer, "_allowed", autospec=True, side_effect=Transducer._allowed) as step:
+        assert transducer.encode(pa.array([text])).to_pylist() == [library.encode(text)]
+    assert step.call_count <= len(text) / piece_transducer.FEW_SEGMENTS
 
 
 def test_pieces_glued_together_are_merged_anew(transducer, library):
