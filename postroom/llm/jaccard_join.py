@@ -198,24 +198,27 @@ def _strays_and_tiles(tables: WorkingTables, members: DataFrame, known: DataFram
     return _against_all_tiles(rows.filter(~F.col("in_main")), rows)
 
 
-def _classified(docs: DataFrame, similarity: _Similarity, tile_shingles: int) -> DataFrame:
-    """Each document as ``row``, with its text's ``digest`` and ``size`` and the ``first`` one of its component."""
-    with WorkingTables(docs.sparkSession) as tables:
+def _components(tables: WorkingTables, docs: DataFrame, similarity: _Similarity, tile_shingles: int) -> DataFrame:
+    """Each distinct text's ``digest``, smallest ``doc_id``, ``size`` and ``component``."""
 
-        def links(tiles: GroupedData) -> DataFrame:
-            return tables.store(tiles.applyInArrow(lambda tile: similarity.links(tile), _LINK))
+    def links(tiles: GroupedData) -> DataFrame:
+        return tables.store(tiles.applyInArrow(lambda tile: similarity.links(tile), _LINK))
 
-        sets, members = _sets_and_members(tables, docs, similarity, tile_shingles)
-        known = lowest_reachable(tables, links(_overlapping_tiles(members)))
-        if not (tiled := members.filter(F.col("tiles") > 1)).isEmpty():
-            known = lowest_reachable(tables, links(_strays_and_tiles(tables, tiled, known, tile_shingles)).union(known))
+    sets, members = _sets_and_members(tables, docs, similarity, tile_shingles)
+    known = lowest_reachable(tables, links(_overlapping_tiles(members)))
+    if not (tiled := members.filter(F.col("tiles") > 1)).isEmpty():
+        known = lowest_reachable(tables, links(_strays_and_tiles(tables, tiled, known, tile_shingles)).union(known))
+    component = F.coalesce("lower", "node").alias("component")
+    return tables.store(look_up(sets, known, ["node"], "left").select("digest", "doc_id", "size", component))
+
+
+def _id() -> Column:
+    return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID)).alias("id")
 
-        components = look_up(sets, known, ["node"], "left")
-        components = tables.store(components.withColumn("lower", F.coalesce("lower", "node")))
-        order = F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), "digest", "doc_id")
-        firsts = tables.store(components.groupBy("lower").agg(F.min(order).alias("first")))
-        classes = tables.keep(look_up(components, firsts, ["lower"]).select("digest", "size", "first"))
-    return look_up(docs.select(whole_row(), text_digest()), classes, ["digest"])
+
+def _firsts(texts: DataFrame) -> DataFrame:
+    """The ``first`` document of each ``component``."""
+    return texts.groupBy("component").agg(F.min(F.struct(_id(), "digest", "doc_id")).alias("first"))
 
 
 def similar_pairs(
@@ -257,7 +260,11 @@ def similarity_components(
     Links are between texts, so an id that two different texts share does not connect them. A null id names a
     component only if it has no other. An empty table gives no rows.
     """
-    rows = _classified(docs, _Similarity.of(shingle_words, threshold), tile_shingles)
+    with WorkingTables(docs.sparkSession) as tables:
+        texts = _components(tables, docs, _Similarity.of(shingle_words, threshold), tile_shingles)
+        classes = look_up(texts, tables.store(_firsts(texts)), ["component"])
+        classes = tables.keep(classes.select("digest", "size", "first"))
+    rows = look_up(docs.select(whole_row(), text_digest()), classes, ["digest"])
     component = F.when(F.col("size") > 0, F.col("first.doc_id")).otherwise(F.col("row.doc_id"))
     return unpack(rows, n_shingles=F.col("size"), component_id=component)
 
@@ -267,8 +274,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
     Of repeated rows one stays. Documents without words are like no other, so each of their ids stays.
     """
-    rows = _classified(docs, _Similarity.of(shingle_words, threshold), TILE_SHINGLES)
-    rows = rows.withColumn("doc_id", F.col("row.doc_id"))
-    is_first = (F.col("digest") == F.col("first.digest")) & F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
-    firsts = rows.filter(is_first | (F.col("size") == 0))
-    return firsts.dropDuplicates(["digest", "doc_id"]).select("row.*")
+    with WorkingTables(docs.sparkSession) as tables:
+        firsts = _firsts(_components(tables, docs, _Similarity.of(shingle_words, threshold), TILE_SHINGLES))
+        firsts = tables.keep(firsts.select("first.id", "first.digest", F.lit(True).alias("is_first")))
+    # No key is hot: the ids spread a text's copies over all tasks, and repeated rows combine before the shuffle.
+    key = ["id", "digest"]
+    rows = look_up(docs.select(whole_row(), _id(), text_digest()).dropDuplicates(key), firsts, key, "left")
+    has_words = F.coalesce("row.text", F.lit("")).rlike(r"\S")
+    return rows.filter(F.isnotnull("is_first") | ~has_words).select("row.*")

@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from postroom.llm import plans
 from postroom.llm.components import lowest_reachable
@@ -107,6 +108,12 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(left.select("doc_id", "text"), [rows[0], *rows[4:]])
 
 
+def test_the_copies_of_one_text_are_spread_over_all_tasks(spark):
+    left = drop_near_duplicates(documents(spark, numbered([" "] * 300 + ["a b c"] * 300)))
+    sizes = [row["count"] for row in left.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 301 and max(sizes) < 150
+
+
 def test_an_empty_table_has_no_components(spark):
     assert similarity_components(documents(spark, [])).count() == similar_pairs(documents(spark, [])).count() == 0
 
