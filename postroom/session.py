@@ -11,15 +11,22 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small shuffle can still feed hundreds of output folders, so it should not be merged into one or two tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A micro-batch then uploads its changes to the state, and not a snapshot of it.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise every start of a stream compiles its code anew and gets new Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
     # By default every folder of a table gets a task of its own to list it.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # The jobs run the same stages again for every batch, and build many column expressions.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
