@@ -109,14 +109,14 @@ def _outside(lines: Column, spans: Column) -> Column:
     return F.flatten(gaps)
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 1) -> DataFrame:
     """Add ``n_lines``, ``n_removed``, ``removed`` and ``kept`` for each ``text``.
 
     Lines are split at line feeds and compared without the white space around them; blank ones are passed
     over. A run of lines is deleted if it also starts earlier, in a document with a smaller ``doc_id`` or before
-    in its own, and has at least ``min_lines`` lines and ``min_chars`` characters. So a short line such as a
-    closing bracket goes only as part of a longer run. ``removed`` lists the maximal such runs by line number,
-    end excluded; they may overlap. ``kept`` is the text without them and the blank lines inside them.
+    in its own, however short it is. To spare short runs, such as a closing bracket on its own, raise
+    ``min_lines`` or ``min_chars``. ``removed`` lists the maximal deleted runs by line number, end excluded;
+    they may overlap. ``kept`` is the text without them and the blank lines inside them.
 
     A null text has no lines and stays null. Null ids come last, and different texts with one id are ordered by
     their hash. Rows with the same id and text are one document, and all get its result. An empty table gives

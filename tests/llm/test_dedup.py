@@ -135,7 +135,7 @@ def test_of_two_texts_with_one_id_one_keeps_the_shared_words_and_their_spacing(s
     assert sorted(tuples(cleaned.select("kept"))) in ([("a\tb c\nx",), ("y",)], [("a\tb c\ny",), ("x",)])
 
 
-@pytest.mark.parametrize("min_lines, min_chars", [(1, 50), (7, 0)])
+@pytest.mark.parametrize("min_lines, min_chars", [(1, 1), (1, 50), (7, 0)])
 def test_later_runs_of_lines_go(spark, min_lines, min_chars):
     rows = corpus_with_repeated_lines()
     cleaned = remove_repeated_lines(documents(spark, rows), min_lines, min_chars)
@@ -165,4 +165,4 @@ def test_word_removal_on_the_sample(spark, data_root):
 
 def test_line_removal_on_the_sample(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    assert_same_rows(plans.repeated_line_removal(spark, folder), lines_by_brute_force(sample_documents(folder), 1, 50))
+    assert_same_rows(plans.repeated_line_removal(spark, folder), lines_by_brute_force(sample_documents(folder), 1, 1))

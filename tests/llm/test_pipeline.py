@@ -31,6 +31,14 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert {row.text for row in records(encoded) if row.round_trip} == {texts[0], texts[1], clean[2]}
 
 
+def test_a_short_line_in_many_documents_stays_only_in_the_first(spark, tmp_path):
+    # The texts and their licence line are made up for the test.
+    texts = [f"opening {nth}\nFree to share.\nmiddle {nth}\n*\nending {nth}" for nth in range(60)]
+    cleaned = corpus_pipeline.line_dedup(spark, documents(spark, numbered(texts)), str(tmp_path))
+    expected = [texts[0], *(f"opening {nth}\nmiddle {nth}\nending {nth}" for nth in range(1, 60))]
+    assert sorted((row.doc_id, row.text) for row in records(cleaned)) == numbered(expected)
+
+
 def test_null_and_blank_texts_pass_the_later_stages(spark, data_root):
     docs = documents(spark, numbered(ODD_TEXTS))
     for _, stage in corpus_pipeline.STAGES[1:]:
