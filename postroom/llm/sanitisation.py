@@ -28,16 +28,17 @@ COUNTING_CHUNK_BYTES = 2**22
 
 # A term's treatment is the number of the kind that it points to, or this.
 _REMOVE = len(KINDS)
+_ENTITY = ["kind", "entity"]
 _FIELDS = "spans array<struct<kind: string, start: bigint, end: bigint>>, sanitised string"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
 
 @dataclass(frozen=True)
 class Policy:
-    """A term co-occurs with an entity if it lies within ``context_words`` of it.
+    """A term co-occurs with an entity anywhere in a document, if ``min_contexts`` different texts hold both.
 
-    A term that also occurs elsewhere must do so in ``min_contexts`` different surroundings. Hiding it affects
-    other documents, and one passage and its copies cannot tell it from a rare word that happens to stand there.
+    Fewer texts and their copies cannot tell it from a rare word that happens to stand there. It then counts only
+    if it lies within ``context_words`` of the entity in every document that has it.
     """
 
     context_words: int = 10
@@ -70,20 +71,24 @@ def _with_identifiers(texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
 
 
 def _co_occurrences(batch: pa.RecordBatch, reach: int) -> dict:
-    """For each document, its distinct pairs of entity and nearby term; with the term 0, its distinct entities."""
+    """For each document with identifiers, its distinct pairs of entity and nearby term, and its hash as ``context``.
+
+    With the term 0 come its distinct entities, and with the entity 0 all its distinct terms outside them.
+    """
     terms, found = _Terms(batch["text"]), []
     for row, text, spans in _with_identifiers(batch["text"]):
         starts, ends = terms.code_points(row)
-        hashes, pairs = terms.hashes[terms.bounds[row] : terms.bounds[row + 1]].copy(), {}
+        hashes, pairs = terms.hashes[terms.bounds[row] : terms.bounds[row + 1]].copy(), set()
         inside = [(ends.searchsorted(span.start, "right"), starts.searchsorted(span.end)) for span in spans]
         for first, end in inside:
             hashes[first:end] = 0
         for span, (first, end) in zip(spans, inside):
             entity = xxh64_intdigest(canonical(span.kind, text[span.start : span.end]).encode())
             nearby = hashes[max(first - reach, 0) : end + reach]
-            context = xxh64_intdigest(nearby.tobytes())
-            pairs |= {(KINDS.index(span.kind), entity, term): context for term in [0, *nearby.tolist()]}
-        found += [(*pair, context) for pair, context in pairs.items()]
+            pairs |= {(KINDS.index(span.kind), entity, term) for term in [0, *nearby.tolist()]}
+        pairs |= {(0, 0, term) for term in np.unique(hashes).tolist() if term}
+        context = xxh64_intdigest(text.encode())
+        found += [(*pair, context) for pair in pairs]
     columns = np.array(found, np.uint64).reshape(-1, 4).view(np.int64).T
     return dict(zip(["kind", "entity", "term", "context"], columns))
 
@@ -94,21 +99,37 @@ def _document_frequencies(batch: pa.RecordBatch) -> dict:
     return {"term": hashes.view(np.int64), "documents": counts}
 
 
+def _recurring_pairs(tables: WorkingTables, seen: DataFrame, entities: DataFrame, min_contexts: int) -> DataFrame:
+    """The pairs of entity and term that enough different texts hold, and in how many documents they are ``together``.
+
+    An entity in fewer texts has no such pair, so it is not paired with the terms of its texts at all.
+    """
+    recurs = F.col("contexts") >= min_contexts
+    mentions = seen.filter(F.col("term") == 0).groupBy(*_ENTITY, "context").agg(F.count("*").alias("copies"))
+    mentions = tables.store(look_up(mentions, entities.filter(recurs), _ENTITY, "left_semi"))
+    held = seen.filter(F.col("entity") == 0).select("context", "term").distinct()
+    counted = F.sum("copies").alias("together"), F.count("*").alias("contexts")
+    return look_up(held, mentions, ["context"]).groupBy(*_ENTITY, "term").agg(*counted).filter(recurs)
+
+
 def revealing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
     """The hash of each ``term`` whose ``disclosure`` reaches the policy's limit, and its ``treatment``."""
     with WorkingTables(texts.sparkSession) as tables:
         fields = "kind int, entity bigint, term bigint, context bigint"
-        seen = map_texts(texts, lambda batch: _co_occurrences(batch, policy.context_words), fields)
-        counted = F.count("*").alias("together"), F.count_distinct("context").alias("contexts")
-        pairs = tables.store(seen.groupBy("kind", "entity", "term").agg(*counted))
-        entities = pairs.filter(F.col("term") == 0).select("kind", "entity", F.col("together").alias("with_entity"))
+        seen = tables.store(map_texts(texts, lambda batch: _co_occurrences(batch, policy.context_words), fields))
+        counted = F.count("*").alias("with_entity"), F.count_distinct("context").alias("contexts")
+        entities = tables.store(seen.filter(F.col("term") == 0).groupBy(*_ENTITY).agg(*counted))
         counts = map_texts(texts, _document_frequencies, "term bigint, documents int", COUNTING_CHUNK_BYTES)
         counts = counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
         counts = tables.store(counts.filter(F.col("with_term") > 1))
 
-        known = look_up(pairs.filter(F.col("term") != 0), counts, ["term"], "left").fillna({"with_term": 1})
-        is_supported = (F.col("contexts") >= policy.min_contexts) | (F.col("together") == F.col("with_term"))
-        known = look_up(known.filter(is_supported), entities, ["kind", "entity"])
+        nearby = seen.filter((F.col("entity") != 0) & (F.col("term") != 0))
+        nearby = nearby.groupBy(*_ENTITY, "term").agg(F.count("*").alias("together"))
+        recurring = _recurring_pairs(tables, seen, entities, policy.min_contexts)
+        pairs = recurring.unionByName(nearby, allowMissingColumns=True)
+        known = look_up(pairs, counts, ["term"], "left").fillna({"with_term": 1})
+        is_supported = F.isnotnull("contexts") | (F.col("together") == F.col("with_term"))
+        known = look_up(known.filter(is_supported), entities.drop("contexts"), _ENTITY)
         information = F.log(texts.count() / F.col("with_entity"))
         revealed = F.log(F.col("together") / F.col("with_term")) + information
         worst = F.max(F.struct(F.try_divide(revealed, information).alias("disclosure"), "kind"))

@@ -70,6 +70,24 @@ def test_terms_that_reveal_an_identifier_are_hidden_with_it(spark, broadcast_ter
     assert {("removed", "Zoë"), ("generalised", "bakery"), ("email", "zq@mail.test")} <= marked
 
 
+def test_a_term_far_from_its_identifier_is_hidden_if_different_texts_hold_both(spark):
+    rng = random.Random(9)
+
+    def apart(term, identifier, hidden_term, hidden_identifier):
+        gap = " ".join(words(rng, 30, vocabulary=40))
+        return f"{term} {gap} {identifier}", f"{hidden_term} {gap} {hidden_identifier}"
+
+    pairs = [apart("the", "end", "the", "end") for _ in range(400)]
+    pairs += [apart("Zoë", "zq@mail.test", "", "[email]") for _ in range(3)]
+    pairs += [pairs[-1]] * 4
+    pairs += [apart("Bakery", "10.0.0.1", "[ip context]", "[ip]") for _ in range(5)]
+    pairs += [("bakery 10.0.0.1", "[ip context] [ip]"), apart("bakery", "end", "[ip context]", "end")]
+    pairs += [apart("copied", "10.0.0.2", "copied", "[ip]")] * 5
+    pairs += [apart("twice", "10.0.0.3", "twice", "[ip]") for _ in range(2)]
+    texts, hidden = zip(*pairs)
+    assert_same_rows(sanitise(documents(spark, numbered(texts))).select("doc_id", "sanitised"), numbered(hidden))
+
+
 def test_an_empty_table_has_no_personal_data(spark):
     assert sanitise(documents(spark, [])).count() == 0
 
