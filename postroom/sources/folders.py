@@ -1,11 +1,14 @@
 """A folder of whole files as a table.
 
 Spark's ``binaryFile`` source leaves out empty files and names that start with a dot or an underscore.
-A sender must not, so the folder is listed through Spark's own file system and tasks read it through Arrow.
+A sender must not, so the folder itself is resolved and listed through Spark's own file system, and tasks
+list its subfolders and read the files through Arrow.
 """
 
+import os
 import re
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice
 
 import pyarrow as pa
@@ -13,14 +16,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postroom.scratch import scratch_folder
+from postroom.scratch import pin, scratch_folder
 
 BYTES_PER_TASK = 128 * 2**20
 BYTES_PER_BATCH = 16 * 2**20
 BYTES_TO_OPEN_A_FILE = 2**16
 NAMES_PER_PAGE = 100_000
 
-_LISTING = "path string, size bigint"
+_LISTING = "path string, size bigint, is_folder boolean"
 
 
 def _resolve(spark: SparkSession, folder: str):
@@ -33,28 +36,55 @@ def arrow_uri(spark: SparkSession, folder: str) -> str:
     return re.sub("^s3[an]:", "s3:", _resolve(spark, folder).toUri().toASCIIString())
 
 
-def _walk(files, folder, prefix: str = "") -> Iterator[dict]:
-    entries = files.listStatusIterator(folder)
+def _entry(path: str, size: int | None, is_folder: bool) -> dict:
+    return {"path": path, "size": 0 if is_folder else size, "is_folder": is_folder}
+
+
+def _top_entries(spark: SparkSession, folder: str) -> Iterator[dict]:
+    root = _resolve(spark, folder)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    # The local file system would hide files that are named like its checksums.
+    entries = (files.getRaw() if files.getScheme() == "file" else files).listStatusIterator(root)
     while entries.hasNext():
         entry = entries.next()
-        path = prefix + entry.getPath().getName()
-        if entry.isDirectory():
-            yield from _walk(files, entry.getPath(), f"{path}/")
-        else:
-            yield {"path": path, "size": entry.getLen()}
+        yield _entry(entry.getPath().getName(), entry.getLen(), entry.isDirectory())
+
+
+def _subfolder_entries(files: fs.FileSystem, root: str, subfolder: str) -> Iterator[dict]:
+    # Arrow returns all names of a folder at once, which a mounted file system need not do.
+    if files.type_name == "local":
+        with os.scandir(f"{root}/{subfolder}") as entries:
+            for entry in entries:
+                if entry.is_dir() or entry.is_file():
+                    yield _entry(f"{subfolder}/{entry.name}", entry.stat().st_size, entry.is_dir())
+    else:
+        for entry in files.get_file_info(fs.FileSelector(f"{root}/{subfolder}")):
+            yield _entry(f"{subfolder}/{entry.base_name}", entry.size, entry.type == fs.FileType.Directory)
 
 
 def list_files(spark: SparkSession, folder: str, page_size: int = NAMES_PER_PAGE) -> DataFrame:
-    """The ``path`` within a folder and the ``size`` of every file below it. One page of names is held at a time."""
-    root, listing = _resolve(spark, folder), scratch_folder(spark, "listing")
-    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    # The local file system would hide files that are named like its checksums.
-    entries = _walk(files.getRaw() if files.getScheme() == "file" else files, root)
-    listed = False
+    """The ``path`` within a folder and the ``size`` of every file below it.
+
+    The folder's own entries are read a page at a time. Tasks then list the subfolders, one level after another.
+    """
+    uri, top = arrow_uri(spark, folder), scratch_folder(spark, "listing")
+
+    def list_subfolders(batches):
+        files, root = fs.FileSystem.from_uri(uri)
+        paths = (path for batch in batches for path in batch["path"].to_pylist())
+        found = (entry for path in paths for entry in _subfolder_entries(files, root, path))
+        while page := list(islice(found, page_size)):
+            yield pa.RecordBatch.from_pylist(page)
+
+    entries, listed = _top_entries(spark, folder), False
     while page := list(islice(entries, page_size)):
-        spark.createDataFrame(pa.Table.from_pylist(page), _LISTING).write.mode("append").parquet(listing)
+        spark.createDataFrame(pa.Table.from_pylist(page), _LISTING).write.mode("append").parquet(top)
         listed = True
-    return spark.read.schema(_LISTING).parquet(*[listing] * listed)
+    levels = [spark.read.schema(_LISTING).parquet(*[top] * listed)]
+    while not (subfolders := levels[-1].filter("is_folder")).isEmpty():
+        spread = subfolders.repartition(spark.sparkContext.defaultParallelism)
+        levels.append(pin(spread.mapInArrow(list_subfolders, _LISTING)))
+    return reduce(lambda above, level: above.union(level), levels).filter(~F.col("is_folder")).drop("is_folder")
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import re
 import uuid
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
@@ -89,6 +90,20 @@ def test_a_folder_is_sent_byte_for_byte(spark, tmp_path):
     assert_same_rows(listed, [(name, len(content)) for name, content in files.items()])
 
 
+def test_subfolders_are_listed_in_tasks_without_a_jvm_call_for_each_file(spark, tmp_path, monkeypatch):
+    subfolders, names = ["a", "a/_b", "a/_b/.c d%é", "at 12:00/e"], ["x", ".x.crc", *map(str, range(500))]
+    sizes = {f"{subfolder}/{name}": size for subfolder in subfolders for size, name in enumerate(names)}
+    (tmp_path / "empty").mkdir()
+    for path, size in sizes.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(bytes(size))
+    client = spark.sparkContext._gateway._gateway_client
+    monkeypatch.setattr(client, "send_command", calls := Mock(wraps=client.send_command))
+    listed = list_files(spark, str(tmp_path), page_size=300)
+    assert calls.call_count < len(sizes)
+    assert_same_rows(listed, list(sizes.items()))
+
+
 def test_a_large_file_passes_every_job_byte_for_byte(spark, written, tmp_path):
     content, output = random.Random(0).randbytes(20 * 10**6), str(tmp_path)
     (tmp_path / "outbox").mkdir()
