@@ -12,7 +12,7 @@ from postroom.operators.skew import attach
 from postroom.scratch import pin
 from postroom.session import together
 from postroom.sources.inputs import CLIENT_RUNS, RECEIPTS, SAVED_FILES
-from postroom.sources.ledgers import WASTE_LIMIT, Ledger
+from postroom.sources.ledgers import Ledger
 from postroom.sources.tables import Table
 
 FILE = ["client_id", "file_name"]
@@ -28,7 +28,7 @@ class DownloadFolders:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, split_by=("started", F.col("started_on")))
-        self._ledger = Ledger(self.table, payload=["content"])
+        self._ledger = Ledger(self.table, [*FILE, "started_on"], payload=["content"])
 
     def start_with(self, saved: DataFrame, runs: DataFrame) -> None:
         """Fill a new table with the files that were there before. An existing table is left alone."""
@@ -42,13 +42,16 @@ class DownloadFolders:
             files = _with_start(saved.select(*FILE, "content").withColumns(untouched), runs)
             self._ledger.change(None, _described(files))
 
-    def apply(self, inbox: DataFrame, runs: DataFrame, waste_limit: float = WASTE_LIMIT) -> None:
-        """Write the good files of stored, opened parcels. Those up to a name's last write have been applied."""
+    def apply(self, inbox: DataFrame, runs: DataFrame, keep_history: bool = True) -> None:
+        """Write the good files of stored, opened parcels. Those up to a name's last write have been applied.
+
+        Without ``keep_history``, the days in which a file is replaced are rewritten with one row for each file.
+        """
         files, replaced = _with_start(received_files(inbox), runs), None
         if self.table.exists():
             entries = self.table.read(self.table.parts_of(files) | {NO_RUN})
             named = attach(entries, pin(files.select(*FILE).distinct()), FILE, "left_semi")
-            stored = pin(self._ledger.balance(named).drop("content", "sign"))
+            stored = pin(self._ledger.current(named))
             before = stored.select(*FILE, F.col("event_no").alias("applied"), "writes", "was_saved")
             is_new = F.isnull("applied") | (F.col("event_no") > F.col("applied"))
             files = attach(files, before, FILE, "left").filter(is_new)
@@ -63,7 +66,9 @@ class DownloadFolders:
             F.coalesce(F.max("was_saved"), F.lit(False)).alias("was_saved"),
         )
         written = _described(latest.select(*FILE, "latest.*", "writes", "was_saved", "started_on"))
-        self._ledger.change(replaced, written, waste_limit=waste_limit)
+        self._ledger.change(replaced, written)
+        if replaced is not None and not keep_history:
+            self._ledger.drop_history(self.table.parts_of(replaced))
 
     def listing(self) -> DataFrame:
         """Each file with its size and checksum, and whether it was 'kept', 'inserted' or 'replaced'."""
@@ -104,7 +109,7 @@ def update_folders(spark: SparkSession, saved_files: str, receipts: str, runs: s
     )
     together(
         spark,
-        lambda: folders.apply(inbox, clients, waste_limit=0),
+        lambda: folders.apply(inbox, clients, keep_history=False),
         lambda: Table(spark, f"{output}/bad_files").append_new(bad_files(inbox, ARRIVAL), ["client_id", "event_no"]),
     )
     return folders.listing()

@@ -7,43 +7,51 @@ from pyspark.sql import functions as F
 
 from postroom.sources.tables import Table
 
-# A part is rewritten once more than this share of its entries cancel each other.
-WASTE_LIMIT = 0.5
+
+def _matching(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which nulls are equal. The others are hashed, so wide rows are not sorted."""
+    others = others.select(*(F.col(name).alias(f"other_{name}") for name in columns)).hint("shuffle_hash")
+    return rows.join(others, [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in columns], how)
 
 
 class Ledger:
-    """A divided table that is changed by appending: a row with ``sign`` 1 is added, and one with -1 taken back.
+    """A divided table that is changed by appending: a key's row of the highest ``batch`` holds, unless ``deleted``.
 
-    ``payload`` columns are stored only when a row is added, and do not count in telling rows apart.
+    The ``keys`` must determine a row's part. ``payload`` columns are never compared or aggregated.
     """
 
-    def __init__(self, table: Table, payload: Sequence[str] = ()):
+    def __init__(self, table: Table, keys: Sequence[str], payload: Sequence[str] = ()):
         self.table = table
+        self.keys = keys
         self.payload = payload
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all parts or only of the given ones."""
-        return self.balance(self.table.read(parts)).drop("sign")
+        entries = self.table.read(parts)
+        return self._with_payload(entries).drop("batch", "deleted") if self.payload else self.current(entries)
 
-    def balance(self, entries: DataFrame) -> DataFrame:
-        """The entries that no other cancels."""
-        grouped = entries.groupBy(*entries.drop("sign", *self.payload).columns)
-        summed = grouped.agg(*(F.max(name).alias(name) for name in self.payload), F.sum("sign").alias("sign"))
-        return summed.filter(F.col("sign") != 0)
+    def current(self, entries: DataFrame) -> DataFrame:
+        """The current rows, without their payload, given all entries of some keys."""
+        return self._latest(entries).drop("batch", "deleted")
 
-    def change(
-        self, old: DataFrame | None, new: DataFrame, label: str | None = None, waste_limit: float = WASTE_LIMIT
-    ) -> None:
+    def change(self, old: DataFrame | None, new: DataFrame, label: str | None = None) -> None:
         """Put the new rows in place of the old ones. A row that is among both is not written."""
-        entries = new.withColumn("sign", F.lit(1).cast("bigint"))
-        if old is None:
-            self.table.append(entries, label)
-            return
-        touched = self.table.parts_of(old)
-        entries = entries.unionByName(old.withColumn("sign", F.lit(-1)), allowMissingColumns=True)
-        self.table.append(self.balance(entries), label)
-
-        waste = 2 * F.avg((F.col("sign") < 0).cast("int"))
-        by_part = self.table.read(touched).groupBy(self.table.split_by[1].cast("string")).agg(waste)
-        if wasteful := [part for part, share in by_part.collect() if share > waste_limit]:
-            self.table.replace_parts(wasteful, self.balance(self.table.read(wasteful)))
+        entries = new.withColumn("deleted", F.lit(False))
+        if old is not None:
+            changed = _matching(entries, old, new.drop(*self.payload).columns, "left_anti")
+            gone = _matching(old, new, self.keys, "left_anti").withColumn("deleted", F.lit(True))
+            entries = changed.unionByName(gone, allowMissingColumns=True)
+        self.table.append(entries.withColumn("batch", F.lit(self.table.writes()).cast("bigint")), label)
+
+    def drop_history(self, parts: Collection[str]) -> None:
+        """Rewrite the given parts with only their current rows."""
+        if parts:
+            self.table.replace_parts(parts, self._with_payload(self.table.read(parts)))
+
+    def _latest(self, entries: DataFrame) -> DataFrame:
+        values = F.struct(*entries.drop(*self.keys, *self.payload).columns)
+        latest = entries.groupBy(*self.keys).agg(F.max_by(values, "batch").alias("latest"))
+        return latest.select(*self.keys, "latest.*").filter(~F.col("deleted"))
+
+    def _with_payload(self, entries: DataFrame) -> DataFrame:
+        return _matching(entries, self._latest(entries), [*self.keys, "batch"], "left_semi")

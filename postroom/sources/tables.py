@@ -70,6 +70,10 @@ class Table:
         """Whether any write has been recorded."""
         return bool(self._recorded())
 
+    def writes(self) -> int:
+        """How many writes have been recorded."""
+        return self._recorded().get("number", 0)
+
     def labels(self) -> list[str]:
         """The labels of the finished writes; for micro-batches, just their streams."""
         return list(self._state().get("labels", ()))

@@ -59,7 +59,7 @@ def _follow_collected(
 
 def session_ledger(spark: SparkSession, output: str) -> Ledger:
     """The ``sessions`` of ``run_heartbeat_sessions``."""
-    return Ledger(TableFolder(spark, output).by_date("sessions", "last_seen"))
+    return Ledger(TableFolder(spark, output).by_date("sessions", "last_seen"), [*USER, "session_start", "last_seen"])
 
 
 def _merge_shares(spans: DataFrame, gap: timedelta) -> DataFrame:
@@ -83,7 +83,7 @@ def _within_reach(shares: Ledger, beats: DataFrame, gap: timedelta) -> DataFrame
     earliest = reach.agg(utc_date(F.min("low")).cast("string")).first()[0]
     entries = shares.table.read({date for date in shares.table.parts() if earliest and date >= earliest})
     near = attach(entries, reach, USER).filter((F.col("to_ts") >= F.col("low")) & (F.col("from_ts") <= F.col("high")))
-    return pin(shares.balance(near.drop("low", "high")).drop("sign"))
+    return pin(shares.current(near.drop("low", "high")))
 
 
 def run_heartbeat_sessions(
@@ -96,7 +96,8 @@ def run_heartbeat_sessions(
     sessions that it can touch, and only those that change are written. Tables: the ledger ``sessions``,
     with the running ones, and ``out_of_order``.
     """
-    sessions, shares = session_ledger(spark, output), Ledger(TableFolder(spark, state).by_date("shares", "to_ts"))
+    sessions = session_ledger(spark, output)
+    shares = Ledger(TableFolder(spark, state).by_date("shares", "to_ts"), [*USER, "conn_id", "from_ts", "to_ts"])
 
     def beats_of(frames: DataFrame) -> DataFrame:
         return identifies(frames).select(*FRAME, "logged_at", F.col("sender").alias("user_name"), "ts", "conn_id")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from postroom.scratch import pin, scratch_folder, workspace
 from postroom.session import together
 from postroom.sources.inputs import FAILURES
+from postroom.sources.ledgers import Ledger
 from postroom.sources.tables import Table, batch_label
 from tests.rows import assert_same_rows
 
@@ -78,6 +79,24 @@ def test_a_write_that_stops_while_its_files_are_moved_is_finished_later(open_tab
     assert_same_rows(open_table().replace(rows(), label="once").read(), [("a", 3), ("c", 4)])
 
 
+def test_a_ledger_appends_only_changes_and_the_highest_batch_holds(spark, tmp_path):
+    def files(*values):
+        return spark.createDataFrame(values, "name string, version int, content binary")
+
+    ledger = Ledger(Table(spark, str(tmp_path), ("folder", F.lit("all"))), ["name"], payload=["content"])
+    old = [("same", 1, b"s"), (None, 1, b"z"), ("gone", 1, b"g")]
+    new = [("same", 1, b"s"), (None, 2, b"a")]
+    ledger.change(None, files(*old))
+    for _ in range(2):
+        ledger.change(files(*old).drop("content"), files(*new), label="once")
+    changes = [(None, 2, b"a", False, 1), ("gone", 1, None, True, 1)]
+    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("folder"), [(*row, False, 0) for row in old] + changes)
+    assert_same_rows(ledger.read(), new)
+    ledger.change(None, files(old[2]))
+    ledger.drop_history(["all"])
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select("name", "version", "content"), [*new, old[2]])
+
+
 def test_an_unwritten_table_cannot_be_read(open_table):
     with pytest.raises(FileNotFoundError):
         open_table().read()

@@ -155,7 +155,7 @@ def test_a_small_batch_rewrites_no_other_file_and_pollers_leave_no_state(spark,
     source, output, state = (str(tmp_path / name) for name in ("source", "output", "state"))
     history = [receipt(client, number, f"f{number}", "") for number in range(500) for client in ("k0", "k1")]
     job = partial(receiving.run_download_folders, spark, source, f"{odd_tables}/client_runs.parquet", output, state)
-    for name, rows, written in [("history", history, 500), ("new", [receipt("k0", 500, "f7", "aGk=")], 2)]:
+    for name, rows, written in [("history", history, 500), ("new", [receipt("k0", 500, "f7", "aGk=")], 1)]:
         write_rows(f"{source}/{name}", "receipts", rows)
         assert rows_written_by(job, f"{output}/folders") == written
     listing = DownloadFolders(spark, f"{output}/folders").listing()
