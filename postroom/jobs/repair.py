@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postroom.operators.buffer import CAPACITY, PARCEL
-from postroom.operators.envelopes import FRAME
-from postroom.operators.ordered import previous, scan
-from postroom.operators.presence import CONNECTION
-from postroom.operators.relay import RelayLog, routable
-from postroom.operators.skew import attach
+from postroom.operators.envelopes import decode
+from postroom.operators.ordered import following, previous, remaining, scan
+from postroom.operators.presence import CONNECTION, is_naming, name_given
+from postroom.operators.relay import WRITE, RelayLog
 from postroom.scratch import pin
 from postroom.sources.inputs import FAILURES, FRAMES
 from postroom.sources.tables import Table, TableFolder
@@ -54,23 +53,48 @@ def compact_log(spark: SparkSession, frames: str, failures: str, output: str, ca
     kept frame before it counts it as ``folded``, and has the time of the latest as ``last_folded_ts``. Table:
     ``archive``, which the other jobs take as their frames. Returns it.
     """
-    raw, seq = FRAMES.read(spark, frames, output), F.col("seq")
-    is_bare = (F.col("is_identify") & (F.size("key_types") == 1)).alias("is_bare")
-    log = RelayLog.of_decoded(routable(raw, is_bare), raw, capacity).despite(FAILURES.read(spark, failures, output))
-    drains = log.outcomes.filter(F.col("status") == "drained").select("relay_id", "end_seq", F.lit(True))
+    raw = FRAMES.read(spark, frames, output)
+    log = RelayLog.of(raw, capacity).carrying(of_receivers=["conn_id"]).despite(FAILURES.read(spark, failures, output))
+    drained = log.outcomes.filter(F.col("status") == "drained")
+    drains = drained.select("relay_id", "drain_seq", "drain_conn_id").toDF(*WRITE)
+    kept = _fold_idle_frames(raw, drains, log.hot_connection)
+    return TableFolder(spark, output).by_date("archive", "ts").replace(kept).read()
 
-    name, is_idle = F.col("user_name"), F.col("is_bare") & F.isnull("drains")
-    is_idle &= name.eqNullSafe(F.col("before.user_name"))
+
+def _fold_idle_frames(frames: DataFrame, drains: DataFrame, skewed: bool) -> DataFrame:
+    """Each raw frame that is not idle, once, with ``folded`` and ``last_folded_ts``.
+
+    The ``drains`` travel as marks just ahead of their frames, so one shuffle by connection does it all.
+    """
+    seq, is_frame, naming = F.col("seq"), F.col("is_frame"), F.col("naming")
+    described = decode(frames).select(
+        *frames.columns,
+        F.lit(True).alias("is_frame"),
+        (F.col("is_identify") & (F.size("key_types") == 1)).alias("is_bare"),
+        F.when(is_naming(), F.struct(name_given().alias("user_name"))).alias("naming"),
+    )
+    is_first_copy = is_frame & ~seq.eqNullSafe(F.col("last_seq"))
+    has_no_effect = F.col("is_bare") & ~seq.eqNullSafe(F.col("last_drain")) & naming.eqNullSafe(F.col("last_naming"))
+    # Null for marks and further copies, which the running values then skip.
+    is_idle = F.when(is_first_copy, has_no_effect)
     scanned = scan(
-        log.frames.join(drains.toDF(*FRAME, "drains").distinct(), FRAME, "left"),
+        described.unionByName(drains.withColumn("is_frame", F.lit(False)), allowMissingColumns=True),
         CONNECTION,
-        ["seq"],
-        {"before": previous(F.when(name.isNotNull() | (F.col("kind") == "close"), F.struct(name)))},
-        {"kept_before": previous(F.when(~is_idle, seq))},
-        skewed=log.skewed,
+        ["seq", "is_frame"],
+        {
+            "last_seq": previous(F.when(is_frame, seq)),
+            "last_drain": previous(F.when(~is_frame, seq)),
+            "last_naming": previous(naming),
+        },
+        {"idle_left": remaining(F.when(is_idle, 1).otherwise(0)), "next_is_idle": following(is_idle)},
+        {
+            "left_to_others": following(F.when(~is_idle, F.col("idle_left"))),
+            "idle_until": following(F.when(is_idle & ~F.col("next_is_idle").eqNullSafe(True), F.col("ts"))),
+        },
+        skewed=skewed,
     )
-    kept = scanned.groupBy("relay_id", F.when(is_idle, F.col("kept_before")).otherwise(seq).alias("kept_seq")).agg(
-        F.count_if(is_idle).alias("folded"), F.max_by("ts", F.when(is_idle, seq)).alias("last_folded_ts")
+    return scanned.filter(~is_idle).select(
+        *frames.columns,
+        (F.col("idle_left") - F.coalesce("left_to_others", F.lit(0))).alias("folded"),
+        F.when(F.col("next_is_idle"), F.col("idle_until")).alias("last_folded_ts"),
     )
-    rows = attach(raw, pin(kept.withColumnRenamed("kept_seq", "seq")), FRAME).distinct()
-    return TableFolder(spark, output).by_date("archive", "ts").replace(rows).read()

@@ -18,6 +18,7 @@ from tests.rows import SECOND, START, write_rows, write_tables
 # Bytes shuffled, spilled and written for each frame of the log.
 BUDGETS = {
     "relay_to_files_stream_job": 620,
+    "log_compaction_job": 300,
 }
 
 
