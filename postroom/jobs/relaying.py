@@ -20,12 +20,12 @@ from postroom.sources.tables import TableFolder
 
 
 def _open_log(spark: SparkSession, frames: str, failures: str | None, output: str, capacity: int) -> RelayLog:
-    log = RelayLog.of(FRAMES.read(spark, frames, output), capacity)
+    log = RelayLog.of(FRAMES.read(spark, frames, output), capacity).for_deliveries()
     return log.despite(FAILURES.read(spark, failures, output)) if failures else log.stored()
 
 
 def _write_sent(log: RelayLog, deliveries: DataFrame, tables: TableFolder) -> DataFrame:
-    sent, (texts, buffered) = tables.by_relay("sent"), log.sent_and_buffered(deliveries)
+    sent, (texts, buffered) = tables.by_relay("sent", codec="gzip", gathered=True), log.sent_and_buffered(deliveries)
     together(tables.spark, lambda: sent.replace(texts), lambda: tables.replace(still_buffered=buffered))
     return sent.read()
 
@@ -48,7 +48,7 @@ def replay(
 ) -> DataFrame:
     """Produce everything that the relays send in answer to their logs, but for any recorded ``failures``.
 
-    Tables: ``sent``, ``still_buffered`` and ``malformed``. Returns ``sent``.
+    Tables: ``sent``, as gzipped JSON lines, ``still_buffered`` and ``malformed``. Returns ``sent``.
     """
     log = _open_log(spark, frames, failures, output, capacity)
     return _write(log, log.deliveries, output, _write_sent)[0]
@@ -77,8 +77,10 @@ def trace_deliveries(
     deliveries = pin(log.deliveries)
     sent, inbox = _write(log, deliveries, output, _write_sent, _write_inboxes)
     put_out = opened(inbox).select(*place, F.lit(True).alias("accepted"), "line", *FILE_FACTS)
-    addressed = sent.join(deliveries.select(*place, "client_id"), place, "left")
-    return addressed.join(put_out, place, "left").fillna({"accepted": False})
+    is_sentinel = F.col("via") == "sentinel"
+    addressed = sent.filter(~is_sentinel).join(deliveries.select(*place, "client_id"), place, "left")
+    traced = addressed.join(put_out, place, "left").unionByName(sent.filter(is_sentinel), allowMissingColumns=True)
+    return traced.fillna({"accepted": False})
 
 
 def resend_lost(spark: SparkSession, frames: str, relays: str, output: str, capacity: int = CAPACITY) -> DataFrame:

@@ -19,6 +19,7 @@ from tests.rows import SECOND, START, write_rows, write_tables
 BUDGETS = {
     "relay_to_files_stream_job": 620,
     "log_compaction_job": 300,
+    "failed_write_delivery_job": 430,
 }
 
 
