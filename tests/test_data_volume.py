@@ -20,6 +20,7 @@ BUDGETS = {
     "relay_to_files_stream_job": 620,
     "log_compaction_job": 300,
     "failed_write_delivery_job": 430,
+    "relay_to_inbox_stream_job": 480,
 }
 
 
