@@ -21,6 +21,7 @@ BUDGETS = {
     "log_compaction_job": 300,
     "failed_write_delivery_job": 430,
     "relay_to_inbox_stream_job": 480,
+    "stream_overdue_alerts": 250,
 }
 
 
