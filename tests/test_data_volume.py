@@ -22,6 +22,7 @@ BUDGETS = {
     "failed_write_delivery_job": 430,
     "relay_to_inbox_stream_job": 480,
     "stream_overdue_alerts": 250,
+    "relay_stream_job": 450,
 }
 
 
