@@ -31,7 +31,7 @@ def repair_statuses(
     relays = stored.parts_of(late)
     whole = FRAMES.read(spark, frames, output).filter(F.col("relay_id").isin(relays)).unionByName(late)
     before = stored.read(relays).select(*PARCEL, "status", "end_seq").toDF(*PARCEL, "old_status", "old_end_seq")
-    compared = RelayLog.of(whole, capacity).fates.join(before, PARCEL, "left")
+    compared = RelayLog.of(whole, capacity).carrying("id").fates.join(before, PARCEL, "left")
 
     is_same = F.col("status").eqNullSafe(F.col("old_status")) & F.col("end_seq").eqNullSafe(F.col("old_end_seq"))
     change = F.when(F.isnull("old_status"), "inserted").otherwise("updated").alias("change")

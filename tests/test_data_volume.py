@@ -23,6 +23,7 @@ BUDGETS = {
     "relay_to_inbox_stream_job": 480,
     "stream_overdue_alerts": 250,
     "relay_stream_job": 450,
+    "late_frame_repair": 155,
 }
 
 
