@@ -24,6 +24,7 @@ BUDGETS = {
     "stream_overdue_alerts": 250,
     "relay_stream_job": 450,
     "late_frame_repair": 155,
+    "stream_route_per_recipient": 235,
 }
 
 
