@@ -25,6 +25,7 @@ BUDGETS = {
     "relay_stream_job": 450,
     "late_frame_repair": 155,
     "stream_route_per_recipient": 235,
+    "stream_route_late_frames": 235,
 }
 
 
