@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postroom.operators.envelopes import identifies
 from postroom.operators.ordered import scan, total
-from postroom.operators.skew import attach
+from postroom.operators.skew import Salter, attach, shuffled_join
 from postroom.scratch import pin
 from postroom.session import together
 
@@ -32,11 +32,11 @@ def plan_placement(
     homes = pin(_homes(_with_circle(users, ties), ties, max(pool.count(), 1), relays_per_user))
 
     hosts = homes.select(F.col("user_name").alias("host"), "home_count", "slot", "relay_no")
-    visits = _with_slot(ties, homes.filter(F.col("slot") == 1))
-    visits = pin(attach(visits, hosts, ["host", "slot"]).select("guest", "host", "weight", "relay_no"))
+    visits = pin(_with_slot(ties, homes.filter(F.col("slot") == 1)))
+    visits = pin(shuffled_join(visits, hosts, ["host", "slot"]).select("guest", "host", "weight", "relay_no"))
     seats = pin(_seats(homes, visits, relays_per_user))
 
-    assigned = seats.join(_traffic(visits, seats), ["user_name", "relay_no"], "left").fillna(0)
+    assigned = seats.join(_traffic(visits, seats).hint("merge"), ["user_name", "relay_no"], "left").fillna(0)
     return attach(assigned, pool, ["relay_no"]).select("user_name", "slot", "relay_id", "role", "messages")
 
 
@@ -58,11 +58,11 @@ def _network(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     between_two = writes.filter((F.col("sender") != F.col("recipient")) & (F.col("weight") > 0))
     ends = (F.least("sender", "recipient").alias("a"), F.greatest("sender", "recipient").alias("b"))
-    pairs = attach(between_two, names.toDF("recipient"), ["recipient"]).groupBy(*ends)
+    pairs = shuffled_join(between_two, names.toDF("recipient"), ["recipient"]).groupBy(*ends)
     pairs = pin(pairs.agg(F.sum("weight").alias("weight")))
     peers = pin(pairs.select(F.explode(F.array("a", "b")).alias("name")).groupBy("name").count())
     for end in "ab":
-        pairs = attach(pairs, peers.toDF(end, f"peers_{end}"), [end])
+        pairs = shuffled_join(pairs, peers.toDF(end, f"peers_{end}"), [end])
     a_hosts = F.col("peers_a") > F.col("peers_b")
     ties = pairs.select(
         F.when(a_hosts, F.col("b")).otherwise(F.col("a")).alias("guest"),
@@ -72,7 +72,7 @@ def _network(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     ties = pin(ties)
     hosted = ties.groupBy(F.col("host").alias("user_name")).agg((F.sum("weight") + IDLE_LOAD).alias("load"))
-    return names.join(hosted, "user_name", "left").fillna({"load": IDLE_LOAD}), ties
+    return names.join(hosted.hint("merge"), "user_name", "left").fillna({"load": IDLE_LOAD}), ties
 
 
 def _with_circle(users: DataFrame, ties: DataFrame) -> DataFrame:
@@ -87,22 +87,24 @@ def _with_circle(users: DataFrame, ties: DataFrame) -> DataFrame:
     pulls = both_ways.toDF("user_name", "peer", "pull")
     pulls = pin(pulls.union(pulls.groupBy("user_name").agg(F.col("user_name").alias("peer"), F.max("pull"))))
     labels = pin(pulls.select("peer", F.col("peer").alias("circle"), F.col("peer").alias("before")).distinct())
+    # A broadcast would collect every user's label in one place, once for each step.
+    by_peer = Salter(pulls, ["peer"])
     while True:
-        offers = attach(pulls, labels.select("peer", "circle"), ["peer"])
+        offers = by_peer.join(pulls, labels.select("peer", "circle"), shuffled=True)
         votes = offers.groupBy("user_name", "circle").agg(F.sum("pull").alias("pull"))
         winners = votes.groupBy("user_name").agg(F.min(F.struct(-F.col("pull"), "circle"))["circle"])
         history = labels.select("peer", "circle", "before").toDF("peer", "before", "long_before")
-        labels = pin(winners.toDF("peer", "circle").join(history, "peer"))
+        labels = pin(winners.toDF("peer", "circle").join(history.hint("merge"), "peer"))
         if labels.filter(F.col("circle") != F.col("long_before")).isEmpty():
             break
     circles = labels.select("peer", F.least("circle", "before")).toDF("user_name", "circle")
-    labelled = users.join(circles, "user_name", "left")
+    labelled = users.join(circles.hint("merge"), "user_name", "left")
     return pin(labelled.withColumn("circle", F.coalesce("circle", "user_name")))
 
 
 def _with_slot(ties: DataFrame, hosts: DataFrame) -> DataFrame:
     """Add the ``slot`` of the home at which each guest visits their host."""
-    counted = attach(ties, hosts.select(F.col("user_name").alias("host"), "home_count"), ["host"])
+    counted = shuffled_join(ties, hosts.select(F.col("user_name").alias("host"), "home_count"), ["host"])
     return counted.withColumn("slot", (F.pmod(F.xxhash64("guest"), "home_count") + 1).cast("int"))
 
 
@@ -120,7 +122,7 @@ def _homes(users: DataFrame, ties: DataFrame, relay_count: int, most_homes: int)
     users = users.withColumn("home_count", F.least(F.ceil(load / peak), F.lit(most_homes)).cast("int"))
     visited = _with_slot(ties, users).groupBy("host", "slot").agg(F.sum("weight")).toDF("user_name", "slot", "weight")
     pieces = users.withColumn("slot", F.explode(F.sequence(F.lit(1), "home_count")))
-    pieces = pieces.join(visited, ["user_name", "slot"], "left").fillna(0)
+    pieces = pieces.join(visited.hint("merge"), ["user_name", "slot"], "left").fillna(0)
     pieces = pieces.withColumn("load", F.col("weight") + IDLE_LOAD)
     pieces = scan(pieces, ["circle"], ["user_name", "slot"], {"end": total("load")})
     pieces = pin(pieces.withColumn("group", F.floor((end - load / 2) / max(peak - share, IDLE_LOAD))))
@@ -129,7 +131,7 @@ def _homes(users: DataFrame, ties: DataFrame, relay_count: int, most_homes: int)
     line = scan(groups.withColumn("line", F.lit(0)), ["line"], ["circle", "group"], {"end": total("width")})
     middle = (end - F.col("width") / 2) / groups.agg(F.sum("width")).scalar()
     placed = pin(line.select("circle", "group", F.floor(middle * relay_count).cast("int").alias("relay_no")))
-    return attach(pieces, placed, ["circle", "group"]).select("user_name", "home_count", "slot", "relay_no")
+    return shuffled_join(pieces, placed, ["circle", "group"]).select("user_name", "home_count", "slot", "relay_no")
 
 
 def _seats(homes: DataFrame, visits: DataFrame, relays_per_user: int) -> DataFrame:
@@ -147,7 +149,7 @@ def _traffic(visits: DataFrame, seats: DataFrame) -> DataFrame:
     """Each user's ``messages`` by relay. A pair meets at the host's home, or else wherever both are."""
     lists = pin(seats.groupBy("user_name").agg(F.collect_list("relay_no")).toDF("user_name", "relays"))
     for end in ("guest", "host"):
-        visits = attach(visits, lists.toDF(end, f"{end}_relays"), [end])
+        visits = shuffled_join(visits, lists.toDF(end, f"{end}_relays"), [end])
     as_planned = F.when(F.array_contains("guest_relays", F.col("relay_no")), F.col("relay_no"))
     meeting = F.coalesce(as_planned, F.array_min(F.array_intersect("guest_relays", "host_relays")))
     ends = visits.select(F.explode(F.array("guest", "host")).alias("user_name"), meeting.alias("relay_no"), "weight")

@@ -101,3 +101,11 @@ def bytes_per_frame(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", BUDGETS)
 def test_a_job_moves_no_more_than_its_budget(name, bytes_per_frame):
     assert 0 < bytes_per_frame[name] <= BUDGETS[name]
+
+
+def test_the_placement_broadcasts_no_table_of_users(spark, odd_tables, tmp_path):
+    with event_log(spark, tmp_path) as events:
+        PLANS["relay_placement_plan"](spark, odd_tables).collect()
+    jobs = (event["Properties"] for event in events if event["Event"] == "SparkListenerJobStart")
+    # The two that remain have a row for each relay: their traffic and their numbers.
+    assert 0 < sum("broadcast exchange" in job.get("spark.job.tags", "") for job in jobs) <= 2
