@@ -80,7 +80,7 @@ class DailyRelays:
 
         with workspace(self.spark):
             memory = RelayMemory(self._relays.read_if_written())
-            log = memory.resume(frames, self.capacity)
+            log = memory.resume(frames, self.capacity).carrying()
             fates = log.fates.select(*PARCEL, "status", "end_seq")
             inserted_on = today
             if self._statuses.exists():

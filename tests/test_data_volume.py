@@ -26,6 +26,7 @@ BUDGETS = {
     "late_frame_repair": 155,
     "stream_route_per_recipient": 235,
     "stream_route_late_frames": 235,
+    "relay_daily_increment_job": 180,
 }
 
 
