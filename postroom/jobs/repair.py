@@ -54,9 +54,8 @@ def compact_log(spark: SparkSession, frames: str, failures: str, output: str, ca
     ``archive``, which the other jobs take as their frames. Returns it.
     """
     raw = FRAMES.read(spark, frames, output)
-    log = RelayLog.of(raw, capacity).carrying(of_receivers=["conn_id"]).despite(FAILURES.read(spark, failures, output))
-    drained = log.outcomes.filter(F.col("status") == "drained")
-    drains = drained.select("relay_id", "drain_seq", "drain_conn_id").toDF(*WRITE)
+    log = RelayLog.of(raw, capacity).carrying().despite(FAILURES.read(spark, failures, output))
+    drains = log.drained.select("relay_id", "drain_seq", "drain_conn_id").toDF(*WRITE)
     kept = _fold_idle_frames(raw, drains, log.hot_connection)
     return TableFolder(spark, output).by_date("archive", "ts").replace(kept).read()
 

@@ -27,6 +27,7 @@ BUDGETS = {
     "stream_route_per_recipient": 235,
     "stream_route_late_frames": 235,
     "relay_daily_increment_job": 180,
+    "relay_replay_job": 255,
 }
 
 
