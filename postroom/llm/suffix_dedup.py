@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postroom.llm.arrays import SPANS, byte_lengths, bytes_of, changes, lists, merge_spans, owners_of, ranges, struct
@@ -90,6 +90,19 @@ def _repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
     return pa.table({**{name: shard[name].take(owners) for name in KEY}, "start": starts, "end": ends})
 
 
+def _maximal_spans(found: DataFrame) -> DataFrame:
+    """One row for each ``KEY`` of a stretch, whose ``spans`` are merged wherever they touch or overlap."""
+
+    def extend(spans: Column, span: Column) -> Column:
+        last = F.get(spans, F.size(spans) - 1)
+        longer = last.withField("end", F.greatest(last["end"], span["end"]))
+        joined = F.array_append(F.slice(spans, 1, F.size(spans) - 1), longer)
+        return F.when(span["start"] <= last["end"], joined).otherwise(F.array_append(spans, span))
+
+    listed = found.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).cast(SPANS).alias("spans"))
+    return listed.withColumn("spans", F.aggregate("spans", F.slice("spans", 1, 1), extend))
+
+
 def _repeated_spans(
     tables: WorkingTables, texts: DataFrame, length: int, anchor_sizes: list[int], shard_bytes: int
 ) -> DataFrame:
@@ -118,9 +131,10 @@ def _repeated_spans(
         crowded = tables.store(look_up(distinct, hot, ["id"], "left_semi").drop("bytes"))
         found = search(look_up(distinct, hot, ["id"], "left_anti"))
         found = found.union(_repeated_spans(tables, crowded, length, longer, shard_bytes))
-    found = tables.store(found.toDF("anchor", "name", "start", "end"))
+    # A stretch that was dealt again comes back with up to a span a window, which its copies must not multiply.
+    found = tables.store(_maximal_spans(found).toDF("anchor", "name", "spans"))
     tables.release(listed, distinct)
-    located = look_up(pieces, found, ["anchor", "name"])
+    located = look_up(pieces, found, ["anchor", "name"]).select(*KEY, "first_byte", F.inline("spans"))
     return located.select(*KEY, *((F.col("first_byte") + F.col(end)).alias(end) for end in ("start", "end")))
 
 

@@ -12,10 +12,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from postroom.llm import plans
+from postroom.llm.frames import WorkingTables, document_key
 from postroom.llm.line_dedup import remove_repeated_lines
 from postroom.llm.substring_dedup import _parse_windows, remove_repeated_words
 from postroom.llm.suffix_array import COVER, PERIOD, SuffixSorter
-from postroom.llm.suffix_dedup import remove_repeated_bytes
+from postroom.llm.suffix_dedup import _repeated_spans, remove_repeated_bytes
 from postroom.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, digest, documents, numbered, sample_documents, words
 from tests.rows import assert_same_rows, tuples
@@ -166,3 +167,13 @@ def test_word_removal_on_the_sample(spark, data_root):
 def test_line_removal_on_the_sample(spark, data_root):
     folder = f"{data_root}/sf0.01"
     assert_same_rows(plans.repeated_line_removal(spark, folder), lines_by_brute_force(sample_documents(folder), 1, 1))
+
+
+def test_copies_of_a_crowded_stretch_get_no_more_spans_than_those_of_any_other(spark):
+    passage = words(random.Random(5), 80)
+    docs = spark.createDataFrame([(number, passage) for number in range(30)], "doc_id bigint, text string")
+    texts = docs.select(*document_key(), "text", F.lit(1).alias("copies"))
+    with WorkingTables(spark) as tables:
+        roomy, crowded = (tuples(_repeated_spans(tables, texts, 40, [20, 40], size)) for size in (2**20, 45))
+    assert_same_rows(crowded, roomy)
+    assert {row[0] for row in crowded} == set(range(30))
